@@ -36,7 +36,10 @@ def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     records = [{f.name: typed(value, f.type) for f, value in zip(schema, row, strict=True)} for row in rows]
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft = table_folder / "_draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def worked_example() -> dict[str, list[tuple]]:

@@ -16,4 +16,8 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def calendar_months_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Month boundaries crossed from ``start`` to ``end``: 31 January to 1 February is 1."""
-    return F.months_between(month_start(end), month_start(start)).cast("long")
+    return (_month_number(end) - _month_number(start)).cast("long")
+
+
+def _month_number(day: ColumnOrName) -> Column:
+    return F.year(day) * 12 + F.month(day)

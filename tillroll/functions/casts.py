@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
 
 def parse_text(text: Column, data_type: DataType) -> Column:
@@ -23,7 +23,7 @@ def or_fail(converted: Column, original: Column, description: str) -> Column:
 
 
 def _notation(data_type: DataType) -> str:
-    if isinstance(data_type, LongType):
+    if isinstance(data_type, IntegralType):
         return "-?[0-9]+"
     if isinstance(data_type, DateType):
         return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio, total
 from tillroll.models.fitting import Features, fit_count, fit_probability
-from tillroll.operators.customers import dated_purchases
+from tillroll.operators.customers import order_days
 from tillroll.operators.frames import latest_day
 from tillroll.session import checkpointed
 
@@ -52,19 +52,18 @@ def predict_value(delivered: DataFrame, horizon_days: int = 180) -> DataFrame:
 
 def _two_snapshots(delivered: DataFrame, horizon_days: int) -> tuple[DataFrame, DataFrame]:
     """Buyers as of two horizons and as of one horizon before the latest order."""
-    per_day = dated_purchases(delivered).groupBy("customer_id", "order_date")
-    order_days = checkpointed(per_day.agg(total("total_ht_eur").alias("spent")))
-    cutoff = F.date_sub(latest_day(order_days, "order_date"), horizon_days)
-    earlier = _snapshot(order_days, F.date_sub(cutoff, horizon_days), horizon_days)
-    return earlier, _snapshot(order_days, cutoff, horizon_days)
+    days = checkpointed(order_days(delivered))
+    cutoff = F.date_sub(latest_day(days, "order_date"), horizon_days)
+    earlier = _snapshot(days, F.date_sub(cutoff, horizon_days), horizon_days)
+    return earlier, _snapshot(days, cutoff, horizon_days)
 
 
-def _snapshot(order_days: DataFrame, day: Column, horizon_days: int) -> DataFrame:
+def _snapshot(days: DataFrame, day: Column, horizon_days: int) -> DataFrame:
     """Everyone who had bought by ``day``: their history then, and what they did in the horizon after it."""
     age = F.col("age")
     past = age >= 0
     return (
-        order_days.withColumn("age", F.datediff(day, "order_date"))
+        days.withColumn("age", F.datediff(day, "order_date"))
         .where(age >= -horizon_days)
         .groupBy("customer_id")
         .agg(

@@ -1,14 +1,18 @@
 """A marketing mix model: the revenue that each ad channel adds, and a better split of the same budget.
 
-Daily revenue is modelled as trend, weekday and season, plus for each channel
+Daily revenue is modelled as a slowly moving baseline with a weekly pattern, plus for each channel
 
     ceiling * stock / (stock + half_saturation)
 
-where ``stock`` is a moving average of spend that decays geometrically. The model needs no tracking, so it
-also sees sales that last-click attribution misses. It is still a regression on history: spend that follows
-demand in ways that the calendar does not explain will look more effective than it is.
+where ``stock`` is a moving average of spend that decays geometrically and may take a day to act. The baseline
+follows trend and season, so channels are judged by their short-term ups and downs. The model needs no
+tracking, and so also sees sales that last-click attribution misses. It is still a regression on history:
+spend that follows demand from day to day will look more effective than it is.
 """
 
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +23,21 @@ from tillroll.session import checkpointed, literal_frame
 
 # Half-saturation points to try, as multiples of the channel's mean daily spend. The last is nearly linear.
 SATURATION_MULTIPLES = (0.5, 1.0, 2.0, 4.0, 16.0)
+DELAY_DAYS = (0, 1)
 # Daily data cannot tell more channels apart, so smaller ones are modelled together.
 MAX_CHANNELS = 20
 POOLED_CHANNEL = "Smaller Channels"
-SEASONAL_HARMONICS = 3
+# The baseline is a line that may bend about this often.
+BASELINE_KNOT_DAYS = 28
+# What was spent before the first day is unknown, so the first days only fill the stocks and are not fitted.
+WARM_UP_DAYS = 14
 MIN_DAYS_PER_TERM = 3
 BUDGET_STEPS = 20
 
-_FIT_SCHEMA = "channel string, decay_percent int, half_saturation_eur double, ceiling double, r_squared double"
+_FIT_SCHEMA = (
+    "channel string, decay_percent int, delay_days int, half_saturation_eur double, ceiling double, "
+    "r_squared double"
+)
 
 
 def marketing_mix(revenue: DataFrame, marketing: DataFrame, max_shift: float = 0.5) -> DataFrame:
@@ -49,7 +60,7 @@ def marketing_mix(revenue: DataFrame, marketing: DataFrame, max_shift: float = 0
 
 
 def _channel_days(days: DataFrame, marketing: DataFrame) -> DataFrame:
-    """Each channel's spend on every modelled day. Spellings that differ in case or padding are one channel."""
+    """Each channel's spend on every modelled day. Case and padding do not make a different channel."""
     named = marketing.withColumn("channel", F.coalesce(F.initcap(F.trim("channel")), F.lit(POOLED_CHANNEL)))
     by_size = Window.orderBy(F.desc("spent"), "channel")
     pools = named.groupBy("channel").agg(F.sum("ad_spend_eur").alias("spent"))
@@ -70,28 +81,33 @@ def _fit(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """Fit in memory, on one number per day for revenue and for each of a bounded number of ad stocks."""
     observed = days.select(F.unix_date("date"), F.col("revenue_ht").cast("double")).collect()
     in_order = F.sort_array(F.collect_list(F.struct("date", "stock")))["stock"]
-    shapes, curves = {}, {}
+    all_days, revenue = np.array(sorted(observed)).reshape(-1, 2).T
+    day_numbers, revenue = all_days[WARM_UP_DAYS:], revenue[WARM_UP_DAYS:]
+    shapes, curves = defaultdict(list), defaultdict(list)
     for channel, decay, values in sorted(stocks.groupBy("channel", "decay_percent").agg(in_order).collect()):
-        stock = np.array(values)
-        for half_saturation in np.multiply(SATURATION_MULTIPLES, stock.mean()):
-            shapes.setdefault(channel, []).append((channel, decay, half_saturation))
-            curves.setdefault(channel, []).append(stock / (stock + half_saturation))
+        for delay, multiple in product(DELAY_DAYS, SATURATION_MULTIPLES):
+            stock = np.interp(day_numbers - delay, all_days, values)
+            half_saturation = multiple * np.mean(values)
+            shapes[channel].append((channel, decay, delay, half_saturation))
+            curves[channel].append(stock / (stock + half_saturation))
 
-    day_numbers, revenue = np.array(sorted(observed)).reshape(-1, 2).T
-    calendar = _calendar_terms(day_numbers)
     rows = []
-    if curves and len(revenue) >= MIN_DAYS_PER_TERM * (calendar.shape[1] + len(curves)) and np.ptp(revenue):
-        choices, residual = _backfit(revenue, calendar, [np.column_stack(each) for each in curves.values()])
-        r_squared = 1 - residual.var() / revenue.var()
-        for options, (choice, ceiling) in zip(shapes.values(), choices, strict=True):
-            rows.append((*options[choice], ceiling, r_squared))
+    if curves and len(set(revenue)) > 1:
+        calendar = _calendar_terms(day_numbers)
+        if len(revenue) >= MIN_DAYS_PER_TERM * (calendar.shape[1] + len(curves)):
+            choices, residual = _backfit(revenue, calendar, list(map(np.column_stack, curves.values())))
+            for options, (choice, ceiling) in zip(shapes.values(), choices, strict=True):
+                rows.append((*options[choice], ceiling, 1 - residual.var() / revenue.var()))
     return literal_frame(days.sparkSession, rows, _FIT_SCHEMA)
 
 
 def _calendar_terms(day_numbers: np.ndarray) -> np.ndarray:
-    years = (day_numbers - day_numbers[:1]) / 365.25
-    waves = [wave(2 * np.pi * k * years) for k in range(1, SEASONAL_HARMONICS + 1) for wave in (np.sin, np.cos)]
-    return np.column_stack([*(day_numbers % 7 == weekday for weekday in range(7)), years, years**2, *waves])
+    """A piecewise linear baseline, and weekday effects that can grow with the shop."""
+    knots = np.quantile(day_numbers, np.linspace(0, 1, len(day_numbers) // BASELINE_KNOT_DAYS + 2))
+    baseline = [np.interp(day_numbers, knots, peak) for peak in np.eye(len(knots))]
+    weekdays = [day_numbers % 7 == weekday for weekday in range(6)]
+    years = (day_numbers - day_numbers[0]) / 365.25
+    return np.column_stack([*baseline, *weekdays, *(weekday * years for weekday in weekdays)])
 
 
 def _backfit(
@@ -126,7 +142,8 @@ def _propose_budget(fitted_days: DataFrame, max_shift: float) -> DataFrame:
         stock = F.col("stock") * scale
         return F.sum(F.col("ceiling") * stock / (stock + F.col("half_saturation_eur")))
 
-    described = ["channel", "n_days", "ad_spend_eur", "decay_percent", "half_saturation_eur", "r_squared"]
+    curve = ["decay_percent", "delay_days", "half_saturation_eur"]
+    described = ["channel", "n_days", "ad_spend_eur", *curve, "r_squared"]
     lowest, width, nudge = 1 - max_shift, 2 * max_shift / BUDGET_STEPS, 1e-4
     start, spend = lowest + F.col("step") * width, F.col("ad_spend_eur")
     steps = (

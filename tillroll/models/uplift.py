@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.money import or_zero, ratio, total
-from tillroll.operators.customers import dated_purchases
+from tillroll.operators.customers import order_days
 from tillroll.operators.frames import join_groups, latest_day, stacked
 from tillroll.rules import SENT
 from tillroll.session import checkpointed
 
 SITUATION = ("month", "idle_band", "order_band", "emailed_lately")
 UNTYPED = "untyped"
+# Days between one customer's comparison days, far enough apart that their outcomes do not overlap.
+COMPARISON_SPACING = 56
 Z_95 = 1.959964
 
 
@@ -68,53 +70,57 @@ def email_uplift(
     )
 
 
-def _customer_days(emails: DataFrame, delivered: DataFrame, customers: DataFrame, window_days: int) -> DataFrame:
-    """The situation and outcome of every send, and of regularly spaced quiet days, whose type is null.
+def _customer_days(
+    emails: DataFrame, delivered: DataFrame, customers: DataFrame, window_days: int
+) -> DataFrame:
+    """The situation and outcome of every send, and of the quiet comparison days, whose type is null.
 
-    Orders and emails are merged into one row per customer and day, so a window holds at most a calendar.
+    Orders and emails are reduced to days first, so even the guest account's timeline is a calendar long.
     """
-    purchases = checkpointed(dated_purchases(delivered).drop("order_id").toDF("customer_id", "day", "spent"))
+    purchases = checkpointed(order_days(delivered).withColumnRenamed("order_date", "day"))
     latest = latest_day(purchases, "day")
     sends = emails.where((F.lower(F.trim("email_event")) == SENT) & F.isnotnull("email_date")).select(
         "customer_id",
         F.col("email_date").alias("day"),
         F.coalesce(F.lower(F.trim("email_type")), F.lit(UNTYPED)).alias("email_type"),
     )
-    timeline = (
-        stacked([purchases, sends, _comparison_days(customers, latest, 2 * window_days)])
-        .groupBy("customer_id", "day")
-        .agg(
-            F.sum("spent").cast("double").alias("spent"),
-            F.collect_set("email_type").alias("types"),
-            F.bool_or("compare").alias("compare"),
-        )
-        .join(customers.select("customer_id", "signup_date"), "customer_id")
-    )
+    timeline = stacked([purchases, sends.dropna().distinct(), _comparison_days(customers, latest)])
 
-    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    last_order = F.max(F.when(F.isnotnull("spent"), F.col("day"))).over(before)
-    repeat_spend = F.when(F.col("orders_before") > 0, F.col("spent"))
-    outcome = or_zero(F.sum(repeat_spend).over(by_day.rangeBetween(0, window_days - 1)))
-    described = {
-        "month": month_start("day"),
-        "idle_band": F.floor(F.log2(1 + F.datediff("day", F.coalesce(last_order, "signup_date")))),
-        "order_band": F.floor(F.log2(1 + F.col("orders_before"))),
-        "emailed_lately": or_zero(F.sum(F.size("types")).over(by_day.rangeBetween(-window_days, -1))) > 0,
-        "outcome": F.when(F.date_add("day", window_days - 1) <= latest, outcome),
+    by_day = Window.partitionBy("customer_id").orderBy("day_number")
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    history = {
+        "signed_up": F.max("signup_date").over(by_day),
+        "last_order": F.max(F.when(F.isnotnull("spent"), F.col("day"))).over(before),
+        "orders_before": F.count("spent").over(before),
+        "emailed_today": F.count("email_type").over(by_day.rangeBetween(0, 0)) > 0,
+        "emailed_lately": F.count("email_type").over(by_day.rangeBetween(-window_days, -1)) > 0,
     }
+    repeat_spend = F.when(F.col("orders_before") > 0, F.col("spent").cast("double"))
+    outcome = or_zero(F.sum(repeat_spend).over(by_day.rangeBetween(0, window_days - 1)))
     return (
-        timeline.withColumn("orders_before", F.count("spent").over(before))
-        .withColumns(described)
-        .where(F.col("compare") | (F.size("types") > 0))
-        .select(F.explode_outer("types").alias("email_type"), *described)
+        timeline.withColumn("day_number", F.unix_date("day"))
+        .withColumns(history)
+        .withColumn("outcome", F.when(F.date_add("day", window_days - 1) <= latest, outcome))
+        .where(F.isnotnull("email_type") | (F.isnotnull("signup_date") & ~F.col("emailed_today")))
+        .select(
+            "email_type",
+            month_start("day").alias("month"),
+            _doubling_band(F.datediff("day", F.coalesce("last_order", "signed_up"))).alias("idle_band"),
+            _doubling_band(F.col("orders_before")).alias("order_band"),
+            "emailed_lately",
+            "outcome",
+        )
     )
 
 
-def _comparison_days(customers: DataFrame, latest: Column, spacing: int) -> DataFrame:
-    """The signup day, when welcome emails go out, and then a day in every ``spacing``, staggered by id."""
-    first = F.date_add("signup_date", F.pmod(F.hash(F.col("customer_id").cast("string")), spacing) + 1)
-    later = F.when(first <= latest, F.sequence(first, latest, F.make_dt_interval(F.lit(spacing))))
-    days = F.coalesce(F.array_prepend(later, F.col("signup_date")), F.array("signup_date"))
-    dated = customers.where(F.isnotnull("signup_date"))
-    return dated.select("customer_id", F.explode(days).alias("day"), F.lit(True).alias("compare"))
+def _comparison_days(customers: DataFrame, latest: Column) -> DataFrame:
+    """The signup day, when welcome emails go out, and regularly spaced later days, staggered by id."""
+    stagger = F.pmod(F.hash("customer_id"), COMPARISON_SPACING)
+    offsets = F.sequence(-stagger, F.datediff(latest, "signup_date"), F.lit(COMPARISON_SPACING))
+    day = F.date_add("signup_date", F.greatest("offset", F.lit(0)))
+    spaced = customers.where(F.col("signup_date") <= latest).withColumn("offset", F.explode(offsets))
+    return spaced.select("customer_id", "signup_date", day.alias("day"))
+
+
+def _doubling_band(count: Column) -> Column:
+    return F.floor(F.log2(1 + count))

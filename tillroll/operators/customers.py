@@ -57,6 +57,12 @@ def dated_purchases(delivered: DataFrame) -> DataFrame:
     return delivered.where(F.isnotnull("order_date")).select(*PURCHASE_COLUMNS)
 
 
+def order_days(delivered: DataFrame) -> DataFrame:
+    """What each customer ``spent`` on each day that they ordered: at most a calendar of rows for anyone."""
+    per_day = dated_purchases(delivered).groupBy("customer_id", "order_date")
+    return per_day.agg(total("total_ht_eur").alias("spent"))
+
+
 def cohort_index(orders_with_signup: DataFrame) -> DataFrame:
     """Add the signup month, the order month and the month of customer life, negative before the signup."""
     return orders_with_signup.withColumns(

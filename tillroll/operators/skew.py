@@ -47,7 +47,7 @@ def skew_join(
         return left.join(right, keys, how)
 
     right = right.dropna(subset=keys)
-    hot_left = hot_keys(sample, keys)
+    hot_left = hot_keys(sample if how in ("left", "anti") else sample.dropna(subset=keys), keys)
     hot_right = sorted(set(hot_keys(right, keys)) - set(hot_left)) if right_repeats else []
     if not hot_left and not hot_right:
         return left.join(right, keys, how)
@@ -84,13 +84,15 @@ def mark_repeats(
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that have about ``HOT_ROWS`` rows or more."""
+    """Hashes of the keys, null included, with over ``HOT_ROWS`` rows and half a shuffle partition's share."""
     if frame.isStreaming or is_small(frame):
         return []
     fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / HOT_ROWS)
-    counts = frame.select(*keys).sample(fraction, seed=0).groupBy(_key_hash(keys).alias("key")).count()
-    largest = counts.where(F.col("count") >= HOT_ROWS * fraction).orderBy(F.desc("count"), "key")
-    return [row.key for row in largest.limit(MAX_SALTED_KEYS).collect()]
+    sampled = frame.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
+    largest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_SALTED_KEYS + 1)
+    counts = dict(largest.collect())
+    threshold = max(HOT_ROWS * fraction, counts.pop(None, 0) / _partitions(frame) / 2)
+    return [key for key, count in counts.items() if count >= threshold]
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -103,7 +105,7 @@ def is_small(frame: DataFrame) -> bool:
 
 def _salted(frame: DataFrame, keys: Sequence[str], spread: list[int], copied: list[int]) -> DataFrame:
     """Deal the rows of ``spread`` keys out over all salts, and repeat those of ``copied`` keys under each."""
-    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _partitions(frame)
     salt = F.when(_is_among(keys, spread), F.spark_partition_id() % salts).otherwise(0)
     frame = frame.withColumn(_SALT, salt if spread else F.lit(0))
     if not copied:
@@ -114,6 +116,10 @@ def _salted(frame: DataFrame, keys: Sequence[str], spread: list[int], copied: li
     )
 
 
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that both sides of a join agree even if their key types differ in width."""
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])

@@ -12,7 +12,7 @@ from tillroll.functions.casts import or_fail
 from tillroll.functions.money import MONEY
 from tillroll.functions.tags import TAGS, unicode_lower
 from tillroll.rules import NO_DISCOUNT
-from tillroll.sources.schemas import DATE, TEXT, WHOLE
+from tillroll.sources.schemas import DATE, FLAG, MOMENT, TEXT, WHOLE
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
@@ -43,8 +43,13 @@ def stage_orders(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
 
 def stage_order_changes(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
     """Each change as a staged order, followed by when it happened and whether it is a deletion."""
-    order = [_typed(raw, "order_id", TEXT), *_order_details(raw, money_type)]
-    return raw.select(*order, "changed_at", "change_id", "is_deleted")
+    return raw.select(
+        _typed(raw, "order_id", TEXT),
+        *_order_details(raw, money_type),
+        _typed(raw, "changed_at", MOMENT),
+        _typed(raw, "change_id", WHOLE),
+        _typed(raw, "is_deleted", FLAG),
+    )
 
 
 def stage_order_items(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:

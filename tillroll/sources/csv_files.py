@@ -1,11 +1,12 @@
 """RFC 4180 CSV files in UTF-8 with a header, written and read without losing anything.
 
-A null is an empty field and empty text is ``""``. White space, backslashes and line breaks are data.
+A null is an empty field and empty text is ``""``. White space, backslashes and line breaks are data. The
+one exception is a file with Windows line ends, where Spark reads a CRLF inside a field as a plain line feed.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,6 +23,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # The reader tells "" from an empty field only when its null marker is some text that never occurs.
+    "nullValue": uuid.uuid4().hex,
+    # Left unset this is NUL, which the reader then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,13 +46,9 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
     Fields are typed after the read, because the CSV reader would take ``4,95`` for 495.
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    # The reader tells "" from an empty field only when its null marker is some other text.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True)
-    text = reader.csv(
-        path, as_text, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
-    )
+    text = spark.read.options(**_DIALECT, **_STRICT_READING).csv(path, as_text)
 
-    def typed(field: StructField):
+    def typed(field: StructField) -> Column:
         value = F.col(field.name)
         return or_fail(parse_text(value, field.dataType), value, f"column {field.simpleString()}")
 

@@ -17,6 +17,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._file_system.getFileStatus(self._path(name)).isFile()
+
     def names(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it is missing."""
         if not self.exists(name):

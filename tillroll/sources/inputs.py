@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.files import Folder
 from tillroll.sources.schemas import INPUT_SCHEMAS
 from tillroll.sources.tables import Table
 
@@ -40,12 +41,17 @@ def stream_table(
 
     Unless ``files_per_batch`` is given, a backlog is cut into batches in proportion to the cluster's size.
     """
+    location = input_location(data_dir, name)
+    if Table(spark, location).exists():
+        raise ValueError(f"{location} is replaced as a whole by each load, so it cannot be read as a stream")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if not Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        return reader.parquet(location)
     # A file stream takes a single file only as a pattern, so the name becomes a choice of one.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(input_location(literal_dir, f"{{{name}}}"))

@@ -16,6 +16,8 @@ from tillroll.functions.money import MONEY
 TEXT = StringType()
 WHOLE = LongType()
 DATE = DateType()
+MOMENT = TimestampNTZType()
+FLAG = BooleanType()
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -71,11 +73,7 @@ INPUT_SCHEMAS = {
     **RAW_SCHEMAS,
     # The whole order after each change to it.
     "order_changes": schema_of(
-        change_id=WHOLE,
-        order_id=WHOLE,
-        changed_at=TimestampNTZType(),
-        is_deleted=BooleanType(),
-        **_ORDER_DETAILS,
+        change_id=WHOLE, order_id=WHOLE, changed_at=MOMENT, is_deleted=FLAG, **_ORDER_DETAILS
     ),
     # The text lines of CSV files that await import.
     "landing_csv": schema_of(file_name=TEXT, line_no=WHOLE, feed=TEXT, line_text=TEXT),

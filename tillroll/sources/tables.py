@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from tillroll.session import literal_frame
 from tillroll.sources.files import Folder
 
-_DATA = "data"
 _PARTITION = "part"
 
 
@@ -71,12 +70,10 @@ class Table:
         """The folders with the current rows, for tools that read the files directly."""
         return [f"{self.location}/{folder}" for folder in self._current().folders]
 
-    def unused_paths(self) -> list[str]:
-        """Folders of earlier or unfinished writes, which the platform's retention policy may remove."""
-        current = self._current().folders
-        written = [f"{_DATA}/{name}" for name in self._folder.names(_DATA)]
-        unused = [folder for folder in written if not any(used.startswith(folder) for used in current)]
-        return [f"{self.location}/{folder}" for folder in unused]
+    def superseded_paths(self) -> list[str]:
+        """Folders that only earlier versions use. Removing them is left to the platform's retention rules."""
+        ever_used = {folder for number in range(self.version()) for folder in self._at(number + 1).folders}
+        return [f"{self.location}/{folder}" for folder in sorted(ever_used - set(self._folders()))]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
@@ -95,6 +92,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if not self.holds_batch(batch_id):
+            self._require_stored_columns(rows)
             self._commit(Commit(rows.schema, [*self._folders(), self._write(rows)], batch_id))
 
     def replace_partitions(
@@ -105,14 +103,25 @@ class Table:
         They take the place of the whole table, or of the partitions listed in ``only``. A listed partition
         that receives no row becomes empty, and the files of the others are left alone.
         """
-        kept = [] if only is None else [f for f in self._folders() if _partition_of(f) not in only]
+        kept = []
+        if only is not None:
+            self._require_stored_columns(rows)
+            kept = [folder for folder in self._folders() if _partition_of(folder) not in only]
         labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        self._commit(Commit(rows.schema, [*kept, *self._write_partitions(labelled)], None))
+        self._commit(Commit(rows.schema, [*kept, *_write_partitions(labelled, self._folder)], None))
+
+    def _require_stored_columns(self, rows: DataFrame) -> None:
+        given = rows.schema.simpleString()
+        if self.exists() and given != (stored := self._current().schema.simpleString()):
+            raise ValueError(f"{self.location} holds {stored}, not {given}")
 
     def _current(self) -> Commit:
         version = self.version()
         if not version:
             raise MissingTable(f"no table has been written at {self.location}")
+        return self._at(version)
+
+    def _at(self, version: int) -> Commit:
         record = json.loads(self._folder.read_text(_commit_file(version)))
         return Commit(StructType.fromJson(record["schema"]), record["folders"], record["batch_id"])
 
@@ -131,11 +140,6 @@ class Table:
         self._write_files(rows, f"{self.location}/{folder}")
         return folder
 
-    def _write_partitions(self, labelled: DataFrame) -> list[str]:
-        folder = _new_data_folder()
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.location}/{folder}")
-        return [f"{folder}/{name}" for name in self._folder.names(folder) if _partition_of(name) is not None]
-
     def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], schema)
@@ -158,28 +162,33 @@ def route_rows(
     """Send each row to the table in ``folder`` that ``table_name`` names, in one pass over the rows.
 
     The tables are replaced, or appended to when the rows are a batch of a stream. Their files lie together
-    under the first table.
+    in ``folder``, beside the tables.
     """
     tables = {name: Table(rows.sparkSession, f"{folder}/{name}") for name in columns_by_table}
     waiting = [name for name, table in tables.items() if not table.holds_batch(batch_id)]
     if not waiting:
         return tables
-    host = next(iter(tables))
-    written = tables[host]._write_partitions(rows.withColumn(_PARTITION, table_name))
+    written = _write_partitions(rows.withColumn(_PARTITION, table_name), Folder(rows.sparkSession, folder))
     for name in waiting:
         earlier = [] if batch_id is None else tables[name]._folders()
-        added = [f if name == host else f"../{host}/{f}" for f in written if _partition_of(f) == name]
+        added = [f"../{part}" for part in written if _partition_of(part) == name]
         schema = StructType([rows.schema[column] for column in columns_by_table[name]])
         tables[name]._commit(Commit(schema, [*earlier, *added], batch_id))
     return tables
 
 
+def _write_partitions(labelled: DataFrame, parent: Folder) -> list[str]:
+    folder = _new_data_folder()
+    labelled.write.partitionBy(_PARTITION).parquet(f"{parent.location}/{folder}")
+    return [f"{folder}/{name}" for name in parent.names(folder) if _partition_of(name) is not None]
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
 def _new_data_folder() -> str:
-    return f"{_DATA}/{uuid.uuid4().hex}"
+    return f"data/{uuid.uuid4().hex}"
 
 
 def _partition_of(folder: str) -> str | None:

@@ -11,6 +11,9 @@ from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Table
 from tillroll.streaming.sinks import LiveResult, Revisions, add_to_summary, start
 
+# Spark cannot prune a stream's columns by what a batch function goes on to use, so they are chosen up front.
+_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
+
 
 def keep_order_totals(items: DataFrame, folder: str, interval: str | None = None) -> LiveResult:
     """Run ``order_financials`` over a stream of lines, and upsert the orders that each batch changes."""
@@ -72,21 +75,29 @@ def keep_daily_revenue(
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         add_to_summary(table, daily(batch, lines_of(batch, lines)), ["date"], batch_id, with_spend)
 
-    return LiveResult(start(orders, take_batch, folder, interval), table.read)
+    delivered = orders.where(is_delivered()).select(*_ORDER_COLUMNS)
+    return LiveResult(start(delivered, take_batch, folder, interval), table.read)
 
 
 def keep_failure_alerts(
     orders: DataFrame, customers: DataFrame, folder: str, interval: str | None = None
 ) -> LiveResult:
-    """Keep each country's failure rate and alert over sliding weeks. Late orders can raise or clear one."""
-    table = Table(orders.sparkSession, f"{folder}/failure_windows")
-    table.create_if_missing(failures.flag_alerts(failures.sliding_failure_counts(orders, customers)).schema)
+    """Keep each country's failure rate over sliding weeks, and the weeks that alert in a table of their own.
+
+    Late orders can raise an alert for a past week, or clear one.
+    """
+    spark = orders.sparkSession
+    windows, alerts = Table(spark, f"{folder}/failure_windows"), Table(spark, f"{folder}/failure_alerts")
+    schema = failures.flag_alerts(failures.sliding_failure_counts(orders, customers)).schema
+    windows.create_if_missing(schema)
+    alerts.create_if_missing(schema)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         counts = failures.sliding_failure_counts(batch, customers)
-        add_to_summary(table, counts, ["country", "window_end"], batch_id, failures.flag_alerts)
+        add_to_summary(windows, counts, ["country", "window_end"], batch_id, failures.flag_alerts)
+        alerts.replace(windows.read().where("alert"), batch_id)
 
-    return LiveResult(start(orders, take_batch, folder, interval), table.read)
+    return LiveResult(start(orders.select(*_ORDER_COLUMNS), take_batch, folder, interval), windows.read)
 
 
 def keep_status_counts(

@@ -49,10 +49,10 @@ def start(
 
 
 def summed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up all other columns per key, keeping their types."""
+    """Add up all other columns per key, keeping their types and order."""
     measures = [field for field in frame.schema if field.name not in keys]
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
-    return frame.groupBy(*keys).agg(*sums)
+    return frame.groupBy(*keys).agg(*sums).select(*frame.columns)
 
 
 def add_to_summary(
