@@ -159,16 +159,23 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         repeated = rows + chance.choices(rows, k=len(rows) // 10) + rows[:1] * of_first
         return chance.sample(repeated, len(repeated))
 
-    def changed_at() -> datetime:
-        return datetime(2025, 1, 1) + timedelta(hours=chance.randint(0, 3), microseconds=chance.randint(0, 1))
+    def email_event() -> tuple:
+        events = ("sent", "sent", "open", "click", "click", "bounce", "unsubscribe", "OPEN")
+        return chance.randint(1, 200), key(60), day(), pick("cart", "Cart", ""), pick(*events)
+
+    def change() -> tuple:
+        order_id = key(330) or 5
+        delay = timedelta(hours=chance.randint(0, 3), microseconds=chance.randint(0, 1))
+        return order_id, datetime(2025, 1, 1) + delay, chance.random() < 0.3, *order_details()
 
     countries = ("France", "France", "Belgique", "Suisse", "FRANCE", "Suisse ", "")
     names = ('say "hi", twice', "back\\slash\\", "line\nbreak", " ", "", "null", '"', "#tag", "cr\rinside")
-    events = ("sent", "sent", "open", "click", "click", "bounce", "unsubscribe", "OPEN")
+    channels = {"search": "Search Ads", "été": "Search Ads", "social": "Social Ads", "tv": "TV"}
     busiest_order = (1, 1, "s3", date(2024, 1, 31), "Delivered", "card", 0, None)
     return {
         "raw_customers": [
-            (i, day(), channel(), pick(*countries), pick(-1, 30, 999), pick("F", "M", "")) for i in range(1, 61)
+            (i, day(), channel(), pick(*countries), pick(-1, 30, 999), pick("F", "M", ""))
+            for i in range(1, 61)
         ],
         "raw_products": [(i, pick(*names), pick("Home", "home"), amount(), amount()) for i in range(1, 41)],
         "raw_orders": with_copies([busiest_order, *[(i, *order_details()) for i in range(2, 301)]], 150),
@@ -183,14 +190,10 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_marketing_performance": with_copies(
             [(day(), channel(), amount(), pick(0, 900), pick(0, 30)) for _ in range(600)]
         ),
-        "raw_email_engagement": with_copies(
-            [(chance.randint(1, 200), key(60), day(), pick("cart", "Cart", ""), pick(*events)) for _ in range(900)]
-        ),
-        "order_changes": with_copies(
-            [(i, key(330) or 5, changed_at(), chance.random() < 0.3, *order_details()) for i in range(240)], 30
-        ),
+        "raw_email_engagement": with_copies([email_event() for _ in range(900)]),
+        "order_changes": with_copies([(i, *change()) for i in range(240)], 30),
         "landing_csv": _messy_lines(chance),
-        "channel_map": [("search", "Search Ads"), ("été", "Search Ads"), ("social", "Social Ads"), ("tv", "TV")],
+        "channel_map": list(channels.items()),
     }
 
 

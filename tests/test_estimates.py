@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import defined_rows, run_sql
 from tillroll.operators import estimates
@@ -73,7 +72,7 @@ def test_quartile_edges(spark, shop):
 
 def test_a_value_at_exactly_the_threshold_is_found_among_many_rare_ones(spark):
     sessions = spark.range(0, 100_000, numPartitions=7).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id BETWEEN 1 AND 1009 THEN 'short' ELSE string(id) END AS a",
+        "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 1010 THEN 'one short' ELSE string(id) END AS a",
         "if(id < 1000, 'bunched', null) AS b",
     )
     found = estimates.heavy_hitters(sessions, ["a", "b"]).collect()

@@ -11,7 +11,6 @@ from tests.shops import worked_example, write_shop
 from tillroll.operators import journeys
 from tillroll.plans import marketing
 from tillroll.plans.shop import Shop
-from tillroll.session import literal_frame
 
 START, BUY, LOSE = 0, 1, 2
 
@@ -41,7 +40,8 @@ def removal_effects_by_brute_force(data_dir: str) -> list[tuple]:
 @pytest.mark.parametrize("fixture", ["sample_shop", "messy_shop", "worked_shop", "blank_shop", "empty_shop"])
 def test_removal_effects(spark, request, fixture):
     shop = request.getfixturevalue(fixture)
-    assert_same_rows(marketing.markov_attribution(spark, shop).collect(), removal_effects_by_brute_force(shop))
+    credited = marketing.markov_attribution(spark, shop)
+    assert_same_rows(credited.collect(), removal_effects_by_brute_force(shop))
 
 
 def test_many_sources_are_solved_by_spark_with_the_same_result(spark, messy_shop):
@@ -58,6 +58,6 @@ def test_without_conversions_there_is_no_credit(spark, tmp_path):
 
 def test_too_many_channels_for_exact_shapley_values_are_refused(spark, worked_shop):
     shop = Shop(spark, worked_shop)
-    channel_map = literal_frame(spark, [(str(i), str(i)) for i in range(30)], "utm_source string, channel string")
+    channel_map = spark.range(30).selectExpr("string(id) AS utm_source", "string(id) AS channel")
     with pytest.raises(ValueError, match="at most 22 channels"):
         journeys.shapley_attribution(shop.sessions, shop.orders, channel_map)

@@ -48,7 +48,11 @@ def test_every_held_out_row_gets_a_valid_prediction(spark, request, name, fixtur
 
 @pytest.mark.parametrize(
     ("name", "least_area", "most_bias"),
-    [("churn_prediction", 0.8, 0.05), ("order_failure_risk", 0.7, 0.01), ("session_conversion_model", 0.8, 0.02)],
+    [
+        ("churn_prediction", 0.8, 0.05),
+        ("order_failure_risk", 0.7, 0.01),
+        ("session_conversion_model", 0.8, 0.02),
+    ],
 )
 def test_probabilities_rank_well_and_are_calibrated(spark, sample_shop, name, least_area, most_bias):
     scored = JOBS[name](spark, sample_shop).toDF("id", "outcome", "probability").toPandas()
@@ -75,8 +79,11 @@ def test_later_statuses_do_not_reach_failure_predictions(spark, sample_shop):
     shop = Shop(spark, sample_shop)
     opposite = F.expr("decode(order_status, 'Delivered', 'Returned', 'Returned', 'Delivered', order_status)")
     is_later = F.datediff(latest_day(shop.orders, "order_date"), "order_date") < 90
-    swapped = shop.orders.withColumn("order_status", F.when(is_later, opposite).otherwise(F.col("order_status")))
-    assert_same_predictions(*(outcomes.predict_order_failure(o, shop.customers) for o in (shop.orders, swapped)))
+    status = F.when(is_later, opposite).otherwise(F.col("order_status"))
+    assert_same_predictions(
+        outcomes.predict_order_failure(shop.orders, shop.customers),
+        outcomes.predict_order_failure(shop.orders.withColumn("order_status", status), shop.customers),
+    )
 
 
 def test_later_orders_do_not_reach_conversion_predictions(spark, sample_shop):

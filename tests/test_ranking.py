@@ -14,6 +14,7 @@ from tillroll.session import literal_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+labels = st.sampled_from(["a", "", None])
 cents = st.one_of(st.integers(-3, 3), st.integers(9_990, 10_010), st.integers(-(10**11), 10**11))
 
 
@@ -64,7 +65,7 @@ def test_strict_scoring_refuses_what_qcut_refuses(spark, values):
         assert [row.score for row in sorted(scored.collect())] == expected
 
 
-@given(st.lists(st.tuples(st.sampled_from(["a", "", None]), st.none() | cents, st.integers(1, 5)), max_size=60))
+@given(st.lists(st.tuples(labels, st.none() | cents, st.integers(1, 5)), max_size=60))
 def test_weighted_medians_per_group(spark, rows):
     expanded = {}
     for group, value, weight in rows:

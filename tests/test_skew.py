@@ -32,7 +32,7 @@ class TestOnLargeTables:
     def test_keys_hot_on_either_side_or_both(self, spark, how):
         left = keyed(spark, 200, "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN null ELSE id END")
         # Key 3 lies in few partitions of the right side, so most of its salts are empty.
-        right_key = "CASE WHEN id < 50 THEN 3 WHEN id % 3 = 0 THEN 2 WHEN id % 3 = 1 THEN null ELSE id - 49 END"
+        right_key = "if(id < 50, 3, CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN null ELSE id - 49 END)"
         right = keyed(spark, 200, right_key, "right_value")
         salted = skew_join(left, right, "key", how, right_repeats=True)
         assert_same_rows(salted.collect(), left.join(right, "key", how).collect())

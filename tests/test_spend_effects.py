@@ -94,7 +94,10 @@ def response(spent: np.ndarray, decay: float, delay: int, saturation: float, cei
 def test_the_mix_model_recovers_planted_responses_and_moves_budget_to_the_best(spark):
     days = np.arange(600)
     spend = {name: irregular(600, seed) for seed, name in enumerate(("Search", "Video", "Useless"))}
-    added = {"Search": response(spend["Search"], 0.2, 0, 1, 3_000), "Video": response(spend["Video"], 0.6, 1, 4, 15_000)}
+    added = {
+        "Search": response(spend["Search"], decay=0.2, delay=0, saturation=1, ceiling=3_000),
+        "Video": response(spend["Video"], decay=0.6, delay=1, saturation=4, ceiling=15_000),
+    }
     baseline = 5_000 + 4 * days + 800 * np.sin(days * 2 * np.pi / 365) + 600 * (days % 7 == 5)
     earned = baseline + sum(added.values()) + np.random.default_rng(9).normal(0, 20, 600)
 

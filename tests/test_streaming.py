@@ -74,7 +74,8 @@ def test_imported_rows_are_stored_typed(spark, messy_shop, tmp_path):
 
 def test_a_late_session_takes_the_credit_from_direct_traffic(spark, tmp_path):
     tables = worked_example()
-    shop = write_shop(tmp_path / "in", {**tables, "raw_orders": tables["raw_orders"][:1], "raw_web_sessions": []})
+    one_untracked_order = {"raw_orders": tables["raw_orders"][:1], "raw_web_sessions": []}
+    shop = write_shop(tmp_path / "in", tables | one_untracked_order)
 
     def credits() -> list:
         return live.stream_last_click_attribution(spark, shop, f"{tmp_path}/out").collect()

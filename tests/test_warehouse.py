@@ -60,9 +60,9 @@ def test_a_failed_model_stops_only_its_dependants(spark, messy_shop, worked_shop
     assert list(failure.value.errors) == ["stg_web_sessions"]
     assert failure.value.skipped == [warehouse.ATTRIBUTION_MART]
 
-    stored = warehouse.Warehouse(spark, broken, location).read
-    assert_matches_definition(report(stored(warehouse.ATTRIBUTION_MART)), messy_shop, "last_click_attribution")
-    assert_matches_definition(report(stored(warehouse.FINANCE_MART)), worked_shop, "finance_mart")
+    stored = warehouse.Warehouse(spark, broken, location)
+    for model, shop in ((warehouse.ATTRIBUTION_MART, messy_shop), (warehouse.FINANCE_MART, worked_shop)):
+        assert_matches_definition(report(stored.read(model)), shop, DEFINITIONS[model])
     restarted = warehouse.build_warehouse(spark, worked_shop, location)
     assert_matches_definition(restarted, worked_shop, "build_warehouse")
 

@@ -113,7 +113,7 @@ def _calendar_terms(day_numbers: np.ndarray) -> np.ndarray:
 def _backfit(
     revenue: np.ndarray, calendar: np.ndarray, curves: list[np.ndarray], sweeps: int = 200
 ) -> tuple[list[tuple[int, float]], np.ndarray]:
-    """Give each channel in turn the curve and non-negative ceiling that best explain what the others leave."""
+    """Give each channel in turn the curve and non-negative ceiling that best explain what is left."""
 
     def beyond_calendar(values: np.ndarray) -> np.ndarray:
         return values - calendar @ np.linalg.lstsq(calendar, values, rcond=None)[0]

@@ -13,6 +13,7 @@ from tillroll.rules import DELIVERED, FAILED_STATUSES
 from tillroll.session import checkpointed
 
 HELD_OUT_DAYS = 90
+SETTLED_STATUSES = (DELIVERED, *FAILED_STATUSES)
 CHECKOUT_ATTRIBUTES = ("country", "payment_method", "discount_code", "acquisition_channel")
 
 
@@ -20,7 +21,7 @@ def predict_order_failure(
     orders: DataFrame, customers: DataFrame, held_out_days: int = HELD_OUT_DAYS
 ) -> DataFrame:
     """The probability that each recent settled order fails, from what was known at checkout."""
-    settled = orders.where(F.col("order_status").isin(DELIVERED, *FAILED_STATUSES) & F.isnotnull("order_date"))
+    settled = orders.dropna(subset="order_date").where(F.col("order_status").isin(*SETTLED_STATUSES))
     described = (
         skew_join(settled, customers, "customer_id", "left")
         .select("order_id", "order_date", (~is_delivered()).alias("failed"), *CHECKOUT_ATTRIBUTES)

@@ -84,7 +84,7 @@ def _customer_days(
         F.col("email_date").alias("day"),
         F.coalesce(F.lower(F.trim("email_type")), F.lit(UNTYPED)).alias("email_type"),
     )
-    timeline = stacked([purchases, sends.dropna().distinct(), _comparison_days(customers, latest)])
+    timeline = stacked([purchases, sends.dropna().distinct(), _comparison_days(customers, sends)])
 
     by_day = Window.partitionBy("customer_id").orderBy("day_number")
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
@@ -113,13 +113,16 @@ def _customer_days(
     )
 
 
-def _comparison_days(customers: DataFrame, latest: Column) -> DataFrame:
-    """The signup day, when welcome emails go out, and regularly spaced later days, staggered by id."""
-    stagger = F.pmod(F.hash("customer_id"), COMPARISON_SPACING)
-    offsets = F.sequence(-stagger, F.datediff(latest, "signup_date"), F.lit(COMPARISON_SPACING))
-    day = F.date_add("signup_date", F.greatest("offset", F.lit(0)))
-    spaced = customers.where(F.col("signup_date") <= latest).withColumn("offset", F.explode(offsets))
-    return spaced.select("customer_id", "signup_date", day.alias("day"))
+def _comparison_days(customers: DataFrame, sends: DataFrame) -> DataFrame:
+    """The signup day, when welcome emails go out, and the later mailing days that are a customer's turn."""
+    accounts = customers.select("customer_id", "signup_date").dropna()
+    calendar = sends.select("day", F.pmod(F.unix_date("day"), COMPARISON_SPACING).alias("turn")).distinct()
+    later = (
+        accounts.withColumn("turn", F.pmod(F.hash("customer_id"), COMPARISON_SPACING))
+        .join(F.broadcast(calendar), "turn")
+        .where(F.col("day") > F.col("signup_date"))
+    )
+    return stacked([accounts.withColumn("day", F.col("signup_date")), later.drop("turn")])
 
 
 def _doubling_band(count: Column) -> Column:

@@ -19,8 +19,9 @@ from tillroll.session import checkpointed, literal_frame
 OTHER_CHANNEL = "Other"
 # Exact Shapley values weigh every subset of channels, so the work doubles with each channel.
 MAX_SHAPLEY_CHANNELS = 22
-# Up to this many sources the transition matrix is inverted in memory (2 MB); beyond it Spark does the work.
-MAX_DENSE_SOURCES = 500
+# A chain within both limits is solved in memory, with a matrix of 72 MB at most. Spark solves larger ones.
+MAX_DENSE_SOURCES = 3_000
+MAX_DENSE_STEPS = 500_000
 NEGLIGIBLE_PROBABILITY = 1e-15
 
 
@@ -59,9 +60,9 @@ def shapley_attribution(sessions: DataFrame, orders: DataFrame, channel_map: Dat
 
 
 def journey_steps(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """How often journeys step from ``origin`` to ``target``, through their distinct days and sources.
+    """How often journeys step from source ``origin`` to source ``target``, by day and then by name.
 
-    A null origin is the start. A null target is the end, where ``conversions`` counts the purchases.
+    A null target is the end of a journey, where ``conversions`` counts the purchases.
     """
     touches = _identified(sessions).select("customer_id", "session_date", traffic_source()).distinct()
     # Distinct touches are bounded by days times sources, however many visits one account has.
@@ -79,7 +80,7 @@ def journey_steps(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         arrivals.select(F.expr(both_steps).alias("origin", "target", "steps", "conversions"))
         .groupBy("origin", "target")
         .agg(F.sum("steps").alias("steps"), F.sum("conversions").alias("conversions"))
-        .where(F.col("steps") > 0)
+        .where(F.isnotnull("origin") & (F.col("steps") > 0))
     )
 
 
@@ -93,28 +94,15 @@ def markov_attribution(
     serves for all sources.
     """
     steps = checkpointed(journey_steps(sessions, orders))
-    sources = (
-        steps.where(F.isnotnull("origin"))
-        .groupBy("origin")
-        .agg(F.sum("steps").alias("touches"), F.sum("conversions").alias("conversions"))
-    )
-    moves = steps.dropna(subset="target").join(sources.drop("conversions"), "origin")
-    moves = moves.select("origin", "target", ratio("steps", "touches").alias("value"))
-    source_count, conversions = sources.agg(F.count("*"), total("conversions")).first()
-    solve = _later_visits_in_memory if source_count <= max_dense_sources else _later_visits_by_squaring
-
-    exits = sources.select(F.col("origin").alias("target"), ratio("conversions", "touches").alias("buys"))
-    present_visit = sources.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("value"))
-    outlook = (
-        solve(moves)
-        .unionByName(present_visit)
-        .join(exits, "target")
-        .groupBy("origin")
-        .agg(
-            F.sum(F.col("value") * F.col("buys")).alias("chance_to_convert"),
-            F.sum(F.when(F.col("origin") == F.col("target"), F.col("value"))).alias("own_visits"),
-        )
-    )
+    sources = steps.groupBy("origin").agg(F.sum("steps").alias("touches"))
+    source_count, step_count, conversions = steps.agg(
+        F.count_distinct("origin"), F.count("*"), total("conversions")
+    ).first()
+    if source_count <= max_dense_sources and step_count <= MAX_DENSE_STEPS:
+        outlook = _outlook_in_memory(steps)
+    else:
+        outlook = _outlook_by_squaring(steps.join(sources, "origin"))
+
     # The fitted chain reproduces the observed touches and conversions, so counts stand in for chances.
     reaching = ratio("touches", "own_visits")
     removal_effect = ratio(reaching * F.col("chance_to_convert"), F.lit(conversions))
@@ -154,21 +142,25 @@ def _shapley_values(counts: np.ndarray, players: int) -> list[float]:
     return [float(weight_by_size[sizes[~has]] @ (worth[has] - worth[~has])) for has in members]
 
 
-def _later_visits_in_memory(moves: DataFrame) -> DataFrame:
-    """T + T^2 + ... for a small transition matrix T: the expected visits to a target after an origin."""
-    found = moves.collect()
-    names = sorted({name for origin, target, _ in found for name in (origin, target)})
-    place = {name: i for i, name in enumerate(names)}
-    matrix = np.zeros((len(names), len(names)))
-    for origin, target, value in found:
-        matrix[place[origin], place[target]] = value
-    visits = np.linalg.solve(np.eye(len(names)) - matrix, matrix)
-    rows = [(names[i], names[j], float(visits[i, j])) for i, j in np.argwhere(visits)]
-    return literal_frame(moves.sparkSession, rows, moves.schema)
+def _outlook_in_memory(steps: DataFrame) -> DataFrame:
+    """From each source: the chance to convert in the end, and the expected visits to that source itself."""
+    found = steps.collect()
+    place = {name: i for i, name in enumerate(sorted({row.origin for row in found}))}
+    flows, touches, purchases = np.zeros((len(place), len(place))), np.zeros(len(place)), np.zeros(len(place))
+    for origin, target, count, conversions in found:
+        touches[place[origin]] += count
+        purchases[place[origin]] += conversions
+        if target is not None:
+            flows[place[origin], place[target]] = count
+    # This is I - T for the transition matrix T, with each row scaled by its touches.
+    inverse = np.linalg.inv(np.diag(touches) - flows)
+    rows = zip(place, inverse @ purchases, inverse.diagonal() * touches, strict=True)
+    schema = "origin string, chance_to_convert double, own_visits double"
+    return literal_frame(steps.sparkSession, rows, schema)
 
 
-def _later_visits_by_squaring(moves: DataFrame) -> DataFrame:
-    """The same series by sparse matrix products. Each pass doubles the length of the paths it covers."""
+def _outlook_by_squaring(steps: DataFrame) -> DataFrame:
+    """The same from I + T + T^2 + ..., by sparse products that each double the length of the paths."""
 
     def times(left: DataFrame, right: DataFrame) -> DataFrame:
         left, right = left.toDF("origin", "via", "first"), right.toDF("via", "target", "second")
@@ -178,7 +170,13 @@ def _later_visits_by_squaring(moves: DataFrame) -> DataFrame:
     def summed(terms: DataFrame) -> DataFrame:
         return checkpointed(terms.groupBy("origin", "target").agg(F.sum("value").alias("value")))
 
-    series = power = summed(moves)
+    moves = steps.dropna(subset="target").withColumn("value", ratio("steps", "touches"))
+    staying = steps.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("value")).distinct()
+    visits, power = summed(staying), summed(moves)
     while not power.where(F.col("value") > NEGLIGIBLE_PROBABILITY).isEmpty():
-        series, power = summed(series.unionByName(times(power, series))), summed(times(power, power))
-    return series
+        visits, power = summed(visits.unionByName(times(power, visits))), summed(times(power, power))
+
+    exits = steps.where(F.isnull("target")).select("origin", "target", ratio("conversions", "touches"))
+    chances = times(visits, exits).groupBy("origin").agg(F.sum("value").alias("chance_to_convert"))
+    returns = visits.where("origin = target").select("origin", F.col("value").alias("own_visits"))
+    return chances.join(returns, "origin")

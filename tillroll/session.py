@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark reclaim a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs run the same plans again, and outgrow the default of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

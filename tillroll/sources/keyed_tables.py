@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tillroll.operators.frames import join_groups, stacked
 from tillroll.sources.tables import Table
@@ -34,8 +34,15 @@ class KeyedTable(Table):
             self.replace(self.read())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are some or all of the keys."""
-        return join_groups(self.read(), wanted, wanted.columns, "semi")
+        """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        Rows are stored roughly in order of arrival, so a date among the keys lets Parquet skip old files.
+        """
+        rows = self.read()
+        for name in [field.name for field in wanted.schema if field.dataType == DateType()]:
+            first, last = wanted.agg(F.min(name), F.max(name)).first()
+            rows = rows.where(F.col(name).between(first, last) | F.isnull(name))
+        return join_groups(rows, wanted, wanted.columns, "semi")
 
     def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
         first, *later = [self.spark.read.schema(schema).parquet(path) for path in paths]
