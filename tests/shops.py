@@ -24,7 +24,7 @@ def write_shop(folder: Path, tables: Tables, files: int = 1) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
+def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> Path:
     """Add a Parquet file to a table. Dates may be given as text, and amounts as plain numbers."""
     schema = to_arrow_schema(INPUT_SCHEMAS[name])
 
@@ -39,7 +39,7 @@ def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     # A running stream must not see the file before it is complete.
     draft = table_folder / "_draft"
     pq.write_table(pa.Table.from_pylist(records, schema), draft)
-    draft.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
+    return draft.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def worked_example() -> dict[str, list[tuple]]:

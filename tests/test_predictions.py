@@ -75,6 +75,24 @@ def test_later_orders_do_not_reach_buyer_predictions(spark, sample_shop, predict
     assert_same_predictions(predict(delivered), predict(delivered.where(~age.between(1, days - 1))))
 
 
+@pytest.mark.parametrize(("predict", "days"), [(buyers.predict_churn, 90), (buyers.predict_value, 180)])
+def test_a_forecast_made_at_the_cutoff_is_what_was_tested(spark, sample_shop, predict, days):
+    delivered = Shop(spark, sample_shop).delivered
+    known_then = delivered.where(F.datediff(latest_day(delivered, "order_date"), "order_date") >= days)
+    tested, forecast = predict(delivered), buyers.forecast_buyers(known_then)
+    assert_same_predictions(tested, forecast.select("customer_id", tested.columns[-1]))
+
+
+@pytest.mark.parametrize("fixture", ["messy_shop", "worked_shop", "blank_shop", "empty_shop"])
+def test_the_forecast_covers_every_buyer_with_a_dated_order(spark, request, fixture):
+    shop = request.getfixturevalue(fixture)
+    rows = predictions.buyer_forecast(spark, shop).collect()
+    dated = run_sql(shop, sql_definition("delivered_orders")).filter("order_date IS NOT NULL")
+    spent = dated.aggregate("customer_id::VARCHAR, sum(worth)::DOUBLE", "customer_id")
+    assert_same_rows([row[:2] for row in rows], spent.fetchall())
+    assert all(0 <= row.churn_probability <= 1 and 0 <= row.predicted_value < np.inf for row in rows)
+
+
 def test_later_statuses_do_not_reach_failure_predictions(spark, sample_shop):
     shop = Shop(spark, sample_shop)
     opposite = F.expr("decode(order_status, 'Delivered', 'Returned', 'Returned', 'Delivered', order_status)")

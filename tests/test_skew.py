@@ -52,12 +52,16 @@ class TestOnLargeTables:
             assert largest_task_share(skew_join(facts, totals, "key", "left")) < 0.12
             assert largest_task_share(mark_repeats(facts, ["key"], ["left_value"])) < 0.12
 
+    def test_a_key_gets_salts_in_proportion_to_its_rows(self, spark):
+        rows = keyed(spark, 8_000, "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 8 = 1 THEN -2 ELSE id END")
+        assert list(hot_keys(rows, ["key"]).values()) == [16, 4]
+
     def test_evenly_large_keys_are_not_salted(self, spark):
-        assert hot_keys(keyed(spark, 5_000, "id % 50"), ["key"]) == []
+        assert hot_keys(keyed(spark, 5_000, "id % 50"), ["key"]) == {}
 
 
 def test_small_tables_are_not_sampled(spark):
-    assert hot_keys(keyed(spark, 90_000, "1"), ["key"]) == []
+    assert hot_keys(keyed(spark, 90_000, "1"), ["key"]) == {}
 
 
 def test_joins_that_salting_would_change_are_refused(spark):

@@ -1,5 +1,6 @@
 """Arrival order, batch sizes, stops and replays do not change what a stream stores."""
 
+import os
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -85,6 +86,15 @@ def test_a_late_session_takes_the_credit_from_direct_traffic(spark, tmp_path):
     assert credits() == [(date(2024, 1, 15), "search", 1, 200)]
 
 
+def test_a_file_written_long_before_it_arrives_still_counts(spark, worked_shop, tmp_path):
+    visits = worked_example()["raw_web_sessions"]
+    shop = write_shop(tmp_path / "in", {"raw_web_sessions": visits[:2]})
+    live.stream_session_traffic(spark, shop, f"{tmp_path}/out")
+    os.utime(add_file(Path(shop), "raw_web_sessions", visits[2:]), (1e9, 1e9))
+    traffic = live.stream_session_traffic(spark, shop, f"{tmp_path}/out")
+    assert_matches_definition(traffic, worked_shop, "stream_session_traffic")
+
+
 def test_a_late_order_can_clear_an_alert(spark, tmp_path):
     shop = write_shop(tmp_path / "in", {**worked_example(), "raw_orders": []})
 

@@ -1,7 +1,5 @@
 """Stored tables change all at once or not at all."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, table):
     table.replace(table.read().select((F.col("id") + 10).alias("id")))
     assert ids(Table(spark, table.location)) == [10, 11, 12]
     assert table.superseded_paths() == first_files
-    assert Path(*first_files).is_dir()
+    assert spark.read.parquet(*first_files).count() == 3
 
 
 def test_a_failed_write_keeps_the_previous_rows(spark, table):

@@ -42,13 +42,15 @@ def shop_with_column(folder: Path, table: str, column: str, text: str | None) ->
 
 
 def test_a_rebuild_publishes_only_the_new_input(spark, messy_shop, worked_shop, tmp_path):
-    warehouse.build_warehouse(spark, messy_shop, str(tmp_path))
-    summary = warehouse.build_warehouse(spark, worked_shop, str(tmp_path))
+    warehouse.build_warehouse(spark, messy_shop, str(tmp_path), database="shop")
+    summary = warehouse.build_warehouse(spark, worked_shop, str(tmp_path), database="shop")
     assert_matches_definition(summary, worked_shop, "build_warehouse")
     reopened = warehouse.Warehouse(spark.newSession(), worked_shop, str(tmp_path))
     for model, definition in DEFINITIONS.items():
         assert_matches_definition(report(spark.table(model)), worked_shop, definition)
         assert_matches_definition(report(reopened.read(model)), worked_shop, definition)
+        if not model.startswith("stg_"):
+            assert_matches_definition(report(reopened.spark.table(f"shop.{model}")), worked_shop, definition)
 
 
 def test_a_failed_model_stops_only_its_dependants(spark, messy_shop, worked_shop, tmp_path):

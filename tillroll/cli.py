@@ -6,10 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.catalog import JOBS, stores_tables
+from tillroll.plans.catalog import JOBS, job_options
 from tillroll.session import build_session
 from tillroll.sources.csv_files import write_csv
 
+_OPTION_HELP = {
+    "output_dir": "folder for the job's tables (default: a new one under spark.checkpoint.dir)",
+    "database": "catalog database to register the tables in",
+}
 _PERCENTAGES = ("share", "_rate", "_probability")
 
 
@@ -17,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = build_session(options.master, dict(options.conf))
     job = JOBS[options.job]
-    result = job(spark, options.data_dir, *([options.output_dir] if stores_tables(job) else []))
+    result = job(spark, options.data_dir, **{name: getattr(options, name) for name in job_options(job)})
     if options.save_csv:
         write_csv(result, options.save_csv)
     elif options.save_parquet:
@@ -44,8 +48,8 @@ def _parser() -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("data_dir", help="folder with the input tables")
-        if stores_tables(job):
-            command.add_argument("--output-dir", help="folder for the job's tables (default: a new one)")
+        for option in job_options(job):
+            command.add_argument(f"--{option.replace('_', '-')}", help=_OPTION_HELP.get(option))
         destination = command.add_mutually_exclusive_group()
         destination.add_argument("--rows", type=int, default=20, help="rows of the result to print")
         destination.add_argument("--save-csv", metavar="PATH", help="write the result to this new folder")

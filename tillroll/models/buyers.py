@@ -1,7 +1,8 @@
-"""What buyers will do next, predicted as of a past cutoff so that the outcome can be shown beside it.
+"""What buyers will do next: whether they order again, and how much they spend.
 
-Each model learns one horizon further back: it sees buyers as they were a horizon before the cutoff, and what
-they did up to the cutoff. Nothing after the cutoff reaches a prediction.
+To predict the horizon after some day, a model learns from one horizon further back. It sees buyers as they
+were then, and what they did up to that day. So nothing later reaches a prediction, and the same code gives a
+forecast as of the latest order or a test on the last months of history.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,49 +14,64 @@ from tillroll.operators.customers import order_days
 from tillroll.operators.frames import latest_day
 from tillroll.session import checkpointed
 
+CHURN_DAYS = 90
+VALUE_DAYS = 180
 RECENT_DAYS = 90
 # A buyer's own spend per order day is blended with this many days of a typical buyer's.
 TYPICAL_SPEND_WEIGHT = 2
 
 
-def predict_churn(delivered: DataFrame, horizon_days: int = 90) -> DataFrame:
+def predict_churn(delivered: DataFrame, horizon_days: int = CHURN_DAYS) -> DataFrame:
     """The probability that each buyer places no order in the last ``horizon_days``, and whether they did."""
-    earlier, at_cutoff = _two_snapshots(delivered, horizon_days)
-    churned = F.col("later_order_days") == 0
-    predict = fit_probability(earlier, _habits(), churned)
-    scored = predict(at_cutoff, "churn_probability")
-    return scored.select("customer_id", churned.alias("churned"), "churn_probability")
+    days = checkpointed(order_days(delivered))
+    cutoff = F.date_sub(latest_day(days, "order_date"), horizon_days)
+    scored = _with_churn_probability(_snapshot(days, cutoff, horizon_days), days, cutoff, horizon_days)
+    return scored.select("customer_id", _churned().alias("churned"), "churn_probability")
+
+
+def predict_value(delivered: DataFrame, horizon_days: int = VALUE_DAYS) -> DataFrame:
+    """Each buyer's predicted and actual net revenue in the last ``horizon_days``."""
+    days = checkpointed(order_days(delivered))
+    cutoff = F.date_sub(latest_day(days, "order_date"), horizon_days)
+    scored = _with_predicted_value(_snapshot(days, cutoff, horizon_days), days, cutoff, horizon_days)
+    return scored.select("customer_id", "past_value", "actual_value", "predicted_value")
+
+
+def forecast_buyers(
+    delivered: DataFrame, churn_days: int = CHURN_DAYS, value_days: int = VALUE_DAYS
+) -> DataFrame:
+    """Both predictions for the days after the latest order."""
+    days = checkpointed(order_days(delivered))
+    today = latest_day(days, "order_date")
+    valued = _with_predicted_value(_snapshot(days, today, 0), days, today, value_days)
+    scored = _with_churn_probability(valued, days, today, churn_days)
+    return scored.select("customer_id", "past_value", "churn_probability", "predicted_value")
 
 
-def predict_value(delivered: DataFrame, horizon_days: int = 180) -> DataFrame:
-    """Each buyer's predicted and actual net revenue in the last ``horizon_days``.
+def _with_churn_probability(buyers: DataFrame, days: DataFrame, day: Column, horizon_days: int) -> DataFrame:
+    earlier = _snapshot(days, F.date_sub(day, horizon_days), horizon_days)
+    return fit_probability(earlier, _habits(), _churned())(buyers, "churn_probability")
 
-    The prediction is the expected number of days with an order times the expected spend on such a day. With
-    less than a horizon of history to learn from, buyers are assumed to keep their pace.
+
+def _with_predicted_value(buyers: DataFrame, days: DataFrame, day: Column, horizon_days: int) -> DataFrame:
+    """The expected number of days with an order, times the expected spend on such a day.
+
+    With less than a horizon of history to learn from, buyers are assumed to keep their pace.
     """
-    earlier, at_cutoff = _two_snapshots(delivered, horizon_days)
-    at_cutoff = checkpointed(at_cutoff)
-    predict = fit_count(earlier, _habits(), F.col("later_order_days"))
-    if predict:
-        scored = predict(at_cutoff, "expected_days")
+    buyers = checkpointed(buyers)
+    earlier = _snapshot(days, F.date_sub(day, horizon_days), horizon_days)
+    if predict := fit_count(earlier, _habits(), F.col("later_order_days")):
+        scored = predict(buyers, "expected_days")
     else:
         pace = F.col("order_days") / (F.col("tenure") + horizon_days)
-        scored = at_cutoff.withColumn("expected_days", pace * horizon_days)
+        scored = buyers.withColumn("expected_days", pace * horizon_days)
 
-    typical_spend = at_cutoff.agg(F.avg(ratio("past_value", "order_days"))).scalar()
+    typical_spend = buyers.agg(F.avg(ratio("past_value", "order_days"))).scalar()
     spend = ratio(
         F.col("past_value") + TYPICAL_SPEND_WEIGHT * typical_spend, F.col("order_days") + TYPICAL_SPEND_WEIGHT
     )
     predicted = F.least("expected_days", F.lit(horizon_days)) * F.greatest(spend, F.lit(0))
-    return scored.select("customer_id", "past_value", "actual_value", predicted.alias("predicted_value"))
-
-
-def _two_snapshots(delivered: DataFrame, horizon_days: int) -> tuple[DataFrame, DataFrame]:
-    """Buyers as of two horizons and as of one horizon before the latest order."""
-    days = checkpointed(order_days(delivered))
-    cutoff = F.date_sub(latest_day(days, "order_date"), horizon_days)
-    earlier = _snapshot(days, F.date_sub(cutoff, horizon_days), horizon_days)
-    return earlier, _snapshot(days, cutoff, horizon_days)
+    return scored.withColumn("predicted_value", predicted)
 
 
 def _snapshot(days: DataFrame, day: Column, horizon_days: int) -> DataFrame:
@@ -79,6 +95,10 @@ def _snapshot(days: DataFrame, day: Column, horizon_days: int) -> DataFrame:
     )
 
 
+def _churned() -> Column:
+    return F.col("later_order_days") == 0
+
+
 def _habits() -> Features:
     return {
         "months_idle": F.log1p(F.col("recency") / 30),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import month_start
 from tillroll.functions.money import or_zero, ratio, total
 from tillroll.functions.tags import TAGS, tag_or_default, traffic_source
 from tillroll.operators.skew import skew_join
@@ -63,6 +64,29 @@ def daily_source_revenue(orders: DataFrame, sessions: DataFrame, order_totals: D
     return credit_sessions(orders_by_session(orders, order_totals), sources_by_session(sessions))
 
 
+def tracking_coverage(orders: DataFrame, sessions: DataFrame, order_totals: DataFrame) -> DataFrame:
+    """Distinct orders and their revenue per month by how far ``tracking`` followed them.
+
+    Last-click attribution calls three cases direct traffic: ``no_session_id``, ``unknown_session`` and
+    ``untagged_session``. Only the last is a direct visit; the others are sales that the tracker lost.
+    """
+    seen = sessions.groupBy("session_id").agg(F.bool_or(F.isnotnull("utm_source")).alias("tagged"))
+    tracking = (
+        F.when(F.isnull("session_id"), "no_session_id")
+        .when(F.isnull("tagged"), "unknown_session")
+        .when(F.col("tagged"), "tagged_session")
+        .otherwise("untagged_session")
+    )
+    valued = _distinct_valued_orders(orders, order_totals)
+    month = Window.partitionBy("order_month")
+    return (
+        skew_join(valued, seen, "session_id", "left", sample=orders)
+        .groupBy(month_start("order_date").alias("order_month"), tracking.alias("tracking"))
+        .agg(F.count("*").alias("orders"), F.sum("revenue_ht").alias("revenue_ht"))
+        .withColumn("revenue_share", ratio("revenue_ht", F.sum("revenue_ht").over(month)))
+    )
+
+
 def multi_touch_attribution(
     orders: DataFrame, sessions: DataFrame, order_totals: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -122,9 +146,8 @@ def attribution_model_comparison(
 
 
 def _distinct_valued_orders(orders: DataFrame, order_totals: DataFrame) -> DataFrame:
-    once = orders.select("order_id", "customer_id", "order_date").dropDuplicates(["order_id"])
     revenue = order_totals.select("order_id", or_zero("order_revenue_ht_eur").alias("revenue_ht"))
-    return once.join(revenue, "order_id")
+    return orders.dropDuplicates(["order_id"]).join(revenue, "order_id")
 
 
 def _with_touches(order_days: DataFrame, sessions: DataFrame, lookback_days: int, how: str) -> DataFrame:

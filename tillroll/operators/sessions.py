@@ -23,26 +23,14 @@ def tracking_fault() -> Column:
 
 def flag_sessions(sessions: DataFrame) -> DataFrame:
     """Every staged session row with a ``reject_reason``, which is null for one good row per session id."""
-    judged = sessions.withColumn("reject_reason", tracking_fault())
-    sound = judged.where(F.isnull("reject_reason"))
-    ranked = mark_repeats(sound, ["session_id"], [F.asc_nulls_last(name) for name in PREFERENCE])
-    return (
-        ranked.withColumn("reject_reason", F.when(F.col("is_repeat"), "repeated_id"))
-        .drop("is_repeat")
-        .unionByName(judged.where(F.isnotnull("reject_reason")))
-    )
+    faulty = sessions.withColumn("reject_reason", tracking_fault()).where(F.isnotnull("reject_reason"))
+    sound = _sound_sessions(sessions).withColumn("reject_reason", F.when(F.col("is_repeat"), "repeated_id"))
+    return sound.drop("is_repeat").unionByName(faulty)
 
 
 def kept_sessions(sessions: DataFrame) -> DataFrame:
-    """The rows that ``flag_sessions`` keeps. Without the rejects, an aggregate does in place of a window."""
-    preference = [part for name in PREFERENCE for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    return (
-        sessions.where(tracking_fault().isNull())
-        .groupBy("session_id")
-        .agg(F.min(F.struct(*preference)).alias("best"))
-        .select("session_id", "best.*")
-        .select(*sessions.columns)
-    )
+    """The rows that ``flag_sessions`` leaves without a reason."""
+    return _sound_sessions(sessions).where(~F.col("is_repeat")).drop("is_repeat")
 
 
 def visits(sessions: DataFrame) -> DataFrame:
@@ -85,3 +73,8 @@ def campaign_conversion(sessions: DataFrame, orders: DataFrame, order_totals: Da
             ratio(revenue, count).alias("revenue_per_session"),
         )
     )
+
+
+def _sound_sessions(sessions: DataFrame) -> DataFrame:
+    order = [F.asc_nulls_last(name) for name in PREFERENCE]
+    return mark_repeats(sessions.where(tracking_fault().isNull()), ["session_id"], order)

@@ -10,6 +10,7 @@ sent; results are the same whichever keys it finds.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ SAMPLED_ROWS_OF_A_HOT_KEY = 20
 # A key outside the largest thousand holds under a thousandth of the rows and is shuffled as usual.
 MAX_SALTED_KEYS = 1_000
 
+# Salts outnumber the partitions that a key would fill, because they are hashed to partitions unevenly.
+SALTS_PER_PARTITION_FILLED = 4
+
+# The number of salts for each hot key, by the key's hash.
+HotKeys = dict[int, int]
+
 _SALT = "_salt"
 _MATCHED = "_matched"
 
@@ -48,7 +55,8 @@ def skew_join(
 
     right = right.dropna(subset=keys)
     hot_left = hot_keys(sample if how in ("left", "anti") else sample.dropna(subset=keys), keys)
-    hot_right = sorted(set(hot_keys(right, keys)) - set(hot_left)) if right_repeats else []
+    hot_right = hot_keys(right, keys) if right_repeats else {}
+    hot_right = {key: salts for key, salts in hot_right.items() if key not in hot_left}
     if not hot_left and not hot_right:
         return left.join(right, keys, how)
 
@@ -76,23 +84,28 @@ def mark_repeats(
     # Rows of a hot key first compete within their salt. Only those winners then meet in one task.
     is_hot = _is_among(keys, hot)
     hot_rows = (
-        _salted(frame.where(is_hot), keys, spread=hot, copied=[])
+        _salted(frame.where(is_hot), keys, spread=hot, copied={})
         .withColumn(name, follows_another(_SALT))
         .withColumn(name, F.col(name) | follows_another(F.when(F.col(name), F.col(_SALT))))
     )
     return frame.where(~is_hot).withColumn(name, follows_another()).unionByName(hot_rows.drop(_SALT))
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, with over ``HOT_ROWS`` rows and half a shuffle partition's share."""
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys, null included, that have over ``HOT_ROWS`` rows and would fill half a shuffle partition."""
     if frame.isStreaming or is_small(frame):
-        return []
+        return {}
     fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / HOT_ROWS)
     sampled = frame.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
     largest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_SALTED_KEYS + 1)
     counts = dict(largest.collect())
-    threshold = max(HOT_ROWS * fraction, counts.pop(None, 0) / _partitions(frame) / 2)
-    return [key for key, count in counts.items() if count >= threshold]
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = counts.pop(None, 0) / partitions
+    return {
+        key: ceil(count / per_partition * SALTS_PER_PARTITION_FILLED)
+        for key, count in counts.items()
+        if count >= max(HOT_ROWS * fraction, per_partition / 2)
+    }
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -103,21 +116,17 @@ def is_small(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salted(frame: DataFrame, keys: Sequence[str], spread: list[int], copied: list[int]) -> DataFrame:
-    """Deal the rows of ``spread`` keys out over all salts, and repeat those of ``copied`` keys under each."""
-    salts = _partitions(frame)
-    salt = F.when(_is_among(keys, spread), F.spark_partition_id() % salts).otherwise(0)
-    frame = frame.withColumn(_SALT, salt if spread else F.lit(0))
+def _salted(frame: DataFrame, keys: Sequence[str], spread: HotKeys, copied: HotKeys) -> DataFrame:
+    """Deal the rows of ``spread`` keys out over their salts; repeat those of ``copied`` keys under each."""
+    salted = frame.withColumn(_SALT, F.spark_partition_id() % _salts(keys, spread) if spread else F.lit(0))
     if not copied:
-        return frame
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    return frame.withColumn(
-        _SALT, F.explode(F.when(_is_among(keys, copied), every_salt).otherwise(F.array(_SALT)))
-    )
+        return salted
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.col(_SALT) + _salts(keys, copied) - 1)))
 
 
-def _partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salts(keys: Sequence[str], hot: HotKeys) -> Column:
+    by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    return F.when(_is_among(keys, hot), by_hash[_key_hash(keys)]).otherwise(1)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -125,5 +134,5 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _is_among(keys: Sequence[str], hashes: list[int]) -> Column:
-    return _key_hash(keys).isin(hashes)
+def _is_among(keys: Sequence[str], hot: HotKeys) -> Column:
+    return _key_hash(keys).isin(*hot)

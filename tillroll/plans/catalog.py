@@ -31,5 +31,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def stores_tables(job: Callable[..., DataFrame]) -> bool:
-    return "output_dir" in inspect.signature(job).parameters
+def job_options(job: Callable[..., DataFrame]) -> list[str]:
+    """The names of the job's optional parameters."""
+    return list(inspect.signature(job).parameters)[2:]

@@ -45,6 +45,12 @@ def last_click_attribution(spark: SparkSession, data_dir: str, output_dir: str |
     return report(materialize(mart, output_dir, ATTRIBUTION_MART))
 
 
+def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue the tracker lost, as opposed to truly direct visits."""
+    shop = Shop(spark, data_dir)
+    return report(attribution.tracking_coverage(shop.orders, shop.sessions, shop.order_totals))
+
+
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each order's revenue equally among its customer's visits of the 30 days before."""
     shop = Shop(spark, data_dir)

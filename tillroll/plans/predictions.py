@@ -1,4 +1,4 @@
-"""Jobs that fit a model. Predictions are made for the last months of history, beside what really happened."""
+"""Jobs that fit a model. Most predict the last months of history, beside what really happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,11 @@ def predicted_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(buyers.predict_value(Shop(spark, data_dir).delivered))
 
 
+def buyer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every buyer for the future: churn within 90 days, and net revenue within 180."""
+    return report(buyers.forecast_buyers(Shop(spark, data_dir).delivered))
+
+
 def order_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which orders of the last 90 days are cancelled or returned."""
     shop = Shop(spark, data_dir)

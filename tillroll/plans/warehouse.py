@@ -106,6 +106,15 @@ class Warehouse:
         if errors:
             raise BuildFailed(errors, skipped) from next(iter(errors.values()))
 
+    def register(self, database: str) -> None:
+        """Point a catalog view at each stored table, so that BI tools find it under a name that stays."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name, model in MODELS.items():
+            if model.layer != STAGING:
+                (path,) = self._table(name).paths()
+                view = f"{_quoted(database)}.{name}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(path)}")
+
     def summary(self) -> DataFrame:
         """Rows, net revenue and margin of every model as published."""
         return stacked(map(self._measure, MODELS))
@@ -148,10 +157,17 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/{name}")
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild all twelve models in layer order, and report the rows, revenue and margin of each."""
+def build_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Rebuild all twelve models in layer order, and report the rows, revenue and margin of each.
+
+    With a ``database``, the stored tables are also registered there in Spark's catalog.
+    """
     warehouse = Warehouse(spark, data_dir, output_folder(spark, output_dir))
     warehouse.build()
+    if database:
+        warehouse.register(database)
     return warehouse.summary()
 
 
@@ -185,3 +201,7 @@ def run_statistical_analyses(spark: SparkSession, data_dir: str, output_dir: str
         rfm.segment_shares(segments).select(F.lit("segments"), rfm.SEGMENT, F.lit(0), "share"),
     )
     return stacked(part.toDF("analysis", "label", "period", "value") for part in figures)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -9,10 +9,11 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._file_system = self._hadoop_path(self.location).getFileSystem(settings)
+        root = self._hadoop_path(str(location))
+        self._file_system = root.getFileSystem(settings)
+        self.location: str = self._file_system.makeQualified(root).toString()
 
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._path(name))

@@ -9,6 +9,8 @@ from tillroll.sources.schemas import INPUT_SCHEMAS
 from tillroll.sources.tables import Table
 
 BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
+# By default Spark silently skips a file that was written over a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 class SchemaError(ValueError):
@@ -44,7 +46,7 @@ def stream_table(
     location = input_location(data_dir, name)
     if Table(spark, location).exists():
         raise ValueError(f"{location} is replaced as a whole by each load, so it cannot be read as a stream")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
