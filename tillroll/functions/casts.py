@@ -2,7 +2,17 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    TimestampNTZType,
+)
+
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def parse_text(text: Column, data_type: DataType) -> Column:
@@ -26,7 +36,11 @@ def _notation(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
         return "-?[0-9]+"
     if isinstance(data_type, DateType):
-        return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        return _DATE
+    if isinstance(data_type, TimestampNTZType):
+        return _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+    if isinstance(data_type, BooleanType):
+        return "(?:true|false)"
     if isinstance(data_type, DecimalType):
         return rf"-?[0-9]{{1,{data_type.precision - data_type.scale}}}(?:\.[0-9]{{1,{data_type.scale}}})?"
     raise TypeError(f"no text notation is defined for {data_type.simpleString()}")

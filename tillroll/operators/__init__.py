@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are stored."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where tables are stored.
+
+Most only build a plan. A few run Spark jobs when they are called: to sample a large table for hot keys, to
+find a date or a quantile that later steps need, or to checkpoint a result that is read more than once.
+"""

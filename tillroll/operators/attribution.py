@@ -11,6 +11,8 @@ from tillroll.operators.skew import skew_join
 LOOKBACK_DAYS = 30
 CREDIT_KEY = ("order_date", "utm_source")
 
+# Longer periods copy fewer visits into the next period, but compare more days that are too far apart.
+_LOOKBACKS_PER_PERIOD = 4
 _ORDER_DAY = ("customer_id", "period", "order_date")
 
 
@@ -153,12 +155,12 @@ def _distinct_valued_orders(orders: DataFrame, order_totals: DataFrame) -> DataF
 def _with_touches(order_days: DataFrame, sessions: DataFrame, lookback_days: int, how: str) -> DataFrame:
     """Attach to each customer's order day their number of visits per earlier day and source.
 
-    Both sides are reduced to days first, and time is cut into periods as long as the lookback. A visit can
-    serve only its own period and the next, so even the guest account joins in small pieces.
+    Both sides are reduced to days first, and time is cut into periods. A visit serves its own period, and the
+    next one too if it lies near the end. So even the guest account joins in pieces of bounded size.
     """
 
     def period(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (lookback_days + 1))
+        return F.floor(F.unix_date(day) / (_LOOKBACKS_PER_PERIOD * (lookback_days + 1)))
 
     visit_day = F.col("session_date")
     periods_served = F.sequence(period(visit_day), period(F.date_add(visit_day, lookback_days)))

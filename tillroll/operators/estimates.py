@@ -71,7 +71,9 @@ def heavy_hitters(
     A second scan counts only those, so the counts are exact and the long tail is never shuffled.
     """
     hashes = sessions.select(*[F.xxhash64(name).alias(name) for name in dimensions])
-    nominees = hashes.stat.freqItems(list(dimensions), 0.5 / one_in).first()
+    # One task merges the sketches, so there is one per core and not one per block of input.
+    per_core = hashes.coalesce(sessions.sparkSession.sparkContext.defaultParallelism)
+    nominees = per_core.stat.freqItems(list(dimensions), 0.5 / one_in).first()
     nominated = [
         F.when(F.xxhash64(name).isin(values), F.col(name).cast("string")).alias(name)
         for name, values in zip(dimensions, nominees, strict=True)

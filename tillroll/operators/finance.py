@@ -13,7 +13,7 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.money import ratio, total
 from tillroll.operators.frames import join_groups
 from tillroll.operators.ranking import exact_median
-from tillroll.operators.skew import skew_join
+from tillroll.operators.skew import is_small, skew_join
 from tillroll.rules import CANCELLED, DELIVERED
 from tillroll.session import checkpointed
 
@@ -65,6 +65,16 @@ def order_financials(lines: DataFrame) -> DataFrame:
     )
 
 
+def narrow_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Leave out the lines of other orders, if ``orders`` are few enough to do that without a shuffle.
+
+    It spares a small update from totalling every order there has ever been. For many orders, totalling
+    first and joining afterwards shuffles less, so all lines are returned.
+    """
+    wanted = orders.select("order_id")
+    return lines.join(F.broadcast(wanted.distinct()), "order_id", "semi") if is_small(wanted) else lines
+
+
 def orders_of_known_customers(orders: DataFrame, per_order: DataFrame, customers: DataFrame) -> DataFrame:
     """The order rows that have both a row in ``per_order`` and a customer, with the columns of all three."""
     return skew_join(skew_join(orders, per_order, "order_id"), customers, "customer_id", sample=orders)

@@ -8,26 +8,28 @@ from tillroll.operators.frames import stacked
 from tillroll.plans.shop import Shop, materialize, output_folder, report
 from tillroll.session import run_together
 from tillroll.sources.csv_files import read_csv
+from tillroll.sources.files import Folder
 from tillroll.sources.inputs import input_location
-from tillroll.sources.schemas import RAW_SCHEMAS
+from tillroll.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 from tillroll.sources.tables import Table, route_rows
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the seven CSV exports as the raw tables, and count each column's rows, nulls and values.
 
-    ``data_dir`` holds a folder of CSV files per table, named after it. A header or a value that does not fit
-    the declared schema fails the load and leaves that table as it was. ``output_dir`` can then serve as the
-    ``data_dir`` of the batch jobs.
+    ``data_dir`` holds a folder of CSV files per table, named after it. Any further input table that has one,
+    such as ``channel_map``, is loaded too. A header or a value that does not fit the declared schema fails
+    the load and leaves that table as it was. ``output_dir`` can then be the ``data_dir`` of the batch jobs.
     """
-    folder = output_folder(spark, output_dir)
+    exports, folder = Folder(spark, data_dir), output_folder(spark, output_dir)
 
     def load(name: str) -> DataFrame:
         table = Table(spark, input_location(folder, name))
-        table.replace(read_csv(spark, f"{data_dir}/{name}", RAW_SCHEMAS[name]))
+        table.replace(read_csv(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name]))
         return quality.column_profile(table.read(), name)
 
-    return stacked(run_together(spark, load, RAW_SCHEMAS))
+    names = [name for name in INPUT_SCHEMAS if name in RAW_SCHEMAS or exports.exists(name)]
+    return stacked(run_together(spark, load, names))
 
 
 def import_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

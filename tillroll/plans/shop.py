@@ -13,7 +13,7 @@ from tillroll.sources.tables import Table
 
 
 class Shop:
-    """Lazy DataFrames over the input tables in ``data_dir``. A table is opened when first asked for."""
+    """Staged tables and models over the input tables in ``data_dir``. Each is made on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

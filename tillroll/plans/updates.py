@@ -42,7 +42,7 @@ def refresh_finance_mart(spark: SparkSession, data_dir: str, output_dir: str | N
 
     winners = checkpointed(changes.latest_versions(shop.order_changes))
     changed = winners.select("order_id")
-    totals = finance.order_financials(skew_join(shop.lines, changed, "order_id", "semi"))
+    totals = finance.order_financials(finance.narrow_lines(shop.lines, changed))
     entering = checkpointed(finance.finance_mart(changes.live_orders(winners), totals, shop.customers))
     leaving = skew_join(mart.read(), changed, "order_id", "semi")
     months = {label for (label,) in entering.unionByName(leaving).select(_month_label()).distinct().collect()}

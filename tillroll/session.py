@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterative jobs run the same plans again, and outgrow the default of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One class loader for all sessions lets the copies that streams make share that generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,11 +6,12 @@ one exception is a file with Windows line ends, where Spark reads a CRLF inside
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.casts import or_fail, parse_text
+from tillroll.session import checkpointed
 from tillroll.sources.tables import Table
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept moderate.
@@ -37,7 +38,8 @@ _STRICT_READING = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Sorted rows stay sorted across the files, in name order."""
-    rows.write.options(**_DIALECT, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = rows.write.options(**_DIALECT, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
@@ -55,6 +57,31 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
     return text.withColumns({field.name: typed(field) for field in schema if field.dataType != StringType()})
 
 
+def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The text lines of a folder's files, numbered within each file, as rows for ``landing_csv``.
+
+    A large file is read by many tasks. Each numbers its own block, and the lines of earlier blocks are added.
+    """
+    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    lines = checkpointed(
+        spark.read.text(path).select(
+            F.url_decode(escaped_name).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
+    one_row_per_block = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
+        .withColumn("shift", earlier_lines - F.col("first_serial") + 1)
+    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    numbered = lines.join(F.broadcast(one_row_per_block), ["file_name", "block"])
+    return numbered.select("file_name", line_no, F.lit(feed).alias("feed"), "line_text")
+
+
 class CsvExport(Table):
     """A table kept as CSV files for other tools. ``paths()`` gives the folder of the latest export."""
 

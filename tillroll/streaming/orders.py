@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillroll.functions.money import ratio
 from tillroll.operators import changes, correlation, failures
 from tillroll.operators.customers import buyer_totals, delivered_order_values
-from tillroll.operators.finance import is_delivered, line_financials, order_financials
+from tillroll.operators.finance import is_delivered, line_financials, narrow_lines, order_financials
 from tillroll.operators.skew import skew_join
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Table
@@ -63,17 +63,17 @@ def keep_daily_revenue(
     """Keep each day's delivered orders, net value, ad spend and return on that spend."""
     spend = correlation.daily_ad_spend(marketing)
 
-    def daily(batch: DataFrame, its_lines: DataFrame) -> DataFrame:
-        return correlation.daily_revenue(delivered_order_values(batch, its_lines, customers))
+    def daily(batch: DataFrame) -> DataFrame:
+        return correlation.daily_revenue(delivered_order_values(batch, narrow_lines(lines, batch), customers))
 
     def with_spend(days: DataFrame) -> DataFrame:
         return days.join(spend, "date", "left").withColumn("roas", ratio("revenue_ht", "ad_spend_eur"))
 
     table = Table(orders.sparkSession, f"{folder}/daily_revenue")
-    table.create_if_missing(with_spend(daily(orders, lines)).schema)
+    table.create_if_missing(with_spend(daily(orders)).schema)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        add_to_summary(table, daily(batch, lines_of(batch, lines)), ["date"], batch_id, with_spend)
+        add_to_summary(table, daily(batch), ["date"], batch_id, with_spend)
 
     delivered = orders.where(is_delivered()).select(*_ORDER_COLUMNS)
     return LiveResult(start(delivered, take_batch, folder, interval), table.read)
@@ -124,8 +124,3 @@ def keep_status_counts(
         revisions.take(changes.latest_versions(batch), batch_id)
 
     return LiveResult(start(order_changes, take_batch, folder, interval), counts.read)
-
-
-def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of a batch of orders, so that a batch does not total every order there has ever been."""
-    return skew_join(lines, orders.select("order_id").distinct(), "order_id", "semi")

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import attribution
-from tillroll.operators.finance import order_financials
+from tillroll.operators.finance import narrow_lines, order_financials
 from tillroll.operators.frames import stacked
 from tillroll.operators.sessions import VISIT_KEY, daily_traffic, visits
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Table
-from tillroll.streaming.orders import lines_of
 from tillroll.streaming.sinks import LiveResult, Revisions, start, summed
 
 # A ledger row counts either a session's orders of one day, or its tracker rows with one source.
@@ -48,8 +47,9 @@ def keep_last_click_revenue(
     placed = orders.select("session_id", "order_id", "order_date", F.lit(True).alias("is_order"))
     events = stacked([placed, sessions.select("session_id", "utm_source", F.lit(False).alias("is_order"))])
 
-    def ledger_rows(batch: DataFrame, its_lines: DataFrame) -> DataFrame:
-        ordered = attribution.orders_by_session(batch.where("is_order"), order_financials(its_lines))
+    def ledger_rows(batch: DataFrame) -> DataFrame:
+        new_orders = batch.where("is_order")
+        ordered = attribution.orders_by_session(new_orders, order_financials(narrow_lines(lines, new_orders)))
         return stacked([ordered, attribution.sources_by_session(batch.where("not is_order"))])
 
     revisions = Revisions(
@@ -60,10 +60,10 @@ def keep_last_click_revenue(
         summary_keys=attribution.CREDIT_KEY,
         summarize=_credits,
     )
-    revisions.create_if_missing(ledger_rows(events, lines).schema)
+    revisions.create_if_missing(ledger_rows(events).schema)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        revisions.take(ledger_rows(batch, lines_of(batch.where("is_order"), lines)), batch_id)
+        revisions.take(ledger_rows(batch), batch_id)
 
     return LiveResult(start(events, take_batch, folder, interval), revisions.summary.read)
 
