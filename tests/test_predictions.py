@@ -135,12 +135,17 @@ def test_all_clusters_are_used_even_if_one_point_holds_most_buyers(spark, distin
 
 def test_uplift_sees_through_targeting(spark):
     # Loyalty mails go mostly to the best customers and do nothing. Each coupon adds an order of 40 euros.
+    # Win-back mails do nothing either, and go to good customers on the day that they quietly leave.
     chance, start = random.Random(3), date(2024, 1, 1)
     purchases, sends = [], []
     for customer in map(str, range(3_000)):
         is_keen = chance.random() < 0.3
         purchases.append((customer, 0, 50))
+        leaves_on = chance.randint(200, 300) if is_keen and chance.random() < 0.3 else None
         for day in range(1, 360):
+            if day == leaves_on:
+                sends.append((customer, day, "winback"))
+                break
             if is_keen and chance.random() < 0.1:
                 purchases.append((customer, day, 50))
             if 100 <= day <= 200 and chance.random() < (0.01 if is_keen else 0.0005):
@@ -160,11 +165,11 @@ def test_uplift_sees_through_targeting(spark):
     )
     customers = spark.range(3_000).selectExpr("string(id) AS customer_id", f"date '{start}' AS signup_date")
 
-    coupon, loyalty = sorted(uplift.email_uplift(emails, delivered, customers).collect())
-    assert coupon.sends + loyalty.sends == len(sends)
+    coupon, loyalty, winback = sorted(uplift.email_uplift(emails, delivered, customers).collect())
+    assert coupon.sends + loyalty.sends + winback.sends == len(sends)
     assert loyalty.revenue_per_send > 50
-    assert loyalty.ci_low < 0 < loyalty.ci_high and abs(loyalty.uplift_per_send) < 5
-    assert coupon.ci_low < 40 < coupon.ci_high and abs(coupon.uplift_per_send - 40) < 5
+    for row, effect in ((coupon, 40), (loyalty, 0), (winback, 0)):
+        assert row.ci_low < effect < row.ci_high and abs(row.uplift_per_send - effect) < 5
 
 
 @pytest.mark.parametrize("fixture", ["sample_shop", "messy_shop", "blank_shop", "empty_shop"])

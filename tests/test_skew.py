@@ -20,6 +20,15 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def collect_losing_shuffles_halfway(frame: DataFrame) -> list:
+    """Run half of the last stage, lose all shuffle files as a dead executor would, then run the rest."""
+    rdd, rows = frame.rdd, []
+    for half in (0, 1):
+        rows += rdd.context.runJob(rdd, list, list(range(half, rdd.getNumPartitions(), 2)))
+        rdd.cleanShuffleDependencies(blocking=True)
+    return rows
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestOnLargeTables:
     @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -52,6 +61,14 @@ class TestOnLargeTables:
             assert largest_task_share(skew_join(facts, totals, "key", "left")) < 0.12
             assert largest_task_share(mark_repeats(facts, ["key"], ["left_value"])) < 0.12
 
+    def test_recomputed_tasks_lose_and_double_nothing(self, spark):
+        rows = spark.range(0, 900, numPartitions=16).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
+        # Rows that come out of a shuffle can be in a different order on every attempt.
+        unsettled = rows.sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+        totals = rows.groupBy("key").count()
+        for result in (skew_join(unsettled, totals, "key"), mark_repeats(unsettled, ["key"], ["id"])):
+            assert_same_rows(collect_losing_shuffles_halfway(result), result.collect())
+
     def test_a_key_gets_salts_in_proportion_to_its_rows(self, spark):
         rows = keyed(spark, 8_000, "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 8 = 1 THEN -2 ELSE id END")
         assert list(hot_keys(rows, ["key"]).values()) == [16, 4]

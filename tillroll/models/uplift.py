@@ -3,8 +3,12 @@
 Emails are not sent at random: win-back messages go to lapsed buyers, who would spend little anyway. So each
 send is compared with days on which customers in the same situation got no email. The situation is the
 calendar month, the time since the last order, the number of orders so far, and whether another email came
-shortly before. Whatever else triggers an email, such as an abandoned cart, still biases its estimate; only
-a randomised holdout removes that.
+shortly before.
+
+Recipients may still be better or worse customers than their history shows. That difference lasts, whereas
+the effect of an email fades, so the gap that remains in the following window is subtracted (a difference in
+differences). An effect that outlasts the window is therefore understated. A passing intent to buy, such as
+an abandoned cart, still inflates the estimate; only a randomised holdout removes that.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,55 +31,54 @@ Z_95 = 1.959964
 def email_uplift(
     emails: DataFrame, delivered: DataFrame, customers: DataFrame, window_days: int = 14
 ) -> DataFrame:
-    """Per email type: repeat revenue in the ``window_days`` from a send, over that of comparable quiet days.
+    """Per email type: repeat revenue in the ``window_days`` from a send, and what it would have been anyway.
 
-    A send is matched unless its window runs past the last order or nobody was in its situation without an
-    email. The 95% interval treats sends as independent, so it is somewhat narrow for frequent mailings.
+    A send is matched unless its two windows run past the last order or nobody was in its situation without
+    an email. The 95% interval treats sends as independent, so it is rough for frequent mailings.
     """
     outcomes = checkpointed(
         _customer_days(emails, delivered, customers, window_days)
         .groupBy("email_type", *SITUATION)
         .agg(
             F.count("*").alias("days"),
-            F.count("outcome").alias("observed"),
-            F.avg("outcome").alias("mean"),
-            or_zero(ratio(F.var_samp("outcome"), F.count("outcome"))).alias("mean_variance"),
+            F.count("revenue").alias("observed"),
+            F.avg("revenue").alias("revenue"),
+            F.avg("surge").alias("surge"),
+            or_zero(ratio(F.var_samp("surge"), F.count("surge"))).alias("variance"),
         )
     )
     quiet = outcomes.where(F.isnull("email_type")).select(
-        *SITUATION, F.col("mean").alias("baseline"), F.col("mean_variance").alias("baseline_variance")
+        *SITUATION, F.col("surge").alias("quiet_surge"), F.col("variance").alias("quiet_variance")
     )
-    weight = F.when(F.isnotnull("baseline"), F.col("observed"))
-    variance = F.col("mean_variance") + F.col("baseline_variance")
-    uplift, margin = F.col("revenue_per_send") - F.col("baseline_per_send"), Z_95 * F.col("standard_error")
+    weight = F.when(F.isnotnull("quiet_surge"), F.col("observed"))
+    matched = total(weight)
+    revenue = ratio(F.sum(weight * F.col("revenue")), matched)
+    uplift = ratio(F.sum(weight * (F.col("surge") - F.col("quiet_surge"))), matched)
+    variance = F.sum(F.pow(weight, 2) * (F.col("variance") + F.col("quiet_variance")))
+    margin = Z_95 * ratio(F.sqrt(variance), matched)
     return (
         join_groups(outcomes.where(F.isnotnull("email_type")), quiet, SITUATION, "left")
         .groupBy("email_type")
         .agg(
             F.sum("days").alias("sends"),
-            total(weight).alias("matched_sends"),
-            ratio(F.sum(weight * F.col("mean")), F.sum(weight)).alias("revenue_per_send"),
-            ratio(F.sum(weight * F.col("baseline")), F.sum(weight)).alias("baseline_per_send"),
-            ratio(F.sqrt(F.sum(F.pow(weight, 2) * variance)), F.sum(weight)).alias("standard_error"),
-        )
-        .withColumns(
-            {
-                "uplift_per_send": uplift,
-                "ci_low": uplift - margin,
-                "ci_high": uplift + margin,
-                "incremental_revenue": uplift * F.col("matched_sends"),
-            }
+            matched.alias("matched_sends"),
+            revenue.alias("revenue_per_send"),
+            (revenue - uplift).alias("baseline_per_send"),
+            uplift.alias("uplift_per_send"),
+            (uplift - margin).alias("ci_low"),
+            (uplift + margin).alias("ci_high"),
+            (uplift * matched).alias("incremental_revenue"),
         )
-        .drop("standard_error")
     )
 
 
 def _customer_days(
     emails: DataFrame, delivered: DataFrame, customers: DataFrame, window_days: int
 ) -> DataFrame:
-    """The situation and outcome of every send, and of the quiet comparison days, whose type is null.
+    """The situation of every send, and of the quiet comparison days, whose type is null.
 
-    Orders and emails are reduced to days first, so even the guest account's timeline is a calendar long.
+    ``revenue`` is that of the window from the day, and ``surge`` its excess over the window after it. Orders
+    and emails are reduced to days first, so even the guest account's timeline is only a calendar long.
     """
     purchases = checkpointed(order_days(delivered).withColumnRenamed("order_date", "day"))
     latest = latest_day(purchases, "day")
@@ -96,11 +99,15 @@ def _customer_days(
         "emailed_lately": F.count("email_type").over(by_day.rangeBetween(-window_days, -1)) > 0,
     }
     repeat_spend = F.when(F.col("orders_before") > 0, F.col("spent").cast("double"))
-    outcome = or_zero(F.sum(repeat_spend).over(by_day.rangeBetween(0, window_days - 1)))
+    first, second = (
+        or_zero(F.sum(repeat_spend).over(by_day.rangeBetween(start, start + window_days - 1)))
+        for start in (0, window_days)
+    )
+    is_complete = F.date_add("day", 2 * window_days - 1) <= latest
     return (
         timeline.withColumn("day_number", F.unix_date("day"))
         .withColumns(history)
-        .withColumn("outcome", F.when(F.date_add("day", window_days - 1) <= latest, outcome))
+        .withColumns({"revenue": F.when(is_complete, first), "surge": F.when(is_complete, first - second)})
         .where(F.isnotnull("email_type") | (F.isnotnull("signup_date") & ~F.col("emailed_today")))
         .select(
             "email_type",
@@ -108,7 +115,8 @@ def _customer_days(
             _doubling_band(F.datediff("day", F.coalesce("last_order", "signed_up"))).alias("idle_band"),
             _doubling_band(F.col("orders_before")).alias("order_band"),
             "emailed_lately",
-            "outcome",
+            "revenue",
+            "surge",
         )
     )
 

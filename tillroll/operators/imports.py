@@ -38,7 +38,7 @@ ORDER_ITEMS = Feed("order_items", _with_text_ids(RAW_SCHEMAS["raw_order_items"])
 FEEDS = (ORDERS, ORDER_ITEMS)
 
 
-def judge_lines(landing: DataFrame, feed: Feed) -> DataFrame:
+def validate_lines(landing: DataFrame, feed: Feed) -> DataFrame:
     """The feed's lines below the header, each with its typed fields or else a ``reject_reason``.
 
     The reason is the first that applies: ``bad_shape`` for broken quoting or a wrong number of fields,
@@ -69,10 +69,10 @@ def judge_lines(landing: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def import_account(judged: DataFrame) -> DataFrame:
+def import_account(validated: DataFrame) -> DataFrame:
     """Lines per file and outcome."""
     reason = F.col("reject_reason")
-    return judged.groupBy("file_name", "feed").agg(
+    return validated.groupBy("file_name", "feed").agg(
         F.count("*").alias("line_count"),
         F.count_if(reason.isNull()).alias("accepted"),
         *[F.count_if(reason == name).alias(name) for name in REJECT_REASONS],

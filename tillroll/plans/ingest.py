@@ -54,7 +54,7 @@ def _import_feed(spark: SparkSession, data_dir: str, output_dir: str | None, fee
     """Replace ``imported_<feed>`` and ``quarantined_<feed>``, and return the outcome of every line."""
     imported, quarantined = f"imported_{feed.name}", f"quarantined_{feed.name}"
     tables = route_rows(
-        imports.judge_lines(Shop(spark, data_dir).table("landing_csv"), feed),
+        imports.validate_lines(Shop(spark, data_dir).table("landing_csv"), feed),
         F.when(F.isnull("reject_reason"), imported).otherwise(quarantined),
         output_folder(spark, output_dir),
         {imported: [*imports.LINE_KEY, *feed.schema.names], quarantined: imports.QUARANTINE_COLUMNS},

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT *,
            CASE WHEN f IS NULL THEN 'bad_shape'
                 WHEN NOT regexp_full_match(f[4], '-?[0-9]{1,10}') THEN 'bad_value'
@@ -13,4 +13,4 @@ WITH judged AS (
 SELECT file_name, line_no, good[1] AS item_id, good[2] AS order_id, good[3] AS product_id,
        good[4]::BIGINT AS quantity, good[5] AS item_status, good[6]::DOUBLE AS unit_price_paid_ttc,
        good[7]::DOUBLE AS unit_tax_amount, good[8]::DOUBLE AS unit_cost, reject_reason
-FROM judged
+FROM validated

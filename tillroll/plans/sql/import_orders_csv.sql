@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT *,
            CASE WHEN f IS NULL THEN 'bad_shape'
                 WHEN f[4] IS DISTINCT FROM strftime(try_cast(f[4] AS DATE), '%Y-%m-%d') THEN 'bad_value'
@@ -13,4 +13,4 @@ WITH judged AS (
 SELECT file_name, line_no, good[1] AS id, good[2] AS customer_id, good[3] AS session_id,
        good[4]::DATE AS order_date, good[5] AS status, good[6] AS payment_method,
        good[7]::DOUBLE AS shipping_fees, good[8] AS discount_code_used, reject_reason
-FROM judged
+FROM validated

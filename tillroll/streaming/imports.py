@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stacked
-from tillroll.operators.imports import FEEDS, LINE_KEY, QUARANTINE_COLUMNS, import_account, judge_lines
+from tillroll.operators.imports import FEEDS, LINE_KEY, QUARANTINE_COLUMNS, import_account, validate_lines
 from tillroll.sources.tables import Table, route_rows
 from tillroll.streaming.sinks import LiveResult, start
 
@@ -14,13 +14,13 @@ QUARANTINE = "quarantined_lines"
 
 def keep_importing(landing: DataFrame, folder: str, interval: str | None = None) -> LiveResult:
     """Append typed rows to a table per feed and bad lines to a quarantine; the result accounts for both."""
-    judged = stacked(judge_lines(landing, feed) for feed in FEEDS)
+    validated = stacked(validate_lines(landing, feed) for feed in FEEDS)
     destination = F.when(F.isnull("reject_reason"), F.concat(F.lit(IMPORTED), "feed")).otherwise(QUARANTINE)
     columns = {IMPORTED + feed.name: (*LINE_KEY, "feed", *feed.schema.names) for feed in FEEDS}
     columns[QUARANTINE] = QUARANTINE_COLUMNS
     tables = {name: Table(landing.sparkSession, f"{folder}/{name}") for name in columns}
     for name, table in tables.items():
-        table.create_if_missing(judged.select(*columns[name]).schema)
+        table.create_if_missing(validated.select(*columns[name]).schema)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         route_rows(batch, destination, folder, columns, batch_id)
@@ -28,4 +28,4 @@ def keep_importing(landing: DataFrame, folder: str, interval: str | None = None)
     def account() -> DataFrame:
         return import_account(stacked(table.read() for table in tables.values()))
 
-    return LiveResult(start(judged, take_batch, folder, interval), account)
+    return LiveResult(start(validated, take_batch, folder, interval), account)
