@@ -43,11 +43,18 @@ def test_a_failed_write_keeps_the_previous_rows(spark, table):
 
 
 def test_a_replayed_batch_is_skipped(spark, table):
-    for batch_id in (0, 1, 1, 0, 2):
+    for batch_id in (0, 0, 1, 1, 2):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert ids(table) == [0, 1, 2]
 
 
+def test_a_stream_that_starts_over_is_refused(spark, table):
+    table.append(spark.range(1), batch_id=5)
+    with pytest.raises(ValueError, match="progress was reset"):
+        table.append(spark.range(1), batch_id=0)
+    assert ids(table) == [0]
+
+
 def test_appended_rows_must_have_the_stored_columns(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):

@@ -12,6 +12,7 @@ spend that follows demand from day to day will look more effective than it is.
 
 from collections import defaultdict
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,15 @@ _FIT_SCHEMA = (
 )
 
 
+class Curve(NamedTuple):
+    """One way in which a channel might respond: the share of its ceiling that it earns on each fitted day."""
+
+    decay_percent: int
+    delay_days: int
+    half_saturation: float
+    response: np.ndarray
+
+
 def marketing_mix(revenue: DataFrame, marketing: DataFrame, max_shift: float = 0.5) -> DataFrame:
     """One row per channel: its fitted response, the revenue it added, and its proposed spend.
 
@@ -59,14 +69,24 @@ def marketing_mix(revenue: DataFrame, marketing: DataFrame, max_shift: float = 0
     return _propose_budget(stocks.join(fitted, ["channel", "decay_percent"], "right"), max_shift)
 
 
+def _pool_channels(marketing: DataFrame) -> DataFrame:
+    """Merge spellings that differ in case or padding, and pool the unnamed and the smallest channels."""
+    named = marketing.withColumn("channel", F.initcap(F.trim("channel")))
+    largest = (
+        named.groupBy("channel")
+        .agg(F.sum("ad_spend_eur").alias("all_spend"))
+        .dropna()
+        .orderBy(F.desc("all_spend"), "channel")
+        .limit(MAX_CHANNELS - 1)
+    )
+    label = F.when(F.isnull("all_spend"), POOLED_CHANNEL).otherwise(F.col("channel"))
+    return named.join(largest, "channel", "left").withColumn("channel", label)
+
+
 def _channel_days(days: DataFrame, marketing: DataFrame) -> DataFrame:
-    """Each channel's spend on every modelled day. Case and padding do not make a different channel."""
-    named = marketing.withColumn("channel", F.coalesce(F.initcap(F.trim("channel")), F.lit(POOLED_CHANNEL)))
-    by_size = Window.orderBy(F.desc("spent"), "channel")
-    pools = named.groupBy("channel").agg(F.sum("ad_spend_eur").alias("spent"))
-    pools = pools.withColumn("pool", F.when(F.row_number().over(by_size) < MAX_CHANNELS, F.col("channel")))
-    pooled = named.join(pools, "channel").withColumn("channel", F.coalesce("pool", F.lit(POOLED_CHANNEL)))
-    spend = daily_ad_spend(pooled, ["channel"]).where(F.col("ad_spend_eur") > 0).join(days, "date", "semi")
+    """Each channel's spend on every modelled day; 0 where it reported nothing, or only a credit."""
+    reported = daily_ad_spend(_pool_channels(marketing), ["channel"])
+    spend = reported.where(F.col("ad_spend_eur") > 0).join(days, "date", "semi")
     calendar = days.agg(F.collect_list("date")).scalar()
     return (
         spend.groupBy("channel")
@@ -80,27 +100,36 @@ def _channel_days(days: DataFrame, marketing: DataFrame) -> DataFrame:
 def _fit(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """Fit in memory, on one number per day for revenue and for each of a bounded number of ad stocks."""
     observed = days.select(F.unix_date("date"), F.col("revenue_ht").cast("double")).collect()
-    in_order = F.sort_array(F.collect_list(F.struct("date", "stock")))["stock"]
-    all_days, revenue = np.array(sorted(observed)).reshape(-1, 2).T
-    day_numbers, revenue = all_days[WARM_UP_DAYS:], revenue[WARM_UP_DAYS:]
-    shapes, curves = defaultdict(list), defaultdict(list)
-    for channel, decay, values in sorted(stocks.groupBy("channel", "decay_percent").agg(in_order).collect()):
-        for delay, multiple in product(DELAY_DAYS, SATURATION_MULTIPLES):
-            stock = np.interp(day_numbers - delay, all_days, values)
-            half_saturation = multiple * np.mean(values)
-            shapes[channel].append((channel, decay, delay, half_saturation))
-            curves[channel].append(stock / (stock + half_saturation))
-
+    all_days, all_revenue = np.array(sorted(observed)).reshape(-1, 2).T
+    fitted_days, revenue = all_days[WARM_UP_DAYS:], all_revenue[WARM_UP_DAYS:]
+    curves = _candidate_curves(stocks, all_days, fitted_days)
+    calendar = _calendar_terms(fitted_days) if len(set(revenue)) > 1 else None
+    if calendar is None or len(revenue) < MIN_DAYS_PER_TERM * (calendar.shape[1] + len(curves)):
+        return literal_frame(days.sparkSession, [], _FIT_SCHEMA)
+
+    responses = [np.column_stack([curve.response for curve in options]) for options in curves.values()]
+    choices, residual = _backfit(revenue, calendar, responses)
+    r_squared = 1 - residual.var() / revenue.var()
     rows = []
-    if curves and len(set(revenue)) > 1:
-        calendar = _calendar_terms(day_numbers)
-        if len(revenue) >= MIN_DAYS_PER_TERM * (calendar.shape[1] + len(curves)):
-            choices, residual = _backfit(revenue, calendar, list(map(np.column_stack, curves.values())))
-            for options, (choice, ceiling) in zip(shapes.values(), choices, strict=True):
-                rows.append((*options[choice], ceiling, 1 - residual.var() / revenue.var()))
+    for channel, (choice, ceiling) in zip(curves, choices, strict=True):
+        best = curves[channel][choice]
+        rows.append((channel, best.decay_percent, best.delay_days, best.half_saturation, ceiling, r_squared))
     return literal_frame(days.sparkSession, rows, _FIT_SCHEMA)
 
 
+def _candidate_curves(
+    stocks: DataFrame, all_days: np.ndarray, fitted_days: np.ndarray
+) -> dict[str, list[Curve]]:
+    in_order = F.sort_array(F.collect_list(F.struct("date", "stock")))["stock"]
+    curves = defaultdict(list)
+    for channel, decay, daily in sorted(stocks.groupBy("channel", "decay_percent").agg(in_order).collect()):
+        for delay, multiple in product(DELAY_DAYS, SATURATION_MULTIPLES):
+            stock = np.interp(fitted_days - delay, all_days, daily)
+            half_saturation = multiple * np.mean(daily)
+            curves[channel].append(Curve(decay, delay, half_saturation, stock / (stock + half_saturation)))
+    return curves
+
+
 def _calendar_terms(day_numbers: np.ndarray) -> np.ndarray:
     """A piecewise linear baseline, and weekday effects that can grow with the shop."""
     knots = np.quantile(day_numbers, np.linspace(0, 1, len(day_numbers) // BASELINE_KNOT_DAYS + 2))
@@ -159,7 +188,9 @@ def _propose_budget(fitted_days: DataFrame, max_shift: float) -> DataFrame:
         )
     )
     best_first = Window.orderBy(ratio("gain", "cost").desc(), "step", "channel")
-    unspent = F.sum("cost").over(Window.partitionBy()) / 2 - F.sum("cost").over(best_first) + F.col("cost")
+    # The steps reach as far above the present spend as they start below it, so the budget buys half of them.
+    budget = F.sum("cost").over(Window.partitionBy()) / 2
+    unspent = budget - F.sum("cost").over(best_first) + F.col("cost")
     bought = F.col("bought")
     return (
         steps.withColumn("bought", F.greatest(F.least(ratio(unspent, "cost"), F.lit(1.0)), F.lit(0.0)))

@@ -137,6 +137,7 @@ def ad_stock(channel_days: DataFrame, decay_percents: Sequence[int] = DECAY_PERC
         channel_days.groupBy("channel")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("decay_percent", F.explode(F.lit(list(decay_percents))))
+        .repartition(channel_days.sparkSession.sparkContext.defaultParallelism, "channel", "decay_percent")
         .select("channel", "decay_percent", F.inline(F.aggregate("days", no_days, carry)))
     )
 

@@ -19,6 +19,13 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The distinct rows that the two frames do not hold equally often."""
+    signed = stacked([first.withColumn("_sign", F.lit(1)), second.withColumn("_sign", F.lit(-1))])
+    balances = signed.groupBy(*first.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where(F.col("_balance") != 0).drop("_balance")
+
+
 def latest_day(frame: DataFrame, column: str) -> Column:
     """The column's latest date, found at once. As a literal it can be pushed down into later scans."""
     return F.date_from_unix_date(F.lit(frame.agg(F.unix_date(F.max(column))).first()[0]))

@@ -19,9 +19,9 @@ from tillroll.session import checkpointed, literal_frame
 OTHER_CHANNEL = "Other"
 # Exact Shapley values weigh every subset of channels, so the work doubles with each channel.
 MAX_SHAPLEY_CHANNELS = 22
-# A chain within both limits is solved in memory, with a matrix of 72 MB at most. Spark solves larger ones.
-MAX_DENSE_SOURCES = 3_000
-MAX_DENSE_STEPS = 500_000
+# A chain within both limits is solved in memory, with a matrix of 200 MB at most. Spark solves larger ones.
+MAX_DENSE_SOURCES = 5_000
+MAX_DENSE_STEPS = 1_000_000
 NEGLIGIBLE_PROBABILITY = 1e-15
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
 from tillroll.operators.frames import join_groups
-from tillroll.session import checkpointed
+from tillroll.session import checkpointed, literal_frame
 
 # Each band of values is about 1% wide, so it holds few distinct amounts of cents or days.
 _BANDS_PER_LOG_UNIT = 100
@@ -23,23 +23,22 @@ def ordinal_rank(
     Rows are range-sorted across the cluster and numbered within their partition; the sizes of the earlier
     partitions are then added. ``count_name`` also attaches the number of rows.
     """
-    # Range boundaries come from a sample, so the checkpoint makes both readers see the same ones.
+    # Range boundaries come from a sample, so the checkpoint makes every reader see the same ones.
     placed = checkpointed(
         frame.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    sizes = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("first_serial"))
-    in_order = Window.orderBy("_range")
-    one_row_per_partition = sizes.select(
-        "_range",
-        (F.sum("rows").over(in_order) - F.col("rows") - F.col("first_serial") + 1).alias("_shift"),
-        F.sum("rows").over(_whole(in_order)).alias("_count"),
-    )
-    return placed.join(F.broadcast(one_row_per_partition), "_range").select(
+    one_row_per_partition = placed.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
+    shifts, counted = [], 0
+    for partition, rows, first_serial in sorted(one_row_per_partition):
+        shifts.append((partition, counted + 1 - first_serial))
+        counted += rows
+    offsets = literal_frame(frame.sparkSession, shifts, "_range int, _shift long")
+    return placed.join(F.broadcast(offsets), "_range").select(
         *frame.columns,
         (F.col("_serial") + F.col("_shift")).alias(name),
-        *([F.col("_count").alias(count_name)] if count_name else []),
+        *([F.lit(counted).cast("long").alias(count_name)] if count_name else []),
     )
 
 
@@ -65,15 +64,13 @@ def order_statistics(
         .withColumn("band", band)
     )
 
-    across_bands = Window.partitionBy(*by).orderBy("band")
+    group = Window.partitionBy(*by)
     places = {name: place(F.col("size")) for name, place in positions.items()}
     holds_a_place = reduce(or_, [(F.col("start") <= p) & (p < F.col("end")) for p in places.values()])
     bands = (
         counts.groupBy(*by, "band")
         .agg(F.sum("rows").alias("rows"))
-        .withColumns(
-            {"end": F.sum("rows").over(across_bands), "size": F.sum("rows").over(_whole(across_bands))}
-        )
+        .withColumns({"end": F.sum("rows").over(group.orderBy("band")), "size": F.sum("rows").over(group)})
         .withColumn("start", F.col("end") - F.col("rows"))
         .where(holds_a_place)
         .select(*by, "band", "start", "size")
@@ -138,7 +135,3 @@ def _require_distinct_edges(measures: DataFrame, bins: int) -> None:
     flat = order_statistics(measures, ["measure"], "amount", positions).where(has_flat_bin).first()
     if flat:
         raise ValueError(f"quantile edges of {flat.measure} coincide")
-
-
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
 
+# Fewer rows than this take one task no time, whatever their share.
 HOT_ROWS = 20_000
 SAMPLED_ROWS_OF_A_HOT_KEY = 20
 # A key outside the largest thousand holds under a thousandth of the rows and is shuffled as usual.
 MAX_SALTED_KEYS = 1_000
-
 # Salts outnumber the partitions that a key would fill, because they are hashed to partitions unevenly.
 SALTS_PER_PARTITION_FILLED = 4
 
 # The number of salts for each hot key, by the key's hash.
 HotKeys = dict[int, int]
 
-_SALT = "_salt"
+_SALT, _SALT_2 = "_salt", "_salt_2"
 _MATCHED = "_matched"
 
 
@@ -56,17 +56,21 @@ def skew_join(
     right = right.dropna(subset=keys)
     hot_left = hot_keys(sample if how in ("left", "anti") else sample.dropna(subset=keys), keys)
     hot_right = hot_keys(right, keys) if right_repeats else {}
-    hot_right = {key: salts for key, salts in hot_right.items() if key not in hot_left}
     if not hot_left and not hot_right:
         return left.join(right, keys, how)
 
-    left = _salted(left, keys, spread=hot_left, copied=hot_right)
-    right = _salted(right, keys, spread=hot_right, copied=hot_left)
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, _SALT], how)
+    salts = []
+    if hot_left:
+        left, right = _spread(left, keys, hot_left, _SALT), _copied(right, keys, hot_left, _SALT)
+        salts.append(_SALT)
+    if hot_right:
+        right, left = _spread(right, keys, hot_right, _SALT_2), _copied(left, keys, hot_right, _SALT_2)
+        salts.append(_SALT_2)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), keys + salts, how)
     if how == "left" and hot_right:
         # A copied row has partners under some salt, so its unmatched copies are not unmatched rows.
         joined = joined.where(F.isnotnull(_MATCHED) | ~_is_among(keys, hot_right))
-    return joined.drop(_SALT, _MATCHED)
+    return joined.drop(*salts, _MATCHED)
 
 
 def mark_repeats(
@@ -84,7 +88,7 @@ def mark_repeats(
     # Rows of a hot key first compete within their salt. Only those winners then meet in one task.
     is_hot = _is_among(keys, hot)
     hot_rows = (
-        _salted(frame.where(is_hot), keys, spread=hot, copied={})
+        _spread(frame.where(is_hot), keys, hot, _SALT)
         .withColumn(name, follows_another(_SALT))
         .withColumn(name, F.col(name) | follows_another(F.when(F.col(name), F.col(_SALT))))
     )
@@ -116,15 +120,17 @@ def is_small(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salted(frame: DataFrame, keys: Sequence[str], spread: HotKeys, copied: HotKeys) -> DataFrame:
-    """Deal the rows of ``spread`` keys out over their salts; repeat those of ``copied`` keys under each."""
-    salted = frame.withColumn(_SALT, F.spark_partition_id() % _salts(keys, spread) if spread else F.lit(0))
-    if not copied:
-        return salted
-    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.col(_SALT) + _salts(keys, copied) - 1)))
+def _spread(frame: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    """Deal the rows of each hot key out over its salts. All other rows get salt 0."""
+    return frame.withColumn(salt, F.spark_partition_id() % _salt_count(keys, hot))
+
+
+def _copied(frame: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    """Repeat the rows of each hot key under every one of its salts."""
+    return frame.withColumn(salt, F.explode(F.sequence(F.lit(0), _salt_count(keys, hot) - 1)))
 
 
-def _salts(keys: Sequence[str], hot: HotKeys) -> Column:
+def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
     by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
     return F.when(_is_among(keys, hot), by_hash[_key_hash(keys)]).otherwise(1)
 

@@ -9,75 +9,119 @@ from tillroll.session import checkpointed
 
 
 def line_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every order line's revenue with and without tax, its cost and its net margin."""
+    """Store every order line's revenue with and without tax, its cost and its net margin.
+
+    Every line stays, whatever its status. This table is the base of all other amounts.
+    """
     return report(materialize(Shop(spark, data_dir).lines, output_dir, LINES))
 
 
 def order_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each order's totals over the lines that were not cancelled."""
+    """Store each order's totals over the lines that were not cancelled.
+
+    Lines without a status are left out too, and an order with no line left has no row.
+    """
     return report(materialize(Shop(spark, data_dir).order_totals, output_dir, ORDER_TOTALS))
 
 
 def finance_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store what each order earned, with its customer's country and demographics."""
+    """Store what each order earned, with its customer's country and demographics.
+
+    One row per order row, of any status, that has a known customer and a surviving line. It feeds the finance
+    dashboard.
+    """
     return report(materialize(Shop(spark, data_dir).finance_mart, output_dir, FINANCE_MART))
 
 
 def finance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue, margin and margin rate by month and country."""
+    """Net revenue, margin and margin rate by month and country.
+
+    These are the finance dashboard's headline figures, and add up to the finance mart.
+    """
     return report(finance.finance_summary(Shop(spark, data_dir).finance_mart))
 
 
 def finance_dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the subtotals for every combination of the finance dashboard's filters."""
+    """Store the subtotals for every combination of the finance dashboard's filters.
+
+    Medians and distinct orders cannot be summed from finer rows in a BI tool, so every subset of month,
+    country, status and payment method is computed ahead.
+    """
     subtotals = finance.finance_cube(Shop(spark, data_dir).finance_mart)
     return report(materialize(subtotals, output_dir, "finance_dashboard_cube"))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each month's differences in net revenue between the marts and the analyses."""
+    """Explain each month's differences in net revenue between the marts and the analyses.
+
+    One row per order month, with the four totals and the amounts that separate them: undelivered orders,
+    unknown customers, repeated sessions and cancelled lines.
+    """
     shop = Shop(spark, data_dir)
     return report(finance.revenue_reconciliation(shop.orders, shop.lines, shop.customers, shop.sessions))
 
 
 def quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each order into its exact quartile of net revenue; equal revenues share one."""
+    """Put each order into its exact quartile of net revenue; equal revenues share one.
+
+    One row per order with a surviving line, scored from 1 (small) to 4 (large).
+    """
     totals = Shop(spark, data_dir).order_totals.dropna(subset="order_id")
     revenues = checkpointed(totals.select("order_id", totals["order_revenue_ht_eur"].alias("revenue_ht")))
     return report(ranking.quantile_scores(revenues, {"score": "revenue_ht"}))
 
 
 def country_vat_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every line again with the VAT rate of its customer's country."""
+    """Price every line again with the VAT rate of its customer's country.
+
+    The checkout sometimes charges another country's rate, which misstates the margin. One row per line; where
+    the country has no known rate, the charged tax stands.
+    """
     shop = Shop(spark, data_dir)
     return report(vat.country_vat_margin(shop.items, shop.orders, shop.customers))
 
 
 def vat_by_country_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the tax charged on delivered sales against the tax due, by country and quarter."""
+    """Audit the tax charged on delivered sales against the tax due, by country and quarter.
+
+    ``tax_gap_eur`` is positive where too much was charged.
+    """
     shop = Shop(spark, data_dir)
     return report(vat.vat_audit(shop.items, shop.orders, shop.customers))
 
 
 def top_products_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products of each category with the highest net margin."""
+    """The ten products of each category with the highest net margin.
+
+    Products that tie for tenth place all stay. Each has its share of the category's margin.
+    """
     shop = Shop(spark, data_dir)
     return report(catalogue.top_products_by_margin(shop.lines, shop.products))
 
 
 def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each discount code gives away, and the revenue and margin that remain."""
+    """What each discount code gives away, and the revenue and margin that remain.
+
+    One row per code as spelled, over delivered orders of known customers. The discount is measured against
+    list prices.
+    """
     shop = Shop(spark, data_dir)
     return report(catalogue.discount_code_performance(shop.orders, shop.items, shop.customers, shop.products))
 
 
 def failure_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's share of cancelled and returned orders."""
+    """Each country's share of cancelled and returned orders.
+
+    A country that stands out points at a carrier or customs problem.
+    """
     shop = Shop(spark, data_dir)
     return failures.failure_rate_by_country(shop.orders, shop.customers)
 
 
 def country_failure_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the months in which a country's orders fail significantly more often than the others'."""
+    """Flag the months in which a country's orders fail significantly more often than the others'.
+
+    One row per month and country. Only a z-score of 3 or more is flagged, which chance seldom reaches.
+    """
     shop = Shop(spark, data_dir)
     return failures.failure_anomalies(shop.orders, shop.customers)

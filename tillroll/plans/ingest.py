@@ -33,17 +33,29 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def import_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the landed CSV lines of orders, and set the bad ones aside with a reason."""
+    """Import the landed CSV lines of orders, and set the bad ones aside with a reason.
+
+    One bad line must not block an export. Typed rows replace ``imported_orders`` and the rest replace
+    ``quarantined_orders``. Returns the outcome of every line below the headers.
+    """
     return _import_feed(spark, data_dir, output_dir, imports.ORDERS)
 
 
 def import_order_items_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the landed CSV lines of order items, and set the bad ones aside with a reason."""
+    """Import the landed CSV lines of order items, and set the bad ones aside with a reason.
+
+    Typed rows replace ``imported_order_items`` and the rest replace ``quarantined_order_items``. Returns the
+    outcome of every line below the headers.
+    """
     return _import_feed(spark, data_dir, output_dir, imports.ORDER_ITEMS)
 
 
 def raw_quality_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count repeated keys, dangling ids and bad dates, and store the rows in ``quality_failures``."""
+    """Count repeated keys, dangling ids and bad dates, and store the rows in ``quality_failures``.
+
+    The marts neither enforce nor repair any of these, so this shows how far to trust them. One row per table
+    and check.
+    """
     shop = Shop(spark, data_dir)
     tables = dict(zip(RAW_SCHEMAS, run_together(spark, shop.table, RAW_SCHEMAS), strict=True))
     failures = materialize(quality.failing_rows(tables), output_dir, "quality_failures")

@@ -13,26 +13,40 @@ from tillroll.streaming import imports, orders, traffic
 
 
 def stream_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import CSV lines as they land, each exactly once, and account for them file by file."""
+    """Import CSV lines as they land, each exactly once, and account for them file by file.
+
+    Typed rows are appended to a table per feed and bad lines to ``quarantined_lines``, by the rules of the
+    batch imports.
+    """
     landing = stream_table(spark, data_dir, "landing_csv")
     return imports.keep_importing(landing, _folder(spark, output_dir, "csv_import")).wait()
 
 
 def stream_order_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep order totals current as lines arrive, however late."""
+    """Keep order totals current as lines arrive, however late.
+
+    Changed orders are upserted into ``order_totals``, which always equals ``order_financials`` of the lines
+    so far.
+    """
     items = staging.stage_order_items(stream_table(spark, data_dir, "raw_order_items"))
     return report(orders.keep_order_totals(items, _folder(spark, output_dir, "order_financials")).wait())
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each day's net revenue and return on ad spend current as orders arrive."""
+    """Keep each day's net revenue and return on ad spend current as orders arrive.
+
+    A late order counts on its own day in the table ``daily_revenue``.
+    """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "daily_revenue")
     live = orders.keep_daily_revenue(_orders(shop), shop.lines, shop.customers, shop.marketing, folder)
     return report(live.wait())
 
 
 def stream_customer_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each buyer's orders, lifetime value and latest order date current as orders arrive."""
+    """Keep each buyer's orders, lifetime value and latest order date current as orders arrive.
+
+    Changed buyers are upserted into ``customer_value`` for the CRM.
+    """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "customer_value")
     live = orders.keep_customer_value(
         _orders(shop), shop.order_totals, shop.customers, folder, orders_so_far=shop.orders
@@ -41,20 +55,30 @@ def stream_customer_value(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert when a tenth of a country's orders fail within a sliding week."""
+    """Raise an alert when a tenth of a country's orders fail within a sliding week.
+
+    A week needs 20 orders to alert. Returns every country's weeks; those that alert are also kept in
+    ``failure_alerts``.
+    """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "failure_alerts")
     return orders.keep_failure_alerts(_orders(shop), shop.customers, folder).wait()
 
 
 def stream_order_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep orders counted by month and status while changes arrive out of order."""
+    """Keep orders counted by month and status while changes arrive out of order.
+
+    Changes are merged into ``current_orders``, where a stale one never undoes a newer change or a deletion.
+    """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "order_changes")
     changes = staging.stage_order_changes(stream_table(spark, data_dir, "order_changes"))
     return orders.keep_status_counts(changes, shop.orders, folder).wait()
 
 
 def stream_session_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep visits counted per day and source, ignoring sessions that are delivered again."""
+    """Keep visits counted per day and source, ignoring sessions that are delivered again.
+
+    The table ``daily_traffic`` also has the pages seen and the visits of a single page.
+    """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "session_traffic")
     return traffic.keep_session_traffic(_sessions(shop), folder).wait()
 
@@ -62,7 +86,10 @@ def stream_session_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_last_click_attribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep revenue credited to sources while orders and their sessions arrive in either order."""
+    """Keep revenue credited to sources while orders and their sessions arrive in either order.
+
+    In ``source_revenue`` an order counts as direct traffic until its session arrives.
+    """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "last_click_attribution")
     return report(traffic.keep_last_click_revenue(_orders(shop), _sessions(shop), shop.lines, folder).wait())
 

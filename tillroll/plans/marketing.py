@@ -11,7 +11,11 @@ from tillroll.sources.tables import route_rows
 
 
 def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one good row per session id in ``kept_sessions``, and the rest in ``quarantined_sessions``."""
+    """Store one good row per session id in ``kept_sessions``, and the rest in ``quarantined_sessions``.
+
+    Repeated sessions multiply attributed revenue, and undated or empty ones distort conversion. Returns every
+    row with its ``reject_reason``.
+    """
     staged = Shop(spark, data_dir).sessions
     tables = route_rows(
         sessions.flag_sessions(staged),
@@ -23,72 +27,112 @@ def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion rate and revenue per visit for each source, medium, campaign and device."""
+    """Conversion rate and revenue per visit for each source, medium, campaign and device.
+
+    Counts the sessions that ``clean_sessions`` keeps, so no order is counted twice.
+    """
     shop = Shop(spark, data_dir)
     return report(sessions.campaign_conversion(shop.sessions, shop.orders, shop.order_totals))
 
 
 def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, day by day, the distinct customers that each source reached in the last 30 days."""
+    """Estimate, day by day, the distinct customers that each source reached in the last 30 days.
+
+    One row per source and day with visits. Visits are exact; customers are typically within 1%.
+    """
     return estimates.approx_source_reach(Shop(spark, data_dir).sessions)
 
 
 def approx_heavy_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and campaigns with 1% or more of all visits, such as shared logins and robots."""
+    """The accounts and campaigns with 1% or more of all visits, such as shared logins and robots.
+
+    They distort attribution, so it pays to know them. One row per heavy value, with its exact visits.
+    """
     return estimates.heavy_hitters(Shop(spark, data_dir).sessions)
 
 
 def last_click_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each order's revenue and margin under the tags of the session it was placed in."""
+    """Store each order's revenue and margin under the tags of the session it was placed in.
+
+    Orders of any status count, and untracked ones as direct traffic. It feeds the advertising dashboard.
+    """
     shop = Shop(spark, data_dir)
     mart = attribution.last_click_attribution(shop.orders, shop.sessions, shop.order_totals)
     return report(materialize(mart, output_dir, ATTRIBUTION_MART))
 
 
 def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's revenue the tracker lost, as opposed to truly direct visits."""
+    """How much of each month's revenue the tracker lost, as opposed to truly direct visits.
+
+    One row per month and outcome of tracking. The more is lost, the less last-click figures can be trusted.
+    """
     shop = Shop(spark, data_dir)
     return report(attribution.tracking_coverage(shop.orders, shop.sessions, shop.order_totals))
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each order's revenue equally among its customer's visits of the 30 days before."""
+    """Share each order's revenue equally among its customer's visits of the 30 days before.
+
+    Unlike last click, this credits the sources that started a purchase. One row per order and source; an
+    order's weights add up to 1.
+    """
     shop = Shop(spark, data_dir)
     return report(attribution.multi_touch_attribution(shop.orders, shop.sessions, shop.order_totals))
 
 
 def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's revenue under first-touch, last-touch, linear and time-decay credit."""
+    """Each source's revenue under first-touch, last-touch, linear and time-decay credit.
+
+    All four columns divide the same revenue, so their differences show which sources open a purchase and
+    which close it.
+    """
     shop = Shop(spark, data_dir)
     return attribution.attribution_model_comparison(shop.orders, shop.sessions, shop.order_totals)
 
 
 def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the first-purchase conversion rate among channels by their Shapley values."""
+    """Divide the first-purchase conversion rate among channels by their Shapley values.
+
+    One row per channel that any journey passes through. Unpaid sources together are the channel ``Other``.
+    """
     shop = Shop(spark, data_dir)
     return journeys.shapley_attribution(shop.sessions, shop.orders, shop.table("channel_map"))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit sources by the first purchases that would be lost without them."""
+    """Credit sources by the first purchases that would be lost without them.
+
+    One row per source, with that share of purchases as ``removal_effect``. Unlike Shapley values, it takes
+    the order of visits into account.
+    """
     shop = Shop(spark, data_dir)
     return journeys.markov_attribution(shop.sessions, shop.orders)
 
 
 def channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return on ad spend per channel, from last-click revenue."""
+    """Return on ad spend per channel, from last-click revenue.
+
+    Sources are assigned to channels by ``channel_map``. An unpaid source has a row of its own, with revenue
+    but no return.
+    """
     shop = Shop(spark, data_dir)
     return report(advertising.channel_roas(shop.channel_revenue, shop.marketing))
 
 
 def ad_channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click rate, cost per click and tracked share of clicks, per ad channel and month."""
+    """Click rate, cost per click and tracked share of clicks, per ad channel and month.
+
+    A low tracked share means that the ad network reports clicks which never reach the shop's tracker.
+    """
     shop = Shop(spark, data_dir)
     return report(advertising.ad_channel_efficiency(shop.marketing, shop.sessions, shop.table("channel_map")))
 
 
 def acquisition_cost_payback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each paid channel's monthly signups cost, and when their margin has paid for it."""
+    """What each paid channel's monthly signups cost, and when their margin has paid for it.
+
+    One row per signup month and channel with both signups and spend. Null ``payback_month`` means not yet.
+    """
     shop = Shop(spark, data_dir)
     return report(
         advertising.acquisition_cost_payback(shop.customers, shop.orders, shop.order_totals, shop.marketing)
@@ -96,50 +140,79 @@ def acquisition_cost_payback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net value of delivered orders per day."""
+    """Net value of delivered orders per day.
+
+    Orders are valued as in ``delivered_order_values``. A day without any has no row.
+    """
     return report(correlation.daily_revenue(Shop(spark, data_dir).delivered).select("date", "revenue_ht"))
 
 
 def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertising spend per day, across channels."""
+    """Advertising spend per day, across channels.
+
+    Credits subtract. A day without a report has no row.
+    """
     return report(correlation.daily_ad_spend(Shop(spark, data_dir).marketing))
 
 
 def spend_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trading day's spend beside the revenue of that day and the next two."""
+    """Each trading day's spend beside the revenue of that day and the next two.
+
+    A trading day has both revenue and an ad report. The last two are left out.
+    """
     return report(correlation.spend_revenue_series(*_revenue_and_spend(spark, data_dir)))
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate spend with the revenue of the same and of the next trading day."""
+    """Correlate spend with the revenue of the same and of the next trading day.
+
+    A higher value at lag 1 suggests that customers click today and buy tomorrow. Growth raises both;
+    ``spend_lag_regression`` takes it out.
+    """
     series = correlation.spend_revenue_series(*_revenue_and_spend(spark, data_dir))
     return correlation.lagged_correlation(series)
 
 
 def halo_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate spend with revenue zero, one and two calendar days later."""
+    """Correlate spend with revenue zero, one and two calendar days later.
+
+    It shows sales that follow an ad without a tracked click. One row per lag.
+    """
     return correlation.halo_correlation(*_revenue_and_spend(spark, data_dir))
 
 
 def cross_channel_halo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each ad channel's spend with the later revenue of every channel, to see where it lands."""
+    """Correlate each ad channel's spend with the later revenue of every channel, to see where it lands.
+
+    One row per spending channel, earning channel and lag of 0 to 2 days. Revenue is credited by last click.
+    """
     shop = Shop(spark, data_dir)
     return correlation.cross_channel_halo(shop.channel_revenue, shop.marketing)
 
 
 def ad_carryover_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate revenue with each channel's spend carried over at ten rates of decay."""
+    """Correlate revenue with each channel's spend carried over at ten rates of decay.
+
+    One row per channel and rate. The rate with the highest correlation tells how long the channel's ads are
+    remembered.
+    """
     shop = Shop(spark, data_dir)
     return correlation.ad_carryover_correlation(correlation.daily_revenue(shop.delivered), shop.marketing)
 
 
 def email_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails sent, opened, clicked, bounced and unsubscribed from, by month and type."""
+    """Emails sent, opened, clicked, bounced and unsubscribed from, by month and type.
+
+    Counts messages, not events, so opening one twice changes nothing.
+    """
     return email.email_funnel(Shop(spark, data_dir).emails)
 
 
 def email_driven_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders that followed an email click within a week, with that email."""
+    """Delivered orders that followed an email click within a week, with that email.
+
+    One row per such order, under the customer's latest click. It puts a value on automated emails.
+    """
     shop = Shop(spark, data_dir)
     return report(email.email_driven_orders(shop.orders, shop.order_totals, shop.emails))
 

@@ -9,17 +9,26 @@ from tillroll.plans.shop import Shop, report
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five customer groups from recency, frequency and spend."""
+    """Learn five customer groups from recency, frequency and spend.
+
+    Unlike quartile rules, the groups follow the data. One row per buyer with a dated order.
+    """
     return report(clusters.cluster_buyers(rfm_metrics(Shop(spark, data_dir).delivered)))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which buyers place no order in the last 90 days."""
+    """Predict which buyers place no order in the last 90 days.
+
+    One row per customer who had bought by then. It shows how far ``buyer_forecast`` can be trusted.
+    """
     return report(buyers.predict_churn(Shop(spark, data_dir).delivered))
 
 
 def predicted_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each buyer's net revenue in the last 180 days."""
+    """Predict each buyer's net revenue in the last 180 days.
+
+    One row per customer who had bought by then, with what they had spent before and what they did spend.
+    """
     return report(buyers.predict_value(Shop(spark, data_dir).delivered))
 
 
@@ -29,30 +38,49 @@ def buyer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which orders of the last 90 days are cancelled or returned."""
+    """Predict which orders of the last 90 days are cancelled or returned.
+
+    It uses only what is known at checkout, when a risky order can still be checked. One row per order that
+    has been delivered or has failed.
+    """
     shop = Shop(spark, data_dir)
     return report(outcomes.predict_order_failure(shop.orders, shop.customers))
 
 
 def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which visits of the last 90 days end in an order."""
+    """Predict which visits of the last 90 days end in an order.
+
+    It needs no link to the order, so it can estimate the conversions that tracking loses. One row per kept
+    session.
+    """
     shop = Shop(spark, data_dir)
     return outcomes.predict_session_conversion(shop.sessions, shop.orders)
 
 
 def spend_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the revenue that goes with a euro of ad spend on the same day and the next two."""
+    """Estimate the revenue that goes with a euro of ad spend on the same day and the next two.
+
+    One row per term of a least-squares fit, which includes a trend so that growth is not mistaken for an
+    effect.
+    """
     shop = Shop(spark, data_dir)
     return spend_response.spend_lag_regression(daily_revenue(shop.delivered), daily_ad_spend(shop.marketing))
 
 
 def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the revenue that each ad channel adds, and propose a better split of the budget."""
+    """Estimate the revenue that each ad channel adds, and propose a better split of the budget.
+
+    One row per channel, with its carry-over, saturation, average and marginal return, and proposed spend.
+    """
     shop = Shop(spark, data_dir)
     return marketing_mix.marketing_mix(daily_revenue(shop.delivered), shop.marketing)
 
 
 def email_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the repeat revenue that each type of email causes."""
+    """Estimate the repeat revenue that each type of email causes.
+
+    One row per type, with the revenue per send beyond what its recipients would have spent anyway, and a 95%
+    interval.
+    """
     shop = Shop(spark, data_dir)
     return uplift.email_uplift(shop.emails, shop.delivered, shop.customers)

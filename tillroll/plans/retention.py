@@ -8,34 +8,54 @@ from tillroll.plans.warehouse import CUSTOMER_MART
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every customer's cohort, delivered orders, lifetime revenue, margin and active span."""
+    """Store every customer's cohort, delivered orders, lifetime revenue, margin and active span.
+
+    One row per customer, non-buyers included. The value is what they have spent so far, not a forecast.
+    """
     return report(materialize(Shop(spark, data_dir).customer_mart, output_dir, CUSTOMER_MART))
 
 
 def lifetime_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean lifetime value per acquisition channel, with a 95% bootstrap interval."""
+    """Mean lifetime value per acquisition channel, with a 95% bootstrap interval.
+
+    A few huge buyers can move a mean, and the interval shows whether two channels really differ. Channels
+    with fewer than 30 customers get none.
+    """
     return estimates.bootstrap_mean_intervals(
         Shop(spark, data_dir).customer_mart, "acquisition_channel", "lifetime_value_ht_eur", "customer_id"
     ).withColumnRenamed("rows", "customers")
 
 
 def delivered_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders with their net value, signup cohort and month of customer life."""
+    """Delivered orders with their net value, signup cohort and month of customer life.
+
+    This is the base of retention, correlation and segments. Unlike the marts, it values an order over all its
+    lines, cancelled ones too.
+    """
     return report(customers.cohort_index(Shop(spark, data_dir).delivered))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of distinct buyers per signup month and month of life."""
+    """The exact number of distinct buyers per signup month and month of life.
+
+    These are the counts behind the retention heatmap. A cell without buyers has no row.
+    """
     return cohorts.cohort_activity(Shop(spark, data_dir).delivered)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each signup month's buyers in every month of life, as a share of its starting buyers."""
+    """Each signup month's buyers in every month of life, as a share of its starting buyers.
+
+    The starting buyers are those of the earliest month of life found in any cohort, so rates can exceed 1.
+    """
     return cohorts.cohort_retention(cohort_activity(spark, data_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention as a heatmap: a row per signup month and a column for each of 24 months."""
+    """Cohort retention as a heatmap: a row per signup month and a column for each of 24 months.
+
+    The cells are the rates of ``cohort_retention``, and null where nobody bought.
+    """
     return cohorts.cohort_matrix(cohort_retention(spark, data_dir), "retention_rate")
 
 
@@ -47,33 +67,52 @@ def signup_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct buyers per cohort and month of life, for a cheap refresh of the heatmap."""
+    """Estimate the distinct buyers per cohort and month of life, for a cheap refresh of the heatmap.
+
+    Order rows are exact; buyers are typically within 1%.
+    """
     return estimates.approx_cohort_activity(Shop(spark, data_dir).delivered)
 
 
 def cohort_cumulative_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative net revenue per signup over each cohort's first 24 months."""
+    """Cumulative net revenue per signup over each cohort's first 24 months.
+
+    One row per signup month and month of life so far, without gaps. It tells what a signup may cost.
+    """
     shop = Shop(spark, data_dir)
     return report(cohorts.cohort_cumulative_ltv(shop.customers, shop.orders, shop.order_totals))
 
 
 def cohort_ltv_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative revenue per signup as a heatmap: a row per signup month and a column per month of life."""
+    """Cumulative revenue per signup as a heatmap: a row per signup month and a column per month of life.
+
+    Months that a cohort has not reached yet are null.
+    """
     return cohorts.cohort_matrix(cohort_cumulative_ltv(spark, data_dir), "ltv_per_customer")
 
 
 def signup_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's signups, by acquisition channel, who buy in each month of life."""
+    """The share of each month's signups, by acquisition channel, who buy in each month of life.
+
+    It shows which channels bring customers who stay. A month without buyers has no row.
+    """
     shop = Shop(spark, data_dir)
     return cohorts.signup_retention_by_channel(shop.delivered, shop.customers)
 
 
 def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon first-time buyers order again, per acquisition channel."""
+    """How soon first-time buyers order again, per acquisition channel.
+
+    One row per channel and number of days at which someone did, with the probability of having done so by
+    then.
+    """
     shop = Shop(spark, data_dir)
     return cohorts.repeat_purchase_curve(shop.delivered, shop.customers)
 
 
 def monthly_buyer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's new, retained, reactivated and lapsed buyers, and new against returning revenue."""
+    """Each month's new, retained, reactivated and lapsed buyers, and new against returning revenue.
+
+    It tells growth by acquisition from growth by loyalty. One row per month, without gaps.
+    """
     return report(cohorts.monthly_buyer_flows(Shop(spark, data_dir).delivered))

@@ -11,12 +11,18 @@ SEGMENT_EXPORT = "rfm_segments_csv"
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's recency, order frequency and net spend."""
+    """Each buyer's recency, order frequency and net spend.
+
+    One row per customer with a delivered order. These are the inputs of scores, segments and clusters.
+    """
     return report(rfm.rfm_metrics(Shop(spark, data_dir).delivered))
 
 
 def ordinal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every buyer a unique place among all buyers by order frequency."""
+    """Give every buyer a unique place among all buyers by order frequency.
+
+    Places run from 1, the least frequent, without gaps. Ties go by customer id as text.
+    """
     history = rfm.purchase_history(Shop(spark, data_dir).delivered).select("customer_id", "Frequency")
     return report(rfm.frequency_ranks(history).withColumnRenamed("Frequency", "frequency"))
 
@@ -27,14 +33,21 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every buyer by quartiles, assign one of four segments and export the list as CSV."""
+    """Score every buyer by quartiles, assign one of four segments and export the list as CSV.
+
+    The CRM picks its audiences from the export, ``rfm_segments_csv``, which each run replaces. Recency and
+    frequency decide the segment; spend is only scored.
+    """
     segments = rfm.segment_buyers(Shop(spark, data_dir).delivered)
     export_segments(segments, output_folder(spark, output_dir))
     return report(segments)
 
 
 def rfm_five_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every buyer one of the marketing team's five segments."""
+    """Assign every buyer one of the marketing team's five segments.
+
+    The scores are those of ``rfm_segments``, but recent light buyers are split into newcomers and potentials.
+    """
     return report(rfm.segment_buyers(Shop(spark, data_dir).delivered, FIVE_SEGMENTS))
 
 
@@ -44,18 +57,28 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, value, habits and email response of each segment per country."""
+    """Size, value, habits and email response of each segment per country.
+
+    It shows how much each segment is worth and whether email still reaches it.
+    """
     shop = Shop(spark, data_dir)
     return report(rfm.segment_profile(shop.delivered, shop.customers, shop.emails))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How buyers moved between segments over the last 90 days."""
+    """How buyers moved between segments over the last 90 days.
+
+    One row per earlier and present segment. Each segmentation has its own quartiles, so moves are relative to
+    other buyers.
+    """
     return rfm.segment_migration(Shop(spark, data_dir).delivered)
 
 
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartile edges of recency and spend, for scoring without exact quartiles."""
+    """Estimate the quartile edges of recency and spend, for scoring without exact quartiles.
+
+    Six rows: three edges for each of the two metrics.
+    """
     return estimates.approx_quartile_edges(rfm.rfm_metrics(Shop(spark, data_dir).delivered))
 
 

@@ -1,4 +1,7 @@
-"""Jobs that publish one staging view each. A view keeps every raw row and fails on an untypable value."""
+"""Jobs that publish one staging view each, so that SQL users see the warehouse's names and types.
+
+A view keeps every raw row, lasts as long as the session, and fails on a value that cannot take its type.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

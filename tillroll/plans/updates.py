@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, finance
+from tillroll.operators.frames import differing_rows
 from tillroll.operators.skew import skew_join
 from tillroll.plans.shop import Shop, output_folder, report
 from tillroll.session import checkpointed
@@ -33,7 +34,8 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def refresh_finance_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply order changes to the stored finance mart, rewriting only the months they leave or enter.
 
-    The first run starts the mart from the raw tables. ``order_changes`` must hold all changes since then.
+    The first run starts the mart from the raw tables. ``order_changes`` must hold all changes since then;
+    those that the mart already reflects cause no rewrite.
     """
     shop = Shop(spark, data_dir)
     mart = Table(spark, f"{output_folder(spark, output_dir)}/{MONTHLY_FINANCE_MART}")
@@ -45,7 +47,8 @@ def refresh_finance_mart(spark: SparkSession, data_dir: str, output_dir: str | N
     totals = finance.order_financials(finance.narrow_lines(shop.lines, changed))
     entering = checkpointed(finance.finance_mart(changes.live_orders(winners), totals, shop.customers))
     leaving = skew_join(mart.read(), changed, "order_id", "semi")
-    months = {label for (label,) in entering.unionByName(leaving).select(_month_label()).distinct().collect()}
+    out_of_date = differing_rows(entering, leaving).select(_month_label()).distinct()
+    months = {label for (label,) in out_of_date.collect()}
     if months:
         staying = skew_join(mart.read(months), changed, "order_id", "anti")
         mart.replace_partitions(staying.unionByName(entering), _month_label(), only=months)

@@ -61,10 +61,13 @@ class Table:
         return self._known_version
 
     def holds_batch(self, batch_id: int | None) -> bool:
+        """Whether the batch is a replay. Spark only ever replays the last one, so an older id is an error."""
         if batch_id is None or not self.exists():
             return False
         last = self._current().batch_id
-        return last is not None and last >= batch_id
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self.location} is past batch {batch_id}; the stream's progress was reset")
+        return batch_id == last
 
     def paths(self) -> list[str]:
         """The folders with the current rows, for tools that read the files directly."""
