@@ -71,6 +71,10 @@ def test_only_the_listed_partitions_are_rewritten(spark, table):
     assert table.read().columns == ["id"]
     assert set(untouched) < set(table.paths())
 
+    with pytest.raises(ValueError, match="not being replaced: 0"):
+        table.replace_partitions(spark.range(9, 11), tens, only={"1"})
+    assert ids(table) == [0, 5, 11, 31]
+
 
 def test_routing_replaces_even_a_table_that_gets_no_rows(spark, tmp_path):
     def route(rows):

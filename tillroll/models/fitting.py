@@ -25,6 +25,8 @@ HASHED_FEATURES = 1 << 14
 # The ridge penalty, as the precision of a normal prior on each coefficient. It holds rare labels back, and
 # fades as data accumulates.
 PRIOR_PRECISION = 4.0
+# Every iteration is a pass over the training rows, and finer convergence no longer improves predictions.
+TOLERANCE = 1e-4
 
 
 def fit_probability(history: DataFrame, features: Features, outcome: Column) -> Predictor:
@@ -36,7 +38,9 @@ def fit_probability(history: DataFrame, features: Features, outcome: Column) ->
     training, rows, hits = _weighted(history, features, outcome)
     if not 0 < hits < rows:
         return lambda frame, name: frame.withColumn(name, F.lit((hits + 1) / (rows + 2)))
-    estimator = LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / rows, standardization=False)
+    estimator = LogisticRegression(
+        weightCol="weight", regParam=PRIOR_PRECISION / rows, standardization=False, tol=TOLERANCE
+    )
     model = estimator.fit(hasher.transform(training))
 
     def predict(frame: DataFrame, name: str) -> DataFrame:
@@ -53,7 +57,7 @@ def fit_count(history: DataFrame, features: Features, outcome: Column) -> Predic
     if not events:
         return None
     estimator = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=PRIOR_PRECISION / events, tol=1e-4
+        family="poisson", weightCol="weight", regParam=PRIOR_PRECISION / events, tol=TOLERANCE
     )
     model = estimator.fit(training.withColumn("features", vector))
 

@@ -51,7 +51,8 @@ def refresh_finance_mart(spark: SparkSession, data_dir: str, output_dir: str | N
     months = {label for (label,) in out_of_date.collect()}
     if months:
         staying = skew_join(mart.read(months), changed, "order_id", "anti")
-        mart.replace_partitions(staying.unionByName(entering), _month_label(), only=months)
+        rewritten = staying.unionByName(entering.where(_month_label().isin(*months)))
+        mart.replace_partitions(rewritten, _month_label(), only=months)
     return report(mart.read())
 
 

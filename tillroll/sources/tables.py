@@ -106,12 +106,14 @@ class Table:
         They take the place of the whole table, or of the partitions listed in ``only``. A listed partition
         that receives no row becomes empty, and the files of the others are left alone.
         """
-        kept = []
+        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        folders = _write_partitions(labelled, self._folder)
         if only is not None:
             self._require_stored_columns(rows)
-            kept = [folder for folder in self._folders() if _partition_of(folder) not in only]
-        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        self._commit(Commit(rows.schema, [*kept, *_write_partitions(labelled, self._folder)], None))
+            if strays := sorted(set(map(_partition_of, folders)) - set(only)):
+                raise ValueError(f"rows fall in partitions that are not being replaced: {', '.join(strays)}")
+            folders += [folder for folder in self._folders() if _partition_of(folder) not in only]
+        self._commit(Commit(rows.schema, folders, None))
 
     def _require_stored_columns(self, rows: DataFrame) -> None:
         given = rows.schema.simpleString()
