@@ -1,6 +1,6 @@
 """Structured Streaming queries that keep stored tables current.
 
 Rows can be weeks late and still have to count, so there are no watermarks. Every query records its progress
-beside its tables, and every table records the last batch it took. A query that is stopped at any point
-therefore resumes without losing or doubling a row.
+beside its tables. A batch that Spark replays is either skipped by the tables that already hold it, or upserts
+the same totals again. So a query that is stopped at any point resumes without losing or doubling rows.
 """
