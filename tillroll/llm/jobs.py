@@ -1,37 +1,125 @@
-"""Each operator applied to the tables of a data folder, with the settings that we run it with."""
+"""Each operator applied to the tables of a data folder, with the settings that we run it with.
+
+The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality)``,
+``benchmark(item_id, text)`` and ``pages(page_id, url, html)``. A job that writes files puts them in
+``output_dir``, or else in a new folder of the shared one, and reports on what it reads back from them.
+"""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, near_duplicates, token_shards
+from tillroll.llm import (
+    decontamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    token_shards,
+    url_filter,
+    warc,
+)
+from tillroll.llm.url_filter import UrlRule
 from tillroll.session import fresh_folder
 from tillroll.sources.inputs import input_location
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+SHARDS = 8
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
+URL_RULES = (
+    UrlRule(blocks=False, host="org"),
+    UrlRule(blocks=True, host="example.org", path="/es/"),
+    UrlRule(blocks=True, host="example.org", path="/en/1"),
+    UrlRule(blocks=False, host="com", path="/fr/"),
+    UrlRule(blocks=True, host="com", path="/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_location(data_dir, name))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and those learned from the labels keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = quality.learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality.judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds 13 words of a benchmark item, two substitutions allowed."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus, in three epochs at most."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("draw")
 
 
 def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
+    """Write the documents as token shards, and give each one's start, length and checksum of ids.
+
+    ``tokenizer_dir`` holds the vocabulary, and defaults to the environment's ``TOKENIZER_DIR``.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    docs = read_table(spark, data_dir, "documents")
-    corpus = token_shards.write_token_shards(
-        docs, output_dir or fresh_folder(spark), tokenizer_file, END_OF_DOCUMENT_ID
-    )
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or fresh_folder(spark)
+    corpus = token_shards.write_token_shards(docs, folder, tokenizer_file, END_OF_DOCUMENT_ID)
     return corpus.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+def hilbert_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of equally many rows, and give each one's place, size and checksum.
+
+    Shards are balanced by ``rows``, not assigned by key, so no document has a ``grown_shard`` that it would
+    keep if one more were added. A null text has no bytes.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or fresh_folder(spark)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    corpus = sharding.write_shards(docs, folder, SHARD_DIMENSIONS, SHARDS)
+    return corpus.read().select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def web_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, then look up every URL in the capture index and read its records."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = warc.write_archive(pages, output_dir or fresh_folder(spark))
+    records = archive.records(archive.captures_of(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL. The URLs that a rule decides are the labels for all the others."""
+    pages = read_table(spark, data_dir, "pages")
+    model = url_filter.train_url_model(url_filter.match_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, model)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the third of them that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predictions = language.identify_languages(docs, language.train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -55,23 +55,34 @@ def plan_mix(
 
 
 def mix_documents(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    epoch_column: str | None = None,
 ) -> DataFrame:
-    """The rows of ``docs`` as often as ``plan_mix`` takes them, each copy with its ``epoch`` from 0.
+    """The rows of ``docs``, with all their columns, as often as ``plan_mix`` takes them.
 
-    The one copy per source in which the budget runs out has its text cut after the last word taken. A
-    column named ``epoch`` is replaced, and all others pass through.
+    The one copy per source in which the budget runs out has its text cut after the last word taken.
+    ``epoch_column`` adds or replaces a column that numbers a document's copies from 0.
     """
     plan = plan_mix(docs, weights, share, max_epochs, seed).where("taken > 0").drop("source")
     rows = docs.select("doc_id", _draw(docs, seed).alias("draw"), F.struct("*").alias("row"))
-    # Joining on the hash alone lets the join share its shuffle with the removal of repeated rows.
-    rows = rows.select(F.struct("draw", "doc_id").alias("key"), "row").dropDuplicates(["key"])
-    copies = rows.join(plan.withColumn("key", F.struct("draw", "doc_id")), "key").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
+    # As one struct, the key matches null ids, and the join shares its shuffle with the removal of repeats.
+    key = F.struct("draw", "doc_id").alias("key")
+    last_epoch = F.ceil(F.col("taken") / F.col("size")).cast("int") - 1
+    copies = (
+        rows.select(key, "row")
+        .dropDuplicates(["key"])
+        .join(plan.select(key, "size", "taken"), "key")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
     )
     words_left, text = F.col("taken") - F.col("epoch") * F.col("size"), F.col("row.text")
     cut = F.when(words_left < F.col("size"), _first_words(text, words_left)).otherwise(text)
-    mixed = F.col("row").withField("text", cut).withField("epoch", F.col("epoch"))
+    mixed = F.col("row").withField("text", cut)
+    if epoch_column:
+        mixed = mixed.withField(epoch_column, F.col("epoch"))
     return copies.select(mixed.alias("row")).select("row.*")
 
 

@@ -4,33 +4,32 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillroll
-from tillroll.llm import files
 from tillroll.session import shared_folder
+from tillroll.sources.files import Folder
 
 Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 2048
 _BYTES_PER_BATCH = 4 << 20
 
+_shipped_to: set[str] = set()
+
 
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each partition's Arrow batches. It yields the columns of ``schema``, in order."""
-    spark = frame.sparkSession
-    _ship_library(spark.sparkContext, files.qualified(spark, shared_folder(spark)))
+    ship_library(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -79,14 +78,17 @@ def text_slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-@cache
-def _ship_library(context: SparkContext, folder: str) -> None:
-    """Let executors import this library without having it installed."""
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library without having it installed. Once per application is enough."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
     package = Path(tillroll.__file__).parent
     packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{folder}/tillroll-{uuid.uuid4().hex}.zip"
-    files.write_file(location, packed.getvalue())
-    context.addPyFile(location)
+    folder, name = Folder(spark, shared_folder(spark)), f"tillroll-{uuid.uuid4().hex}.zip"
+    folder.create_bytes(name, packed.getvalue())
+    context.addPyFile(f"{folder.location}/{name}")
+    _shipped_to.add(context.applicationId)
