@@ -102,6 +102,11 @@ def hilbert_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at five-word shingles and a similarity of 0.75."""
+    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def web_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages as WARC, then look up every URL in the capture index and read its records."""
     pages = read_table(spark, data_dir, "pages")
