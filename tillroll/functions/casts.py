@@ -7,12 +7,20 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
+    FloatType,
+    FractionalType,
     IntegralType,
+    NullType,
     StringType,
     TimestampNTZType,
+    TimestampType,
 )
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# From here on a floating-point type skips whole numbers, so an id may already have been changed.
+_EXACT_BELOW = {FloatType(): 2**24, DoubleType(): 2**53}
+_TIMES = {DateType(), TimestampType(), TimestampNTZType()}
 
 
 def parse_text(text: Column, data_type: DataType) -> Column:
@@ -32,6 +40,31 @@ def or_fail(converted: Column, original: Column, description: str) -> Column:
     return F.coalesce(converted, F.when(original.isNotNull(), F.raise_error(message)))
 
 
+def exact_cast_sql(column: str, found: DataType, wanted: DataType) -> str:
+    """SQL that gives a column the wanted type, and fails on a value that this would change.
+
+    Text must be in the notation of ``parse_text``. A number must convert back to itself, so 2.7 is no count
+    and 1.005 no price. Only a whole number can become text, as plain digits, which suits ids that a tool
+    stored as doubles. A time becomes its date. All this holds with ANSI mode off.
+    """
+    value, target = f"`{column}`", wanted.simpleString()
+    converted = f"try_cast({value} AS {target})"
+    if found == wanted:
+        return value
+    if isinstance(found, StringType):
+        is_exact = rf"{value} RLIKE r'\A{_notation(wanted)}\z'"
+    elif isinstance(found, FractionalType) and isinstance(wanted, StringType):
+        converted, is_exact = f"string(try_cast({value} AS DECIMAL(38, 0)))", f"{value} % 1 = 0"
+        if found in _EXACT_BELOW:
+            is_exact += f" AND abs({value}) < {_EXACT_BELOW[found]}"
+    elif isinstance(wanted, StringType) or isinstance(found, NullType) or {found, wanted} <= _TIMES:
+        return f"CAST({value} AS {target})"
+    else:
+        is_exact = f"try_cast({converted} AS {found.simpleString()}) = {value}"
+    failure = f"raise_error('column {column}:{target} cannot hold the value ' || string({value}))"
+    return f"coalesce(IF({is_exact}, {converted}, NULL), IF({value} IS NULL, NULL, {failure}))"
+
+
 def _notation(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
         return "-?[0-9]+"
@@ -43,4 +76,6 @@ def _notation(data_type: DataType) -> str:
         return "(?:true|false)"
     if isinstance(data_type, DecimalType):
         return rf"-?[0-9]{{1,{data_type.precision - data_type.scale}}}(?:\.[0-9]{{1,{data_type.scale}}})?"
+    if isinstance(data_type, FractionalType):
+        return r"-?[0-9]+(?:\.[0-9]+)?"
     raise TypeError(f"no text notation is defined for {data_type.simpleString()}")

@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName
 from tillroll.rules import DIRECT_SOURCE, NO_TAG
 
 TAG_DEFAULTS = {"utm_source": DIRECT_SOURCE, "utm_medium": NO_TAG, "utm_campaign": NO_TAG}
 TAGS = tuple(TAG_DEFAULTS)
+# Lower case by Unicode's own rules. Plain ``lower`` follows the locale of the executor's JVM.
+UNICODE_LOWER_SQL = "CAST(lower(collate({}, 'UNICODE')) AS STRING)"
 
 
-def unicode_lower(text: ColumnOrName) -> Column:
-    """Lower case by Unicode's own rules. Plain ``lower`` follows the locale of the executor's JVM."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+def unicode_lower(column: str) -> Column:
+    return F.expr(UNICODE_LOWER_SQL.format(column))
 
 
 def tag_or_default(tag: str) -> Column:

@@ -1,5 +1,6 @@
 """Typing the text lines of CSV exports one by one, so that a bad line costs only itself."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillroll.functions.casts import parse_text
 from tillroll.functions.csv_fields import split_record, unquote
-from tillroll.sources.schemas import RAW_SCHEMAS, TEXT, WHOLE
+from tillroll.sources.schemas import RAW_SCHEMAS, TEXT, WHOLE, id_columns
 
 REJECT_REASONS = ("bad_shape", "bad_value", "missing_id")
 LINE_KEY = ("file_name", "line_no")
@@ -26,15 +27,13 @@ class Feed(NamedTuple):
     schema: StructType
 
 
-def _with_text_ids(schema: StructType) -> StructType:
-    def is_id(name: str) -> bool:
-        return name == "id" or name.endswith("_id")
+def with_text_ids(schema: StructType, but: Collection[str] = ()) -> StructType:
+    as_text = [name for name in id_columns(schema.names) if name not in but]
+    return StructType([StructField(field.name, TEXT) if field.name in as_text else field for field in schema])
 
-    return StructType([StructField(field.name, TEXT) if is_id(field.name) else field for field in schema])
 
-
-ORDERS = Feed("orders", _with_text_ids(RAW_SCHEMAS["raw_orders"]))
-ORDER_ITEMS = Feed("order_items", _with_text_ids(RAW_SCHEMAS["raw_order_items"]))
+ORDERS = Feed("orders", with_text_ids(RAW_SCHEMAS["raw_orders"]))
+ORDER_ITEMS = Feed("order_items", with_text_ids(RAW_SCHEMAS["raw_order_items"]))
 FEEDS = (ORDERS, ORDER_ITEMS)
 
 

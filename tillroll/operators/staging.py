@@ -1,112 +1,153 @@
 """The staging layer: raw columns under their warehouse names and types.
 
 Every row is kept, and nothing is trimmed or merged. Ids become text, whatever the exporting system used.
-A value that cannot take its type fails the query. All functions accept streams as well.
+A value that cannot take its type exactly fails the query. All functions accept streams as well.
+
+Columns are stated in SQL, so that one definition serves both DataFrames and views in a catalog.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructType
 
-from tillroll.functions.casts import or_fail
+from tillroll.functions.casts import exact_cast_sql
 from tillroll.functions.money import MONEY
-from tillroll.functions.tags import TAGS, unicode_lower
+from tillroll.functions.tags import TAGS, UNICODE_LOWER_SQL
 from tillroll.rules import NO_DISCOUNT
 from tillroll.sources.schemas import DATE, FLAG, MOMENT, TEXT, WHOLE
 
 
+class Staged(NamedTuple):
+    source: str
+    data_type: DataType = TEXT
+    renamed: str | None = None
+    formula: str = "{}"
+
+
+_ORDER_DETAILS = (
+    Staged("customer_id"),
+    Staged("session_id"),
+    Staged("order_date", DATE),
+    Staged("status", TEXT, "order_status"),
+    Staged("payment_method"),
+    Staged("shipping_fees", MONEY, "shipping_fees_eur"),
+    Staged("discount_code_used", TEXT, "discount_code", f"coalesce({{}}, '{NO_DISCOUNT}')"),
+)
+
+STAGED_COLUMNS = {
+    "raw_customers": (
+        Staged("id", TEXT, "customer_id"),
+        Staged("signup_date", DATE),
+        Staged("first_acquisition_channel", TEXT, "acquisition_channel"),
+        Staged("country"),
+        Staged("age", WHOLE, "customer_age"),
+        Staged("gender", TEXT, "customer_gender"),
+    ),
+    "raw_products": (
+        Staged("id", TEXT, "product_id"),
+        Staged("name", TEXT, "product_name"),
+        Staged("category", TEXT, "product_category"),
+        Staged("cost_price", MONEY, "cost_price_eur"),
+        Staged("retail_price", MONEY, "retail_price_ttc_eur"),
+    ),
+    "raw_orders": (Staged("id", TEXT, "order_id"), *_ORDER_DETAILS),
+    "order_changes": (
+        Staged("order_id"),
+        *_ORDER_DETAILS,
+        Staged("changed_at", MOMENT),
+        Staged("change_id", WHOLE),
+        Staged("is_deleted", FLAG),
+    ),
+    "raw_order_items": (
+        Staged("item_id"),
+        Staged("order_id"),
+        Staged("product_id"),
+        Staged("quantity", WHOLE),
+        Staged("item_status"),
+        Staged("unit_price_paid_ttc", MONEY, "unit_price_paid_ttc_eur"),
+        Staged("unit_tax_amount", MONEY, "unit_tax_amount_eur"),
+        Staged("unit_cost", MONEY, "unit_cost_eur"),
+    ),
+    "raw_web_sessions": (
+        Staged("session_id"),
+        Staged("customer_id"),
+        Staged("date", DATE, "session_date"),
+        *(Staged(tag, formula=UNICODE_LOWER_SQL) for tag in TAGS),
+        Staged("device"),
+        Staged("pages_viewed", WHOLE),
+    ),
+    "raw_marketing_performance": (
+        Staged("date", DATE),
+        Staged("channel"),
+        Staged("ad_spend", MONEY, "ad_spend_eur"),
+        Staged("impressions", WHOLE),
+        Staged("clicks", WHOLE),
+    ),
+    "raw_email_engagement": (
+        Staged("email_id"),
+        Staged("customer_id"),
+        Staged("date", DATE, "email_date"),
+        Staged("email_type"),
+        Staged("event", TEXT, "email_event"),
+    ),
+    "email_holdout": (
+        Staged("customer_id"),
+        Staged("email_type"),
+        Staged("trigger_date", DATE),
+        Staged("held_out", FLAG),
+    ),
+}
+
+
 def stage_customers(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        _typed(raw, "id", TEXT, "customer_id"),
-        _typed(raw, "signup_date", DATE),
-        _typed(raw, "first_acquisition_channel", TEXT, "acquisition_channel"),
-        _typed(raw, "country", TEXT),
-        _typed(raw, "age", WHOLE, "customer_age"),
-        _typed(raw, "gender", TEXT, "customer_gender"),
-    )
+    return _stage(raw, "raw_customers")
 
 
 def stage_products(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
-    return raw.select(
-        _typed(raw, "id", TEXT, "product_id"),
-        _typed(raw, "name", TEXT, "product_name"),
-        _typed(raw, "category", TEXT, "product_category"),
-        _typed(raw, "cost_price", money_type, "cost_price_eur"),
-        _typed(raw, "retail_price", money_type, "retail_price_ttc_eur"),
-    )
+    return _stage(raw, "raw_products", money_type)
 
 
 def stage_orders(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
     """A null discount code becomes ``NO_CODE``; an empty one stays empty."""
-    return raw.select(_typed(raw, "id", TEXT, "order_id"), *_order_details(raw, money_type))
+    return _stage(raw, "raw_orders", money_type)
 
 
 def stage_order_changes(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
     """Each change as a staged order, followed by when it happened and whether it is a deletion."""
-    return raw.select(
-        _typed(raw, "order_id", TEXT),
-        *_order_details(raw, money_type),
-        _typed(raw, "changed_at", MOMENT),
-        _typed(raw, "change_id", WHOLE),
-        _typed(raw, "is_deleted", FLAG),
-    )
+    return _stage(raw, "order_changes", money_type)
 
 
 def stage_order_items(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
-    unit_amounts = ("unit_price_paid_ttc", "unit_tax_amount", "unit_cost")
-    return raw.select(
-        *[_typed(raw, name, TEXT) for name in ("item_id", "order_id", "product_id")],
-        _typed(raw, "quantity", WHOLE),
-        _typed(raw, "item_status", TEXT),
-        *[_typed(raw, name, money_type, f"{name}_eur") for name in unit_amounts],
-    )
+    return _stage(raw, "raw_order_items", money_type)
 
 
 def stage_web_sessions(raw: DataFrame) -> DataFrame:
     """Link tags are lower-cased, since people type them by hand."""
-    staged = raw.select(
-        *[_typed(raw, name, TEXT) for name in ("session_id", "customer_id")],
-        _typed(raw, "date", DATE, "session_date"),
-        *[_typed(raw, name, TEXT) for name in (*TAGS, "device")],
-        _typed(raw, "pages_viewed", WHOLE),
-    )
-    return staged.withColumns({tag: unicode_lower(tag) for tag in TAGS})
+    return _stage(raw, "raw_web_sessions")
 
 
 def stage_marketing(raw: DataFrame, money_type: DataType = MONEY) -> DataFrame:
-    return raw.select(
-        _typed(raw, "date", DATE),
-        _typed(raw, "channel", TEXT),
-        _typed(raw, "ad_spend", money_type, "ad_spend_eur"),
-        *[_typed(raw, name, WHOLE) for name in ("impressions", "clicks")],
-    )
+    return _stage(raw, "raw_marketing_performance", money_type)
 
 
 def stage_email(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        *[_typed(raw, name, TEXT) for name in ("email_id", "customer_id")],
-        _typed(raw, "date", DATE, "email_date"),
-        _typed(raw, "email_type", TEXT),
-        _typed(raw, "event", TEXT, "email_event"),
-    )
-
-
-def _order_details(raw: DataFrame, money_type: DataType) -> list[Column]:
-    return [
-        *[_typed(raw, name, TEXT) for name in ("customer_id", "session_id")],
-        _typed(raw, "order_date", DATE),
-        _typed(raw, "status", TEXT, "order_status"),
-        _typed(raw, "payment_method", TEXT),
-        _typed(raw, "shipping_fees", money_type, "shipping_fees_eur"),
-        F.coalesce(_typed(raw, "discount_code_used", TEXT), F.lit(NO_DISCOUNT)).alias("discount_code"),
-    ]
-
-
-def _typed(raw: DataFrame, name: str, data_type: DataType, staged_name: str | None = None) -> Column:
-    value = F.col(name)
-    if raw.schema[name].dataType == data_type:
-        return value.alias(staged_name) if staged_name else value
-    if data_type == TEXT:
-        return value.cast("string").alias(staged_name or name)
-    description = f"column {name}:{data_type.simpleString()}"
-    return or_fail(value.try_cast(data_type), value, description).alias(staged_name or name)
+    return _stage(raw, "raw_email_engagement")
+
+
+def stage_email_holdout(raw: DataFrame) -> DataFrame:
+    return _stage(raw, "email_holdout")
+
+
+def select_list(table: str, found: StructType, money_type: DataType = MONEY) -> list[str]:
+    """The SQL for each staged column of a raw table whose files have the schema ``found``."""
+    columns = []
+    for source, data_type, renamed, formula in STAGED_COLUMNS[table]:
+        wanted = money_type if data_type == MONEY else data_type
+        typed = exact_cast_sql(source, found[source].dataType, wanted)
+        columns.append(f"{formula.format(typed)} AS {renamed or source}")
+    return columns
+
+
+def _stage(raw: DataFrame, table: str, money_type: DataType = MONEY) -> DataFrame:
+    return raw.selectExpr(*select_list(table, raw.schema, money_type))

@@ -24,6 +24,10 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def id_columns(names: list[str]) -> list[str]:
+    return [name for name in names if name == "id" or name.endswith("_id")]
+
+
 _ORDER_DETAILS = {
     "customer_id": WHOLE,
     "session_id": TEXT,
@@ -79,4 +83,8 @@ INPUT_SCHEMAS = {
     "landing_csv": schema_of(file_name=TEXT, line_no=WHOLE, feed=TEXT, line_text=TEXT),
     # The ad channel that each paid traffic source belongs to.
     "channel_map": schema_of(utm_source=TEXT, channel=TEXT),
+    # A randomised email trial: who was due which email and whether it was withheld, and the period's sales.
+    "email_holdout": schema_of(customer_id=WHOLE, email_type=TEXT, trigger_date=DATE, held_out=FLAG),
+    "trial_orders": RAW_SCHEMAS["raw_orders"],
+    "trial_order_items": RAW_SCHEMAS["raw_order_items"],
 }
