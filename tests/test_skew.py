@@ -61,6 +61,13 @@ class TestOnLargeTables:
             assert largest_task_share(skew_join(facts, totals, "key", "left")) < 0.12
             assert largest_task_share(mark_repeats(facts, ["key"], ["left_value"])) < 0.12
 
+    def test_copies_in_one_partition_are_spread_before_they_multiply(self, spark):
+        copies = spark.range(0, 600, numPartitions=1).selectExpr("1 AS key", "id % 2 AS left_value")
+        unsettled = copies.sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+        multiplied = skew_join(unsettled, keyed(spark, 10, "1", "right_value"), "key", right_repeats=True)
+        assert largest_task_share(multiplied) < 0.3
+        assert_same_rows(collect_losing_shuffles_halfway(multiplied), multiplied.collect())
+
     def test_recomputed_tasks_lose_and_double_nothing(self, spark):
         rows = spark.range(0, 900, numPartitions=16).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
         # Rows that come out of a shuffle can be in a different order on every attempt.

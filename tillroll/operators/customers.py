@@ -23,9 +23,18 @@ def buyer_totals(valued_orders: DataFrame) -> DataFrame:
     )
 
 
+def combined_buyer_totals(parts: DataFrame) -> DataFrame:
+    """``buyer_totals`` of several batches of orders as one row per customer, in the same types."""
+    return parts.groupBy("customer_id").agg(
+        *[F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in LIFETIME_TOTALS],
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
 def customer_lifetime_value(customers: DataFrame, orders: DataFrame, order_totals: DataFrame) -> DataFrame:
     """Every customer with the value of their delivered orders so far. Non-buyers have zeros and no span."""
-    buyers = buyer_totals(skew_join(orders.where(is_delivered()), order_totals, "order_id"))
+    buyers = buyer_totals(skew_join(orders.where(is_delivered()), order_totals, "order_id", sample=orders))
     return customers.join(buyers, "customer_id", "left").select(
         "customer_id",
         "signup_date",

@@ -18,6 +18,8 @@ from tillroll.session import checkpointed
 HLL_PRECISION = 14
 # Quantiles are off by at most one part in this many, in rank.
 QUANTILE_ACCURACY = 10_000
+# So many buckets leave at most one light value in this many to be counted beside the heavy ones.
+BUCKETS_PER_HEAVY_VALUE = 100
 
 
 def approx_cohort_activity(delivered: DataFrame) -> DataFrame:
@@ -67,26 +69,22 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values that hold at least one in ``one_in`` of all sessions.
 
-    A frequent-items sketch nominates at most ``2 * one_in`` values per dimension and cannot miss a heavy one.
-    A second scan counts only those, so the counts are exact and the long tail is never shuffled.
+    A first scan counts rows per hash bucket. A heavy value can only lie in a heavy bucket, of which there are
+    at most ``one_in``. A second scan counts just the values in those, so the counts are exact and the long
+    tail is never shuffled.
     """
-    hashes = sessions.select(*[F.xxhash64(name).alias(name) for name in dimensions])
-    # One task merges the sketches, so there is one per core and not one per block of input.
-    per_core = hashes.coalesce(sessions.sparkSession.sparkContext.defaultParallelism)
-    nominees = per_core.stat.freqItems(list(dimensions), 0.5 / one_in).first()
+
+    def bucket(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.pmod(F.xxhash64(name), BUCKETS_PER_HEAVY_VALUE * one_in))
+
+    buckets = _heavy(sessions.select(*[bucket(name).alias(name) for name in dimensions]), one_in).collect()
     nominated = [
-        F.when(F.xxhash64(name).isin(values), F.col(name).cast("string")).alias(name)
-        for name, values in zip(dimensions, nominees, strict=True)
+        F.when(bucket(name).isin([row.value for row in buckets if row.dimension == name]), F.col(name))
+        .cast("string")
+        .alias(name)
+        for name in dimensions
     ]
-    return (
-        sessions.select(*nominated)
-        .unpivot([], list(dimensions), "dimension", "value")
-        .groupBy("dimension", "value")
-        .agg(F.count("*").alias("sessions"))
-        .withColumn("all_sessions", F.sum("sessions").over(Window.partitionBy("dimension")))
-        .where(F.isnotnull("value") & (F.col("sessions") * one_in >= F.col("all_sessions")))
-        .drop("all_sessions")
-    )
+    return _heavy(sessions.select(*nominated), one_in)
 
 
 def bootstrap_mean_intervals(
@@ -132,6 +130,15 @@ def bootstrap_mean_intervals(
     )
 
 
+def _heavy(values: DataFrame, one_in: int) -> DataFrame:
+    """The non-null values that fill at least one in ``one_in`` rows of their column."""
+    by_value = values.unpivot([], values.columns, "dimension", "value").groupBy("dimension", "value")
+    counts = checkpointed(by_value.agg(F.count("*").alias("sessions")))
+    in_all_columns = counts.agg(F.sum("sessions")).scalar()
+    is_heavy = F.col("sessions") * one_in * len(values.columns) >= in_all_columns
+    return counts.where(F.isnotnull("value") & is_heavy)
+
+
 def _poisson_of_one(uniform: Column) -> Column:
     """The Poisson(1) count at this quantile. Counts above 12 have a chance below one in ten billion."""
     thresholds = accumulate(exp(-1) / factorial(count) for count in range(12))

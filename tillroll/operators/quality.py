@@ -27,7 +27,7 @@ def repeated_key(table: str, *key: str) -> Check:
 
     def failing(rows: DataFrame, _: Tables) -> DataFrame:
         others = [name for name in rows.columns if name not in key]
-        return mark_repeats(rows.dropna(subset=key), key, others).where("is_repeat")
+        return mark_repeats(rows.dropna(subset=key), key, others, sample=rows).where("is_repeat")
 
     return Check(table, "repeated_key", failing)
 
@@ -37,7 +37,7 @@ def dangling(table: str, name: str, column: str, target: str, target_column: str
 
     def failing(rows: DataFrame, tables: Tables) -> DataFrame:
         known = tables[target].select(F.col(target_column).alias(column)).distinct()
-        return skew_join(rows.where(F.isnotnull(column)), known, column, "anti")
+        return skew_join(rows.where(F.isnotnull(column)), known, column, "anti", sample=rows)
 
     return Check(table, name, failing)
 

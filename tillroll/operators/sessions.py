@@ -77,4 +77,4 @@ def campaign_conversion(sessions: DataFrame, orders: DataFrame, order_totals: Da
 
 def _sound_sessions(sessions: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in PREFERENCE]
-    return mark_repeats(sessions.where(tracking_fault().isNull()), ["session_id"], order)
+    return mark_repeats(sessions.where(tracking_fault().isNull()), ["session_id"], order, sample=sessions)

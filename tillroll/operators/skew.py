@@ -11,11 +11,14 @@ sent; results are the same whichever keys it finds.
 
 from collections.abc import Sequence
 from math import ceil
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
+from tillroll.sources.schemas import id_columns
 
 # Fewer rows than this take one task no time, whatever their share.
 HOT_ROWS = 20_000
@@ -30,6 +33,11 @@ HotKeys = dict[int, int]
 
 _SALT, _SALT_2 = "_salt", "_salt_2"
 _MATCHED = "_matched"
+# A hash skips nulls, and so gives its seed for a null key.
+_NULL_KEY = 42
+
+# What each frame's sample has shown, for as long as the frame is in use.
+_sampled: WeakKeyDictionary[DataFrame, tuple[Lock, dict[tuple[str, ...], HotKeys]]] = WeakKeyDictionary()
 
 
 def skew_join(
@@ -43,8 +51,8 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key over many tasks.
 
-    ``sample`` is where to look for the hot keys of ``left``: pass the table that ``left`` derives from when
-    ``left`` itself is costly to compute. Set ``right_repeats`` if a key can be hot in ``right`` as well.
+    ``sample`` is where to look for the hot keys of ``left``: pass the table that ``left`` derives from, so
+    that all its joins share one sample. Set ``right_repeats`` if a key can be hot in ``right`` as well.
     """
     if how not in (("inner", "left") if right_repeats else ("inner", "left", "semi", "anti")):
         raise ValueError(f"a {how} join cannot be salted this way")
@@ -54,17 +62,19 @@ def skew_join(
         return left.join(right, keys, how)
 
     right = right.dropna(subset=keys)
-    hot_left = hot_keys(sample if how in ("left", "anti") else sample.dropna(subset=keys), keys)
+    hot_left = hot_keys(sample, keys)
+    if how in ("inner", "semi"):
+        hot_left.pop(_NULL_KEY, None)
     hot_right = hot_keys(right, keys) if right_repeats else {}
     if not hot_left and not hot_right:
         return left.join(right, keys, how)
 
-    salts = []
+    salts, spread = [], _spread_row_by_row if right_repeats else _spread
     if hot_left:
-        left, right = _spread(left, keys, hot_left, _SALT), _copied(right, keys, hot_left, _SALT)
+        left, right = spread(left, keys, hot_left, _SALT), _copied(right, keys, hot_left, _SALT)
         salts.append(_SALT)
     if hot_right:
-        right, left = _spread(right, keys, hot_right, _SALT_2), _copied(left, keys, hot_right, _SALT_2)
+        right, left = spread(right, keys, hot_right, _SALT_2), _copied(left, keys, hot_right, _SALT_2)
         salts.append(_SALT_2)
     joined = left.join(right.withColumn(_MATCHED, F.lit(True)), keys + salts, how)
     if how == "left" and hot_right:
@@ -74,14 +84,18 @@ def skew_join(
 
 
 def mark_repeats(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "is_repeat"
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str = "is_repeat",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add a flag that is false for the first row of each key in ``order`` and true for all the others."""
 
     def follows_another(*group: ColumnOrName) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) > 1
 
-    hot = hot_keys(frame, keys)
+    hot = hot_keys(frame if sample is None else sample, keys)
     if not hot:
         return frame.withColumn(name, follows_another())
 
@@ -96,20 +110,18 @@ def mark_repeats(
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys, null included, that have over ``HOT_ROWS`` rows and would fill half a shuffle partition."""
+    """The keys, null included, that have over ``HOT_ROWS`` rows and would fill half a shuffle partition.
+
+    The same scan examines all id columns of the frame, and its further joins reuse what was found.
+    """
     if frame.isStreaming or is_small(frame):
         return {}
-    fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / HOT_ROWS)
-    sampled = frame.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
-    largest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_SALTED_KEYS + 1)
-    counts = dict(largest.collect())
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_partition = counts.pop(None, 0) / partitions
-    return {
-        key: ceil(count / per_partition * SALTS_PER_PARTITION_FILLED)
-        for key, count in counts.items()
-        if count >= max(HOT_ROWS * fraction, per_partition / 2)
-    }
+    lock, found = _sampled.setdefault(frame, (Lock(), {}))
+    with lock:
+        if tuple(keys) not in found:
+            wanted = sorted({tuple(keys), *((name,) for name in id_columns(frame.columns))} - found.keys())
+            found.update(zip(wanted, _sample_keys(frame, wanted), strict=True))
+    return dict(found[tuple(keys)])
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -120,11 +132,44 @@ def is_small(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _sample_keys(frame: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / HOT_ROWS)
+    largest_first = Window.partitionBy("key_set").orderBy(F.desc("count"), "key")
+    largest = (
+        frame.select(*sorted({name for keys in key_sets for name in keys}))
+        .sample(fraction, seed=0)
+        .select(F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "key"))
+        .groupingSets([["key_set", "key"], ["key_set"]], "key_set", "key")
+        .count()
+        .where(F.col("count") >= HOT_ROWS * fraction)
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= MAX_SALTED_KEYS)
+        .collect()
+    )
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = max((row["count"] for row in largest), default=0) / partitions
+    found: list[HotKeys] = [{} for _ in key_sets]
+    for key_set, key, count, _ in largest:
+        if key is not None and count >= per_partition / 2:
+            found[key_set][key] = ceil(count / per_partition * SALTS_PER_PARTITION_FILLED)
+    return found
+
+
 def _spread(frame: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
     """Deal the rows of each hot key out over its salts. All other rows get salt 0."""
     return frame.withColumn(salt, F.spark_partition_id() % _salt_count(keys, hot))
 
 
+def _spread_row_by_row(frame: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    """Like ``_spread``, but also within a partition, for joins that multiply rows.
+
+    Hot rows are put in the order of their hashes first, so that a retried task deals them out the same way.
+    """
+    in_order = frame.sortWithinPartitions(F.when(_is_among(keys, hot), F.xxhash64(*frame.columns)))
+    turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+    return in_order.withColumn(salt, (turn % _salt_count(keys, hot)).cast("int"))
+
+
 def _copied(frame: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
     """Repeat the rows of each hot key under every one of its salts."""
     return frame.withColumn(salt, F.explode(F.sequence(F.lit(0), _salt_count(keys, hot) - 1)))
