@@ -1,16 +1,19 @@
-"""Markov attribution against its definition, worked out one removed source at a time."""
+"""Markov and Shapley attribution against their definitions, worked out by brute force."""
 
+import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from datetime import date, timedelta
+from functools import cache
+from itertools import combinations, pairwise
+from math import comb
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, defined_rows
 from tests.shops import worked_example, write_shop
-from tillroll.operators import journeys
 from tillroll.plans import marketing
-from tillroll.plans.shop import Shop
 
 START, BUY, LOSE = 0, 1, 2
 
@@ -25,10 +28,12 @@ def removal_effects_by_brute_force(data_dir: str) -> list[tuple]:
         steps.update(pairwise([*path, BUY if converts else LOSE]))
         visits.update(path)
 
+    moves = np.array([[steps[a, b] / visits[a] for b in [*visits, BUY]] for a in visits])
+
+    @cache
     def chance_to_buy(removed: str | None) -> float:
-        states = [state for state in visits if state != removed]
-        moves = np.array([[steps[a, b] / visits[a] for b in states] for a in states])
-        return np.linalg.solve(np.eye(len(states)) - moves, [steps[a, BUY] / visits[a] for a in states])[0]
+        kept = [place for place, state in enumerate(visits) if state != removed]
+        return np.linalg.solve(np.eye(len(kept)) - moves[np.ix_(kept, kept)], moves[kept, -1])[0]
 
     sources = [state for state in visits if state != START]
     if not sources or not chance_to_buy(None):
@@ -44,10 +49,25 @@ def test_removal_effects(spark, request, fixture):
     assert_same_rows(credited.collect(), removal_effects_by_brute_force(shop))
 
 
-def test_many_sources_are_solved_by_spark_with_the_same_result(spark, messy_shop):
-    shop = Shop(spark, messy_shop)
-    credited = journeys.markov_attribution(shop.sessions, shop.orders, max_dense_sources=0)
-    assert_same_rows(credited.collect(), removal_effects_by_brute_force(messy_shop))
+def random_journeys(folder: Path, sources: int, **tables: list[tuple]) -> str:
+    """A shop in which one shared account makes a third of the visits."""
+    chance, first_day = random.Random(sources), date(2024, 1, 1)
+    visitors = (chance.choice([0, chance.randint(1, 700), chance.randint(1, 700)]) for _ in range(3000))
+    visits = [
+        ("s", who, first_day + timedelta(chance.randrange(20)), f"s{chance.randrange(sources)}", *[None] * 4)
+        for who in visitors
+    ]
+    orders = [
+        (who, who, None, first_day + timedelta(15), "Delivered", None, 0, None) for who in range(1, 700, 3)
+    ]
+    return write_shop(folder, {"raw_web_sessions": visits, "raw_orders": orders, **tables})
+
+
+def test_a_chain_of_hundreds_of_sources(spark, tmp_path):
+    shop = random_journeys(tmp_path, 300)
+    assert_same_rows(
+        marketing.markov_attribution(spark, shop).collect(), removal_effects_by_brute_force(shop)
+    )
 
 
 def test_without_conversions_there_is_no_credit(spark, tmp_path):
@@ -56,8 +76,19 @@ def test_without_conversions_there_is_no_credit(spark, tmp_path):
     assert_same_rows(marketing.markov_attribution(spark, shop).collect(), expected)
 
 
-def test_too_many_channels_for_exact_shapley_values_are_refused(spark, worked_shop):
-    shop = Shop(spark, worked_shop)
-    channel_map = spark.range(30).selectExpr("string(id) AS utm_source", "string(id) AS channel")
-    with pytest.raises(ValueError, match="at most 22 channels"):
-        journeys.shapley_attribution(shop.sessions, shop.orders, channel_map)
+def test_shapley_values_of_more_channels_than_one_round_takes(spark, tmp_path):
+    shop = random_journeys(tmp_path, 12, channel_map=[(f"s{n}", f"s{n}") for n in range(12)])
+    paths = defaultdict(set)
+    for customer, _, source, converts in defined_rows(shop, "journey_touches"):
+        paths[customer, converts].add(source)
+    channels = sorted(set().union(*paths.values()))
+    groups = [frozenset(group) for size in range(13) for group in combinations(channels, size)]
+    worth = {
+        g: np.mean([converts for (_, converts), path in paths.items() if path <= g] or [0]) for g in groups
+    }
+    expected = {
+        name: sum((worth[g | {name}] - worth[g]) / (12 * comb(11, len(g))) for g in groups if name not in g)
+        for name in channels
+    }
+    found = marketing.shapley_attribution(spark, shop).select("channel", "shapley_value")
+    assert dict(found.collect()) == pytest.approx(expected)

@@ -4,114 +4,107 @@ A customer's journey is their dated visits through the day of their first delive
 order it is all their dated visits, and does not convert.
 """
 
-from math import comb
+from math import ceil, comb
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio, total
 from tillroll.functions.tags import traffic_source
 from tillroll.operators.finance import is_delivered
 from tillroll.operators.skew import skew_join
-from tillroll.session import checkpointed, literal_frame
+from tillroll.session import checkpointed, literal_frame, ship_library
 
 OTHER_CHANNEL = "Other"
-# Exact Shapley values weigh every subset of channels, so the work doubles with each channel.
-MAX_SHAPLEY_CHANNELS = 22
-# A chain within both limits is solved in memory, with a matrix of 200 MB at most. Spark solves larger ones.
-MAX_DENSE_SOURCES = 5_000
-MAX_DENSE_STEPS = 1_000_000
-NEGLIGIBLE_PROBABILITY = 1e-15
+SOURCES_PER_TASK = 64
+NEGLIGIBLE_PROBABILITY = 1e-16
+
+# Each round of summing over subsets multiplies the rows before its shuffle by up to two to this power.
+_CHANNELS_PER_ROUND = 5
+_MASK_BITS = 63
+_SHAPLEY_SCHEMA = "channel string, journeys long, conversions long, shapley_value double"
 
 
 def shapley_attribution(sessions: DataFrame, orders: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Divide the conversion rate of all journeys among channels by their average marginal contribution.
 
-    A group of channels is worth the conversion rate of the journeys that stay within it. Spark reduces the
-    journeys to one row per set of channels, written as a bit mask.
+    The players are the channels that occur in a journey, and a group of them is worth the conversion rate
+    of the journeys that stay within it. Sets of channels are bit masks. Exact values weigh every group, so
+    the work, all of it in Spark, doubles with each channel.
     """
-    listed = channel_map.select("channel").distinct().limit(MAX_SHAPLEY_CHANNELS + 1).collect()
-    channels = sorted({row.channel for row in listed} | {OTHER_CHANNEL})
-    if len(channels) > MAX_SHAPLEY_CHANNELS:
-        raise ValueError(f"exact Shapley values need at most {MAX_SHAPLEY_CHANNELS} channels; merge some")
-    bit_of = F.create_map(*[F.lit(item) for i, name in enumerate(channels) for item in (name, 1 << i)])
-
     first_touches = (
-        skew_join(_identified(sessions), channel_map, "utm_source", "left")
-        .groupBy("customer_id", bit_of[F.coalesce("channel", F.lit(OTHER_CHANNEL))].alias("bit"))
+        skew_join(_identified(sessions), channel_map, "utm_source", "left", sample=sessions)
+        .groupBy("customer_id", F.coalesce("channel", F.lit(OTHER_CHANNEL)).alias("channel"))
         .agg(F.min("session_date").alias("session_date"))
     )
-    per_set = (
+    per_set = checkpointed(
         _within_journey(first_touches, orders)
         .groupBy("customer_id", "converts")
-        .agg(F.bit_or("bit").alias("channel_set"))
-        .groupBy("channel_set")
+        .agg(F.sort_array(F.collect_list("channel")).alias("channels"))
+        .groupBy("channels")
         .agg(F.count("*").alias("journeys"), F.count_if("converts").alias("conversions"))
     )
-    counts = np.zeros((1 << len(channels), 2), dtype=np.int64)
-    for channel_set, *tally in per_set.collect():
-        counts[channel_set] = tally
-
-    sets, values = np.arange(len(counts)), _shapley_values(counts, len(channels))
-    rows = [(name, *counts[sets >> i & 1 == 1].sum(axis=0), values[i]) for i, name in enumerate(channels)]
-    schema = "channel string, journeys long, conversions long, shapley_value double"
-    return literal_frame(sessions.sparkSession, rows, schema).where(F.col("journeys") > 0)
+    tallies = sorted(_tallied(per_set.withColumn("channel", F.explode("channels")), "channel").collect())
+    if len(tallies) > _MASK_BITS:
+        raise ValueError(f"{len(tallies)} channels have more groups than any cluster can weigh")
+    values = _shapley_values(per_set, [row.channel for row in tallies]) if tallies else []
+    rows = [(*tally, value) for tally, value in zip(tallies, values, strict=True)]
+    return literal_frame(sessions.sparkSession, rows, _SHAPLEY_SCHEMA)
 
 
 def journey_steps(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """How often journeys step from source ``origin`` to source ``target``, by day and then by name.
 
-    A null target is the end of a journey, where ``conversions`` counts the purchases.
+    A null origin is the start of a journey. A null target is its end, where ``conversions`` counts the
+    purchases. Touches are linked within each day first and the days then, so that no window over an
+    account is longer than a calendar.
     """
     touches = _identified(sessions).select("customer_id", "session_date", traffic_source()).distinct()
-    # Distinct touches are bounded by days times sources, however many visits one account has.
-    path = Window.partitionBy("customer_id").orderBy("session_date", "utm_source")
-    linked = _within_journey(touches, orders).withColumns(
-        {"previous": F.lag("utm_source").over(path), "is_last": F.lead("utm_source").over(path).isNull()}
-    )
-    arrivals = linked.groupBy("previous", "utm_source").agg(
-        F.count("*").alias("arrivals"),
-        F.count_if("is_last").alias("endings"),
-        F.count_if(F.col("is_last") & F.col("converts")).alias("purchases"),
+    days = touches.groupBy("customer_id", "session_date").agg(
+        F.sort_array(F.collect_list("utm_source")).alias("sources")
     )
-    both_steps = "stack(2, previous, utm_source, arrivals, 0L, utm_source, null, endings, purchases)"
+    sources, in_order = F.col("sources"), Window.partitionBy("customer_id").orderBy("session_date")
+    days = checkpointed(_within_journey(days, orders))
+
+    pairs = F.arrays_zip(F.slice(sources, 1, F.size(sources) - 1), F.slice(sources, 2, F.size(sources)))
+    within_days = days.select(F.inline(pairs), F.lit(False)).toDF("origin", "target", "converts")
+    neighbours = {"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)}
+    linked = days.withColumns({"first": sources[0], "last": F.array_max(sources)}).withColumns(neighbours)
+    entering = linked.select("before", "first", F.lit(False))
+    leaving = linked.where(F.isnull("after")).select("last", "after", "converts")
     return (
-        arrivals.select(F.expr(both_steps).alias("origin", "target", "steps", "conversions"))
+        within_days.union(entering)
+        .union(leaving)
         .groupBy("origin", "target")
-        .agg(F.sum("steps").alias("steps"), F.sum("conversions").alias("conversions"))
-        .where(F.isnotnull("origin") & (F.col("steps") > 0))
+        .agg(F.count("*").alias("steps"), F.count_if("converts").alias("conversions"))
     )
 
 
-def markov_attribution(
-    sessions: DataFrame, orders: DataFrame, max_dense_sources: int = MAX_DENSE_SOURCES
-) -> DataFrame:
+def markov_attribution(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Credit each source by the share of conversion probability that is lost if entering it ends a journey.
 
-    Journeys form an absorbing Markov chain. What is lost is the chance to reach the source times the chance
-    to convert from there, and both follow from the chain's expected visit counts. So one matrix inverse
-    serves for all sources.
+    Journeys form an absorbing Markov chain, which has one row per pair of sources that ever follow each
+    other. Every task gets that sparse chain and a few sources to remove from it, one at a time.
     """
+    spark = sessions.sparkSession
+    ship_library(spark)
     steps = checkpointed(journey_steps(sessions, orders))
-    sources = steps.groupBy("origin").agg(F.sum("steps").alias("touches"))
-    source_count, step_count, conversions = steps.agg(
-        F.count_distinct("origin"), F.count("*"), total("conversions")
-    ).first()
-    if source_count <= max_dense_sources and step_count <= MAX_DENSE_STEPS:
-        outlook = _outlook_in_memory(steps)
-    else:
-        outlook = _outlook_by_squaring(steps.join(sources, "origin"))
-
-    # The fitted chain reproduces the observed touches and conversions, so counts stand in for chances.
-    reaching = ratio("touches", "own_visits")
-    removal_effect = ratio(reaching * F.col("chance_to_convert"), F.lit(conversions))
-    all_effects = F.sum("removal_effect").over(Window.partitionBy())
-    return (
-        sources.join(outlook, "origin")
-        .select(F.col("origin").alias("utm_source"), "touches", removal_effect.alias("removal_effect"))
-        .withColumn("credit_share", ratio("removal_effect", all_effects))
+    tasks = ceil(steps.agg(F.count_distinct("origin")).first()[0] / SOURCES_PER_TASK) or 1
+
+    def remove_some(key: tuple, chain: pa.Table) -> pa.Table:
+        return _removal_effects(chain, key[0].as_py(), tasks)
+
+    effects = checkpointed(
+        steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartition(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(remove_some, "utm_source string, touches long, removal_effect double")
     )
+    all_effects = effects.agg(F.sum("removal_effect")).scalar()
+    return effects.withColumn("credit_share", ratio("removal_effect", all_effects))
 
 
 def _identified(sessions: DataFrame) -> DataFrame:
@@ -129,54 +122,52 @@ def _within_journey(touches: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _shapley_values(counts: np.ndarray, players: int) -> list[float]:
-    """``counts[s]`` holds the journeys and conversions whose set of channels is exactly the mask ``s``."""
-    sets = np.arange(len(counts))
-    members = [sets >> i & 1 == 1 for i in range(players)]
-    within = counts.copy()
-    for has in members:
-        within[has] += within[~has]
-    worth = within[:, 1] / np.maximum(within[:, 0], 1)
-    weight_by_size = np.array([1 / (players * comb(players - 1, size)) for size in range(players)])
-    sizes = np.sum(members, axis=0)
-    return [float(weight_by_size[sizes[~has]] @ (worth[has] - worth[~has])) for has in members]
-
-
-def _outlook_in_memory(steps: DataFrame) -> DataFrame:
-    """From each source: the chance to convert in the end, and the expected visits to that source itself."""
-    found = steps.collect()
-    place = {name: i for i, name in enumerate(sorted({row.origin for row in found}))}
-    flows, touches, purchases = np.zeros((len(place), len(place))), np.zeros(len(place)), np.zeros(len(place))
-    for origin, target, count, conversions in found:
-        touches[place[origin]] += count
-        purchases[place[origin]] += conversions
-        if target is not None:
-            flows[place[origin], place[target]] = count
-    # This is I - T for the transition matrix T, with each row scaled by its touches.
-    inverse = np.linalg.inv(np.diag(touches) - flows)
-    rows = zip(place, inverse @ purchases, inverse.diagonal() * touches, strict=True)
-    schema = "origin string, chance_to_convert double, own_visits double"
-    return literal_frame(steps.sparkSession, rows, schema)
-
-
-def _outlook_by_squaring(steps: DataFrame) -> DataFrame:
-    """The same from I + T + T^2 + ..., by sparse products that each double the length of the paths."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        left, right = left.toDF("origin", "via", "first"), right.toDF("via", "target", "second")
-        paths = skew_join(left, right, "via", right_repeats=True)
-        return paths.select("origin", "target", (F.col("first") * F.col("second")).alias("value"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return checkpointed(terms.groupBy("origin", "target").agg(F.sum("value").alias("value")))
-
-    moves = steps.dropna(subset="target").withColumn("value", ratio("steps", "touches"))
-    staying = steps.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("value")).distinct()
-    visits, power = summed(staying), summed(moves)
-    while not power.where(F.col("value") > NEGLIGIBLE_PROBABILITY).isEmpty():
-        visits, power = summed(visits.unionByName(times(power, visits))), summed(times(power, power))
-
-    exits = steps.where(F.isnull("target")).select("origin", "target", ratio("conversions", "touches"))
-    chances = times(visits, exits).groupBy("origin").agg(F.sum("value").alias("chance_to_convert"))
-    returns = visits.where("origin = target").select("origin", F.col("value").alias("own_visits"))
-    return chances.join(returns, "origin")
+def _tallied(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in ("journeys", "conversions")])
+
+
+def _shapley_values(per_set: DataFrame, channels: list[str]) -> tuple[float, ...]:
+    """Every set's journeys are handed to all its supersets, a few channels' bits in each round."""
+    players, mask, extra = len(channels), F.col("mask"), F.col("extra")
+    bits = (F.array_contains("channels", name).cast("long") * (1 << at) for at, name in enumerate(channels))
+    groups = per_set.withColumn("mask", sum(bits))
+    for first in range(0, players, _CHANNELS_PER_ROUND):
+        additions = [added << first for added in range(1 << min(_CHANNELS_PER_ROUND, players - first))]
+        widened = groups.withColumn("extra", F.explode(F.lit(additions))).where(mask.bitwiseAND(extra) == 0)
+        groups = _tallied(widened.withColumn("mask", mask + extra), "mask")
+
+    # A group's worth counts for each member, who may have joined last, and against whoever may join next.
+    weights = F.lit([1 / (players * comb(players - 1, others)) for others in range(players)])
+    as_member, as_outsider = F.get(weights, F.bit_count(mask) - 1), -F.get(weights, F.bit_count(mask))
+
+    def value(at: int) -> Column:
+        weight = F.when(F.bit_get(mask, F.lit(at)) == 1, as_member).otherwise(as_outsider)
+        return total(weight * ratio("conversions", "journeys"))
+
+    return groups.agg(*map(value, range(players))).first()
+
+
+def _removal_effects(chain: pa.Table, task: int, tasks: int) -> pa.Table:
+    """The touches and removal effects of every ``tasks``-th source. The last state is both start and end."""
+    sources = chain["origin"].drop_null().unique().sort()
+    outside = len(sources)
+    origins, targets = (
+        pc.index_in(chain[end], sources).fill_null(outside).to_numpy() for end in ("origin", "target")
+    )
+    touches = np.bincount(origins, chain["steps"].to_numpy())
+    moving, buying = (chain[count].to_numpy() / touches[origins] for count in ("steps", "conversions"))
+
+    def chance_to_convert(removed: int) -> float:
+        """Follow the journeys step by step. What is still under way bounds the error."""
+        under_way, converted = (np.arange(outside + 1) == outside).astype(float), 0.0
+        while under_way.sum() > NEGLIGIBLE_PROBABILITY:
+            leaving = under_way[origins]
+            converted += (leaving * buying).sum()
+            under_way = np.bincount(targets, leaving * moving, outside + 1)
+            under_way[[removed, outside]] = 0
+        return converted
+
+    own, with_all = np.arange(task, outside, tasks), chance_to_convert(outside)
+    effects = [1 - chance_to_convert(source) / with_all if with_all else None for source in own]
+    columns = [sources.take(own), touches[own].astype(np.int64), pa.array(effects, pa.float64())]
+    return pa.table(columns, ["utm_source", "touches", "removal_effect"])

@@ -1,9 +1,12 @@
 """The Spark session and what jobs need from it: shared storage, checkpoints and concurrent actions."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +37,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipped_to: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Any other session works too."""
@@ -76,6 +83,21 @@ def run_together(
     return [future.result() for future in futures]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library without having it installed. Once per application is enough."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package, packed = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder, name = Folder(spark, shared_folder(spark)), f"tillroll-{uuid.uuid4().hex}.zip"
+    folder.create_bytes(name, packed.getvalue())
+    context.addPyFile(f"{folder.location}/{name}")
+    _shipped_to.add(context.applicationId)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as fitted coefficients, as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
