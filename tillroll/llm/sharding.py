@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.hilbert import MAX_INDEX_BITS, hilbert_index
 from tillroll.llm.prefix_sums import with_total_before
 from tillroll.llm.scratch import Scratch, scratch_tables
-from tillroll.llm.tasks import ship_library
 from tillroll.operators.ranking import ordinal_rank
-from tillroll.session import run_together
+from tillroll.session import run_together, ship_library
 
 
 def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:

@@ -1,29 +1,21 @@
 """Running NumPy and plain Python inside Spark tasks, on pieces of a partition of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tillroll
-from tillroll.session import shared_folder
-from tillroll.sources.files import Folder
+from tillroll.session import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 2048
 _BYTES_PER_BATCH = 4 << 20
 
-_shipped_to: set[str] = set()
-
 
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str
@@ -76,19 +68,3 @@ def text_slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
                 waiting, room = [], size
     if waiting:
         yield pa.concat_batches(waiting)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed. Once per application is enough."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    package = Path(tillroll.__file__).parent
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder, name = Folder(spark, shared_folder(spark)), f"tillroll-{uuid.uuid4().hex}.zip"
-    folder.create_bytes(name, packed.getvalue())
-    context.addPyFile(f"{folder.location}/{name}")
-    _shipped_to.add(context.applicationId)
