@@ -9,7 +9,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import exact_median, ordinal_rank, quantile_scores, rank_bin
+from tillroll.operators.ranking import TieBreak, exact_median, ordinal_rank, quantile_scores
 from tillroll.session import literal_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -31,12 +31,12 @@ def test_ranks_run_on_across_partitions_when_most_values_tie(spark):
     assert {row.buyers for row in ranked} == {5_000}
 
 
-@pytest.mark.parametrize("bins", [2, 4, 8])
-def test_rank_bins_match_qcut(spark, bins):
-    ranks = spark.range(2, 70).select("id", F.explode(F.sequence(F.lit(1), "id")).alias("rank"))
-    found = ranks.withColumn("bin", rank_bin("rank", "id", bins)).toPandas()
-    for _, group in found.groupby("id"):
-        assert group.bin.tolist() == (pd.qcut(group["rank"], bins, labels=False) + 1).tolist()
+@pytest.mark.parametrize("bins, rows", [(2, 2), (4, 5), (4, 6), (4, 7), (4, 8), (8, 69), (4, 30_000)])
+def test_scores_with_broken_ties_match_qcut_of_the_ranks(spark, bins, rows):
+    buyers = spark.range(rows).selectExpr("'c-' || id AS id", "if(id % 3 = 0, 1000 + id % 4, 1) AS n")
+    found = quantile_scores(buyers, {"bin": "n"}, bins, ties=TieBreak("n", "id", 2)).collect()
+    in_order = sorted(found, key=lambda row: (row.n, row.id))
+    assert [row.bin for row in in_order] == (pd.qcut(range(rows), bins, labels=False) + 1).tolist()
 
 
 @given(st.lists(st.none() | cents, max_size=40))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,17 @@ from tillroll.session import checkpointed, literal_frame
 
 # Each band of values is about 1% wide, so it holds few distinct amounts of cents or days.
 _BANDS_PER_LOG_UNIT = 100
+# A band of labels agrees in so many characters, which makes ten thousand bands of numeric ids.
+_BAND_CHARACTERS = 4
+
+
+class TieBreak(NamedTuple):
+    """Rows with an equal ``measure`` are ordered by the unique column ``by``, as text."""
+
+    measure: str
+    by: str
+    shared_characters: int = 0
+    """How many characters all those texts start with. It only helps to find the edges quickly."""
 
 
 def ordinal_rank(
@@ -48,20 +60,20 @@ def order_statistics(
     value: str,
     positions: Mapping[str, Callable[[Column], Column]],
     weight: str | None = None,
+    band: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """The values found at given places of each group's sorted, non-null numbers.
+    """The values found at given places of each group's sorted, non-null values.
 
     ``positions`` maps a result column to a function from the group's size to a zero-based place. A row
     counts ``weight`` times. A coarse histogram tells which bands of values hold those places, and only the
-    distinct values of these few bands are sorted.
+    distinct values of these few bands are sorted. Values other than numbers need a ``band`` of their own,
+    which must sort as they do.
     """
-    number = F.col("value").cast("double")
-    band = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT), F.lit(0))
     counts = (
         frame.where(F.isnotnull(value))
         .groupBy(*by, F.col(value).alias("value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
-        .withColumn("band", band)
+        .withColumn("band", (band or _number_band)(F.col("value")))
     )
 
     group = Window.partitionBy(*by)
@@ -95,34 +107,51 @@ def exact_median(
 
 
 def quantile_scores(
-    frame: DataFrame, scores: Mapping[str, str], bins: int = 4, strict: bool = False
+    frame: DataFrame,
+    scores: Mapping[str, str],
+    bins: int = 4,
+    strict: bool = False,
+    ties: TieBreak | None = None,
 ) -> DataFrame:
     """Add a bin number from 1 to ``bins`` for each entry of ``scores``, a new column to the one it scores.
 
     A value's bin is 1 plus the number of linearly interpolated quantile edges strictly below it, so equal
     values share a bin and nulls have none. Where edges coincide some bins stay empty; ``strict`` raises an
-    error instead. ``frame`` is read twice, so checkpoint it if it is costly.
+    error instead. The measure named by ``ties`` is binned by its unique rank, without ranking any row.
+    ``frame`` is read twice, so checkpoint it if it is costly.
     """
+    measures = list(dict.fromkeys(scores.values()))
+    tied = [name for name in measures if not ties or name != ties.measure]
+    if strict and tied:
+        _require_distinct_edges(frame.unpivot([], tied, "measure", "amount"), bins)
+
+    def sort_key(measure: str) -> Column:
+        label = F.lit("") if measure in tied else F.col(ties.by).cast("string")
+        return F.when(F.isnotnull(measure), F.struct(F.col(measure).alias("amount"), label.alias("label")))
+
+    def band(key: Column) -> Column:
+        start = F.left(key["label"], F.lit(ties.shared_characters + _BAND_CHARACTERS if ties else 0))
+        exact = F.when(~F.col("measure").isin(tied), key["amount"])
+        return F.struct(_number_band(key["amount"]).alias("near"), exact.alias("exact"), start.alias("start"))
+
     # No value lies between an edge and the value just below it, so that value splits the rows exactly as
     # the edge does, and needs no arithmetic on amounts.
     positions = {f"below_{k}": lambda size, k=k: F.floor((size - 1) * k / bins) for k in range(1, bins)}
-    measures = frame.unpivot([], list(dict.fromkeys(scores.values())), "measure", "amount")
-    if strict:
-        _require_distinct_edges(measures, bins)
-    found = order_statistics(measures, ["measure"], "amount", positions)
+    keys = frame.unpivot([], [sort_key(name).alias(name) for name in measures], "measure", "key")
+    found = order_statistics(keys, ["measure"], "key", positions, band=band)
     cuts = {measure: values for measure, *values in found.collect()}
 
     def score(measure: str) -> Column:
-        passed = [(F.col(measure) > cut).cast("int") for cut in cuts.get(measure, [None])]
-        return sum(passed, F.when(F.isnotnull(measure), 1))
+        amount, label = sort_key(measure)["amount"], sort_key(measure)["label"]
+        passed = [(amount > at) | ((amount == at) & (label > last)) for at, last in cuts.get(measure, [])]
+        return sum((is_above.cast("int") for is_above in passed), F.when(F.isnotnull(measure), 1))
 
     return frame.withColumns({name: score(measure) for name, measure in scores.items()})
 
 
-def rank_bin(rank: str, count: str, bins: int = 4) -> Column:
-    """The quantile bin of a unique rank from 1 to ``count``. ``ntile`` places the remainder differently."""
-    share = F.try_divide((F.col(rank) - 1) * bins, F.col(count) - 1)
-    return F.greatest(F.ceil(share), F.lit(1)).cast("int")
+def _number_band(value: Column) -> Column:
+    number = value.cast("double")
+    return F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT), F.lit(0))
 
 
 def _require_distinct_edges(measures: DataFrame, bins: int) -> None:

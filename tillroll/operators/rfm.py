@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillroll.functions.calendar import days_between
 from tillroll.functions.money import ratio
 from tillroll.operators.customers import dated_purchases
 from tillroll.operators.frames import join_groups, latest_day
-from tillroll.operators.ranking import exact_median, ordinal_rank, quantile_scores, rank_bin
+from tillroll.operators.ranking import TieBreak, exact_median, ordinal_rank, quantile_scores
 from tillroll.rules import CLICK, FOUR_SEGMENTS, OPEN, SegmentRule
 from tillroll.session import checkpointed, run_together
 
@@ -21,6 +22,9 @@ SCORES = ("R_Score", "F_Score", "M_Score")
 SEGMENT = "Customer_Segment"
 NOT_YET_A_BUYER = "Not yet a buyer"
 
+# Enough ids to see whether they all start alike, as in "customer-000123".
+_IDS_EXAMINED = 100
+
 
 def purchase_history(delivered: DataFrame) -> DataFrame:
     """One row per buyer. A repeated order row adds to ``Monetary`` but not to ``Frequency``."""
@@ -31,35 +35,34 @@ def purchase_history(delivered: DataFrame) -> DataFrame:
     )
 
 
-def rfm_metrics(delivered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def rfm_metrics(delivered: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
     """Each buyer's days since their last order, distinct orders and net spend.
 
     Days are counted to the snapshot, the day after the latest order of anyone, so recency is at least 1. It
-    is null for a buyer with undated orders only. ``keep`` names further columns of ``purchase_history``.
+    is null for a buyer with undated orders only. ``columns`` may name any of ``purchase_history`` too.
     """
-    history = checkpointed(purchase_history(delivered))
+    history = checkpointed(purchase_history(delivered).drop(*{"Frequency", "Monetary"} - set(columns)))
     recency = days_between("last_order_date", latest_day(history, "last_order_date")) + 1
-    return history.withColumn("Recency", recency).select("customer_id", *METRICS, *keep)
+    return history.withColumn("Recency", recency).select("customer_id", *columns)
 
 
-def frequency_ranks(buyers: DataFrame, count_name: str | None = None) -> DataFrame:
+def frequency_ranks(buyers: DataFrame) -> DataFrame:
     """Add each buyer's unique place by ascending ``Frequency``. Ties go by id as text: '10' before '9'."""
-    order = ["Frequency", F.col("customer_id").cast("string")]
-    return ordinal_rank(buyers, order, "frequency_rank", count_name)
+    return ordinal_rank(buyers, ["Frequency", F.col("customer_id").cast("string")], "frequency_rank")
 
 
 def rfm_scores(metrics: DataFrame, bins: int = 4, strict: bool = False) -> DataFrame:
-    """Add exact quantile scores from 1 (worst) to ``bins`` (best).
+    """Add an exact quantile score from 1 (worst) to ``bins`` (best) for each of the metrics present.
 
-    Most buyers have one or two orders, so frequency is scored on the unique rank, which fills the bins evenly
-    but can separate equal frequencies. ``strict`` refuses recencies or amounts whose edges coincide.
+    Most buyers have one or two orders, so frequency is scored on the place that ``frequency_ranks`` would
+    give, which fills the bins evenly but can separate equal frequencies. ``strict`` refuses recencies or
+    amounts whose edges coincide.
     """
-    binned = quantile_scores(metrics, {"recency_bin": "Recency", "M_Score": "Monetary"}, bins, strict)
-    scores = {
-        "R_Score": bins + 1 - F.col("recency_bin"),
-        "F_Score": rank_bin("frequency_rank", "buyers", bins),
-    }
-    return frequency_ranks(binned, "buyers").withColumns(scores).select(*metrics.columns, *SCORES)
+    some_ids = [str(row.customer_id) for row in metrics.select("customer_id").take(_IDS_EXAMINED)]
+    ties = TieBreak("Frequency", "customer_id", len(commonprefix(some_ids)))
+    scores = {score: name for score, name in zip(SCORES, METRICS, strict=True) if name in metrics.columns}
+    scored = quantile_scores(metrics, scores, bins, strict, ties)
+    return scored.withColumn("R_Score", bins + 1 - F.col("R_Score"))
 
 
 def rfm_segments(scores: DataFrame, rules: Sequence[SegmentRule] = FOUR_SEGMENTS) -> DataFrame:
@@ -76,6 +79,12 @@ def segment_buyers(delivered: DataFrame, rules: Sequence[SegmentRule] = FOUR_SEG
     return rfm_segments(rfm_scores(rfm_metrics(delivered)), rules)
 
 
+def buyer_segments(delivered: DataFrame) -> DataFrame:
+    """Only each buyer's segment. Spend never affects it, so no amount is read."""
+    scores = rfm_scores(rfm_metrics(delivered, ["Recency", "Frequency"]))
+    return rfm_segments(scores).select("customer_id", SEGMENT)
+
+
 def segment_shares(segments: DataFrame) -> DataFrame:
     """How the segmented buyers divide among the segments, largest first."""
     return (
@@ -91,7 +100,7 @@ def segment_profile(
     delivered: DataFrame, customers: DataFrame, emails: DataFrame, engaged_days: int = 90
 ) -> DataFrame:
     """Size, value and habits of each segment per country, and who opened or clicked an email lately."""
-    scored = rfm_segments(rfm_scores(rfm_metrics(delivered, keep=["last_order_date"])))
+    scored = rfm_segments(rfm_scores(rfm_metrics(delivered, [*METRICS, "last_order_date"])))
     countries = customers.select("customer_id", "country")
     buyers = checkpointed(scored.where(F.isnotnull(SEGMENT)).join(countries, "customer_id"))
     last_day = latest_day(buyers, "last_order_date")
@@ -122,7 +131,7 @@ def segment_migration(delivered: DataFrame, days: int = 90) -> DataFrame:
     """How buyers moved between the segmentation of ``days`` before the latest order and the present one."""
     purchases = checkpointed(dated_purchases(delivered))
     earlier = purchases.where(F.col("order_date") <= F.date_sub(latest_day(purchases, "order_date"), days))
-    before, after = run_together(purchases.sparkSession, segment_buyers, [earlier, purchases])
+    before, after = run_together(purchases.sparkSession, buyer_segments, [earlier, purchases])
     leaving = Window.partitionBy("from_segment")
     return (
         after.select("customer_id", F.col(SEGMENT).alias("to_segment"))
