@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.comparing import defined_rows
+from tests.comparing import assert_same_rows, defined_rows
 from tillroll.models import marketing_mix
 from tillroll.models.spend_response import spend_lag_regression
 from tillroll.operators import correlation
@@ -106,23 +106,57 @@ def test_the_mix_model_recovers_planted_responses_and_moves_budget_to_the_best(s
     assert [(found[name].decay_percent, found[name].delay_days) for name in added] == [(20, 0), (60, 1)]
     for name, revenue in added.items():
         assert found[name].incremental_revenue == pytest.approx(revenue.sum(), rel=0.1)
-        assert found[name].marginal_roas < found[name].roas
-    assert found["Useless"].marginal_roas < 0.1
+        assert found[name].marginal_roas < found[name].roas and found[name].curve_is_identified
+    assert found["Useless"].marginal_roas < 0.1 and not found["Useless"].curve_is_identified
     assert found["Useless"].proposed_spend_eur == pytest.approx(0.5 * spend["Useless"].sum())
     assert found["Video"].proposed_spend_eur == pytest.approx(1.5 * spend["Video"].sum())
 
 
-def test_small_channels_are_pooled_not_dropped(spark, monkeypatch):
-    monkeypatch.setattr(marketing_mix, "MAX_CHANNELS", 2)
-    spend = {"Big": [90] * 5, " big": [10] * 5, "Small": [7] * 5, "Tiny": [2] * 5, None: [1] * 5}
-    mix = marketing_mix.marketing_mix(daily(spark, "revenue_ht", irregular(5)), ad_reports(spark, spend))
+def test_days_without_sales_count_as_zero_revenue(spark):
+    chance, spent = np.random.default_rng(4), np.repeat(irregular(400) * (irregular(400, seed=1) < 400), 3)
+    added = response(spent, decay=0.3, delay=0, saturation=2, ceiling=100)
+    earned = 50.0 * chance.poisson((5 + added) / 50)
+    assert (earned == 0).mean() > 0.5
+    revenue = daily(spark, "revenue_ht", np.where(earned > 0, earned, np.nan))
+    (found,) = marketing_mix.marketing_mix(revenue, ad_reports(spark, {"Search": spent})).collect()
+    assert (found.n_days, found.ad_spend_eur) == (1200, spent.sum())
+    assert found.roas_low < added.sum() / spent.sum() < found.roas_high < 2 * found.roas_low
+    assert found.incremental_revenue == pytest.approx(added.sum(), rel=0.2)
+
+
+def test_thirty_channels_each_get_an_estimate_and_an_honest_interval(spark):
+    spend = {f"Channel {n}": irregular(700, seed=n) for n in range(30)}
+    added = {name: response(spend[name], 0.3, 0, 2, ceiling=200 * n) for n, name in enumerate(spend, 1)}
+    earned = 20_000 + sum(added.values()) + np.random.default_rng(99).normal(0, 800, 700)
+    mix = marketing_mix.marketing_mix(daily(spark, "revenue_ht", earned), ad_reports(spark, spend)).collect()
+    truth = [added[row.channel].sum() / row.ad_spend_eur for row in mix]
+    assert len(mix) == 30 and np.corrcoef(truth, [row.marginal_roas for row in mix])[0, 1] > 0.95
+    assert sum(row.roas_low <= roas <= row.roas_high for row, roas in zip(mix, truth, strict=True)) >= 27
+
+
+def test_a_straight_line_is_flagged_and_unnamed_spend_stays_out_of_the_proposal(spark):
+    spend = {name: irregular(400, seed) for seed, name in enumerate(("Linear", "Weak", None))}
+    earned = 1_000 + 3 * spend["Linear"] + 9 * spend[None] + np.random.default_rng(9).normal(0, 20, 400)
+    mix = marketing_mix.marketing_mix(daily(spark, "revenue_ht", earned), ad_reports(spark, spend))
+    found = {row.channel: row for row in mix.collect()}
+    assert found["Linear"].marginal_roas == pytest.approx(
+        3, rel=0.05
+    ) and not found["Linear"].curve_is_identified
+    assert found[None].roas > 8 and found[None].proposed_spend_eur == spend[None].sum()
+
+
+def test_spellings_merge_and_credits_subtract_even_where_nothing_can_be_fitted(spark):
+    spend = {"Big": [90] * 5, " big": [10, 10, -200], "Refund": [-7], "": [2], None: [1] * 5}
+    mix = marketing_mix.marketing_mix(daily(spark, "revenue_ht", irregular(2)), ad_reports(spark, spend))
     found = mix.select("channel", "ad_spend_eur", "roas", "proposed_spend_eur").collect()
-    assert sorted(found) == [("Big", 500, None, 500), ("Smaller Channels", 50, None, 50)]
+    assert_same_rows(found, [("Big", 270, None, 270), ("Refund", -7, None, -7), (None, 7, None, 7)])
 
 
 @pytest.mark.parametrize("fixture", ["sample_shop", "messy_shop", "blank_shop", "empty_shop"])
 def test_the_proposal_keeps_the_budget_and_earns_no_less(spark, request, fixture):
-    mix = predictions.marketing_mix_model(spark, request.getfixturevalue(fixture)).toPandas()
+    shop = request.getfixturevalue(fixture)
+    mix = predictions.marketing_mix_model(spark, shop).toPandas()
+    assert mix.ad_spend_eur.sum() == pytest.approx(sum(dict(defined_rows(shop, "daily_ad_spend")).values()))
     assert mix.proposed_spend_eur.sum() == pytest.approx(mix.ad_spend_eur.sum())
     assert (mix.proposed_spend_eur / mix.ad_spend_eur).round(9).between(0.5, 1.5).all()
     assert mix.proposed_revenue.sum() >= mix.incremental_revenue.sum()

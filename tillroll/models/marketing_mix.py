@@ -11,158 +11,92 @@ spend that follows demand from day to day will look more effective than it is.
 """
 
 from collections import defaultdict
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero, ratio
-from tillroll.operators.correlation import ad_stock, daily_ad_spend
+from tillroll.functions.money import or_zero, ratio, total
+from tillroll.models.response_curves import fit_responses
+from tillroll.operators.correlation import ad_stock
+from tillroll.operators.frames import join_groups
 from tillroll.session import checkpointed, literal_frame
 
-# Half-saturation points to try, as multiples of the channel's mean daily spend. The last is nearly linear.
-SATURATION_MULTIPLES = (0.5, 1.0, 2.0, 4.0, 16.0)
-DELAY_DAYS = (0, 1)
-# Daily data cannot tell more channels apart, so smaller ones are modelled together.
-MAX_CHANNELS = 20
-POOLED_CHANNEL = "Smaller Channels"
-# The baseline is a line that may bend about this often.
-BASELINE_KNOT_DAYS = 28
-# What was spent before the first day is unknown, so the first days only fill the stocks and are not fitted.
-WARM_UP_DAYS = 14
-MIN_DAYS_PER_TERM = 3
+# After so many days without any sale or ad report the shop counts as closed, so a stray date adds no years.
+MAX_IDLE_DAYS = 90
 BUDGET_STEPS = 20
 
-_FIT_SCHEMA = (
-    "channel string, decay_percent int, delay_days int, half_saturation_eur double, ceiling double, "
-    "r_squared double"
-)
-
-
-class Curve(NamedTuple):
-    """One way in which a channel might respond: the share of its ceiling that it earns on each fitted day."""
-
-    decay_percent: int
-    delay_days: int
-    half_saturation: float
-    response: np.ndarray
+_FIT_SCHEMA = """channel string, decay_percent int, delay_days int, half_saturation_eur double,
+    ceiling double, roas_low double, roas_high double, marginal_roas_low double, marginal_roas_high double,
+    curve_is_identified boolean, r_squared double"""
 
 
 def marketing_mix(revenue: DataFrame, marketing: DataFrame, max_shift: float = 0.5) -> DataFrame:
     """One row per channel: its fitted response, the revenue it added, and its proposed spend.
 
-    Only days with both revenue and ad reports are modelled. The proposal keeps the total budget, and moves
-    no channel by more than ``max_shift`` of its spend, since the curves are known only near the present
-    level. With too few days to fit, the estimates are null.
+    Every day counts, with revenue 0 if nothing was sold, and so does all dated spend, net of credits.
+    Spellings of a channel that differ in case or padding are merged, and unnamed spend is the channel null.
+
+    Average and marginal returns have 95% intervals. Unless ``curve_is_identified``, the data did not pin the
+    curve down: it lies on the edge of those tried, or its return is smaller than its interval is wide. Its
+    ``incremental_revenue`` is then a guess at what no spend at all would do, and the marginal return is the
+    better guide. With too few days to fit, or no net spend, the estimates are null.
+
+    The proposal keeps the total budget. It moves only named channels whose marginal return clearly differs
+    from the average, and none by more than ``max_shift``, since curves are known only near present spend.
     """
-    days = checkpointed(revenue.join(marketing.dropna(subset="ad_spend_eur"), "date", "semi"))
-    channel_days = checkpointed(_channel_days(days, marketing))
-    stocks = checkpointed(
-        ad_stock(channel_days).withColumn("stock", F.col("stock") * (1 - F.col("decay_percent") / 100))
+    spend = checkpointed(
+        marketing.where(F.isnotnull("date"))
+        .groupBy("date", F.nullif(F.initcap(F.trim("channel")), F.lit("")).alias("channel"))
+        .agg(total("ad_spend_eur").alias("ad_spend_eur"))
     )
+    days = checkpointed(_calendar(checkpointed(revenue), spend))
+    channel_days = checkpointed(_channel_days(days, spend))
+    remembered = F.greatest(F.col("stock") * (1 - F.col("decay_percent") / 100), F.lit(0.0))
+    stocks = checkpointed(ad_stock(channel_days).withColumn("stock", remembered))
     channels = channel_days.groupBy("channel").agg(
         F.count("*").alias("n_days"), F.sum("ad_spend_eur").cast("double").alias("ad_spend_eur")
     )
-    fitted = channels.join(_fit(days, stocks), "channel", "left")
-    return _propose_budget(stocks.join(fitted, ["channel", "decay_percent"], "right"), max_shift)
-
-
-def _pool_channels(marketing: DataFrame) -> DataFrame:
-    """Merge spellings that differ in case or padding, and pool the unnamed and the smallest channels."""
-    named = marketing.withColumn("channel", F.initcap(F.trim("channel")))
-    largest = (
-        named.groupBy("channel")
-        .agg(F.sum("ad_spend_eur").alias("all_spend"))
-        .dropna()
-        .orderBy(F.desc("all_spend"), "channel")
-        .limit(MAX_CHANNELS - 1)
-    )
-    label = F.when(F.isnull("all_spend"), POOLED_CHANNEL).otherwise(F.col("channel"))
-    return named.join(largest, "channel", "left").withColumn("channel", label)
+    fitted = join_groups(channels, _fit(days, channels, stocks), ["channel"], "left")
+    return _propose_budget(join_groups(fitted, stocks, ["channel", "decay_percent"], "left"), max_shift)
+
 
+def _calendar(revenue: DataFrame, spend: DataFrame) -> DataFrame:
+    """``(date, revenue_ht)`` for every day from the first sale or ad report to the last."""
+    active = revenue.select("date").union(spend.select("date")).distinct()
+    until = F.least(F.date_add("date", MAX_IDLE_DAYS), active.agg(F.max("date")).scalar())
+    every_day = active.withColumn("until", until).select(F.explode(F.sequence("date", "until")).alias("date"))
+    days = every_day.distinct().join(revenue, "date", "left")
+    return days.select("date", or_zero("revenue_ht").alias("revenue_ht"))
 
-def _channel_days(days: DataFrame, marketing: DataFrame) -> DataFrame:
-    """Each channel's spend on every modelled day; 0 where it reported nothing, or only a credit."""
-    reported = daily_ad_spend(_pool_channels(marketing), ["channel"])
-    spend = reported.where(F.col("ad_spend_eur") > 0).join(days, "date", "semi")
-    calendar = days.agg(F.collect_list("date")).scalar()
+
+def _channel_days(days: DataFrame, spend: DataFrame) -> DataFrame:
+    """Each channel's spend on every day; 0 where it reported nothing."""
     return (
         spend.groupBy("channel")
         .agg(F.map_from_entries(F.collect_list(F.struct("date", "ad_spend_eur"))).alias("spend_on"))
-        .withColumn("calendar", calendar)
+        .withColumn("calendar", days.agg(F.collect_list("date")).scalar())
         .withColumn("date", F.explode("calendar"))
         .select("channel", "date", or_zero(F.try_element_at("spend_on", "date")).alias("ad_spend_eur"))
     )
 
 
-def _fit(days: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Fit in memory, on one number per day for revenue and for each of a bounded number of ad stocks."""
+def _fit(days: DataFrame, channels: DataFrame, stocks: DataFrame) -> DataFrame:
+    """What is fetched for the regression grows with the calendar and the channels, never with the sales."""
     observed = days.select(F.unix_date("date"), F.col("revenue_ht").cast("double")).collect()
-    all_days, all_revenue = np.array(sorted(observed)).reshape(-1, 2).T
-    fitted_days, revenue = all_days[WARM_UP_DAYS:], all_revenue[WARM_UP_DAYS:]
-    curves = _candidate_curves(stocks, all_days, fitted_days)
-    calendar = _calendar_terms(fitted_days) if len(set(revenue)) > 1 else None
-    if calendar is None or len(revenue) < MIN_DAYS_PER_TERM * (calendar.shape[1] + len(curves)):
-        return literal_frame(days.sparkSession, [], _FIT_SCHEMA)
-
-    responses = [np.column_stack([curve.response for curve in options]) for options in curves.values()]
-    choices, residual = _backfit(revenue, calendar, responses)
-    r_squared = 1 - residual.var() / revenue.var()
-    rows = []
-    for channel, (choice, ceiling) in zip(curves, choices, strict=True):
-        best = curves[channel][choice]
-        rows.append((channel, best.decay_percent, best.delay_days, best.half_saturation, ceiling, r_squared))
-    return literal_frame(days.sparkSession, rows, _FIT_SCHEMA)
-
-
-def _candidate_curves(
-    stocks: DataFrame, all_days: np.ndarray, fitted_days: np.ndarray
-) -> dict[str, list[Curve]]:
+    spends = dict(channels.where("ad_spend_eur > 0").drop("n_days").orderBy("channel").collect())
     in_order = F.sort_array(F.collect_list(F.struct("date", "stock")))["stock"]
-    curves = defaultdict(list)
-    for channel, decay, daily in sorted(stocks.groupBy("channel", "decay_percent").agg(in_order).collect()):
-        for delay, multiple in product(DELAY_DAYS, SATURATION_MULTIPLES):
-            stock = np.interp(fitted_days - delay, all_days, daily)
-            half_saturation = multiple * np.mean(daily)
-            curves[channel].append(Curve(decay, delay, half_saturation, stock / (stock + half_saturation)))
-    return curves
-
-
-def _calendar_terms(day_numbers: np.ndarray) -> np.ndarray:
-    """A piecewise linear baseline, and weekday effects that can grow with the shop."""
-    knots = np.quantile(day_numbers, np.linspace(0, 1, len(day_numbers) // BASELINE_KNOT_DAYS + 2))
-    baseline = [np.interp(day_numbers, knots, peak) for peak in np.eye(len(knots))]
-    weekdays = [day_numbers % 7 == weekday for weekday in range(6)]
-    years = (day_numbers - day_numbers[0]) / 365.25
-    return np.column_stack([*baseline, *weekdays, *(weekday * years for weekday in weekdays)])
-
-
-def _backfit(
-    revenue: np.ndarray, calendar: np.ndarray, curves: list[np.ndarray], sweeps: int = 200
-) -> tuple[list[tuple[int, float]], np.ndarray]:
-    """Give each channel in turn the curve and non-negative ceiling that best explain what is left."""
-
-    def beyond_calendar(values: np.ndarray) -> np.ndarray:
-        return values - calendar @ np.linalg.lstsq(calendar, values, rcond=None)[0]
-
-    residual, curves = beyond_calendar(revenue), [beyond_calendar(options) for options in curves]
-    choices = [(0, 0.0)] * len(curves)
-    for _ in range(sweeps):
-        for channel, options in enumerate(curves):
-            choice, ceiling = choices[channel]
-            residual = residual + ceiling * options[:, choice]
-            overlap, size = np.maximum(residual @ options, 0), np.square(options).sum(axis=0)
-            ceilings = np.divide(overlap, size, out=np.zeros_like(size), where=size > 1e-12)
-            choice = int(np.argmax(ceilings * overlap))
-            choices[channel] = choice, ceilings[choice]
-            residual = residual - ceilings[choice] * options[:, choice]
-    return choices, residual
+    series = defaultdict(dict)
+    for channel, decay, daily in stocks.groupBy("channel", "decay_percent").agg(in_order).collect():
+        series[channel][decay] = np.array(daily)
+    day_numbers, revenue = np.array(sorted(observed)).reshape(-1, 2).T
+    responses = fit_responses(day_numbers, revenue, [series[name] for name in spends], list(spends.values()))
+    rows = [(name, *response) for name, response in zip(spends, responses, strict=False)]
+    return literal_frame(days.sparkSession, rows, _FIT_SCHEMA)
 
 
 def _propose_budget(fitted_days: DataFrame, max_shift: float) -> DataFrame:
-    """Start every channel at its lowest allowed spend, then buy the steps with the best return first.
+    """Start every movable channel at its lowest allowed spend, then buy the steps with the best return first.
 
     Returns diminish within a channel, so this greedy choice is the best one.
     """
@@ -171,33 +105,42 @@ def _propose_budget(fitted_days: DataFrame, max_shift: float) -> DataFrame:
         stock = F.col("stock") * scale
         return F.sum(F.col("ceiling") * stock / (stock + F.col("half_saturation_eur")))
 
-    curve = ["decay_percent", "delay_days", "half_saturation_eur"]
-    described = ["channel", "n_days", "ad_spend_eur", *curve, "r_squared"]
-    lowest, width, nudge = 1 - max_shift, 2 * max_shift / BUDGET_STEPS, 1e-4
+    described = fitted_days.drop("ceiling", "date", "stock").columns
+    lowest, width, nudge = 1 - max_shift, 2 * max_shift / BUDGET_STEPS, 1e-6
     start, spend = lowest + F.col("step") * width, F.col("ad_spend_eur")
+    estimates = {
+        "incremental_revenue": revenue_at(1.0),
+        "roas": ratio(revenue_at(1.0), spend),
+        "marginal_roas": ratio(revenue_at(1 + nudge) - revenue_at(1 - nudge), 2 * spend * nudge),
+    }
     steps = (
         fitted_days.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(BUDGET_STEPS - 1))))
         .groupBy(*described, "step")
         .agg(
-            revenue_at(1.0).alias("incremental_revenue"),
-            ratio(revenue_at(1.0), spend).alias("roas"),
-            ratio(revenue_at(1 + nudge) - revenue_at(1.0), spend * nudge).alias("marginal_roas"),
+            *[estimate.alias(name) for name, estimate in estimates.items()],
             revenue_at(lowest).alias("revenue_at_lowest"),
             (revenue_at(start + width) - revenue_at(start)).alias("gain"),
-            (spend * width).alias("cost"),
         )
     )
+
+    everything, bought, movable = Window.partitionBy(), F.col("bought"), F.col("movable")
+    average = ratio(F.sum(spend * F.col("marginal_roas")).over(everything), F.sum(spend).over(everything))
+    stands_out = ~average.between(F.col("marginal_roas_low"), F.col("marginal_roas_high"))
     best_first = Window.orderBy(ratio("gain", "cost").desc(), "step", "channel")
     # The steps reach as far above the present spend as they start below it, so the budget buys half of them.
-    budget = F.sum("cost").over(Window.partitionBy()) / 2
-    unspent = budget - F.sum("cost").over(best_first) + F.col("cost")
-    bought = F.col("bought")
+    unspent = F.sum("cost").over(everything) / 2 - F.sum("cost").over(best_first) + F.col("cost")
+    proposed_spend = F.when(movable, spend * lowest + F.sum(bought * F.col("cost"))).otherwise(spend)
+    proposed_revenue = F.when(movable, F.max("revenue_at_lowest") + F.sum(bought * F.col("gain")))
     return (
-        steps.withColumn("bought", F.greatest(F.least(ratio(unspent, "cost"), F.lit(1.0)), F.lit(0.0)))
-        .groupBy(*described)
+        steps.withColumn("movable", F.isnotnull("channel") & stands_out)
+        .withColumn("cost", F.when(movable, spend * width).otherwise(0))
+        .withColumn("bought", F.greatest(F.least(ratio(unspent, "cost"), F.lit(1.0)), F.lit(0.0)))
+        .groupBy(*described, "movable")
         .agg(
-            *[F.max(name).alias(name) for name in ("incremental_revenue", "roas", "marginal_roas")],
-            (spend * lowest + F.sum(bought * F.col("cost"))).alias("proposed_spend_eur"),
-            (F.max("revenue_at_lowest") + F.sum(bought * F.col("gain"))).alias("proposed_revenue"),
+            *[F.max(name).alias(name) for name in estimates],
+            proposed_spend.alias("proposed_spend_eur"),
+            F.coalesce(proposed_revenue, F.max("incremental_revenue")).alias("proposed_revenue"),
         )
+        .drop("movable")
+        .fillna({"curve_is_identified": False})
     )
