@@ -133,12 +133,46 @@ def test_all_clusters_are_used_even_if_one_point_holds_most_buyers(spark, distin
     assert {row.cluster for row in used} == set(range(min(5, distinct_points)))
 
 
+def uplift_of(spark, purchases: list[tuple], sends: list[tuple], accounts: int, **options: int) -> list:
+    """From (customer, day, spent) and (customer, day, email type). Everyone signs up on day 0."""
+    start = date(2024, 1, 1)
+    delivered = literal_frame(
+        spark,
+        [(who, str(i), start + timedelta(d), Decimal(spent)) for i, (who, d, spent) in enumerate(purchases)],
+        "customer_id string, order_id string, order_date date, total_ht_eur decimal(12, 2)",
+    )
+    emails = literal_frame(
+        spark,
+        [(who, start + timedelta(d), kind, "sent") for who, d, kind in sends * 2],
+        "customer_id string, email_date date, email_type string, email_event string",
+    )
+    customers = spark.range(accounts).selectExpr(
+        "string(id) AS customer_id", f"date '{start}' AS signup_date"
+    )
+    return sorted(uplift.email_uplift(emails, delivered, customers, **options).collect())
+
+
+@pytest.mark.parametrize("window_days", [14, 40])
+def test_uplift_intervals_of_small_mailings_cover_the_effect_nineteen_times_in_twenty(spark, window_days):
+    chance, purchases, sends = random.Random(window_days), [], []
+    for number in range(12_000):
+        customer, day = str(number), chance.randint(100, 250)
+        own_days = [0, *chance.sample(range(1, 360), chance.choice([0, 2, 12]))]
+        purchases += [(customer, own_day, chance.randint(10, 120)) for own_day in own_days]
+        if number < 9_000:
+            sends.append((customer, day, f"type {number % 300}"))
+            purchases += [(customer, day + 1, 50)] * (chance.random() < 0.3)
+    mailings = uplift_of(spark, purchases, sends, 12_000, window_days=window_days)
+    assert len(mailings) == 300
+    assert 0.93 <= np.mean([row.ci_low <= 15 <= row.ci_high for row in mailings]) <= 0.995
+
+
 def test_uplift_sees_through_targeting(spark):
     # Loyalty mails go mostly to the best customers and do nothing. Each coupon adds an order of 40 euros.
     # Win-back mails do nothing either, and go to good customers on the day that they quietly leave.
-    chance, start = random.Random(3), date(2024, 1, 1)
+    chance = random.Random(3)
     purchases, sends = [], []
-    for customer in map(str, range(3_000)):
+    for customer in map(str, range(12_000)):
         is_keen = chance.random() < 0.3
         purchases.append((customer, 0, 50))
         leaves_on = chance.randint(200, 300) if is_keen and chance.random() < 0.3 else None
@@ -153,19 +187,8 @@ def test_uplift_sees_through_targeting(spark):
             if 230 <= day <= 330 and chance.random() < 0.002:
                 sends.append((customer, day, "coupon"))
                 purchases.append((customer, day + 2, 40))
-    delivered = literal_frame(
-        spark,
-        [(who, str(i), start + timedelta(d), Decimal(spent)) for i, (who, d, spent) in enumerate(purchases)],
-        "customer_id string, order_id string, order_date date, total_ht_eur decimal(12, 2)",
-    )
-    emails = literal_frame(
-        spark,
-        [(who, start + timedelta(d), kind, "sent") for who, d, kind in sends * 2],
-        "customer_id string, email_date date, email_type string, email_event string",
-    )
-    customers = spark.range(3_000).selectExpr("string(id) AS customer_id", f"date '{start}' AS signup_date")
 
-    coupon, loyalty, winback = sorted(uplift.email_uplift(emails, delivered, customers).collect())
+    coupon, loyalty, winback = uplift_of(spark, purchases, sends, 12_000)
     assert coupon.sends + loyalty.sends + winback.sends == len(sends)
     assert loyalty.revenue_per_send > 50
     for row, effect in ((coupon, 40), (loyalty, 0), (winback, 0)):
@@ -178,4 +201,6 @@ def test_uplift_accounts_for_every_send(spark, request, fixture):
     rows = predictions.email_uplift(spark, shop).collect()
     assert_same_rows([row[:2] for row in rows], defined_rows(shop, "email_sends"))
     assert all(0 <= row.matched_sends <= row.sends for row in rows)
-    assert all(row.ci_low <= row.uplift_per_send <= row.ci_high for row in rows if row.matched_sends)
+    for row in (row for row in rows if row.matched_sends):
+        assert row.ci_low <= row.uplift_per_send <= row.ci_high
+        assert row.baseline_per_send >= 0 and row.uplift_per_send <= row.revenue_per_send

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import ColumnOrName, as_column
 from tillroll.functions.money import ratio
 
+_Z_95 = 1.959964
+
 
 def varies(value: ColumnOrName) -> Column:
     """Whether a group holds two different values. Unlike a variance, this suffers no rounding."""
@@ -25,3 +27,10 @@ def two_proportion_z(hits: Column, trials: Column, other_hits: Column, other_tri
     spread = pooled * (1 - pooled)
     error = F.sqrt(ratio(spread, trials) + ratio(spread, other_trials))
     return ratio(ratio(hits, trials) - ratio(other_hits, other_trials), error)
+
+
+def margin_95(variance: Column, degrees_of_freedom: Column) -> Column:
+    """Half the width of a 95% interval, with Student's quantile by its Cornish-Fisher series."""
+    z, degrees = _Z_95, F.greatest(degrees_of_freedom, F.lit(1)).cast("double")
+    quantile = z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)
+    return quantile * F.sqrt(variance)

@@ -6,9 +6,9 @@ calendar month, the time since the last order, the number of orders so far, and
 shortly before.
 
 Recipients may still be better or worse customers than their history shows. That difference lasts, whereas
-the effect of an email fades, so the gap that remains in the following window is subtracted (a difference in
-differences). An effect that outlasts the window is therefore understated. A passing intent to buy, such as
-an abandoned cart, still inflates the estimate; only a randomised holdout removes that.
+the effect of an email fades, so the comparison is scaled by the ratio between the two groups in the window
+after. An effect that outlasts its window is therefore understated. A passing intent to buy, such as an
+abandoned cart, still inflates the estimate; only a randomised holdout (see ``trials``) removes that.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.money import or_zero, ratio, total
+from tillroll.functions.statistics import margin_95
 from tillroll.operators.customers import order_days
 from tillroll.operators.frames import join_groups, latest_day, stacked
 from tillroll.rules import SENT
@@ -23,9 +24,17 @@ from tillroll.session import checkpointed
 
 SITUATION = ("month", "idle_band", "order_band", "emailed_lately")
 UNTYPED = "untyped"
-# Days between one customer's comparison days, far enough apart that their outcomes do not overlap.
-COMPARISON_SPACING = 56
-Z_95 = 1.959964
+# A day looks one window back and two ahead, so a customer's comparison days this far apart share nothing.
+WINDOWS_PER_COMPARISON = 3
+
+# Revenue in the window from a day and in the one after it, and the products that their variances need.
+_MOMENTS = {
+    "first": "first",
+    "second": "second",
+    "first_squared": "first * first",
+    "product": "first * second",
+    "second_squared": "second * second",
+}
 
 
 def email_uplift(
@@ -34,51 +43,93 @@ def email_uplift(
     """Per email type: repeat revenue in the ``window_days`` from a send, and what it would have been anyway.
 
     A send is matched unless its two windows run past the last order or nobody was in its situation without
-    an email. The 95% interval treats sends as independent, so it is rough for frequent mailings.
+    an email. The 95% interval sums each customer's residuals first, since their sends are not independent.
+    It is never narrower than the noise on comparison days implies, which a few sends can hide by chance.
     """
-    outcomes = checkpointed(
-        _customer_days(emails, delivered, customers, window_days)
-        .groupBy("email_type", *SITUATION)
-        .agg(
-            F.count("*").alias("days"),
-            F.count("revenue").alias("observed"),
-            F.avg("revenue").alias("revenue"),
-            F.avg("surge").alias("surge"),
-            or_zero(ratio(F.var_samp("surge"), F.count("surge"))).alias("variance"),
-        )
+    days = checkpointed(_customer_days(emails, delivered, customers, window_days))
+    means = [F.avg(F.expr(sql)).alias(f"quiet_{name}") for name, sql in _MOMENTS.items()]
+    quiet = checkpointed(
+        days.where(F.isnull("email_type") & F.isnotnull("first"))
+        .groupBy(*SITUATION)
+        .agg(F.count("*").alias("quiet_days"), *means)
     )
-    quiet = outcomes.where(F.isnull("email_type")).select(
-        *SITUATION, F.col("surge").alias("quiet_surge"), F.col("variance").alias("quiet_variance")
+    sends = days.where(F.isnotnull("email_type"))
+    matched = join_groups(sends.where(F.isnotnull("first")), quiet, SITUATION)
+
+    count, carry = F.col("matched_sends"), F.col("carry")
+    revenue = ratio("first", count)
+    baseline = F.when(count > 0, F.greatest(ratio(carry * F.col("second"), count), F.lit(0.0)))
+    per_send = {"revenue_per_send": revenue, "baseline_per_send": baseline}
+    estimates = checkpointed(_expectations(matched).withColumns(per_send))
+
+    uplift = F.col("revenue_per_send") - F.col("baseline_per_send")
+    residual = F.col("first") - carry * F.col("second") - uplift * F.col("sends")
+    residuals = (
+        matched.groupBy("email_type", "customer_id")
+        .agg(F.count("*").alias("sends"), F.sum("first").alias("first"), F.sum("second").alias("second"))
+        .join(estimates.select("email_type", "carry", *per_send), "email_type")
+        .groupBy("email_type")
+        .agg(F.count("*").alias("recipients"), F.sum(residual**2).alias("residual_noise"))
     )
-    weight = F.when(F.isnotnull("quiet_surge"), F.col("observed"))
-    matched = total(weight)
-    revenue = ratio(F.sum(weight * F.col("revenue")), matched)
-    uplift = ratio(F.sum(weight * (F.col("surge") - F.col("quiet_surge"))), matched)
-    variance = F.sum(F.pow(weight, 2) * (F.col("variance") + F.col("quiet_variance")))
-    margin = Z_95 * ratio(F.sqrt(variance), matched)
+    variance = F.greatest("residual_noise", "expected_noise") + F.col("comparison_noise")
+    margin = margin_95(variance, F.col("recipients") - 1) / count
     return (
-        join_groups(outcomes.where(F.isnotnull("email_type")), quiet, SITUATION, "left")
-        .groupBy("email_type")
-        .agg(
-            F.sum("days").alias("sends"),
-            matched.alias("matched_sends"),
-            revenue.alias("revenue_per_send"),
-            (revenue - uplift).alias("baseline_per_send"),
+        sends.groupBy("email_type")
+        .agg(F.count("*").alias("sends"))
+        .join(estimates.join(residuals, "email_type"), "email_type", "left")
+        .select(
+            "email_type",
+            "sends",
+            or_zero(count).alias("matched_sends"),
+            "revenue_per_send",
+            "baseline_per_send",
             uplift.alias("uplift_per_send"),
             (uplift - margin).alias("ci_low"),
             (uplift + margin).alias("ci_high"),
-            (uplift * matched).alias("incremental_revenue"),
+            (uplift * count).alias("incremental_revenue"),
         )
     )
 
 
+def _expectations(matched: DataFrame) -> DataFrame:
+    """Per type: the revenue in both windows, and what comparison days say about them.
+
+    ``carry`` is the first window's revenue per euro in the second, without an email. The noises are the
+    variances that the sends themselves, and the limited number of comparison days, add to the total uplift.
+    """
+    sends = F.col("sends")
+    quiet_figures = ["quiet_days", *(f"quiet_{name}" for name in _MOMENTS)]
+    situations = matched.groupBy("email_type", *SITUATION, *quiet_figures).agg(
+        F.count("*").alias("sends"), F.sum("first").alias("first"), F.sum("second").alias("second")
+    )
+
+    def expected(moment: str, weight: Column = sends) -> Column:
+        return total(weight * F.col(f"quiet_{moment}"))
+
+    carry = F.when(expected("second") > 0, ratio(expected("first"), expected("second"))).otherwise(1.0)
+    level = F.coalesce(ratio(F.sum("second"), expected("second")), F.lit(1.0))
+
+    def noise(weight: Column) -> Column:
+        squares = expected("first_squared", weight) + carry**2 * expected("second_squared", weight)
+        return squares - 2 * carry * expected("product", weight)
+
+    return situations.groupBy("email_type").agg(
+        F.sum(sends).alias("matched_sends"),
+        F.sum("first").alias("first"),
+        F.sum("second").alias("second"),
+        carry.alias("carry"),
+        noise(sends).alias("expected_noise"),
+        (level**2 * noise(sends**2 / F.col("quiet_days"))).alias("comparison_noise"),
+    )
+
+
 def _customer_days(
     emails: DataFrame, delivered: DataFrame, customers: DataFrame, window_days: int
 ) -> DataFrame:
     """The situation of every send, and of the quiet comparison days, whose type is null.
 
-    ``revenue`` is that of the window from the day, and ``surge`` its excess over the window after it. Orders
-    and emails are reduced to days first, so even the guest account's timeline is only a calendar long.
+    ``first`` is the repeat revenue of the window from the day, and ``second`` that of the window after it.
+    Orders and emails are reduced to days first, so even the guest account's timeline is a calendar long.
     """
     purchases = checkpointed(order_days(delivered).withColumnRenamed("order_date", "day"))
     latest = latest_day(purchases, "day")
@@ -87,7 +138,8 @@ def _customer_days(
         F.col("email_date").alias("day"),
         F.coalesce(F.lower(F.trim("email_type")), F.lit(UNTYPED)).alias("email_type"),
     )
-    timeline = stacked([purchases, sends.dropna().distinct(), _comparison_days(customers, sends)])
+    comparison_days = _comparison_days(customers, sends, WINDOWS_PER_COMPARISON * window_days)
+    timeline = stacked([purchases, sends.dropna().distinct(), comparison_days])
 
     by_day = Window.partitionBy("customer_id").orderBy("day_number")
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
@@ -107,26 +159,27 @@ def _customer_days(
     return (
         timeline.withColumn("day_number", F.unix_date("day"))
         .withColumns(history)
-        .withColumns({"revenue": F.when(is_complete, first), "surge": F.when(is_complete, first - second)})
+        .withColumns({"first": F.when(is_complete, first), "second": F.when(is_complete, second)})
         .where(F.isnotnull("email_type") | (F.isnotnull("signup_date") & ~F.col("emailed_today")))
         .select(
+            "customer_id",
             "email_type",
             month_start("day").alias("month"),
             _doubling_band(F.datediff("day", F.coalesce("last_order", "signed_up"))).alias("idle_band"),
             _doubling_band(F.col("orders_before")).alias("order_band"),
             "emailed_lately",
-            "revenue",
-            "surge",
+            "first",
+            "second",
         )
     )
 
 
-def _comparison_days(customers: DataFrame, sends: DataFrame) -> DataFrame:
+def _comparison_days(customers: DataFrame, sends: DataFrame, spacing: int) -> DataFrame:
     """The signup day, when welcome emails go out, and the later mailing days that are a customer's turn."""
     accounts = customers.select("customer_id", "signup_date").dropna()
-    calendar = sends.select("day", F.pmod(F.unix_date("day"), COMPARISON_SPACING).alias("turn")).distinct()
+    calendar = sends.select("day", F.pmod(F.unix_date("day"), spacing).alias("turn")).distinct()
     later = (
-        accounts.withColumn("turn", F.pmod(F.hash("customer_id"), COMPARISON_SPACING))
+        accounts.withColumn("turn", F.pmod(F.hash("customer_id"), spacing))
         .join(F.broadcast(calendar), "turn")
         .where(F.col("day") > F.col("signup_date"))
     )

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import buyers, clusters, marketing_mix, outcomes, spend_response, uplift
+from tillroll.models import buyers, clusters, marketing_mix, outcomes, spend_response, trials, uplift
+from tillroll.operators import staging
 from tillroll.operators.correlation import daily_ad_spend, daily_revenue
+from tillroll.operators.customers import delivered_order_values
+from tillroll.operators.finance import line_financials
 from tillroll.operators.rfm import rfm_metrics
 from tillroll.plans.shop import Shop, report
 
@@ -71,6 +74,7 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the revenue that each ad channel adds, and propose a better split of the budget.
 
     One row per channel, with its carry-over, saturation, average and marginal return, and proposed spend.
+    Returns have 95% intervals, and ``curve_is_identified`` says whether the data pinned the curve down.
     """
     shop = Shop(spark, data_dir)
     return marketing_mix.marketing_mix(daily_revenue(shop.delivered), shop.marketing)
@@ -84,3 +88,17 @@ def email_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     return uplift.email_uplift(shop.emails, shop.delivered, shop.customers)
+
+
+def email_holdout_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the revenue that each type of email causes, from a trial that withheld some at random.
+
+    One row per type, with the revenue within 14 days of those mailed and of those held out, their difference
+    and its 95% interval. Unlike ``email_uplift``, it is not misled by who is due an email.
+    """
+    shop = Shop(spark, data_dir)
+    orders = staging.stage_orders(shop.table("trial_orders"))
+    lines = line_financials(staging.stage_order_items(shop.table("trial_order_items")))
+    holdout = staging.stage_email_holdout(shop.table("email_holdout"))
+    known = holdout.join(shop.customers, "customer_id", "semi")
+    return trials.holdout_uplift(known, delivered_order_values(orders, lines, shop.customers))
