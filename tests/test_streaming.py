@@ -1,11 +1,13 @@
 """Arrival order, batch sizes, stops and replays do not change what a stream stores."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_definition, assert_same_rows, defined_rows
 from tests.interrupting import stop_at_commit
@@ -14,7 +16,8 @@ from tillroll.operators import staging
 from tillroll.plans import live
 from tillroll.plans.catalog import JOBS
 from tillroll.plans.shop import report
-from tillroll.sources.inputs import stream_table
+from tillroll.sources.inputs import SchemaError, stream_table
+from tillroll.sources.keyed_tables import IDS_PER_RANGE
 from tillroll.sources.tables import Table
 from tillroll.streaming.orders import keep_order_totals
 from tillroll.streaming.sinks import STATE_SETTINGS
@@ -65,6 +68,61 @@ def test_batches_with_stops_and_replays_equal_one_batch(spark, messy_shop, tmp_p
     assert_matches_definition(JOBS[name](spark, shop, out), messy_shop, name)
 
 
+def test_a_file_without_a_column_fails_the_stream_and_is_not_consumed(spark, worked_shop, tmp_path):
+    items, shop, out = worked_example()["raw_order_items"], tmp_path / "in", f"{tmp_path}/out"
+    # Spark takes a folder's schema from the first file by name.
+    file = add_file(shop, "raw_order_items", items[:5]).rename(
+        shop / "raw_order_items.parquet" / "zzz.parquet"
+    )
+    whole = pq.read_table(file)
+    pq.write_table(whole.drop_columns("item_status"), file)
+    with pytest.raises(SchemaError, match="item_status"):
+        live.stream_order_financials(spark, str(shop), out)
+    add_file(shop, "raw_order_items", items[5:])
+    with pytest.raises(StreamingQueryException, match="lacks the column item_status"):
+        live.stream_order_financials(spark, str(shop), out)
+    pq.write_table(whole, file)
+    assert_matches_definition(
+        live.stream_order_financials(spark, str(shop), out), worked_shop, "order_financials"
+    )
+
+
+@pytest.mark.parametrize(
+    "name", [
+        "stream_daily_revenue",
+        "stream_customer_value",
+        "stream_last_click_attribution",
+        "refresh_finance_mart",
+    ]
+)
+def test_a_batch_of_one_order_reads_no_old_lines_and_rewrites_little(spark, tmp_path, name):
+    def order(number: int) -> tuple:
+        return number * IDS_PER_RANGE, number * IDS_PER_RANGE, f"s{number}", date(
+            2024, number, 1
+        ), "Delivered", None, 0, None
+
+    def line(number: int) -> tuple:
+        return number, number * IDS_PER_RANGE, 1, 1, "Delivered", 12, 2, 4
+
+    accounts = [(number * IDS_PER_RANGE, *[None] * 5) for number in range(1, 13)]
+    shop = write_shop(
+        tmp_path / "in", {"raw_customers": accounts, "raw_orders": list(map(order, range(1, 12)))}
+    )
+    old_lines = add_file(Path(shop), "raw_order_items", list(map(line, range(1, 12))))
+    JOBS[name](spark, shop, f"{tmp_path}/out")
+    files_before = set(tmp_path.glob("out/**/*.parquet"))
+
+    # The old lines are deliberately corrupted for the test, all but the footer with their ranges of ids.
+    content = old_lines.read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    old_lines.write_bytes(content[:4] + footer.rjust(len(content) - 4, b"\xff"))
+    add_file(Path(shop), "raw_order_items", [line(12)])
+    add_file(Path(shop), "raw_orders", [order(12)])
+    add_file(Path(shop), "order_changes", [(1, order(12)[0], datetime(2025, 1, 1), False, *order(12)[1:])])
+    assert JOBS[name](spark, shop, f"{tmp_path}/out").count() == 12
+    assert len(set(tmp_path.glob("out/**/*.parquet")) - files_before) <= 3
+
+
 def test_imported_rows_are_stored_typed(spark, messy_shop, tmp_path):
     live.stream_csv_import(spark, messy_shop, str(tmp_path))
     for feed in ("orders", "order_items"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tillroll.session import literal_frame
 from tillroll.sources.files import Folder
-from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.keyed_tables import IDS_PER_RANGE, KeyedTable
 from tillroll.sources.tables import MissingTable, Table, route_rows
 
 
@@ -87,20 +87,29 @@ def test_routing_replaces_even_a_table_that_gets_no_rows(spark, tmp_path):
     tables = route(spark.range(6, 7))
     assert (ids(tables["even"]), ids(tables["odd"])) == ([6], [])
     assert (tables["even"].read().columns, tables["odd"].read().columns) == (["id"], ["id", "note"])
+    assert spark.read.parquet(*tables["even"].paths()).collect() == [(6, None)]
 
 
-def test_upserts_overwrite_by_key_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2)
-    expected = {}
-    for batch_id, keys in enumerate([("a", None), ("b", None), ("a",), ("", None), ("b",), ("b", "c")]):
+def test_upserts_overwrite_by_key(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    for batch_id, keys in enumerate([("a", None), ("7", None), ("a",), ("", None), ("7",), ("7", "c")]):
         rows = dict.fromkeys(keys, batch_id if batch_id != 2 else None)
         expected |= rows
         table.upsert(literal_frame(spark, rows.items(), "key string, value int"), batch_id)
         assert_same_rows(table.read().collect(), expected.items())
-        assert len(table.paths()) <= 3
         assert table.holds_batch(batch_id)
-    wanted = literal_frame(spark, [(None,), ("b",), ("z",)], "key string")
-    assert dict(table.lookup(wanted).collect()) == {None: 3, "b": 5}
+    wanted = literal_frame(spark, [(None,), ("7",), ("z",)], "key string")
+    assert dict(table.lookup(wanted).collect()) == {None: 3, "7": 5}
+
+
+def test_one_key_is_read_and_rewritten_in_its_own_range_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.fill(spark.range(0, 10 * IDS_PER_RANGE, 4096).selectExpr("string(id) AS key", "0 AS value"))
+    before, one_row = set(table.paths()), literal_frame(spark, [("4096", 1)], "key string, value int")
+    assert len(table.lookup(one_row.select("key")).inputFiles()) == 1
+    table.upsert(one_row)
+    assert len(before) == len(table.paths()) == 10 and len(before - set(table.paths())) == 1
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (160, 1)
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):

@@ -38,7 +38,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
     A late order counts on its own day in the table ``daily_revenue``.
     """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "daily_revenue")
-    live = orders.keep_daily_revenue(_orders(shop), shop.lines, shop.customers, shop.marketing, folder)
+    live = orders.keep_daily_revenue(_orders(shop), shop.lines_of, shop.customers, shop.marketing, folder)
     return report(live.wait())
 
 
@@ -48,10 +48,7 @@ def stream_customer_value(spark: SparkSession, data_dir: str, output_dir: str |
     Changed buyers are upserted into ``customer_value`` for the CRM.
     """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "customer_value")
-    live = orders.keep_customer_value(
-        _orders(shop), shop.order_totals, shop.customers, folder, orders_so_far=shop.orders
-    )
-    return report(live.wait())
+    return report(orders.keep_customer_value(_orders(shop), shop.lines_of, shop.customers, folder).wait())
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +88,8 @@ def stream_last_click_attribution(
     In ``source_revenue`` an order counts as direct traffic until its session arrives.
     """
     shop, folder = Shop(spark, data_dir), _folder(spark, output_dir, "last_click_attribution")
-    return report(traffic.keep_last_click_revenue(_orders(shop), _sessions(shop), shop.lines, folder).wait())
+    live = traffic.keep_last_click_revenue(_orders(shop), _sessions(shop), shop.lines_of, folder)
+    return report(live.wait())
 
 
 def _orders(shop: Shop) -> DataFrame:

@@ -6,13 +6,13 @@ one exception is a file with Windows line ends, where Spark reads a CRLF inside
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.casts import or_fail, parse_text
 from tillroll.session import checkpointed
-from tillroll.sources.tables import Table
+from tillroll.sources.published import PublishedTable
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
@@ -24,7 +24,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITING = {
+    "emptyValue": '""',
+    "maxRecordsPerFile": ROWS_PER_FILE,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _STRICT_READING = {
+    "recursiveFileLookup": True,
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
@@ -38,8 +44,7 @@ _STRICT_READING = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Sorted rows stay sorted across the files, in name order."""
-    writer = rows.write.options(**_DIALECT, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    rows.write.options(**_DIALECT, **_WRITING).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
@@ -78,15 +83,15 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
         .withColumn("shift", earlier_lines - F.col("first_serial") + 1)
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    numbered = lines.join(F.broadcast(one_row_per_block), ["file_name", "block"])
+    numbered = lines.join(one_row_per_block, ["file_name", "block"])
     return numbered.select("file_name", line_no, F.lit(feed).alias("feed"), "line_text")
 
 
-class CsvExport(Table):
-    """A table kept as CSV files for other tools. ``paths()`` gives the folder of the latest export."""
+class CsvExport(PublishedTable):
+    """CSV files for other tools, in a folder that holds only the latest export."""
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.options(**_DIALECT, **_WRITING).csv(path)
 
-    def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
+    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
         return read_csv(self.spark, paths, schema)

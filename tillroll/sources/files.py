@@ -48,5 +48,12 @@ class Folder:
         if self.exists(name) or not self._file_system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.location}/{name} was created by another writer")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder to a name that is still free."""
+        target = self._path(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._file_system.rename(self._path(name), target):
+            raise OSError(f"{self.location}/{name} could not be renamed to {new_name}")
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")

@@ -2,16 +2,30 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tillroll.functions.money import MONEY
 from tillroll.sources.files import Folder
-from tillroll.sources.schemas import INPUT_SCHEMAS
-from tillroll.sources.tables import Table
+from tillroll.sources.published import PublishedTable
+from tillroll.sources.schemas import DATE, FLAG, INPUT_SCHEMAS, MOMENT, TEXT, WHOLE
 
 BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
 # By default Spark silently skips a file that was written over a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# What a stream reads, as SQL, from a file that lacks a column: values that no shop has. Flags are never null.
+_ABSENT = {
+    TEXT: "'<no such column in this file>'",
+    WHOLE: "-9223372036854775807L",
+    MONEY: "-9999999876.54BD",
+    DATE: "DATE '1601-02-03'",
+    MOMENT: "TIMESTAMP_NTZ '1601-02-03 04:05:06'",
+    FLAG: "NULL",
+}
+
 
 class SchemaError(ValueError):
     """An input table lacks declared columns."""
@@ -27,9 +41,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files' own schema is checked instead of imposing the declared one, because Parquet reads a missing
     column as nulls.
     """
-    location = input_location(data_dir, name)
-    loaded = Table(spark, location)
-    frame = loaded.read() if loaded.exists() else spark.read.parquet(location)
+    frame = spark.read.parquet(input_location(data_dir, name))
     missing = [column for column in INPUT_SCHEMAS[name].names if column not in frame.columns]
     if missing:
         raise SchemaError(f"{name} lacks the column(s) {', '.join(missing)}")
@@ -42,18 +54,35 @@ def stream_table(
     """An input table as a stream of the files that arrive in it, in its declared schema.
 
     Unless ``files_per_batch`` is given, a backlog is cut into batches in proportion to the cluster's size.
+    A table without a declared column is refused at once. A single later file without one fails the batch
+    that uses the column, so the file does not count as consumed.
     """
     location = input_location(data_dir, name)
-    if Table(spark, location).exists():
+    if PublishedTable(spark, location).exists():
         raise ValueError(f"{location} is replaced as a whole by each load, so it cannot be read as a stream")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    try:
+        scan_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    declared = INPUT_SCHEMAS[name]
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
+        for field in declared
+    ]
+    reader = spark.readStream.schema(StructType(marked)).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    if not Folder(spark, data_dir).is_file(f"{name}.parquet"):
-        return reader.parquet(location)
-    # A file stream takes a single file only as a pattern, so the name becomes a choice of one.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(input_location(literal_dir, f"{{{name}}}"))
+    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        # A file stream takes a single file only as a pattern, so the name becomes a choice of one.
+        location = input_location(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)), f"{{{name}}}")
+    return reader.parquet(location).select(*[_present(name, field) for field in declared])
+
+
+def _present(table: str, field: StructField) -> Column:
+    is_absent = F.col(field.name).eqNullSafe(F.expr(_ABSENT[field.dataType]))
+    failure = F.raise_error(f"a file of {table} lacks the column {field.name}")
+    return F.when(is_absent, failure).otherwise(F.col(field.name)).alias(field.name)

@@ -1,61 +1,66 @@
-"""Stored tables with one row per key, which take upserts by writing only the changed rows."""
+"""Stored tables that are partitioned by ranges of a key, so that a batch touches only its own ranges."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
-from tillroll.operators.frames import join_groups, stacked
+from tillroll.operators.frames import join_groups
+from tillroll.session import checkpointed
 from tillroll.sources.tables import Table
 
-MAX_PENDING_UPSERTS = 24
+# These say where every stored row lies, so changing one means rebuilding the tables.
+IDS_PER_RANGE = 1 << 16
+NUMBERED_RANGES = 4096
+HASHED_RANGES = 32
 
 
 class KeyedTable(Table):
-    """A table of a large first write and a few small later ones, whose rows take the place of earlier rows.
+    """A table that is looked up and changed by ``keys``. Null is a key like any other.
 
-    Changed keys are scattered over all files, so rewriting the files they touch would rewrite everything
-    each time. Upserts are stored beside the table instead, and folded in once ``max_pending`` have gathered.
-    Null is a key like any other.
+    The first key decides a row's partition: its week for a date, and a run of consecutive ids for a number,
+    since recent ones arrive together. Other text has no order to exploit, and is hashed.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], max_pending: int = MAX_PENDING_UPSERTS
-    ):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         super().__init__(spark, location)
         self.keys = list(keys)
-        self.max_pending = max_pending
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or overwrite ``rows``, which must hold each key at most once."""
-        self.append(rows, batch_id)
-        if len(self.paths()) > self.max_pending + 1:
-            self.replace(self.read())
+    def fill(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self.replace_partitions(rows, self._key_range(rows))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
-
-        Rows are stored roughly in order of arrival, so a date among the keys lets Parquet skip old files.
-        """
-        rows = self.read()
-        for name in [field.name for field in wanted.schema if field.dataType == DateType()]:
-            first, last = wanted.agg(F.min(name), F.max(name)).first()
-            rows = rows.where(F.col(name).between(first, last) | F.isnull(name))
-        return join_groups(rows, wanted, wanted.columns, "semi")
-
-    def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
-        first, *later = [self.spark.read.schema(schema).parquet(path) for path in paths]
-        if not later:
-            return first
-        newest = later[0] if len(later) == 1 else self._newest_rows(later)
-        return join_groups(first, newest.select(*self.keys), self.keys, "anti").unionByName(newest)
-
-    def _newest_rows(self, writes: list[DataFrame]) -> DataFrame:
-        values = F.struct(*[name for name in writes[0].columns if name not in self.keys])
-        return (
-            stacked(rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes))
-            .groupBy(*self.keys)
-            .agg(F.max_by(values, "_write").alias("_newest"))
-            .select(*self.keys, "_newest.*")
-        )
+        """The rows that match a row of ``wanted``, whose columns are the first key and any further ones."""
+        return join_groups(self.read(self._ranges_of(wanted)), wanted, wanted.columns, "semi")
+
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, replacing: DataFrame | None = None
+    ) -> None:
+        """Store ``rows`` in place of those with the same keys, or with the keys in ``replacing``."""
+        if self.holds_batch(batch_id):
+            return
+        if not self._folders():
+            self.add(rows, batch_id)
+            return
+        rows = checkpointed(rows)
+        leaving = (rows if replacing is None else replacing).select(*self.keys)
+        touched = self._ranges_of(leaving)
+        staying = join_groups(self.read(touched), leaving, self.keys, "anti")
+        self.replace_partitions(staying.unionByName(rows), self._key_range(rows), touched, batch_id)
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store ``rows`` beside the earlier ones, which rewrites nothing."""
+        self.append(rows, batch_id, self._key_range(rows))
+
+    def _ranges_of(self, rows: DataFrame) -> set[str]:
+        return {label for (label,) in rows.select(self._key_range(rows)).distinct().collect()}
+
+    def _key_range(self, rows: DataFrame) -> Column:
+        key = F.col(self.keys[0])
+        if rows.schema[self.keys[0]].dataType == DateType():
+            return F.coalesce(F.trunc(key, "week").cast("string"), F.lit("undated"))
+        numbered = F.pmod(F.floor(key.try_cast("long") / IDS_PER_RANGE), NUMBERED_RANGES)
+        hashed = F.concat(F.lit("h"), F.pmod(F.xxhash64(key), HASHED_RANGES))
+        return F.coalesce(numbered.cast("string"), hashed)

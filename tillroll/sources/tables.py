@@ -1,9 +1,8 @@
-"""Stored tables whose contents change all at once or not at all.
+"""Stored tables for streams and merges, whose rows and last batch change together or not at all.
 
-Spark's ``overwrite`` mode deletes a table before it writes the new rows, so a failed job leaves nothing and
-a job cannot read what it replaces. Here Spark always writes to a new folder, and a small numbered file in
-``_commits`` then names the folders that make up the table. A job that stops early has changed nothing that
-readers see. Each table has one writer at a time.
+Spark always writes to a new folder, and a small numbered file in ``_commits`` then names the folders that
+make up the table and the batch that it has reached. A job that stops early has changed nothing that readers
+see. Each table has one writer at a time. Results that other tools read by path are in ``published`` instead.
 """
 
 import json
@@ -12,6 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.session import literal_frame
@@ -93,27 +93,33 @@ class Table:
         if not self.holds_batch(batch_id):
             self._commit(Commit(rows.schema, [self._write(rows)], batch_id))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, partition: Column | None = None) -> None:
         if not self.holds_batch(batch_id):
             self._require_stored_columns(rows)
-            self._commit(Commit(rows.schema, [*self._folders(), self._write(rows)], batch_id))
+            added = [self._write(rows)] if partition is None else self._write_by(rows, partition)
+            self._commit(Commit(rows.schema, [*self._folders(), *added], batch_id))
 
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, only: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        partition: Column,
+        only: Collection[str] | None = None,
+        batch_id: int | None = None,
     ) -> None:
         """Store ``rows`` by the label that ``partition`` gives each of them.
 
         They take the place of the whole table, or of the partitions listed in ``only``. A listed partition
         that receives no row becomes empty, and the files of the others are left alone.
         """
-        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        folders = _write_partitions(labelled, self._folder)
+        if self.holds_batch(batch_id):
+            return
+        folders = self._write_by(rows, partition)
         if only is not None:
             self._require_stored_columns(rows)
             if strays := sorted(set(map(_partition_of, folders)) - set(only)):
                 raise ValueError(f"rows fall in partitions that are not being replaced: {', '.join(strays)}")
             folders += [folder for folder in self._folders() if _partition_of(folder) not in only]
-        self._commit(Commit(rows.schema, folders, None))
+        self._commit(Commit(rows.schema, folders, batch_id))
 
     def _require_stored_columns(self, rows: DataFrame) -> None:
         given = rows.schema.simpleString()
@@ -142,19 +148,17 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = _new_data_folder()
-        self._write_files(rows, f"{self.location}/{folder}")
+        rows.write.parquet(f"{self.location}/{folder}")
         return folder
 
+    def _write_by(self, rows: DataFrame, partition: Column) -> list[str]:
+        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        return _write_partitions(labelled, self._folder)
+
     def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], schema)
-        return self._read_files(schema, [f"{self.location}/{folder}" for folder in folders])
-
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
-    def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{folder}" for folder in folders])
 
 
 def route_rows(
@@ -173,7 +177,14 @@ def route_rows(
     waiting = [name for name, table in tables.items() if not table.holds_batch(batch_id)]
     if not waiting:
         return tables
-    written = _write_partitions(rows.withColumn(_PARTITION, table_name), Folder(rows.sparkSession, folder))
+    # One write has one schema, so a column is null, and takes no room, in the tables that do not declare it.
+    columns = [
+        F.when(F.col(_PARTITION).isin(owners), F.col(column)).alias(column)
+        for column in rows.columns
+        if (owners := [name for name, declared in columns_by_table.items() if column in declared])
+    ]
+    routed = rows.withColumn(_PARTITION, table_name).select(_PARTITION, *columns)
+    written = _write_partitions(routed, Folder(rows.sparkSession, folder))
     for name in waiting:
         earlier = [] if batch_id is None else tables[name]._folders()
         added = [f"../{part}" for part in written if _partition_of(part) == name]

@@ -1,15 +1,21 @@
 """Live figures from streams of staged orders, order lines and order changes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillroll.functions.money import ratio
 from tillroll.operators import changes, correlation, failures
-from tillroll.operators.customers import buyer_totals, delivered_order_values
-from tillroll.operators.finance import is_delivered, line_financials, narrow_lines, order_financials
+from tillroll.operators.customers import buyer_totals, combined_buyer_totals, delivered_order_values
+from tillroll.operators.finance import is_delivered, line_financials, order_financials
 from tillroll.operators.skew import skew_join
+from tillroll.session import checkpointed
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Table
-from tillroll.streaming.sinks import LiveResult, Revisions, add_to_summary, start
+from tillroll.streaming.sinks import LiveResult, Revisions, add_to_summary, no_rows_of, start
+
+# Gives the priced lines of a batch of orders, and perhaps others, without reading all. See ``Shop.lines_of``.
+LinesOf = Callable[[DataFrame], DataFrame]
 
 # Spark cannot prune a stream's columns by what a batch function goes on to use, so they are chosen up front.
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
@@ -29,32 +35,32 @@ def keep_order_totals(items: DataFrame, folder: str, interval: str | None = None
 
 
 def keep_customer_value(
-    orders: DataFrame,
-    order_totals: DataFrame,
-    customers: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    orders_so_far: DataFrame | None = None,
+    orders: DataFrame, lines_of: LinesOf, customers: DataFrame, folder: str, interval: str | None = None
 ) -> LiveResult:
     """Keep each known buyer's delivered orders, value and first and last order date.
 
-    Customers are checked after aggregation, when the guest account is a single row. A stream cannot be
-    sampled, so ``orders_so_far`` shows which order ids are repeated often enough to need spreading.
+    Customers are checked after aggregation, when the guest account is a single row.
     """
-    valued = skew_join(orders.where(is_delivered()), order_totals, "order_id", sample=orders_so_far)
-    totals = buyer_totals(valued)
+
+    def bought(batch: DataFrame) -> DataFrame:
+        valued = skew_join(batch, order_financials(lines_of(batch)), "order_id")
+        return buyer_totals(valued).join(customers, "customer_id", "semi")
+
     table = KeyedTable(orders.sparkSession, f"{folder}/customer_value", ["customer_id"])
-    table.create_if_missing(totals.schema)
+    table.create_if_missing(bought(no_rows_of(orders)).schema)
 
-    def take_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.join(customers, "customer_id", "semi"))
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        news = checkpointed(bought(batch))
+        earlier = table.lookup(news.select("customer_id"))
+        table.upsert(combined_buyer_totals(earlier.unionByName(news)), batch_id)
 
-    return LiveResult(start(totals, take_batch, folder, interval, "update"), table.read)
+    delivered = orders.where(is_delivered()).select(*_ORDER_COLUMNS)
+    return LiveResult(start(delivered, take_batch, folder, interval), table.read)
 
 
 def keep_daily_revenue(
     orders: DataFrame,
-    lines: DataFrame,
+    lines_of: LinesOf,
     customers: DataFrame,
     marketing: DataFrame,
     folder: str,
@@ -64,13 +70,13 @@ def keep_daily_revenue(
     spend = correlation.daily_ad_spend(marketing)
 
     def daily(batch: DataFrame) -> DataFrame:
-        return correlation.daily_revenue(delivered_order_values(batch, narrow_lines(lines, batch), customers))
+        return correlation.daily_revenue(delivered_order_values(batch, lines_of(batch), customers))
 
     def with_spend(days: DataFrame) -> DataFrame:
         return days.join(spend, "date", "left").withColumn("roas", ratio("revenue_ht", "ad_spend_eur"))
 
     table = Table(orders.sparkSession, f"{folder}/daily_revenue")
-    table.create_if_missing(with_spend(daily(orders)).schema)
+    table.create_if_missing(with_spend(daily(no_rows_of(orders))).schema)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         add_to_summary(table, daily(batch), ["date"], batch_id, with_spend)
@@ -108,7 +114,7 @@ def keep_status_counts(
     orders = KeyedTable(spark, f"{folder}/current_orders", ["order_id"])
     counts = Table(spark, f"{folder}/status_counts")
     if not orders.exists():
-        orders.replace(changes.first_versions(starting_orders))
+        orders.fill(changes.first_versions(starting_orders))
     if not counts.exists():
         counts.replace(changes.status_counts(orders.read()))
     revisions = Revisions(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.session import checkpointed
+from tillroll.session import checkpointed, literal_frame
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Table
 
@@ -48,6 +48,11 @@ def start(
         return writer.option("checkpointLocation", f"{folder}/_progress").start()
 
 
+def no_rows_of(stream: DataFrame) -> DataFrame:
+    """An empty batch, from which the columns of a stream's tables can be derived before it starts."""
+    return literal_frame(stream.sparkSession, [], stream.schema)
+
+
 def summed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up all other columns per key, keeping their types and order."""
     measures = [field for field in frame.schema if field.name not in keys]
@@ -77,6 +82,9 @@ class Revisions(NamedTuple):
 
     ``detail`` remembers just enough of the past. For each batch, the detail rows that share its ``scope``
     columns are fetched and merged with it, and the summary moves by the difference between before and after.
+
+    The merged rows then replace the fetched ones. If the detail ``is_log``, which suits one that nobody else
+    reads, the batch is only added to it and nothing is ever rewritten.
     """
 
     detail: KeyedTable
@@ -85,6 +93,7 @@ class Revisions(NamedTuple):
     summary: Table
     summary_keys: Sequence[str]
     summarize: Callable[[DataFrame], DataFrame]
+    is_log: bool = False
 
     def create_if_missing(self, detail_schema: StructType) -> None:
         self.detail.create_if_missing(detail_schema)
@@ -96,14 +105,17 @@ class Revisions(NamedTuple):
             return
         news = checkpointed(news)
         if self.detail.paths():
-            before = checkpointed(self.detail.lookup(news.select(*self.scope)))
+            before = checkpointed(self.merge(self.detail.lookup(news.select(*self.scope))))
             after = self.merge(before.unionByName(news))
             change = self.summarize(after).unionByName(self._withdrawn(before))
         else:
             after, change = news, self.summarize(news)
         # The summary goes first: a replay after a stop between the two writes needs the old detail.
         add_to_summary(self.summary, change, self.summary_keys, batch_id)
-        self.detail.upsert(after, batch_id)
+        if self.is_log:
+            self.detail.add(news, batch_id)
+        else:
+            self.detail.upsert(after, batch_id)
 
     def _withdrawn(self, detail_rows: DataFrame) -> DataFrame:
         counted = self.summarize(detail_rows)

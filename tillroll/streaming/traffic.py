@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import attribution
-from tillroll.operators.finance import narrow_lines, order_financials
+from tillroll.operators.finance import order_financials
 from tillroll.operators.frames import stacked
 from tillroll.operators.sessions import VISIT_KEY, daily_traffic, visits
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Table
-from tillroll.streaming.sinks import LiveResult, Revisions, start, summed
+from tillroll.streaming.orders import LinesOf
+from tillroll.streaming.sinks import LiveResult, Revisions, no_rows_of, start, summed
 
 # A ledger row counts either a session's orders of one day, or its tracker rows with one source.
 _LEDGER_KEY = ("session_id", "order_date", "utm_source")
@@ -19,12 +20,13 @@ def keep_session_traffic(sessions: DataFrame, folder: str, interval: str | None
     """Keep visits and pages per day and source. A redelivered visit counts once, with its most pages."""
     spark = sessions.sparkSession
     revisions = Revisions(
-        detail=KeyedTable(spark, f"{folder}/visits", VISIT_KEY),
+        detail=KeyedTable(spark, f"{folder}/visits", ["session_date"]),
         scope=VISIT_KEY,
         merge=visits,
         summary=Table(spark, f"{folder}/daily_traffic"),
         summary_keys=["session_date", "utm_source"],
         summarize=daily_traffic,
+        is_log=True,
     )
     revisions.create_if_missing(visits(sessions).schema)
 
@@ -36,7 +38,7 @@ def keep_session_traffic(sessions: DataFrame, folder: str, interval: str | None
 
 
 def keep_last_click_revenue(
-    orders: DataFrame, sessions: DataFrame, lines: DataFrame, folder: str, interval: str | None = None
+    orders: DataFrame, sessions: DataFrame, lines_of: LinesOf, folder: str, interval: str | None = None
 ) -> LiveResult:
     """Keep last-click orders and revenue per day and source, from two streams that arrive in any order.
 
@@ -49,18 +51,19 @@ def keep_last_click_revenue(
 
     def ledger_rows(batch: DataFrame) -> DataFrame:
         new_orders = batch.where("is_order")
-        ordered = attribution.orders_by_session(new_orders, order_financials(narrow_lines(lines, new_orders)))
+        ordered = attribution.orders_by_session(new_orders, order_financials(lines_of(new_orders)))
         return stacked([ordered, attribution.sources_by_session(batch.where("not is_order"))])
 
     revisions = Revisions(
-        detail=KeyedTable(spark, f"{folder}/session_ledger", _LEDGER_KEY),
+        detail=KeyedTable(spark, f"{folder}/session_ledger", ["session_id"]),
         scope=["session_id"],
         merge=lambda ledger: summed(ledger, _LEDGER_KEY),
         summary=Table(spark, f"{folder}/source_revenue"),
         summary_keys=attribution.CREDIT_KEY,
         summarize=_credits,
+        is_log=True,
     )
-    revisions.create_if_missing(ledger_rows(events).schema)
+    revisions.create_if_missing(ledger_rows(no_rows_of(events)).schema)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         revisions.take(ledger_rows(batch), batch_id)
