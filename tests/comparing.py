@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillroll.plans.definitions import sql_definition
 from tillroll.sources.schemas import INPUT_SCHEMAS
 
-SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:

@@ -7,7 +7,6 @@ import pytest
 from tests.comparing import assert_matches_definition
 from tillroll import cli
 from tillroll.plans.catalog import JOBS
-from tillroll.sources.tables import Table
 
 
 @pytest.fixture(autouse=True)
@@ -32,7 +31,7 @@ def test_shares_and_correlations_are_rounded_for_reading(worked_shop, capsys):
 
 def test_tables_and_results_go_where_they_are_asked_to(spark, worked_shop, tmp_path):
     cli.main(["finance_mart", worked_shop, f"--output-dir={tmp_path}", f"--save-parquet={tmp_path}/result"])
-    assert Table(spark, f"{tmp_path}/mart_finance_dashboard").read().count() == 7
+    assert spark.read.parquet(f"{tmp_path}/mart_finance_dashboard").count() == 7
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/result"), worked_shop, "finance_mart")
 
 

@@ -1,5 +1,6 @@
 """Building the warehouse, failing to, and reading it."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_matches_definition
 from tests.settings import spark_settings
 from tests.shops import worked_example, write_shop
-from tillroll.plans import staging, warehouse
+from tests.watching import recorded_plans
+from tillroll.plans import layers, staging, warehouse
+from tillroll.plans.catalog import JOBS
 from tillroll.plans.segments import SEGMENT_EXPORT
 from tillroll.plans.shop import Shop, report
 from tillroll.sources.csv_files import CsvExport
@@ -42,15 +45,62 @@ def shop_with_column(folder: Path, table: str, column: str, text: str | None) ->
 
 
 def test_a_rebuild_publishes_only_the_new_input(spark, messy_shop, worked_shop, tmp_path):
-    warehouse.build_warehouse(spark, messy_shop, str(tmp_path), database="shop")
-    summary = warehouse.build_warehouse(spark, worked_shop, str(tmp_path), database="shop")
+    location = f"{tmp_path}/the shop's warehouse"
+    warehouse.build_warehouse(spark, messy_shop, location)
+    summary = warehouse.build_warehouse(spark, worked_shop, location)
     assert_matches_definition(summary, worked_shop, "build_warehouse")
-    reopened = warehouse.Warehouse(spark.newSession(), worked_shop, str(tmp_path))
+    later = spark.newSession()
+    warehouse.Warehouse.open(later, location).attach("reopened")
     for model, definition in DEFINITIONS.items():
-        assert_matches_definition(report(spark.table(model)), worked_shop, definition)
-        assert_matches_definition(report(reopened.read(model)), worked_shop, definition)
-        if not model.startswith("stg_"):
-            assert_matches_definition(report(reopened.spark.table(f"shop.{model}")), worked_shop, definition)
+        layer = layers.MODELS[model].layer
+        found = [later.table(f"{namespace}_{layer}.{model}") for namespace in ("ecommerce", "reopened")]
+        if layer != layers.STAGING:
+            found.append(later.read.parquet(f"{location}/{model}").drop("order_month"))
+        for rows in found:
+            assert_matches_definition(report(rows), worked_shop, definition)
+
+
+def test_a_mart_rebuilt_or_refreshed_alone_shows_under_the_same_name(
+    spark, messy_shop, worked_shop, tmp_path
+):
+    warehouse.build_warehouse(spark, worked_shop, str(tmp_path))
+    dashboard_session = spark.newSession()
+    for job in ("finance_mart", "refresh_finance_mart"):
+        JOBS[job](spark, messy_shop, str(tmp_path))
+        by_name = dashboard_session.table("ecommerce_marts.mart_finance_dashboard")
+        assert_matches_definition(report(by_name), messy_shop, job)
+
+
+def test_reports_on_a_warehouse_never_read_the_raw_lines(spark, messy_shop, tmp_path):
+    warehouse.build_warehouse(spark, messy_shop, str(tmp_path))
+    for job in (
+        "finance_summary",
+        "channel_roas",
+        "multi_touch_attribution",
+        "cohort_retention",
+        "finance_mart",
+        "build_dashboard",
+    ):
+        with recorded_plans() as plans:
+            assert_matches_definition(JOBS[job](spark, str(tmp_path)), messy_shop, job)
+        assert not any("unit_price_paid_ttc" in plan for plan in plans)
+
+
+def test_the_dashboard_names_a_missing_model_and_keeps_its_pages(spark, worked_shop, tmp_path):
+    crm = JOBS["build_dashboard"](spark, worked_shop, f"{tmp_path}/out").where("page = 'crm'").count()
+    (tmp_path / "out" / layers.ATTRIBUTION_MART).rename(tmp_path / "elsewhere")
+    with pytest.raises(warehouse.ModelUnavailable, match=layers.ATTRIBUTION_MART):
+        JOBS["build_dashboard"](spark, worked_shop, f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/dashboard_crm").count() == crm > 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job, tables", [("build_warehouse", 2), ("raw_quality_checks", 7)])
+def test_each_table_is_sampled_for_hot_keys_once(spark, messy_shop, job, tables):
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans() as plans:
+        JOBS[job](spark, messy_shop)
+    sampled = [re.search(r"(raw_\w+)\.parquet", plan)[1] for plan in plans if "Sample " in plan]
+    assert len(sampled) == len(set(sampled)) == tables
 
 
 def test_a_failed_model_stops_only_its_dependants(spark, messy_shop, worked_shop, tmp_path):
@@ -60,10 +110,10 @@ def test_a_failed_model_stops_only_its_dependants(spark, messy_shop, worked_shop
     with pytest.raises(warehouse.BuildFailed, match="cannot hold the value many") as failure:
         warehouse.build_warehouse(spark, broken, location)
     assert list(failure.value.errors) == ["stg_web_sessions"]
-    assert failure.value.skipped == [warehouse.ATTRIBUTION_MART]
+    assert failure.value.skipped == [layers.ATTRIBUTION_MART]
 
     stored = warehouse.Warehouse(spark, broken, location)
-    for model, shop in ((warehouse.ATTRIBUTION_MART, messy_shop), (warehouse.FINANCE_MART, worked_shop)):
+    for model, shop in ((layers.ATTRIBUTION_MART, messy_shop), (layers.FINANCE_MART, worked_shop)):
         assert_matches_definition(report(stored.read(model)), shop, DEFINITIONS[model])
     restarted = warehouse.build_warehouse(spark, worked_shop, location)
     assert_matches_definition(restarted, worked_shop, "build_warehouse")
@@ -92,7 +142,7 @@ def test_staging_casts_what_it_can_and_fails_on_the_rest(spark, tmp_path, ansi):
 def test_the_analyses_read_the_stored_warehouse(spark, worked_shop, tmp_path):
     with pytest.raises(warehouse.ModelUnavailable, match="int_order_items_enriched"):
         warehouse.run_statistical_analyses(spark, worked_shop, str(tmp_path))
-    warehouse.Warehouse(spark, worked_shop, str(tmp_path)).build([warehouse.LINES])
+    warehouse.Warehouse(spark, worked_shop, str(tmp_path)).build([layers.LINES])
     with pytest.raises(warehouse.ModelUnavailable, match="stg_orders"):
         warehouse.run_statistical_analyses(spark, f"{tmp_path}/nowhere", str(tmp_path))
 

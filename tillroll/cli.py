@@ -12,7 +12,7 @@ from tillroll.sources.csv_files import write_csv
 
 _OPTION_HELP = {
     "output_dir": "folder for the job's tables (default: a new one under spark.checkpoint.dir)",
-    "database": "catalog database to register the tables in",
+    "namespace": "how the catalog's namespaces for the three layers begin (default: ecommerce)",
 }
 _PERCENTAGES = ("share", "_rate", "_probability")
 
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=job.__doc__)
-        command.add_argument("data_dir", help="folder with the input tables")
+        command.add_argument("data_dir", help="folder with the input tables, or with a warehouse")
         for option in job_options(job):
             command.add_argument(f"--{option.replace('_', '-')}", help=_OPTION_HELP.get(option))
         destination = command.add_mutually_exclusive_group()

@@ -66,6 +66,13 @@ def daily_source_revenue(orders: DataFrame, sessions: DataFrame, order_totals: D
     return credit_sessions(orders_by_session(orders, order_totals), sources_by_session(sessions))
 
 
+def daily_credits(attribution_mart: DataFrame) -> DataFrame:
+    """The same from the stored result of ``last_click_attribution``."""
+    return attribution_mart.groupBy(*CREDIT_KEY).agg(
+        F.count("*").alias("credited_orders"), total("order_revenue_ht_eur").alias("revenue_ht")
+    )
+
+
 def tracking_coverage(orders: DataFrame, sessions: DataFrame, order_totals: DataFrame) -> DataFrame:
     """Distinct orders and their revenue per month by how far ``tracking`` followed them.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio, total
 from tillroll.operators.finance import is_delivered, line_financials, line_survives, orders_of_known_customers
 from tillroll.operators.skew import skew_join
+from tillroll.session import checkpointed
 
 
 def top_products_by_margin(lines: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
@@ -36,6 +37,47 @@ def top_products_by_margin(lines: DataFrame, products: DataFrame, places: int =
     )
 
 
+def products_bought_together(
+    orders: DataFrame, items: DataFrame, products: DataFrame, places: int = 10
+) -> DataFrame:
+    """Each product's first ``places`` companions by the baskets they share. Ties go to the lower id.
+
+    A basket is the set of known products on a delivered order's surviving lines, so the catalogue bounds
+    its size. Its pairs are counted where it lies, and only the counts are shuffled.
+    """
+    known = skew_join(items.where(line_survives()), products, "product_id", "semi", sample=items)
+    baskets = checkpointed(
+        known.groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("basket"))
+        .join(orders.where(is_delivered()).select("order_id").distinct(), "order_id", "semi")
+        .select("basket")
+    )
+    members = baskets.withColumn("product_id", F.explode("basket"))
+    holding = members.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    by_number = F.col("companion_id").try_cast("decimal(38, 0)").asc_nulls_last()
+    preference = [F.desc("shared_baskets"), by_number, "companion_id"]
+    most_shared = Window.partitionBy("product_id").orderBy(*preference)
+    confidence = ratio("shared_baskets", "baskets")
+    return (
+        members.withColumn("companion_id", F.explode("basket"))
+        .where(F.col("product_id") != F.col("companion_id"))
+        .groupBy("product_id", "companion_id")
+        .agg(F.count("*").alias("shared_baskets"))
+        .withColumn("companion_rank", F.row_number().over(most_shared))
+        .where(F.col("companion_rank") <= places)
+        .join(holding, "product_id")
+        .join(holding.toDF("companion_id", "companion_baskets"), "companion_id")
+        .select(
+            "product_id",
+            "companion_id",
+            F.col("companion_rank").cast("long"),
+            "shared_baskets",
+            confidence.alias("confidence"),
+            ratio(confidence * baskets.count(), "companion_baskets").alias("lift"),
+        )
+    )
+
+
 def discount_code_performance(
     orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -1,9 +1,13 @@
 """Changes to orders, which can arrive late, twice and out of order."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
+from tillroll.session import checkpointed
 
 CHANGE_COLUMNS = ("changed_at", "change_id", "is_deleted")
 
@@ -19,14 +23,14 @@ def first_versions(orders: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, key: Sequence[str] = ("order_id",)) -> DataFrame:
     """The newest version of each order: the latest ``changed_at``, then the highest ``change_id``.
 
     A deletion stays as a row, so that an older change arriving later cannot revive the order.
     """
-    details = [name for name in versions.columns if name != "order_id"]
+    details = [name for name in versions.columns if name not in key]
     newest = F.max_by(F.struct(*details), F.struct("changed_at", "change_id"))
-    return versions.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
+    return versions.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
 def live_orders(versions: DataFrame) -> DataFrame:
@@ -34,6 +38,59 @@ def live_orders(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted")).drop(*CHANGE_COLUMNS)
 
 
+def distinct_states(versions: DataFrame) -> DataFrame:
+    """One row per order and moment: of changes at the same time, that with the highest ``change_id``."""
+    return latest_versions(versions, ["order_id", "changed_at"]).select(*versions.columns)
+
+
+def opening_versions(unchanged: DataFrame) -> DataFrame:
+    """``order_versions`` of ``first_versions``, which needs no window."""
+    orders, always = live_orders(unchanged), F.lit(None).cast("timestamp_ntz")
+    period = [F.lit(1).cast("long").alias("version"), always.alias("valid_from"), always.alias("valid_to")]
+    return orders.select("order_id", *period, *orders.columns[1:])
+
+
+def order_versions(states: DataFrame) -> DataFrame:
+    """One row per longest run of ``distinct_states`` in which an order exists with equal fields.
+
+    Versions count from 1. One holds from ``valid_from`` up to ``valid_to``, where null is open-ended. States
+    are compared within each hour first and the hours then, so that even an order which a faulty system
+    changes without pause is never sorted in one task.
+    """
+    state, moment = F.col("state"), F.col("changed_at")
+    in_hour = Window.partitionBy("order_id", "hour").orderBy(moment)
+    # The raw order has no time, and lies in an hour before all others.
+    hour = F.coalesce(F.timestamp_diff("HOUR", F.to_timestamp_ntz(F.lit("0001-01-01")), moment), F.lit(-1))
+    fields = F.when(~F.col("is_deleted"), F.struct(*live_orders(states).columns[1:]))
+    # A turn is a state that differs from the one before. Whether an hour opens with one is settled later.
+    turns = checkpointed(
+        states.select("order_id", moment, hour.alias("hour"), fields.alias("state"))
+        .withColumns({"opens_hour": F.row_number().over(in_hour) == 1, "before": F.lag(state).over(in_hour)})
+        .where(F.col("opens_hour") | ~state.eqNullSafe(F.col("before")))
+        .drop("before")
+    )
+    period = {
+        "version": F.col("earlier_versions") + F.count(state).over(in_hour),
+        "valid_from": moment,
+        "valid_to": F.coalesce(F.lead(moment).over(in_hour), "next_turn"),
+    }
+    return (
+        turns.join(_linked_hours(turns), ["order_id", "hour"])
+        .where(~F.col("opens_hour") | F.col("opens_with_turn"))
+        .withColumns(period)
+        .where(state.isNotNull())
+        .select("order_id", *period, "state.*")
+    )
+
+
+def orders_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The staged orders as they stood at a moment, from their ``order_versions``."""
+    at = F.to_timestamp_ntz(F.lit(moment.isoformat()))
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= at)
+    still_holds = F.isnull("valid_to") | (at < F.col("valid_to"))
+    return history.where(has_begun & still_holds).drop("version", "valid_from", "valid_to")
+
+
 def status_counts(versions: DataFrame) -> DataFrame:
     """Remaining orders per month and status, and how many of them have been changed."""
     return (
@@ -41,3 +98,31 @@ def status_counts(versions: DataFrame) -> DataFrame:
         .groupBy(month_start("order_date").alias("order_month"), "order_status")
         .agg(F.count("*").alias("orders"), F.count("change_id").alias("changed_orders"))
     )
+
+
+def _linked_hours(turns: DataFrame) -> DataFrame:
+    """For each hour of an order: whether it opens with a turn, the versions before it and the turn after."""
+    state, moment, is_inner = F.col("state"), F.col("changed_at"), ~F.col("opens_hour")
+    forwards = Window.partitionBy("order_id").orderBy("hour")
+    backwards = Window.partitionBy("order_id").orderBy(F.desc("hour"))
+    is_turn = F.col("opens_with_turn")
+    starts = F.col("inner_starts") + (is_turn & F.isnotnull("first_state")).cast("long")
+    first_turn = F.when(is_turn, F.col("first_moment")).otherwise(F.col("first_inner_turn"))
+    return (
+        turns.groupBy("order_id", "hour")
+        .agg(
+            F.min_by(state, F.struct(moment)).alias("first_state"),
+            F.max_by(state, F.struct(moment)).alias("last_state"),
+            F.min(moment).alias("first_moment"),
+            F.min(F.when(is_inner, moment)).alias("first_inner_turn"),
+            F.count_if(is_inner & state.isNotNull()).alias("inner_starts"),
+        )
+        .withColumn("opens_with_turn", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(forwards)))
+        .select(
+            "order_id",
+            "hour",
+            is_turn,
+            (F.sum(starts).over(forwards) - starts).alias("earlier_versions"),
+            F.min(first_turn).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("next_turn"),
+        )
+    )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.plans import (
+    dashboard,
     finance,
     ingest,
     live,
@@ -18,7 +19,8 @@ from tillroll.plans import (
     warehouse,
 )
 
-MODULES = (ingest, staging, warehouse, updates, finance, marketing, retention, segments, predictions, live)
+WAREHOUSING = (ingest, staging, warehouse, updates, dashboard)
+MODULES = (*WAREHOUSING, finance, marketing, retention, segments, predictions, live)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import catalogue, failures, finance, ranking, vat
+from tillroll.plans.layers import FINANCE_MART, LINES, ORDER_TOTALS
 from tillroll.plans.shop import Shop, materialize, report
-from tillroll.plans.warehouse import FINANCE_MART, LINES, ORDER_TOTALS
 from tillroll.session import checkpointed
 
 
@@ -13,7 +13,7 @@ def line_financials(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Every line stays, whatever its status. This table is the base of all other amounts.
     """
-    return report(materialize(Shop(spark, data_dir).lines, output_dir, LINES))
+    return report(Shop(spark, data_dir).store(LINES, output_dir))
 
 
 def order_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def order_financials(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Lines without a status are left out too, and an order with no line left has no row.
     """
-    return report(materialize(Shop(spark, data_dir).order_totals, output_dir, ORDER_TOTALS))
+    return report(Shop(spark, data_dir).store(ORDER_TOTALS, output_dir))
 
 
 def finance_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def finance_mart(spark: SparkSession, data_dir: str, output_dir: str | None = No
     One row per order row, of any status, that has a known customer and a surviving line. It feeds the finance
     dashboard.
     """
-    return report(materialize(Shop(spark, data_dir).finance_mart, output_dir, FINANCE_MART))
+    return report(Shop(spark, data_dir).store(FINANCE_MART, output_dir))
 
 
 def finance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,16 @@ def top_products_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(catalogue.top_products_by_margin(shop.lines, shop.products))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought together with each product, for cross-selling.
+
+    ``confidence`` is the share of the product's delivered baskets that hold the companion too, and ``lift``
+    how many times more that is than chance.
+    """
+    shop = Shop(spark, data_dir)
+    return catalogue.products_bought_together(shop.orders, shop.items, shop.products)
+
+
 def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount code gives away, and the revenue and margin that remain.
 

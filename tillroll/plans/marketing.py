@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import advertising, attribution, correlation, email, estimates, journeys, sessions
 from tillroll.operators.frames import stacked
-from tillroll.plans.shop import Shop, materialize, output_folder, report
-from tillroll.plans.warehouse import ATTRIBUTION_MART
+from tillroll.plans.layers import ATTRIBUTION_MART
+from tillroll.plans.shop import Shop, output_folder, report
 from tillroll.sources.tables import route_rows
 
 
@@ -56,9 +56,7 @@ def last_click_attribution(spark: SparkSession, data_dir: str, output_dir: str |
 
     Orders of any status count, and untracked ones as direct traffic. It feeds the advertising dashboard.
     """
-    shop = Shop(spark, data_dir)
-    mart = attribution.last_click_attribution(shop.orders, shop.sessions, shop.order_totals)
-    return report(materialize(mart, output_dir, ATTRIBUTION_MART))
+    return report(Shop(spark, data_dir).store(ATTRIBUTION_MART, output_dir))
 
 
 def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

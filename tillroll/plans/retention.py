@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cohorts, customers, estimates
-from tillroll.plans.shop import Shop, materialize, report
-from tillroll.plans.warehouse import CUSTOMER_MART
+from tillroll.plans.layers import CUSTOMER_MART
+from tillroll.plans.shop import Shop, report
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -12,7 +12,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str, output_dir: str
 
     One row per customer, non-buyers included. The value is what they have spent so far, not a forecast.
     """
-    return report(materialize(Shop(spark, data_dir).customer_mart, output_dir, CUSTOMER_MART))
+    return report(Shop(spark, data_dir).store(CUSTOMER_MART, output_dir))
 
 
 def lifetime_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

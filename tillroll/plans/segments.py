@@ -1,13 +1,16 @@
 """Jobs that rank and segment buyers by recency, frequency and spend."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import estimates, rfm
-from tillroll.plans.shop import Shop, output_folder, report
+from tillroll.operators import estimates, profiles, rfm
+from tillroll.plans.shop import Shop, materialize, output_folder, report
 from tillroll.rules import FIVE_SEGMENTS
 from tillroll.sources.csv_files import CsvExport
+from tillroll.sources.published import Partitioning
 
 SEGMENT_EXPORT = "rfm_segments_csv"
+PROFILES, MAILING_LISTS = "crm_customer_profiles", "mailing_lists_csv"
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def rfm_five_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers divide among the four segments, largest first."""
-    return rfm.segment_shares(rfm.segment_buyers(Shop(spark, data_dir).delivered))
+    return rfm.segment_shares(rfm.buyer_segments(Shop(spark, data_dir).delivered))
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +85,22 @@ def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_quartile_edges(rfm.rfm_metrics(Shop(spark, data_dir).delivered))
 
 
+def crm_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every customer's CRM profile, and export each segment's mailing list as CSV.
+
+    A profile has the segment, lifetime value, favourite category, visits and email standing. The lists in
+    ``mailing_lists_csv``, a subfolder for each segment, leave out everyone who unsubscribed or bounced.
+    """
+    shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir)
+    segments = rfm.buyer_segments(shop.delivered)
+    categories = profiles.top_categories(shop.orders, shop.lines, shop.products)
+    rows = profiles.customer_profiles(shop.customer_mart, segments, categories, shop.sessions, shop.emails)
+    stored = materialize(rows, folder, PROFILES)
+    by_segment = Partitioning("list", F.regexp_replace(rfm.SEGMENT, "[^A-Za-z]+", "_"))
+    CsvExport(spark, f"{folder}/{MAILING_LISTS}", by_segment).replace(profiles.mailable(stored))
+    return report(stored)
+
+
 def export_segments(segments: DataFrame, folder: str) -> None:
     """Replace the CRM's CSV export with ``segments``, ordered by customer id."""
     in_order = segments.orderBy(segments["customer_id"].cast("string"))

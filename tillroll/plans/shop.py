@@ -2,22 +2,40 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.operators import advertising, attribution, customers, finance, staging
+from tillroll.operators.lookups import near_ids
+from tillroll.plans import layers
 from tillroll.session import fresh_folder
-from tillroll.sources.inputs import scan_table
-from tillroll.sources.tables import Table
+from tillroll.sources.inputs import SchemaError, scan_table
+from tillroll.sources.published import PublishedTable
+from tillroll.sources.tables import MissingTable
+
+
+class ModelUnavailable(LookupError):
+    """A warehouse's model cannot be read: it was never built, or its raw table is missing or malformed."""
+
+
+def _model(name: str) -> property:
+    return property(lambda shop: shop.read(name), doc=f"The model ``{name}``.")
 
 
 class Shop:
-    """Staged tables and models over the input tables in ``data_dir``. Each is made on first use."""
+    """Staged tables and models, each made on first use.
+
+    ``data_dir`` holds either the input tables, from which everything is computed, or a warehouse. Then its
+    stored line amounts, order totals and marts are read instead.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        raw_dir = layers.raw_layer_of(spark, data_dir)
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = raw_dir or data_dir
+        self.warehouse_dir = data_dir if raw_dir else None
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -25,63 +43,69 @@ class Shop:
             self._opened[name] = scan_table(self.spark, self.data_dir, name)
         return self._opened[name]
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        return staging.stage_customers(self.table("raw_customers"))
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return staging.stage_products(self.table("raw_products"))
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        return staging.stage_orders(self.table("raw_orders"))
-
-    @cached_property
-    def items(self) -> DataFrame:
-        return staging.stage_order_items(self.table("raw_order_items"))
-
-    @cached_property
-    def sessions(self) -> DataFrame:
-        return staging.stage_web_sessions(self.table("raw_web_sessions"))
+    def read(self, name: str) -> DataFrame:
+        """A model of ``layers.MODELS``."""
+        if name not in self._opened:
+            self._opened[name] = self._published(name) if self.warehouse_dir else self.compute(name)
+        return self._opened[name]
 
-    @cached_property
-    def marketing(self) -> DataFrame:
-        return staging.stage_marketing(self.table("raw_marketing_performance"))
+    def compute(self, name: str) -> DataFrame:
+        """A model worked out from its inputs, even if it is stored."""
+        model = layers.MODELS[name]
+        return model.build(*map(self.table if model.layer == layers.STAGING else self.read, model.inputs))
+
+    def store(self, name: str, output_dir: str | None = None) -> DataFrame:
+        """Rebuild a model's table in ``output_dir``, or else in the warehouse, and return it as stored."""
+        folder = output_folder(self.spark, output_dir or self.warehouse_dir)
+        table = layers.model_table(self.spark, folder, name)
+        table.replace(self.compute(name))
+        self._opened[name] = table.read()
+        return self._opened[name]
 
-    @cached_property
-    def emails(self) -> DataFrame:
-        return staging.stage_email(self.table("raw_email_engagement"))
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """The lines of a batch of orders, perhaps with others, from only the row groups that hold any."""
+        ids = orders.select("order_id")
+        if self.warehouse_dir:
+            return finance.narrow_lines(near_ids(self.lines, "order_id", ids), ids)
+        items = staging.stage_order_items(near_ids(self.table("raw_order_items"), "order_id", ids))
+        return finance.narrow_lines(finance.line_financials(items), ids)
 
     @cached_property
     def order_changes(self) -> DataFrame:
         return staging.stage_order_changes(self.table("order_changes"))
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        return finance.line_financials(self.items)
-
-    @cached_property
-    def order_totals(self) -> DataFrame:
-        return finance.order_financials(self.lines)
-
-    @cached_property
-    def finance_mart(self) -> DataFrame:
-        return finance.finance_mart(self.orders, self.order_totals, self.customers)
-
-    @cached_property
-    def customer_mart(self) -> DataFrame:
-        return customers.customer_lifetime_value(self.customers, self.orders, self.order_totals)
-
     @cached_property
     def delivered(self) -> DataFrame:
         return customers.delivered_order_values(self.orders, self.lines, self.customers)
 
     @cached_property
     def channel_revenue(self) -> DataFrame:
-        by_source = attribution.daily_source_revenue(self.orders, self.sessions, self.order_totals)
+        if self.warehouse_dir:
+            by_source = attribution.daily_credits(self.read(layers.ATTRIBUTION_MART))
+        else:
+            by_source = attribution.daily_source_revenue(self.orders, self.sessions, self.order_totals)
         return advertising.daily_channel_revenue(by_source, self.table("channel_map"))
 
+    def _published(self, name: str) -> DataFrame:
+        try:
+            if name in layers.STORED_MODELS:
+                return layers.model_table(self.spark, self.warehouse_dir, name).read()
+            return self.compute(name)
+        except (AnalysisException, MissingTable, SchemaError) as error:
+            raise ModelUnavailable(f"the model {name} cannot be read: {error}") from error
+
+    customers = _model("stg_customers")
+    products = _model("stg_products")
+    orders = _model("stg_orders")
+    items = _model("stg_order_items")
+    sessions = _model("stg_web_sessions")
+    marketing = _model("stg_marketing_performance")
+    emails = _model("stg_email_engagement")
+    lines = _model(layers.LINES)
+    order_totals = _model(layers.ORDER_TOTALS)
+    finance_mart = _model(layers.FINANCE_MART)
+    customer_mart = _model(layers.CUSTOMER_MART)
+
 
 def report(frame: DataFrame) -> DataFrame:
     """A job's result: exact decimal amounts become the floating-point numbers that BI tools expect."""
@@ -96,7 +120,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` with ``frame``, and return the rows as stored."""
     spark = frame.sparkSession
-    table = Table(spark, f"{output_folder(spark, output_dir)}/{name}")
+    table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/{name}")
     table.replace(frame)
     return table.read()
 

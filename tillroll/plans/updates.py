@@ -1,18 +1,23 @@
-"""Jobs that bring stored tables up to date with order changes, without rebuilding them."""
+"""Jobs that bring stored tables up to date with new exports and order changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, finance
-from tillroll.operators.frames import differing_rows
-from tillroll.operators.skew import skew_join
+from tillroll.plans import layers
+from tillroll.plans.raw_layer import RawLayer, replace_orders
 from tillroll.plans.shop import Shop, output_folder, report
-from tillroll.session import checkpointed
+from tillroll.plans.warehouse import NAMESPACE, Warehouse
+from tillroll.session import checkpointed, literal_frame
 from tillroll.sources.keyed_tables import KeyedTable
-from tillroll.sources.tables import Table
+from tillroll.sources.published import PublishedTable
 
 CURRENT_ORDERS = "current_orders"
-MONTHLY_FINANCE_MART = "mart_finance_by_month"
+ORDER_STATES, ORDER_HISTORY = "order_states", "order_history"
+REFRESH_REPORT = "refresh_report"
+
+_REPORT_SCHEMA = """phase string, namespace string, model string, row_count long, revenue_ht double,
+    margin double, raw_version long"""
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,37 +29,95 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     shop = Shop(spark, data_dir)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/{CURRENT_ORDERS}", ["order_id"])
     if not table.exists():
-        table.replace(changes.first_versions(shop.orders))
+        table.fill(changes.first_versions(shop.orders))
     # An order that was never changed loses to any change, so only changed rows have to be looked up.
     stored = table.lookup(shop.order_changes.select("order_id").distinct()).where(F.isnotnull("change_id"))
     table.upsert(changes.latest_versions(stored.unionByName(shop.order_changes)))
     return report(changes.live_orders(table.read()))
 
 
+def order_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of every order with the period in which it held, to reproduce past figures.
+
+    The first run stores the raw orders as first versions. ``order_states`` also keeps the changes that
+    altered nothing, because a late change can arrive between them. So changes may be merged again, or in
+    any order, with the same outcome. ``changes.orders_as_of`` reads the orders of a past moment.
+    """
+    shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir)
+    states = KeyedTable(spark, f"{folder}/{ORDER_STATES}", ["order_id"])
+    history = KeyedTable(spark, f"{folder}/{ORDER_HISTORY}", ["order_id"])
+    if not history.exists():
+        states.fill(changes.first_versions(shop.orders))
+        history.fill(changes.opening_versions(states.read()))
+    changed = checkpointed(shop.order_changes.select("order_id").distinct())
+    merged = checkpointed(changes.distinct_states(states.lookup(changed).unionByName(shop.order_changes)))
+    states.upsert(merged, replacing=changed)
+    history.upsert(changes.order_versions(merged), replacing=changed)
+    return report(history.read())
+
+
 def refresh_finance_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply order changes to the stored finance mart, rewriting only the months they leave or enter.
 
-    The first run starts the mart from the raw tables. ``order_changes`` must hold all changes since then;
-    those that the mart already reflects cause no rewrite.
+    If ``output_dir`` has no finance mart yet, it is built first. ``order_changes`` must hold all changes
+    since the mart was built; those that it already reflects cause no rewrite.
     """
     shop = Shop(spark, data_dir)
-    mart = Table(spark, f"{output_folder(spark, output_dir)}/{MONTHLY_FINANCE_MART}")
+    folder = output_folder(spark, output_dir or shop.warehouse_dir)
+    mart = layers.model_table(spark, folder, layers.FINANCE_MART)
     if not mart.exists():
-        mart.replace_partitions(shop.finance_mart, _month_label())
-
+        shop.store(layers.FINANCE_MART, folder)
     winners = checkpointed(changes.latest_versions(shop.order_changes))
-    changed = winners.select("order_id")
-    totals = finance.order_financials(finance.narrow_lines(shop.lines, changed))
-    entering = checkpointed(finance.finance_mart(changes.live_orders(winners), totals, shop.customers))
-    leaving = skew_join(mart.read(), changed, "order_id", "semi")
-    out_of_date = differing_rows(entering, leaving).select(_month_label()).distinct()
-    months = {label for (label,) in out_of_date.collect()}
-    if months:
-        staying = skew_join(mart.read(months), changed, "order_id", "anti")
-        rewritten = staying.unionByName(entering.where(_month_label().isin(*months)))
-        mart.replace_partitions(rewritten, _month_label(), only=months)
+    totals = finance.order_financials(shop.lines_of(winners))
+    entering = finance.finance_mart(changes.live_orders(winners), totals, shop.customers)
+    replace_orders(mart, winners.select("order_id"), lambda _: entering)
     return report(mart.read())
 
 
-def _month_label() -> Column:
-    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Carry new CSV exports and order changes through the warehouse's own raw layer into all its models.
+
+    The first run copies the raw tables into ``output_dir`` and builds on them. Every run then delivers
+    ``landing_csv`` and ``order_changes``, which the staging views show at once, and rebuilds the five tables
+    if that changed anything. Repeating a delivery, or a run that was stopped, changes no row.
+
+    Returns each model's rows, revenue and margin as a new session finds them by name: when first ``built``,
+    once the latest delivery was ``loaded``, and when the tables had been ``refreshed``.
+    """
+    source, location = Shop(spark, data_dir), output_folder(spark, output_dir)
+    raw, phases = RawLayer(spark, f"{location}/raw"), _Phases(spark, location, namespace or NAMESPACE)
+    if phases.raw_version("built") is None:
+        raw.start_from(source)
+        Warehouse(spark, raw.location, location).build()
+        phases.record("built", raw.version())
+    raw.deliver(source.table("landing_csv"), source.table("order_changes"))
+    if phases.raw_version("loaded") != raw.version():
+        phases.record("loaded", raw.version())
+    if phases.raw_version("refreshed") != raw.version():
+        Warehouse.open(spark, location).build(layers.STORED_MODELS)
+        phases.record("refreshed", raw.version())
+    return phases.table.read().drop("raw_version")
+
+
+class _Phases:
+    """The stored measurements of a warehouse's phases, which also tell a restarted run where to go on."""
+
+    def __init__(self, spark: SparkSession, location: str, namespace: str):
+        self._location, self._namespace = location, namespace
+        self.table = PublishedTable(spark, f"{location}/{REFRESH_REPORT}")
+        self.table.finish_swap()
+        self._rows = self.table.read().collect() if self.table.exists() else []
+
+    def raw_version(self, phase: str) -> int | None:
+        return next((row[-1] for row in self._rows if row[0] == phase), None)
+
+    def record(self, phase: str, raw_version: int) -> None:
+        reopened = Warehouse.open(self.table.spark.newSession(), self._location)
+        reopened.attach(self._namespace)
+        self._rows = [row for row in self._rows if row[0] != phase] + [
+            (phase, f"{self._namespace}_{layer}", model, *figures, raw_version)
+            for model, layer, *figures in reopened.summary(self._namespace).collect()
+        ]
+        self.table.replace(literal_frame(self.table.spark, self._rows, _REPORT_SCHEMA).coalesce(1))

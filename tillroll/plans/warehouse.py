@@ -1,65 +1,21 @@
 """The warehouse: staging views, intermediate tables and marts, and the analyses that read them."""
 
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import attribution, cohorts, correlation, customers, finance, rfm, staging
+from tillroll.operators import cohorts, correlation, customers, rfm, staging
 from tillroll.operators.frames import stacked
+from tillroll.plans.layers import LINES, MODELS, STAGING, STEPS, note_raw_layer, raw_layer_of
 from tillroll.plans.segments import export_segments
-from tillroll.plans.shop import Shop, output_folder, publish_view
+from tillroll.plans.shop import ModelUnavailable, Shop, output_folder, publish_view
 from tillroll.session import checkpointed, run_together
-from tillroll.sources.inputs import SchemaError
+from tillroll.sources.files import Folder
+from tillroll.sources.inputs import input_location
 from tillroll.sources.schemas import RAW_SCHEMAS
-from tillroll.sources.tables import MissingTable, Table
-
-STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
-LINES = "int_order_items_enriched"
-ORDER_TOTALS = "int_orders_financial_aggregated"
-FINANCE_MART = "mart_finance_dashboard"
-ATTRIBUTION_MART = "mart_marketing_attribution"
-CUSTOMER_MART = "mart_customer_lifetime_value"
-
-
-class Model(NamedTuple):
-    """``build`` receives the ``inputs``: a raw table for a staging view, other models for a stored table."""
-
-    layer: str
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-
-
-# Each step needs only the steps before it, so the models of a step are built at the same time.
-STEPS = (
-    {
-        "stg_customers": Model(STAGING, staging.stage_customers, ("raw_customers",)),
-        "stg_products": Model(STAGING, staging.stage_products, ("raw_products",)),
-        "stg_orders": Model(STAGING, staging.stage_orders, ("raw_orders",)),
-        "stg_order_items": Model(STAGING, staging.stage_order_items, ("raw_order_items",)),
-        "stg_web_sessions": Model(STAGING, staging.stage_web_sessions, ("raw_web_sessions",)),
-        "stg_marketing_performance": Model(STAGING, staging.stage_marketing, ("raw_marketing_performance",)),
-        "stg_email_engagement": Model(STAGING, staging.stage_email, ("raw_email_engagement",)),
-    },
-    {LINES: Model(INTERMEDIATE, finance.line_financials, ("stg_order_items",))},
-    {ORDER_TOTALS: Model(INTERMEDIATE, finance.order_financials, (LINES,))},
-    {
-        FINANCE_MART: Model(MARTS, finance.finance_mart, ("stg_orders", ORDER_TOTALS, "stg_customers")),
-        ATTRIBUTION_MART: Model(
-            MARTS, attribution.last_click_attribution, ("stg_orders", "stg_web_sessions", ORDER_TOTALS)
-        ),
-        CUSTOMER_MART: Model(
-            MARTS, customers.customer_lifetime_value, ("stg_customers", "stg_orders", ORDER_TOTALS)
-        ),
-    },
-)
-MODELS = {name: model for step in STEPS for name, model in step.items()}
-
 
-class ModelUnavailable(LookupError):
-    """A model cannot be read, because it was never built or its raw table is missing or malformed."""
+NAMESPACE = "ecommerce"
 
 
 class BuildFailed(RuntimeError):
@@ -71,25 +27,26 @@ class BuildFailed(RuntimeError):
         super().__init__(f"failed: {', '.join(errors)}; skipped: {', '.join(skipped) or 'none'}{reasons}")
 
 
-class Warehouse:
-    """The models over the raw tables in ``data_dir``, with their tables stored under ``location``."""
+class Warehouse(Shop):
+    """The models over the raw tables in ``data_dir``, with their tables stored under ``location``.
+
+    Each table is a plain Parquet folder named after its model, which always holds the current rows.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str):
-        self.spark = spark
-        self.location = location
-        self._shop = Shop(spark, data_dir)
-        self._published: dict[str, DataFrame] = {}
-
-    def read(self, name: str) -> DataFrame:
-        if name in self._published:
-            return self._published[name]
-        try:
-            return self._compute(name) if MODELS[name].layer == STAGING else self._table(name).read()
-        except (AnalysisException, MissingTable, SchemaError) as error:
-            raise ModelUnavailable(f"the model {name} cannot be read: {error}") from error
+        super().__init__(spark, data_dir)
+        self.warehouse_dir = location
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """A warehouse that was built earlier, which remembers where its raw tables lie."""
+        if raw_layer_of(spark, location) is None:
+            raise ModelUnavailable(f"no warehouse has been built at {location}")
+        return cls(spark, location, location)
 
     def build(self, names: Collection[str] = tuple(MODELS)) -> None:
-        """Rebuild the named models and publish each as a view. Whatever can be built is, despite failures."""
+        """Rebuild the named models. Whatever can be built is, despite failures."""
+        note_raw_layer(self.spark, self.warehouse_dir, self.data_dir)
         errors: dict[str, Exception] = {}
         skipped: list[str] = []
 
@@ -106,68 +63,65 @@ class Warehouse:
         if errors:
             raise BuildFailed(errors, skipped) from next(iter(errors.values()))
 
-    def register(self, database: str) -> None:
-        """Point a catalog view at each stored table, so that BI tools find it under a name that stays."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for name, model in MODELS.items():
-            if model.layer != STAGING:
-                (path,) = self._table(name).paths()
-                view = f"{_quoted(database)}.{name}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(path)}")
+    def attach(self, namespace: str = NAMESPACE) -> None:
+        """Name every model in Spark's catalog, as ``<namespace>_<layer>.<model>``.
 
-    def summary(self) -> DataFrame:
-        """Rows, net revenue and margin of every model as published."""
-        return stacked(map(self._measure, MODELS))
+        The names are views of fixed paths, so they follow every delivery, rebuild and refresh by themselves.
+        A metastore keeps them. Without one, each new application attaches the warehouse again.
+        """
+        location = Folder(self.spark, self.warehouse_dir).location
+        raw_dir = Folder(self.spark, self.data_dir).location
 
-    def _compute(self, name: str) -> DataFrame:
-        model = MODELS[name]
-        return model.build(*map(self._shop.table if model.layer == STAGING else self.read, model.inputs))
+        def create_view(name: str) -> None:
+            if MODELS[name].layer == STAGING:
+                (raw,) = MODELS[name].inputs
+                columns, path = staging.select_list(raw, self.table(raw).schema), input_location(raw_dir, raw)
+            else:
+                columns, path = self.read(name).columns, f"{location}/{name}"
+            query = f"SELECT {', '.join(columns)} FROM parquet.{_quoted(path)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_catalog_name(namespace, name)} AS {query}")
+
+        for layer in {model.layer for model in MODELS.values()}:
+            home = f"{location}/_catalog/{layer}".replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database(namespace, layer)} LOCATION '{home}'")
+        run_together(self.spark, create_view, MODELS)
+
+    def summary(self, namespace: str | None = None) -> DataFrame:
+        """Rows, net revenue and margin of every model as stored, or as found by name in a ``namespace``."""
+
+        def measure(name: str) -> DataFrame:
+            rows = self.spark.table(_catalog_name(namespace, name)) if namespace else self.read(name)
+            return _measured(name, rows)
+
+        return stacked(run_together(self.spark, measure, MODELS))
 
     def _publish(self, name: str) -> None:
-        model, rows = MODELS[name], self._compute(name)
-        if model.layer != STAGING:
-            table = self._table(name)
-            table.replace(rows)
-            rows = table.read()
-        elif not self._has_declared_types(*model.inputs):
+        if MODELS[name].layer != STAGING:
+            self.store(name)
+            return
+        rows = self.compute(name)
+        if not self._has_declared_types(*MODELS[name].inputs):
             # A view moves no data, so its casts are tried here before anything is built on it.
             rows.write.format("noop").mode("append").save()
-        self._published[name] = publish_view(rows, name)
+        self._opened[name] = publish_view(rows, name)
 
     def _has_declared_types(self, raw_name: str) -> bool:
-        found = self._shop.table(raw_name).schema
+        found = self.table(raw_name).schema
         return all(found[field.name].dataType == field.dataType for field in RAW_SCHEMAS[raw_name])
 
-    def _measure(self, name: str) -> DataFrame:
-        rows = self.read(name)
-
-        def summed(suffix: str) -> Column:
-            column = next((column for column in rows.columns if column.endswith(suffix)), None)
-            return (F.sum(column) if column else F.lit(None)).cast("double")
-
-        return rows.agg(
-            F.lit(name).alias("model"),
-            F.lit(MODELS[name].layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            summed("_ht_eur").alias("revenue_ht"),
-            summed("_margin_eur").alias("margin"),
-        )
-
-    def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
-
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Rebuild all twelve models in layer order, and report the rows, revenue and margin of each.
 
-    With a ``database``, the stored tables are also registered there in Spark's catalog.
+    They are named in Spark's catalog, in ``ecommerce_staging``, ``ecommerce_intermediate`` and
+    ``ecommerce_marts`` unless ``namespace`` says otherwise. ``output_dir`` can then be the ``data_dir`` of
+    any report, which reads the stored tables instead of pricing the lines again.
     """
     warehouse = Warehouse(spark, data_dir, output_folder(spark, output_dir))
     warehouse.build()
-    if database:
-        warehouse.register(database)
+    warehouse.attach(namespace or NAMESPACE)
     return warehouse.summary()
 
 
@@ -177,8 +131,9 @@ def run_statistical_analyses(spark: SparkSession, data_dir: str, output_dir: str
     ``output_dir`` is where ``build_warehouse`` stored its tables. Without one, the line amounts are built
     first.
     """
-    warehouse = Warehouse(spark, data_dir, output_folder(spark, output_dir))
-    if output_dir is None:
+    stored_in = output_dir or Shop(spark, data_dir).warehouse_dir
+    warehouse = Warehouse(spark, data_dir, output_folder(spark, stored_in))
+    if stored_in is None:
         warehouse.build([LINES])
     orders, lines, accounts, marketing = run_together(
         spark, warehouse.read, ("stg_orders", LINES, "stg_customers", "stg_marketing_performance")
@@ -187,7 +142,7 @@ def run_statistical_analyses(spark: SparkSession, data_dir: str, output_dir: str
     delivered = checkpointed(delivered.select(*customers.PURCHASE_COLUMNS, "signup_date"))
 
     segments = rfm.segment_buyers(delivered)
-    export_segments(segments, warehouse.location)
+    export_segments(segments, warehouse.warehouse_dir)
     series = correlation.spend_revenue_series(
         correlation.daily_revenue(delivered), correlation.daily_ad_spend(marketing)
     )
@@ -203,5 +158,27 @@ def run_statistical_analyses(spark: SparkSession, data_dir: str, output_dir: str
     return stacked(part.toDF("analysis", "label", "period", "value") for part in figures)
 
 
+def _measured(name: str, rows: DataFrame) -> DataFrame:
+    def summed(suffix: str) -> Column:
+        column = next((column for column in rows.columns if column.endswith(suffix)), None)
+        return (F.sum(column) if column else F.lit(None)).cast("double")
+
+    return rows.agg(
+        F.lit(name).alias("model"),
+        F.lit(MODELS[name].layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        summed("_ht_eur").alias("revenue_ht"),
+        summed("_margin_eur").alias("margin"),
+    )
+
+
+def _catalog_name(namespace: str, model: str) -> str:
+    return f"{_database(namespace, MODELS[model].layer)}.{model}"
+
+
+def _database(namespace: str, layer: str) -> str:
+    return _quoted(f"{namespace}_{layer}")
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
