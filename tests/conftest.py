@@ -48,6 +48,8 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

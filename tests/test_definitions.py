@@ -3,12 +3,12 @@
 import pytest
 
 from tests.comparing import assert_matches_definition
+from tests.watching import recorded_plans, unscalable_nodes
+from tillroll.operators import finance
 from tillroll.plans.catalog import JOBS
 from tillroll.plans.definitions import has_sql_definition
 
 DEFINED_JOBS = [name for name in JOBS if has_sql_definition(name)]
-# Plan nodes that would not survive a large input.
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
@@ -19,10 +19,17 @@ def test_on_the_sample_shop(spark, sample_shop, name):
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 @pytest.mark.usefixtures("as_if_large")
 def test_on_odd_rows_and_hot_keys(spark, messy_shop, name):
-    result = JOBS[name](spark, messy_shop)
-    assert_matches_definition(result, messy_shop, name)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [node for node in UNSCALABLE_NODES if node in plan] == []
+    with recorded_plans() as plans:
+        assert_matches_definition(JOBS[name](spark, messy_shop), messy_shop, name)
+    assert unscalable_nodes(plans) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_plan_check_sees_a_cross_join_behind_a_stored_table(spark, worked_shop, monkeypatch):
+    monkeypatch.setattr(finance, "skew_join", lambda left, right, key, **_: left.crossJoin(right.drop(key)))
+    with recorded_plans() as plans:
+        JOBS["finance_mart"](spark, worked_shop)
+    assert unscalable_nodes(plans) == ["CartesianProduct"]
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
