@@ -111,8 +111,15 @@ def _small_groups(members: DataFrame, min_agreement: int) -> DataFrame:
 
 
 def _crowds(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """A dense node's anchor is its most typical member: the one that lies in the most dense nodes."""
-    typical = members.withColumn("dense_nodes", F.count("*").over(Window.partitionBy("doc_id")))
-    anchor = F.max_by("doc_id", F.struct("dense_nodes", "doc_id")).alias("anchor")
-    anchors = scratch.store(typical.groupBy("node").agg(anchor))
-    return members.join(anchors, "node").select("anchor", "doc_id").distinct()
+    """Gather dense nodes around their most typical members: those that lie in the most dense nodes.
+
+    Each node follows its most typical member, and that one the most typical member of any node it is in.
+    A set on the fringe of two crowds therefore does not merge them.
+    """
+    standing = F.struct(F.count("*").over(Window.partitionBy("doc_id")).alias("dense_nodes"), "doc_id")
+    ranked = members.withColumn("standing", standing)
+    leaders = scratch.store(ranked.groupBy("node").agg(F.max("standing").alias("leader")))
+    led = scratch.store(members.join(leaders, "node").select("leader", "doc_id").distinct())
+    best_known = led.groupBy(F.col("doc_id").alias("leader_id")).agg(F.max("leader")["doc_id"].alias("anchor"))
+    following = led.join(scratch.store(best_known), F.col("leader.doc_id") == F.col("leader_id"))
+    return following.select("anchor", "doc_id").distinct()

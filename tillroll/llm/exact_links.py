@@ -47,31 +47,41 @@ def _measured(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance, scr
     def shingle(batches: Batches) -> Iterator[list]:
         for part in text_slices(batches, SLICE_BYTES):
             sets = resemblance.shingle_sets(part["text"].to_pylist())
-            yield [*part.columns[:3], [shingles.view(np.int64) for shingles in sets]]
+            yield [part["doc_id"], part["n_shingles"], [shingles.view(np.int64) for shingles in sets]]
 
-    members = crowds.join(texts, "doc_id").select("anchor", "doc_id", "n_shingles", "text")
-    sets = scratch.store(
-        map_batches(members, shingle, "anchor long, doc_id long, n_shingles long, shingles array<long>")
-    )
-    private = (
-        sets.select("anchor", "doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("anchor", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("anchor", "doc_id")
-        .agg(F.count("*").alias("n_private"))
-    )
-    anchors = scratch.store(sets.where("anchor = doc_id").select("anchor", F.col("shingles").alias("model")))
+    member_texts = texts.join(crowds, "doc_id", "semi")
+    sets = scratch.store(map_batches(member_texts, shingle, "doc_id long, n_shingles long, shingles array<long>"))
+    as_anchors = sets.select(F.col("doc_id").alias("anchor"), F.col("shingles").alias("model"))
     in_common = F.size(F.array_intersect("shingles", "model")).cast("long")
     return (
-        sets.join(anchors, "anchor")
+        crowds.join(sets, "doc_id")
+        .join(_private_shingles(sets), "doc_id", "left")
+        .join(scratch.store(as_anchors.join(crowds.select("anchor").distinct(), "anchor")), "anchor")
         .withColumn("settled", resemblance.is_linked(in_common, F.col("n_shingles"), F.size("model")))
-        .join(private, ["anchor", "doc_id"], "left")
         .withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_private"))
         .select("anchor", "doc_id", "n_shingles", "settled", "n_shared")
     )
 
 
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles each set has to itself. Most are common, so each batch first names them only once."""
+
+    def tally(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            held = batch["shingles"]
+            shingles, first, holders = np.unique(held.flatten(), return_index=True, return_counts=True)
+            yield [shingles, holders, batch["doc_id"].take(held.value_parent_indices().take(first))]
+
+    return (
+        map_batches(sets, tally, "shingle long, holders long, doc_id long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_private"))
+    )
+
+
 def _contenders(members: DataFrame, resemblance: Resemblance, scratch: Scratch) -> DataFrame:
     """The members that would be linked to some member if the two had all their shared shingles in common."""
     by_size = members.groupBy(F.col("anchor").alias("crowd"), F.col("n_shingles").alias("other_size"))
