@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tillroll.session import literal_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-ODD_TEXTS = (None, "", " \t\r\n\v\f ", "one", "ONE  two\tthree", "École été\u00a0\u2003 İ 漢字 😀 x\x00y", "a b c d e")
+ODD_TEXTS = (
+    None,
+    "",
+    " \t\r\n\v\f ",
+    "one",
+    "ONE  two\tthree",
+    "École été\u00a0\u2003 İ 漢字 😀 x\x00y",
+    "a b c d e",
+)
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
@@ -39,7 +47,9 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string"
+) -> DataFrame:
     return literal_frame(spark, rows, schema).repartition(3)
 
 

@@ -4,7 +4,14 @@ from itertools import combinations
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, frame, made_up_text, made_up_words, with_clashing_columns, with_substitutions
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    frame,
+    made_up_text,
+    made_up_words,
+    with_clashing_columns,
+    with_substitutions,
+)
 from tillroll.llm import decontamination, jobs
 from tillroll.llm.decontamination import SpacedSeeds, contamination_report, drop_contaminated, leaked_spans
 
@@ -32,7 +39,9 @@ def test_overlaps_equal_brute_force(spark, as_if_large, monkeypatch, cell_bits):
         docs.append(made_up_words(seed, seed % 3 * 4) + changed + made_up_words(-seed, seed % 5))
     texts = [enumerate(map(" ".join, side)) for side in (docs, items)]
     found = leaked_spans(frame(spark, texts[0]), frame(spark, texts[1], BENCHMARK)).collect()
-    expected = {(d, i) for d, words in enumerate(docs) for i, item in enumerate(items) if overlaps(words, item)}
+    expected = {
+        (d, i) for d, words in enumerate(docs) for i, item in enumerate(items) if overlaps(words, item)
+    }
     assert {(span.doc_id, span.item_id) for span in found} == expected
     assert 100 < len(expected) < 300
 
@@ -50,7 +59,9 @@ def test_spans_point_at_the_leaked_characters_whatever_the_case_and_punctuation(
     shouted = ",\u2014\n".join(with_substitutions(item, [9, 20])).upper()
     plain = " ".join(item[3:20])
     text = f"😀 {made_up_text(2, 80_000)} «{shouted}» {made_up_text(3, 30)} {plain}."
-    spans = leaked_spans(frame(spark, [(0, "first"), (1, text)]), frame(spark, [(5, " ".join(item))], BENCHMARK))
+    spans = leaked_spans(
+        frame(spark, [(0, "first"), (1, text)]), frame(spark, [(5, " ".join(item))], BENCHMARK)
+    )
     assert [text[span.start : span.end] for span in sorted(spans.collect())] == [shouted, plain]
 
 
@@ -67,7 +78,9 @@ def test_null_and_repeated_rows_on_both_sides(spark):
 
 def test_the_job_flags_every_document_that_quotes_an_item(spark, sample_shop):
     docs, items = (jobs.read_table(spark, sample_shop, name).collect() for name in ("documents", "benchmark"))
-    flagged = {row.doc_id for row in jobs.benchmark_contamination(spark, sample_shop).collect() if row.contaminated}
+    flagged = {
+        row.doc_id for row in jobs.benchmark_contamination(spark, sample_shop).collect() if row.contaminated
+    }
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
     assert quoting and quoting <= flagged and len(flagged) <= 1.2 * len(quoting)
 

@@ -38,7 +38,9 @@ def test_slices_keep_every_row_and_exceed_their_size_by_one_text_at_most(batches
 
 def test_running_totals_span_partitions_within_each_group(spark, as_if_large):
     chance = random.Random(0)
-    rows = [(chance.choice(["hot"] * 6 + ["cold", None]), place, chance.randint(0, 9)) for place in range(400)]
+    rows = [
+        (chance.choice(["hot"] * 6 + ["cold", None]), place, chance.randint(0, 9)) for place in range(400)
+    ]
     with scratch_tables(spark) as scratch:
         table = frame(spark, rows, "source string, place long, n long")
         found = with_total_before(table, "n", "before", ["place"], scratch, by=["source"]).collect()

@@ -13,7 +13,11 @@ from tillroll.llm import jobs
 from tillroll.llm.language import identify_languages, train_language_model
 
 LABELLED = "lang string, text string"
-SYLLABLES = {"aa": ["ka", "ti", "mo", "ra", "su"], "bb": ["ka", "é", "lo", "ri", "ne"], "cc": ["да", "ри", "мо", "ka"]}
+SYLLABLES = {
+    "aa": ["ka", "ti", "mo", "ra", "su"],
+    "bb": ["ka", "é", "lo", "ri", "ne"],
+    "cc": ["да", "ри", "мо", "ka"],
+}
 MAX_ENTRIES = 3000
 
 
@@ -21,12 +25,18 @@ def text_in(language: str, seed: int, count: int) -> str:
     return " ".join(made_up_words(seed, count, SYLLABLES[language])).capitalize() + "."
 
 
-TRAINING = [(language, text_in(language, seed, 40)) for seed, language in enumerate(["aa", "aa", "bb", "cc"] * 12)]
+TRAINING = [
+    (language, text_in(language, seed, 40)) for seed, language in enumerate(["aa", "aa", "bb", "cc"] * 12)
+]
 
 
 def features_of(word: str) -> list[list[str]]:
     padded = f" {word} "
-    return [[word], *([padded[at : at + n] for at in range(len(padded) - n + 1)] for n in (4, 3, 2)), list(word)]
+    return [
+        [word],
+        *([padded[at : at + n] for at in range(len(padded) - n + 1)] for n in (4, 3, 2)),
+        list(word),
+    ]
 
 
 def plain_chances(text: str) -> np.ndarray:
@@ -41,7 +51,9 @@ def plain_chances(text: str) -> np.ndarray:
     for word in words:
         for level, features in enumerate(features_of(word)):
             tables = [counts[language, level] for language in SYLLABLES]
-            shares = np.array([[table[feature] / table.total() for table in tables] for feature in features]).reshape(-1, 3)
+            shares = np.array(
+                [[table[feature] / table.total() for table in tables] for feature in features]
+            ).reshape(-1, 3)
             if len(known := shares[(shares >= lowest).any(axis=1)]):
                 scores += np.log(np.where(known >= lowest, known, lowest / 10)).mean(axis=0)
                 break
@@ -56,7 +68,16 @@ def model(spark):
 
 
 def test_scores_equal_a_plain_backoff_over_strings(model):
-    texts = ["ka", "KA ti", "timorasutimo", "élonerilone 42 ka", "qqлqqд", "xéx", "zzz", text_in("cc", 500, 6)]
+    texts = [
+        "ka",
+        "KA ti",
+        "timorasutimo",
+        "élonerilone 42 ka",
+        "qqлqqд",
+        "xéx",
+        "zzz",
+        text_in("cc", 500, 6),
+    ]
     assert model.languages == list(SYLLABLES) and len(model.features) <= MAX_ENTRIES
     assert model.chances(texts) == pytest.approx(np.array([plain_chances(text) for text in texts]), abs=1e-5)
 
@@ -65,8 +86,13 @@ def test_odd_texts_and_rows(spark, model):
     turning = f"{text_in('aa', 1, 20_000)} {text_in('bb', 2, 400_000)}"
     rows = [(1, None), (2, ""), (3, "12 ... 😀 \u0301"), (4, "漢字"), (5, turning), *[(None, "мо" * 50_000)] * 2]
     found = identify_languages(with_clashing_columns(frame(spark, rows), "lang", "score"), model).collect()
-    assert_same_rows([row[:2] for row in found], zip([i for i, _ in rows], ["und"] * 3 + ["aa", "bb", "cc", "cc"], strict=True))
-    assert [row.score for row in sorted(row for row in found if row.doc_id)] == pytest.approx([0, 0, 0, 1 / 3, 1])
+    assert_same_rows(
+        [row[:2] for row in found],
+        zip([i for i, _ in rows], ["und"] * 3 + ["aa", "bb", "cc", "cc"], strict=True),
+    )
+    assert [
+        row.score for row in sorted(row for row in found if row.doc_id)
+    ] == pytest.approx([0, 0, 0, 1 / 3, 1])
 
 
 def test_a_model_without_languages_determines_nothing(spark):
@@ -76,8 +102,12 @@ def test_a_model_without_languages_determines_nothing(spark):
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_shop, tmp_path):
     docs = jobs.read_table(spark, sample_shop, "documents")
-    held_out = {doc.doc_id: doc.lang for doc in docs.collect() if zlib.crc32(str(doc.doc_id).encode()) % 3 == 1}
-    misled = docs.withColumn("lang", F.when(F.col("doc_id").isin(*held_out), "wrong").otherwise(F.col("lang")))
+    held_out = {
+        doc.doc_id: doc.lang for doc in docs.collect() if zlib.crc32(str(doc.doc_id).encode()) % 3 == 1
+    }
+    misled = docs.withColumn(
+        "lang", F.when(F.col("doc_id").isin(*held_out), "wrong").otherwise(F.col("lang"))
+    )
     misled.write.parquet(str(tmp_path / "documents.parquet"))
 
     found = by_id(jobs.language_predictions(spark, str(tmp_path)))

@@ -20,7 +20,11 @@ from tillroll.llm.license_templates import NAMES, NOTICES, Template
 from tillroll.llm.licenses import license_spans, scan_licenses
 
 BASE_COLUMNS = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
-PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+PHRASES = {
+    "mit": ["mit", "license"],
+    "apache": ["apache", "license"],
+    "gpl": ["general", "public", "license"],
+}
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -29,7 +33,12 @@ def plain_words(text: str | None) -> list[str]:
 
 def base_summary(doc_id: int | None, text: str | None) -> tuple:
     words = plain_words(text)
-    found = [(at, label) for at in range(len(words)) for label, p in PHRASES.items() if words[at : at + len(p)] == p]
+    found = [
+        (at, label)
+        for at in range(len(words))
+        for label, p in PHRASES.items()
+        if words[at : at + len(p)] == p
+    ]
     starts = [at for at, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
@@ -37,10 +46,26 @@ def base_summary(doc_id: int | None, text: str | None) -> tuple:
 
 def test_base_phrases_equal_a_plain_search(spark, as_if_large):
     chance = random.Random(0)
-    pieces = ["MIT ", "mit-", "License ", "license.\n", "Apache_", "general ", "PUBLIC ", "lesser ", "é", "İ", "3 "]
+    pieces = [
+        "MIT ",
+        "mit-",
+        "License ",
+        "license.\n",
+        "Apache_",
+        "general ",
+        "PUBLIC ",
+        "lesser ",
+        "é",
+        "İ",
+        "3 ",
+    ]
     jumbles = ["".join(chance.choices(pieces, k=chance.randint(1, 80))) for _ in range(200)]
     very_long = f"{made_up_text(1, 100_000)} {'MIT license ' * 3000}general public"
-    rows = [*enumerate([*ODD_TEXTS, *jumbles, very_long]), (None, "mit license"), *[(900, "Apache License")] * 2]
+    rows = [
+        *enumerate([*ODD_TEXTS, *jumbles, very_long]),
+        (None, "mit license"),
+        *[(900, "Apache License")] * 2,
+    ]
     found = scan_licenses(with_clashing_columns(frame(spark, rows), "words", "at", "score")).collect()
     assert_same_rows([row[:6] for row in found], [base_summary(*row) for row in rows])
     assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in found)
@@ -49,7 +74,9 @@ def test_base_phrases_equal_a_plain_search(spark, as_if_large):
 
 def test_each_name_and_notice_gets_its_own_label_and_no_rival_one(spark):
     templates = [*NAMES, *NOTICES]
-    texts = [f"{made_up_text(n, 20)} {template.text} {made_up_text(-n, 9)}" for n, template in enumerate(templates)]
+    texts = [
+        f"{made_up_text(n, 20)} {template.text} {made_up_text(-n, 9)}" for n, template in enumerate(templates)
+    ]
     spans = license_spans(frame(spark, enumerate(texts))).where("not is_base")
     expected = [(n, t.label, False, 20, 19 + len(plain_words(t.text)), 1.0) for n, t in enumerate(templates)]
     assert_same_rows(spans.collect(), expected)
@@ -60,7 +87,13 @@ def test_edited_notices_are_followed_across_diagonals_and_look_alikes_are_not(sp
     # These notices are deliberately damaged for the test.
     edited = with_substitutions(words[:20], [3]) + made_up_words(1, 5) + words[20:45] + words[48:]
     in_thirds = [word for start in (46, 23, 0) for word in words[start : start + 23]]
-    texts = [edited, words + words, words[: len(words) // 2], in_thirds, with_substitutions(words, range(0, 70, 4))]
+    texts = [
+        edited,
+        words + words,
+        words[: len(words) // 2],
+        in_thirds,
+        with_substitutions(words, range(0, 70, 4)),
+    ]
     spans = sorted(license_spans(frame(spark, enumerate(map(" ".join, texts)))).collect())
     n = len(words)
     assert_same_rows(

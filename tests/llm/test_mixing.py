@@ -12,8 +12,12 @@ def reshared_targets(sizes: dict, weights: dict, total: float, epochs: int) -> d
     full: dict = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        targets = {s: (total - sum(full.values())) * weight / sum(rest.values()) for s, weight in rest.items()}
-        if not (over := {s: epochs * sizes[s] for s, target in targets.items() if target > epochs * sizes[s]}):
+        targets = {
+            s: (total - sum(full.values())) * weight / sum(rest.values()) for s, weight in rest.items()
+        }
+        if not (
+            over := {s: epochs * sizes[s] for s, target in targets.items() if target > epochs * sizes[s]}
+        ):
             return full | targets
         full |= over
 
@@ -48,7 +52,10 @@ def test_each_source_gives_exactly_its_target(spark, as_if_large, rows):
 
 def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark, rows):
     docs = frame(spark, rows, SOURCED)
-    plans = [set(plan_mix(docs.repartition(n), (1, 2, 3), seed=seed).collect()) for n, seed in ((1, 0), (7, 0), (7, 1))]
+    plans = [
+        set(plan_mix(docs.repartition(n), (1, 2, 3), seed=seed).collect())
+        for n, seed in ((1, 0), (7, 0), (7, 1))
+    ]
     assert plans[0] == plans[1] != plans[2]
 
 
@@ -69,6 +76,8 @@ def test_mixed_documents_hold_the_planned_words(spark, rows):
 
 def test_a_budget_beyond_all_epochs_takes_everything_that_often(spark):
     docs = frame(spark, [(1, "a", "x y"), (2, "b", "x y z")], SOURCED)
-    assert {row.doc_id: row.taken for row in plan_mix(docs, (1,), share=9, max_epochs=2).collect()} == {1: 4, 2: 6}
+    assert {
+        row.doc_id: row.taken for row in plan_mix(docs, (1,), share=9, max_epochs=2).collect()
+    } == {1: 4, 2: 6}
     with pytest.raises(ValueError):
         plan_mix(docs, {"a": -1})

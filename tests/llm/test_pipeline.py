@@ -49,13 +49,20 @@ def test_blank_tables_pass_through_the_pipeline(spark, blank_tables):
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path: Path):
     item = made_up_text(-1, 25)
-    clean = {i: made_up_text(10 + i, 30_000 if i == 7 else 60 + i) for i in range(90)} | {None: made_up_text(5, 50)}
+    clean = {
+        i: made_up_text(10 + i, 30_000 if i == 7 else 60 + i) for i in range(90)
+    } | {None: made_up_text(5, 50)}
     # The junk is made up for the test, by wedging symbols between words.
-    junk = {100 + i: made_up_text(200 + i, 50).replace(" ", " | ") for i in range(24)} | dict(enumerate(ODD_TEXTS, 150))
+    junk = {
+        100 + i: made_up_text(200 + i, 50).replace(" ", " | ") for i in range(24)
+    } | dict(enumerate(ODD_TEXTS, 150))
     copies = {200: clean[1], 201: clean[2].upper(), 202: f"{clean[7]} and more"}
     leaks = {300 + i: f"{made_up_text(300 + i, 90)} {item}" for i in range(3)}
     texts = clean | junk | copies | leaks
-    rows = [(i, text, None, ["a", "a", "b", "c", None][n % 5], len(text or "")) for n, (i, text) in enumerate(texts.items())]
+    rows = [
+        (i, text, None, ["a", "a", "b", "c", None][n % 5], len(text or ""))
+        for n, (i, text) in enumerate(texts.items())
+    ]
     tables = {
         "documents": rows + rows[3:4],
         "labels": [(i, int(i < 100)) for i in range(0, 124, 2)],
@@ -67,7 +74,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     shards = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
-    *filtered, mixed, _ = (spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES)
+    *filtered, mixed, _ = (
+        spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES
+    )
     columns = jobs.read_table(spark, str(tmp_path), "documents").columns
     for stage, kept in zip(filtered, (clean | copies | leaks, clean | leaks, clean), strict=True):
         assert stage.columns == columns

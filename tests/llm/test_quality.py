@@ -33,7 +33,11 @@ def test_statistics_equal_a_plain_count(spark):
     jumbles = ["".join(chance.choices(pieces, k=chance.randint(0, 90))) for _ in range(150)]
     exactly_a_fifth = f"p q r s t {made_up_text(1, 40)} p q r s t"
     very_long = f"{made_up_text(2, 150_000)}\n{made_up_text(2, 20_000)}"
-    rows = [*enumerate([*ODD_TEXTS, *jumbles, exactly_a_fifth, very_long, "x " * 50_000]), (None, "no id"), (3, "one")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *jumbles, exactly_a_fifth, very_long, "x " * 50_000]),
+        (None, "no id"),
+        (3, "one"),
+    ]
     judged = judge_quality(with_clashing_columns(frame(spark, rows), "words", "n_words", "kept"), [])
     assert_same_rows(judged.select("doc_id", *COUNTS).collect(), [(i, *counted(text)) for i, text in rows])
 
@@ -46,7 +50,11 @@ def test_planted_rules_are_recovered_from_noisy_labels(spark):
     rules = learn_rules("abcd", values[:4000], noisy[:4000])
 
     assert len(rules) <= 4 and "d" not in {c.feature for rule in rules for c in rule.conditions}
-    held_out = frame(spark, np.column_stack([values, truth])[4000:].tolist(), "a double, b double, c double, d double, bad double")
+    held_out = frame(
+        spark,
+        np.column_stack([values, truth])[4000:].tolist(),
+        "a double, b double, c double, d double, bad double",
+    )
     agreement = held_out.agg(F.avg((first_rule(rules).isNotNull() == (F.col("bad") == 1)).cast("int")))
     assert agreement.first()[0] > 0.985
     assert held_out.where(str(rules[0])).count() == held_out.where(rules[0].applies()).count()
@@ -68,7 +76,9 @@ def test_the_first_rule_that_applies_decides(spark):
 def test_learned_rules_hold_on_documents_whose_labels_were_withheld(spark, sample_shop):
     docs, labels = (jobs.read_table(spark, sample_shop, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_rows=150)
-    withheld = judge_quality(docs, rules).where("not base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    withheld = judge_quality(docs, rules).where("not base_failed").join(
+        labels.where("doc_id % 2 = 1"), "doc_id"
+    )
     outcomes = Counter((row.quality, row.kept) for row in withheld.collect())
     assert outcomes[0, False] >= 5 and outcomes[0, True] == outcomes[1, False] == 0
 

@@ -33,8 +33,14 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
 def test_rows_follow_the_curve_through_their_quantile_cells(spark, as_if_large):
     chance = random.Random(0)
     langs, sources = ["en", "en", "fr", "é", None], ["hot"] * 5 + ["a", "B", "", None]
-    rows = [(i, chance.choice(ODD_TEXTS), chance.choice(langs), chance.choice(sources), i * i % 97) for i in range(400)]
-    rows += [(7, "copy", "en", "hot", 5)] * 200 + [(None,) * 5, (900, made_up_text(0, 90_000), "fr", "a", None)]
+    rows = [
+        (i, chance.choice(ODD_TEXTS), chance.choice(langs), chance.choice(sources), i * i % 97)
+        for i in range(400)
+    ]
+    rows += [(7, "copy", "en", "hot", 5)] * 200 + [
+        (None,) * 5,
+        (900, made_up_text(0, 90_000), "fr", "a", None),
+    ]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), "rank", "row", "slot", "value")
     found = assign_shards(docs, jobs.SHARD_DIMENSIONS, shards=7, bits=4).collect()
 
@@ -44,13 +50,17 @@ def test_rows_follow_the_curve_through_their_quantile_cells(spark, as_if_large):
 
     assert_balanced_runs(found, 7)
     assert_same_rows([row[:7] for row in found], [(*row, "own rank", "own row") for row in rows])
-    assert [row.curve_index for row in found] == hilbert_index(list(map(cells, jobs.SHARD_DIMENSIONS)), 4).tolist()
+    assert [row.curve_index for row in found] == hilbert_index(
+        list(map(cells, jobs.SHARD_DIMENSIONS)), 4
+    ).tolist()
     assert_same_rows(assign_shards(docs.repartition(5), jobs.SHARD_DIMENSIONS, 7, 4).collect(), found)
 
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     chance, first_day = random.Random(1), date(2024, 1, 1)
-    rows = [(i, "text", chance.expovariate(1), first_day + timedelta(chance.randrange(300))) for i in range(4000)]
+    rows = [
+        (i, "text", chance.expovariate(1), first_day + timedelta(chance.randrange(300))) for i in range(4000)
+    ]
     docs = frame(spark, rows, "doc_id long, text string, score double, day date")
     corpus = write_shards(docs, str(tmp_path / "odd name"), ["score", "day"], shards=36)
 
@@ -69,5 +79,7 @@ def test_the_job_measures_each_text_and_copes_with_fewer_rows_than_shards(spark,
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     found = jobs.hilbert_shards(spark, str(tmp_path)).collect()
     contents = [(text or "").encode() for text in ODD_TEXTS]
-    assert_same_rows([row[:4] for row in found], [(i, len(c) + 1, zlib.crc32(c), "rows") for i, c in enumerate(contents)])
+    assert_same_rows(
+        [row[:4] for row in found], [(i, len(c) + 1, zlib.crc32(c), "rows") for i, c in enumerate(contents)]
+    )
     assert_balanced_runs(found, 8)

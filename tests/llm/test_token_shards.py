@@ -18,7 +18,27 @@ from tillroll.llm.token_shards import TokenCorpus, write_token_shards
 from tillroll.llm.tokenizing import Encoder
 from tillroll.llm.wavelet import TokenShard, encode_shard
 
-PIECES = ["a", "B", "re", "s", "'", "'ll", " ", "  ", "\n", "\t", "7", ".", "?!", "é", "\u00a0", "\x85", "漢", "😀", "\x00"]
+PIECES = [
+    "a",
+    "B",
+    "re",
+    "s",
+    "'",
+    "'ll",
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "7",
+    ".",
+    "?!",
+    "é",
+    "\u00a0",
+    "\x85",
+    "漢",
+    "😀",
+    "\x00",
+]
 
 
 def vocabulary(name: str = jobs.TOKENIZER_FILE) -> str:
@@ -36,7 +56,9 @@ def test_the_encoder_equals_the_tokenizer_on_whole_texts(name, monkeypatch):
     plain, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(Path(vocabulary(name)).read_text())
 
     @settings(max_examples=400)
-    @given(st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=14).map("".join), max_size=5))
+    @given(
+        st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=14).map("".join), max_size=5)
+    )
     def compare(texts):
         found = encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist()
         assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -82,8 +104,18 @@ def test_a_count_reads_little_of_a_compressed_file_and_damage_is_noticed():
 
 
 def test_a_corpus_of_many_shards_reads_back_in_id_order(spark, as_if_large, tokenizer, tmp_path):
-    texts = [*ODD_TEXTS, "# <|endoftext|> #", made_up_text(0, 40_000), *(made_up_text(n, n) for n in range(90))]
-    rows = [(None, "no id"), *((3 * n - 20, text) for n, text in enumerate(texts)), (999, "twice"), (999, "twice")]
+    texts = [
+        *ODD_TEXTS,
+        "# <|endoftext|> #",
+        made_up_text(0, 40_000),
+        *(made_up_text(n, n) for n in range(90)),
+    ]
+    rows = [
+        (None, "no id"),
+        *((3 * n - 20, text) for n, text in enumerate(texts)),
+        (999, "twice"),
+        (999, "twice"),
+    ]
     docs = with_clashing_columns(frame(spark, rows[::-1]), "start", "file")
     write_token_shards(docs, str(tmp_path / "tokens"), vocabulary(), 2, shard_text_bytes=900)
 
@@ -93,11 +125,15 @@ def test_a_corpus_of_many_shards_reads_back_in_id_order(spark, as_if_large, toke
     placed = list(zip((doc_id for doc_id, _ in rows), starts, ids, strict=False))
     assert corpus.manifest.count() > 16
     assert_same_rows(
-        corpus.documents().collect(), [(i, at, len(own), np.array(own, "<u4").tobytes()) for i, at, own in placed]
+        corpus.documents().collect(), [
+            (i, at, len(own), np.array(own, "<u4").tobytes()) for i, at, own in placed
+        ]
     )
     first = len(stream) - 3000
     assert_same_rows(corpus.window(first, first + 4000).collect(), enumerate(stream[first:], first))
-    assert dict(corpus.counts([2, stream[-9], 50_000]).collect()) == {t: stream.count(t) for t in (2, stream[-9], 50_000)}
+    assert dict(corpus.counts([2, stream[-9], 50_000]).collect()) == {
+        t: stream.count(t) for t in (2, stream[-9], 50_000)
+    }
     places = [(i, k, at + k) for i, at, own in placed for k, token in enumerate(own) if token == 2]
     assert_same_rows(corpus.occurrences(2).collect(), places)
 

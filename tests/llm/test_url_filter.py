@@ -27,7 +27,12 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, bool]]:
             f"https://{site}.invalid/{words[0]}",
         ]
         ordinary = f"https://{site}.{chance.choice(['example', 'test'])}/{'/'.join(words[: number % 3])}"
-        urls.append((chance.choice(spam), True) if chance.random() < 0.3 else (ordinary + "?p=2" * (number % 2), False))
+        urls.append(
+            (chance.choice(spam), True) if chance.random() < 0.3 else (
+                ordinary + "?p=2" * (number % 2),
+                False,
+            )
+        )
     return urls
 
 
@@ -77,7 +82,10 @@ def test_without_labels_odd_urls_are_all_allowed(spark):
     rows = [(1, None), (2, ""), (2, ""), (None, "://"), (3, "http://x.test/" + "é1/" * 30_000)]
     pages = with_clashing_columns(frame(spark, rows, PAGES), "host", "rule", "entropy", "blocked")
     found = judge_urls(pages, jobs.URL_RULES, train_url_model(frame(spark, [], LABELLED)))
-    assert_same_rows(found.select("page_id", "verdict", "block_probability").collect(), [(i, "allow", 0.5) for i, _ in rows])
+    assert_same_rows(
+        found.select("page_id", "verdict", "block_probability").collect(),
+        [(i, "allow", 0.5) for i, _ in rows],
+    )
 
 
 def test_the_job_gives_every_page_the_same_verdict_each_time(spark, sample_shop):

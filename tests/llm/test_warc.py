@@ -68,14 +68,24 @@ def test_a_lookup_needs_only_its_own_block(spark, tmp_path):
     assert keys == sorted(keys) and len(keys) == len(PLAIN)
     # All but the first blocks are deliberately overwritten for the test.
     blocks.write_bytes(blocks.read_bytes()[:800].ljust(blocks.stat().st_size, b"\0"))
-    asked = frame(spark, [("HTTP://www.EXAMPLE.com:80/13/p13#top",), ("http://aaa.aaa/",), ("http://zzz.zzz/",)], "url string")
+    asked = frame(
+        spark,
+        [("HTTP://www.EXAMPLE.com:80/13/p13#top",), ("http://aaa.aaa/",), ("http://zzz.zzz/",)],
+        "url string",
+    )
     assert archive.pages(archive.captures_of(asked)).collect() == [PLAIN[13]]
 
 
 def test_a_host_lookup_takes_subdomains_once_and_no_look_alikes(spark, folder):
-    hosts = frame(spark, [("example.org",), ("blog.example.org",), ("example.net",), ("xample.com",), (None,)], "host string")
+    hosts = frame(
+        spark,
+        [("example.org",), ("blog.example.org",), ("example.net",), ("xample.com",), (None,)],
+        "host string",
+    )
     found = WebArchive(spark, str(folder)).captures_on(hosts).select("page_id").collect()
-    assert_same_rows(found, [row[:1] for row in PLAIN if row[0] % 5 < 2] + [row[:1] for row in OFTEN_CAPTURED])
+    assert_same_rows(
+        found, [row[:1] for row in PLAIN if row[0] % 5 < 2] + [row[:1] for row in OFTEN_CAPTURED]
+    )
 
 
 def test_url_keys(spark):
@@ -90,7 +100,10 @@ def test_url_keys(spark):
 
 def test_null_ids_repeated_rows_and_line_breaks_in_urls(spark, tmp_path):
     html = "y" * 1000
-    rows = [(None, "http://a.example/", html), *[(1, "http://b.example/", html), (2, "http://c.example/\r\nX: y", html)] * 2]
+    rows = [
+        (None, "http://a.example/", html),
+        *[(1, "http://b.example/", html), (2, "http://c.example/\r\nX: y", html)] * 2,
+    ]
     pages = frame(spark, rows, PAGES)
     archive = write_archive(pages, str(tmp_path))
     found = archive.records(archive.captures_of(pages)).select("page_id", "refers_to", "url").collect()
@@ -108,4 +121,6 @@ def test_a_payload_that_does_not_fit_its_digest_is_refused():
 
 def test_the_job_equals_its_sql(spark, as_if_large, tmp_path):
     frame(spark, ROWS, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
-    assert_same_rows(jobs.web_archive(spark, str(tmp_path)).collect(), sql_rows(tmp_path, "pages", WEB_ARCHIVE_SQL))
+    assert_same_rows(
+        jobs.web_archive(spark, str(tmp_path)).collect(), sql_rows(tmp_path, "pages", WEB_ARCHIVE_SQL)
+    )
