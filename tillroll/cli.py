@@ -1,7 +1,7 @@
 """The command line: ``python -m tillroll JOB DATA_DIR``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from tillroll.plans.catalog import JOBS, job_options
 from tillroll.session import build_session
 from tillroll.sources.csv_files import write_csv
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _OPTION_HELP = {
     "output_dir": "folder for the job's tables (default: a new one under spark.checkpoint.dir)",
     "namespace": "how the catalog's namespaces for the three layers begin (default: ecommerce)",
@@ -17,10 +19,10 @@ _OPTION_HELP = {
 _PERCENTAGES = ("share", "_rate", "_probability")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "tillroll") -> None:
+    options = _parser(jobs, program).parse_args(arguments)
     spark = build_session(options.master, dict(options.conf))
-    job = JOBS[options.job]
+    job = jobs[options.job]
     result = job(spark, options.data_dir, **{name: getattr(options, name) for name in job_options(job)})
     if options.save_csv:
         write_csv(result, options.save_csv)
@@ -41,12 +43,12 @@ def for_display(result: DataFrame) -> DataFrame:
     return result.withColumns({name: F.when(F.isnotnull(name), text) for name, text in shown.items()})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll", description="Run one of the shop's analytics jobs.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+def _parser(jobs: Jobs, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on the tables of a data folder.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        command = jobs.add_parser(name, help=summary, description=job.__doc__)
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("data_dir", help="folder with the input tables, or with a warehouse")
         for option in job_options(job):
             command.add_argument(f"--{option.replace('_', '-')}", help=_OPTION_HELP.get(option))
