@@ -6,7 +6,9 @@ import pytest
 import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, frame, made_up_text, spaced_words, with_clashing_columns
+from tillroll import cli
 from tillroll.llm import jobs
+from tillroll.llm.__main__ import JOBS
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -14,18 +16,6 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
-JOBS = (
-    jobs.quality_verdicts,
-    jobs.benchmark_contamination,
-    jobs.license_labels,
-    jobs.source_mix,
-    jobs.token_files,
-    jobs.hilbert_shards,
-    jobs.near_duplicate_classes,
-    jobs.web_archive,
-    jobs.url_verdicts,
-    jobs.language_predictions,
-)
 
 
 @pytest.fixture(scope="module", params=[0, 1], ids=["no rows", "a row of nulls"])
@@ -37,10 +27,18 @@ def blank_tables(spark, tmp_path_factory, request) -> tuple[str, int]:
     return str(folder), request.param
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_every_job_runs_on_blank_tables(spark, blank_tables, job):
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_runs_on_blank_tables(spark, blank_tables, name):
     folder, rows = blank_tables
-    assert len(job(spark, folder).collect()) == rows
+    assert len(JOBS[name](spark, folder).collect()) == rows
+
+
+def test_the_command_line_passes_on_a_jobs_options(spark, blank_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    folder, rows = blank_tables
+    cli.main(["web_archive", folder, f"--output-dir={tmp_path}"], JOBS)
+    assert "payload_digest" in capsys.readouterr().out
+    assert len(list(tmp_path.glob("records/*.warc.gz"))) == rows
 
 
 def test_blank_tables_pass_through_the_pipeline(spark, blank_tables):
