@@ -49,7 +49,7 @@ def fit_boosted_trees(
     if not len(positive):
         return BoostedTrees(prior, ())
     thresholds = [_thresholds(column) for column in values.T]
-    bins = np.column_stack([edges.searchsorted(column) for edges, column in zip(thresholds, values.T, strict=True)])
+    bins = np.column_stack(list(map(np.searchsorted, thresholds, values.T)))
     log_odds = np.full(len(positive), prior)
 
     def grow(rows: np.ndarray, slope: np.ndarray, curvature: np.ndarray, levels_left: int) -> Split | float:
@@ -72,11 +72,12 @@ def fit_boosted_trees(
 
 
 def _thresholds(column: np.ndarray) -> np.ndarray:
-    """Fewer than ``BINS`` cuts, each halfway from a value to the next: after all values, or after quantiles."""
+    """Fewer than ``BINS`` cuts, halfway from a value to the next: after all values, or after quantiles."""
     distinct = np.unique(column)
     after = np.arange(len(distinct))
     if len(distinct) > BINS:
-        after = np.unique(distinct.searchsorted(np.quantile(column, np.arange(1, BINS) / BINS, method="lower")))
+        quantiles = np.quantile(column, np.arange(1, BINS) / BINS, method="lower")
+        after = np.unique(distinct.searchsorted(quantiles))
     after = after[after < len(distinct) - 1]
     return (distinct[after] + distinct[after + 1]) / 2
 

@@ -86,7 +86,8 @@ def search_index(key_ranges: DataFrame, folder: str) -> DataFrame:
         for (listing, blocks), asked in groupby(rows, itemgetter(0, 1)):
             yield from _search_part(f"{folder}/{listing}", f"{folder}/{blocks}", (row[2:] for row in asked))
 
-    routed = map_rows(key_ranges.select("low", "high"), find_parts, "listing string, blocks string, low string, high string")
+    wanted = key_ranges.select("low", "high")
+    routed = map_rows(wanted, find_parts, "listing string, blocks string, low string, high string")
     # Spark would size these tasks by the few bytes of the keys, not by the blocks behind them.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_part = routed.distinct().repartition(tasks, "blocks").sortWithinPartitions("blocks", "low")
@@ -104,7 +105,8 @@ def _search_part(listing: str, blocks: str, ascending_ranges: Iterator[tuple]) -
             for _, _, offset, length in _overlapping(directory, low, high):
                 if offset > open_offset:
                     text = gzip.decompress(source.read_at(length, offset)).decode()
-                    open_offset, lines, given = offset, [line.split(" ", 1) for line in text.split("\n")[:-1]], 0
+                    lines = [line.split(" ", 1) for line in text.split("\n")[:-1]]
+                    open_offset, given = offset, 0
                 if offset == open_offset:
                     start = bisect_left(lines, low, given, key=itemgetter(0))
                     given = bisect_right(lines, high, start, key=itemgetter(0))
@@ -113,4 +115,5 @@ def _search_part(listing: str, blocks: str, ascending_ranges: Iterator[tuple]) -
 
 def _overlapping(entries: Sequence[Sequence], low: str, high: str) -> Sequence[Sequence]:
     """Those of the sorted entries, which start with their first and last key, that touch a range of keys."""
-    return entries[bisect_left(entries, low, key=itemgetter(1)) : bisect_right(entries, high, key=itemgetter(0))]
+    first = bisect_left(entries, low, key=itemgetter(1))
+    return entries[first : bisect_right(entries, high, key=itemgetter(0))]

@@ -136,7 +136,8 @@ def _round_between(low: float, high: float) -> float:
     """A number with few digits near the middle of the gap, which is easier to read than the midpoint."""
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 18))
-    return next((value for value in rounded if abs(value - middle) <= (high - low) / 4 and value < high), float(low))
+    near = (value for value in rounded if abs(value - middle) <= (high - low) / 4 and value < high)
+    return next(near, float(low))
 
 
 def _label_bits(positive: np.ndarray) -> float:

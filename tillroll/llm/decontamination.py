@@ -13,11 +13,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import computed_once, whole_text
@@ -30,6 +31,7 @@ from tillroll.session import checkpointed
 # lets more seeds through to the join.
 FILTER_CELL_BITS = (16, 23)
 
+_MARK_SHIFTS = (0, 6, 12)
 _SEEDS = "id long, n_words int, seed long, words array<int>, starts array<int>, ends array<int>"
 
 
@@ -71,7 +73,8 @@ def leaked_spans(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Spa
     A span covers the characters from ``start`` up to ``end``, counted from 0. Words are runs of letters and
     digits in any case, so layout and punctuation hide nothing. An item with too few words to spare any must
     occur whole, and one shorter than a mask is too short to tell from chance and matches nothing. Null texts
-    match nothing. Rows that share an id, null included, are reported together.
+    match nothing, and long ones are searched whole. Rows that share an id, null included, are reported
+    together. Other columns are ignored, and if either table is empty there are no spans.
     """
     item_seeds = checkpointed(_seeds(benchmark.select("item_id", whole_text().alias("text")), seeds))
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
@@ -93,8 +96,9 @@ def contamination_report(
         F.min("item_id").alias("first_item_id"),
         F.max(F.col("end") - F.col("start")).cast("long").alias("longest_span"),
     )
-    report = join_groups(docs.select("doc_id"), found, ["doc_id"], "left").fillna(0, ["n_items", "longest_span"])
-    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *found.columns[1:])
+    report = join_groups(docs.select("doc_id"), found, ["doc_id"], "left")
+    contaminated = F.isnotnull("n_items").alias("contaminated")
+    return report.select("doc_id", contaminated, *found.columns[1:]).fillna(0, ["n_items", "longest_span"])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -127,7 +131,8 @@ def _context(words: Words, rows: np.ndarray, around: np.ndarray) -> list[pa.Arra
     """Hashes, starts and ends of the words at ``around``. Only places outside the row's text get hash 0."""
     inside = np.clip(around, words.bounds[rows], words.bounds[rows + 1] - 1)
     hashes = np.where(inside == around, words.hashes[inside] | np.uint64(1), 0)
-    columns = (hashes, words.starts[inside] - words.text_starts[rows], words.ends[inside] - words.text_starts[rows])
+    origin = words.text_starts[rows]
+    columns = (hashes, words.starts[inside] - origin, words.ends[inside] - origin)
     bounds = np.arange(0, around.size + 1, around.shape[1], dtype=np.int32)
     return [pa.ListArray.from_arrays(bounds, column.astype(np.int32).ravel()) for column in columns]
 
@@ -135,7 +140,7 @@ def _context(words: Words, rows: np.ndarray, around: np.ndarray) -> list[pa.Arra
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
     """A seed's highest bits pick a cell, and three groups of six low bits set a bit in it each."""
     cell_bits = int(np.clip(item_seeds.count().bit_length(), *FILTER_CELL_BITS))
-    marks = F.expr("shiftleft(1L, seed & 63) | shiftleft(1L, seed >> 6 & 63) | shiftleft(1L, seed >> 12 & 63)")
+    marks = F.expr(" | ".join(f"shiftleft(1L, seed >> {shift} & 63)" for shift in _MARK_SHIFTS))
     used = item_seeds.groupBy(F.shiftrightunsigned("seed", 64 - cell_bits)).agg(F.bit_or(marks)).toArrow()
     cells = np.zeros(1 << cell_bits, np.int64)
     cells[used[0].to_numpy()] = used[1].to_numpy()
@@ -145,7 +150,7 @@ def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
 def _passing(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """The places of the hashes that the Bloom filter may hold."""
     found = cells.take((hashes >> (65 - len(cells).bit_length())).view(np.int64))
-    marks = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+    marks = reduce(or_, [1 << (hashes >> shift & 63) for shift in _MARK_SHIFTS])
     return np.flatnonzero(found & marks == marks)
 
 

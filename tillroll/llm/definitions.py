@@ -1,4 +1,4 @@
-"""Plain SQL, in DuckDB's dialect, for the jobs whose whole result SQL can state. The tests hold them to it."""
+"""Plain SQL, in DuckDB's dialect, for the jobs whose whole result SQL can state. Tests hold them to it."""
 
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -17,7 +17,9 @@ WITH RECURSIVE worded AS (
     FROM listed
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), overlapping AS (
     SELECT one.doc_id, other.doc_id AS other_id, count(*) AS shared
     FROM shingles one JOIN shingles other USING (shingle)

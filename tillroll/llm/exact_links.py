@@ -47,10 +47,10 @@ def _measured(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance, scr
     def shingle(batches: Batches) -> Iterator[list]:
         for part in text_slices(batches, SLICE_BYTES):
             sets = resemblance.shingle_sets(part["text"].to_pylist())
-            yield [part["doc_id"], part["n_shingles"], [shingles.view(np.int64) for shingles in sets]]
+            yield [part["doc_id"], list(map(len, sets)), [shingles.view(np.int64) for shingles in sets]]
 
-    member_texts = texts.join(crowds, "doc_id", "semi")
-    sets = scratch.store(map_batches(member_texts, shingle, "doc_id long, n_shingles long, shingles array<long>"))
+    schema = "doc_id long, n_shingles long, shingles array<long>"
+    sets = scratch.store(map_batches(texts.join(crowds, "doc_id", "semi"), shingle, schema))
     as_anchors = sets.select(F.col("doc_id").alias("anchor"), F.col("shingles").alias("model"))
     in_common = F.size(F.array_intersect("shingles", "model")).cast("long")
     return (
@@ -104,10 +104,11 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
         blocks_for(~settled).alias("n_open"), blocks_for(settled).alias("n_settled")
     )
     n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("doc_id")
+    own_block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return (
         members.join(scratch.store(counts.where(n_open > 0)), "anchor")
-        .withColumn("block", F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)))
+        .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         # A tile compares all its texts, so only a group's sole block needs a tile of its own.
         .where((other != block) | (n_open + n_settled == 1))

@@ -42,13 +42,14 @@ class LanguageModel:
     gains: np.ndarray
 
     def chances(self, texts: list[str]) -> np.ndarray:
-        """A row per text with a chance per language. Words are not independent, so evidence grows as a root."""
+        """Each text's chance of each language. Words are not independent, so evidence grows as a root."""
         words = _words(texts)
         codes, examples = _distinct(words)
         word_scores, is_known = self._look_up(words.hashes[examples], np.arange(len(examples)), len(examples))
         unknown = np.flatnonzero(~is_known)
         for length in GRAM_LENGTHS:
-            word_scores[unknown], is_known = self._look_up(*_grams(words, examples[unknown], length), len(unknown))
+            grams, owners = _grams(words, examples[unknown], length)
+            word_scores[unknown], is_known = self._look_up(grams, owners, len(unknown))
             unknown = unknown[~is_known]
 
         sizes = np.diff(words.bounds)
@@ -99,7 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model learned no
     language. A text in which nothing is known gets the most common language, with the score of a guess.
-    Rows are judged on their own, so repeated rows and null ids are nothing special.
+    Rows are judged on their own, so repeated rows and null ids are nothing special. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -129,7 +131,7 @@ def _count_features(batches: Batches) -> Iterator[list]:
                 gram_codes, distinct = pd.factorize(grams)
                 levels[length] = (distinct, np.bincount(gram_codes, word_counts[owners]).astype(np.int64))
             for level, (features, counts) in levels.items():
-                labels = [pa.repeat(label, len(features)) for label in (language, pa.scalar(level, pa.int8()))]
+                labels = [pa.repeat(language, len(counts)), np.full(len(counts), level, np.int8)]
                 yield [*labels, features.view(np.int64), counts]
 
 

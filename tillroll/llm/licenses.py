@@ -63,9 +63,10 @@ def license_spans(
 
     Words count from 0, with A to Z in lower case. ``score`` is the number of aligned words over the length
     of the template or of the span, whichever is longer. Of matches that overlap, only the one with the most
-    aligned words stays, and every base phrase.
+    aligned words stays, and every base phrase. Ties go to the better score, then to the later match.
 
     A null text matches nothing. Rows that share an id, null included, are taken for copies of one document.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     patterns = [_pattern(number, template, min_score) for number, template in enumerate(templates)]
     bands = _bands(stacked(_votes(docs, lot) for lot in _broadcastable(patterns)))
@@ -125,10 +126,8 @@ def _pattern(number: int, template: Template, min_score: float) -> _Pattern:
 def _grams(frame: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """A row for each place ``at`` in ``words`` and each ``length``, with the hash of the ``gram`` there."""
     words, at = F.col("words"), F.col("at")
-    grams = [
-        F.struct(F.lit(n).alias("length"), F.xxhash64(F.lit(n), *[F.get(words, at + k) for k in range(n)]).alias("gram"))
-        for n in lengths
-    ]
+    hashes = {n: F.xxhash64(F.lit(n), *[F.get(words, at + k) for k in range(n)]) for n in lengths}
+    grams = [F.struct(F.lit(n).alias("length"), gram.alias("gram")) for n, gram in hashes.items()]
     places = frame.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)))))
     return places.select("*", F.inline(F.array(*grams)))
 
@@ -146,20 +145,21 @@ def _votes(docs: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
     at, template_at = F.col("at"), F.col("template_at")
     start = F.greatest(at - F.least(template_at, F.lit(CONTEXT_WORDS)), F.lit(0))
     around = F.slice("words", start + 1, at - start + F.col("length") + CONTEXT_WORDS)
+    hit = F.struct(at, start.alias("start"), around.alias("words"))
     # Cutting the hit out before the aggregate keeps Spark from copying the whole text's words for each one.
-    hit = computed_once(diagonal=at - template_at, hit=F.struct(at, start.alias("start"), around.alias("words")))
+    vote = computed_once(diagonal=at - template_at, hit=hit)
     match = ["doc_id", "template", "max_shift", "min_votes"]
     return (
         _grams(texts, lengths)
         .join(F.broadcast(known), "gram")
-        .select(*match, hit)
+        .select(*match, vote)
         .groupBy(*match, "diagonal")
         .agg(F.collect_set("hit").alias("hits"))
     )
 
 
 def _broadcastable(patterns: Sequence[_Pattern]) -> Iterator[list[_Pattern]]:
-    """The patterns in lots of about ``MAX_BROADCAST_WORDS``. Another scan costs less than shuffling all grams."""
+    """Lots of about ``MAX_BROADCAST_WORDS``. Another scan of the corpus costs less than a shuffle of it."""
     lot, words = [], 0
     for pattern in patterns:
         if words >= MAX_BROADCAST_WORDS:
@@ -173,8 +173,9 @@ def _broadcastable(patterns: Sequence[_Pattern]) -> Iterator[list[_Pattern]]:
 def _bands(votes: DataFrame) -> DataFrame:
     """``(doc_id, template, hits)`` for each run of neighbouring diagonals with enough votes."""
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
-        votes.withColumn("is_apart", F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_shift"))
+        votes.withColumn("is_apart", shift > F.col("max_shift"))
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy("doc_id", "template", "min_votes", "band")
         .agg(F.flatten(F.collect_list("hits")).alias("hits"))
@@ -193,7 +194,8 @@ def _aligned(hits: list[dict], template_words: list[str], template: Template) ->
         return _Span(0, 0.0, origin, origin, template)
     first, stop = blocks[0].a, blocks[-1].a + blocks[-1].size
     matched = sum(block.size for block in blocks)
-    return _Span(matched, matched / max(len(template_words), stop - first), origin + first, origin + stop - 1, template)
+    score = matched / max(len(template_words), stop - first)
+    return _Span(matched, score, origin + first, origin + stop - 1, template)
 
 
 def _without_overlaps(spans: list[_Span]) -> Iterator[_Span]:

@@ -29,7 +29,8 @@ def duplicate_classes(
 
     A text shorter than a shingle is one shingle. Null and blank texts have none and are linked to nothing.
     Neither is a row without an id: it is kept, with a null component. Rows that repeat an id are taken for
-    copies of one document, and all get its component.
+    copies of one document, and all get its component; should their texts differ, the greatest is the one
+    compared. Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     resemblance = Resemblance(shingle_words, threshold)
     forest = Forest.for_recall(threshold, recall)
@@ -48,7 +49,8 @@ def duplicate_classes(
 
         small_groups, crowds = meeting_groups(originals.select("doc_id", "tokens"), forest, scratch)
         members = originals.join(small_groups.union(crowds), "doc_id", "semi").select("doc_id", "n_shingles")
-        member_texts = scratch.store(members.join(texts, "doc_id").dropDuplicates(["doc_id"]))
+        per_id = members.join(texts, "doc_id").groupBy("doc_id").agg(F.max("n_shingles"), F.max("text"))
+        member_texts = scratch.store(per_id.toDF("doc_id", "n_shingles", "text"))
         links = confirmed_links(small_groups, crowds, member_texts, resemblance, scratch)
 
         components = connected_components(links.unionByName(copy_links), scratch)

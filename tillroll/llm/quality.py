@@ -52,7 +52,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For each row: ``doc_id``, its ``text_statistics``, the learned ``rule`` that rejects it, and ``kept``.
 
     A document is kept if it passes the fixed rules and no learned rule applies. Rows are judged on their
-    own, so repeated rows and null ids are nothing special. A null text has no words, and fails.
+    own, so repeated rows and null ids are nothing special. A null text has no words, and fails. Long texts
+    count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_verdict(text_statistics(docs, "doc_id"), rules)
 
@@ -107,8 +108,10 @@ def _with_verdict(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _window_hashes(words: Column) -> Column:
-    openers = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(openers, lambda word, at: F.xxhash64(word, *[words[at + k] for k in range(1, REPEAT_WINDOW)]))
+    def hashed(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *[words[at + k] for k in range(1, REPEAT_WINDOW)])
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))), hashed)
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -121,8 +124,10 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def words_covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+        def new_words(start: Column, at: Column) -> Column:
+            return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
+
+        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, words: total + words)
 
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
     covered = let(let(F.sort_array(placed), repeated_starts), words_covered)

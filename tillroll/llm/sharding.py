@@ -21,12 +21,12 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     """All rows and columns of ``docs``, with their ``shard``, their ``slot`` in it and their ``curve_index``.
 
     Each dimension, a column of any ordered type, is cut at its exact quantiles into ``2 ** bits`` cells.
-    Rows are sorted by their cell's place on the curve, then by ``doc_id``, and cut into runs whose numbers
-    of rows are at most one apart. Shards and slots count from 0.
+    Rows are sorted by their cell's place on the curve, then by ``doc_id`` and the hash of ``text``, and cut
+    into runs whose numbers of rows are at most one apart. Shards and slots count from 0.
 
     Null is a dimension's lowest value. A cell with many rows spans several shards, and repeated rows get a
-    slot each. With fewer rows than shards some stay empty. Columns named like the three new ones are
-    replaced.
+    slot each. With fewer rows than shards, or none, shards stay empty. Texts pass through whatever they hold,
+    and columns named like the three new ones are replaced.
     """
     if shards < 1 or not 1 <= bits <= 16 or not 0 < bits * len(dimensions) <= MAX_INDEX_BITS:
         raise ValueError(f"need a shard, and dimensions of 1 to 16 bits each and {MAX_INDEX_BITS} in all")
@@ -46,10 +46,12 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     shard = F.expr(f"((rank - 1) * {shards}) div rows")
     first_of_shard = F.call_function("div", shard * F.col("rows") + shards - 1, F.lit(shards))
-    added = {"curve_index": F.col("curve_index"), "shard": shard.cast("int"), "slot": F.col("rank") - 1 - first_of_shard}
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
+    row = (
+        F.col("row")
+        .withField("curve_index", F.col("curve_index"))
+        .withField("shard", shard.cast("int"))
+        .withField("slot", F.col("rank") - 1 - first_of_shard)
+    )
     return ranked.select(row.alias("row")).select("row.*")
 
 
@@ -75,7 +77,7 @@ class ShardedCorpus:
         self._spark, self._folder = spark, folder
 
     def files(self, box: Mapping[str, tuple]) -> DataFrame:
-        """The bounds of the files that may hold rows within ``box``: (lowest, highest) for some dimensions."""
+        """The files that may hold rows within ``box``, which gives some dimensions a (low, high) range."""
         bounds = self._spark.read.parquet(f"{self._folder}/bounds")
         for name, (low, high) in box.items():
             bounds = bounds.where((F.col("highest")[name] >= low) & (F.col("lowest")[name] <= high))

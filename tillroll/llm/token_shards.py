@@ -1,4 +1,4 @@
-"""A tokenised corpus on disk: wavelet-matrix files in ``shards``, listed in order by the table ``manifest``."""
+"""A tokenised corpus on disk: wavelet-matrix files in ``shards``, listed by the table ``manifest``."""
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -33,7 +33,8 @@ def write_token_shards(
     that much memory.
 
     A null or empty text becomes the end id alone. Rows without an id come first. Rows that repeat an id are
-    all written, in the order of their texts' hashes. An empty table gives a corpus without shards.
+    all written, in the order of their texts' hashes. Other columns are ignored, and an empty table gives a
+    corpus without shards.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
@@ -70,8 +71,9 @@ class TokenCorpus:
 
         def read(shard: TokenShard, start: int) -> Iterator[list]:
             bounds = shard.doc_bounds
-            buffers = [bounds * _ID_TYPE.itemsize, shard.tokens().astype(_ID_TYPE, copy=False)]
-            ids = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+            arrays = [bounds * _ID_TYPE.itemsize, shard.tokens().astype(_ID_TYPE, copy=False)]
+            buffers = [None, *map(pa.py_buffer, arrays)]
+            ids = pa.Array.from_buffers(pa.large_binary(), len(shard.doc_ids), buffers)
             yield [shard.doc_ids, start + bounds[:-1], np.diff(bounds), ids]
 
         return self._ask(self.manifest, read, "doc_id long, start long, n_tokens long, token_ids binary")
@@ -83,8 +85,8 @@ class TokenCorpus:
             positions = np.arange(max(first, start), min(stop, start + len(shard)))
             yield [positions, shard.access(positions - start)]
 
-        overlapping = self.manifest.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > first))
-        return self._ask(overlapping, read, "position long, token_id long")
+        overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > first)
+        return self._ask(self.manifest.where(overlaps), read, "position long, token_id long")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """``(token_id, occurrences)``, by rank queries that unpack no document."""

@@ -103,7 +103,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, cuto
     The verdict, ``allow`` or ``block``, is the rule's. Where none fits, a URL is blocked if the model's
     probability is above ``cutoff``. The host follows the first ``://``, with A to Z in lower case. A null
     URL, or one without ``://``, has an empty host and path and is left to the model. Rows are judged on
-    their own, so repeated rows and null ids are nothing special.
+    their own, so repeated rows and null ids are nothing special. Long URLs count whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     blocked = F.coalesce("blocked", F.col("block_probability") > cutoff)
     verdict = F.when(blocked, "block").otherwise("allow").alias("verdict")
@@ -119,9 +120,9 @@ def _parsed(frame: DataFrame, carried: str) -> DataFrame:
 
 def _with_suffixes(urls: DataFrame) -> DataFrame:
     """The host's last label, and the extension of the path's last segment."""
-    last_segment = F.substring_index("path", "/", -1)
+    last_segment = F.lower(F.substring_index("path", "/", -1))
     extension = F.when(last_segment.contains("."), F.substring_index(last_segment, ".", -1)).otherwise("")
-    return urls.withColumns({"host_suffix": F.substring_index("host", ".", -1), "path_suffix": F.lower(extension)})
+    return urls.withColumns({"host_suffix": F.substring_index("host", ".", -1), "path_suffix": extension})
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, overall_block_rate: float) -> DataFrame:

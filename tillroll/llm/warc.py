@@ -17,6 +17,7 @@ MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
+_CAPTURES = "file string, url string, page_id long, offset long, length long"
 _RECORDS = """page_id long, url string, record_type string, payload_bytes long, payload_digest string,
     refers_to long, refers_to_url string, payload binary"""
 
@@ -38,6 +39,7 @@ def write_archive(
 
     A null page is an empty payload. A null or empty URL is read back as null, and white space in a URL
     comes back percent-encoded. A row without an id is always a response. Repeated rows get a record each.
+    Long pages are stored whole, other columns are ignored, and an empty table gives an empty archive.
     """
     spark = pages.sparkSession
     folder = files.qualified(spark, folder)
@@ -79,13 +81,13 @@ def write_archive(
             F.when(is_revisit, F.col("original.url")).alias("refers_to_url"),
             F.when(is_revisit, None).otherwise(F.col("payload")).alias("payload"),
         )
-        captures = map_rows(records, write_files, "file string, url string, page_id long, offset long, length long")
+        captures = map_rows(records, write_files, _CAPTURES)
         write_index(scratch.store(captures), f"{folder}/index", block_lines)
     return WebArchive(spark, folder)
 
 
 class WebArchive:
-    """Lookups give captures: ``(key, page_id, file, offset, length)``. ``records`` and ``pages`` read them."""
+    """Lookups give captures, ``(key, page_id, file, offset, length)``, for ``records`` and ``pages``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = files.qualified(spark, folder)
