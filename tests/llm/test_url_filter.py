@@ -88,6 +88,20 @@ def test_without_labels_odd_urls_are_all_allowed(spark):
     )
 
 
+def test_the_model_agrees_with_the_rules_on_urls_that_it_has_not_seen(spark):
+    chance = random.Random(0)
+    hosts = (f"{name}.example.{chance.choice(['com', 'org'])}" for name in made_up_words(1, 2000))
+    urls = (f"https://{host}/{chance.choice(['de', 'fr', 'es'])}/{chance.randrange(999)}" for host in hosts)
+    decided = match_rules(frame(spark, enumerate(urls), PAGES), jobs.URL_RULES).dropna()
+    scored = train_url_model(decided.where("page_id < 1000")).score(decided.where("page_id >= 1000"))
+    assert all((row.block_probability > 0.5) == row.blocked for row in scored.collect())
+
+
+def test_labels_without_a_pattern_leave_few_trees():
+    chance = np.random.default_rng(0)
+    assert len(fit_boosted_trees("abcde", chance.random((3000, 5)), chance.random(3000) < 0.4).trees) < 5
+
+
 def test_the_job_gives_every_page_the_same_verdict_each_time(spark, sample_shop):
     first, second = (jobs.url_verdicts(spark, sample_shop).collect() for _ in range(2))
     assert_same_rows(first, second)

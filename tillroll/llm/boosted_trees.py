@@ -16,6 +16,7 @@ BINS = 64
 # The ridge penalty on leaf values, and the least drop in loss for which a node is split.
 LEAF_PENALTY = 1.0
 MIN_GAIN = 1.0
+HELD_OUT_SHARE = 0.2
 
 
 class Split(NamedTuple):
@@ -44,12 +45,16 @@ def fit_boosted_trees(
     depth: int = 4,
     learning_rate: float = 0.2,
 ) -> BoostedTrees:
-    """Fit to the rows of ``values``, whose columns are ``names``. Without rows, every chance is one half."""
+    """Fit to the rows of ``values``, whose columns are ``names``. Without rows, every chance is one half.
+
+    Some rows are held out, and only as many of the ``rounds`` are kept as lower the loss on those.
+    """
     prior = log((positive.sum() + 1) / ((~positive).sum() + 1))
     if not len(positive):
         return BoostedTrees(prior, ())
     thresholds = [_thresholds(column) for column in values.T]
     bins = np.column_stack(list(map(np.searchsorted, thresholds, values.T)))
+    held_out = np.random.default_rng(0).random(len(positive)) < HELD_OUT_SHARE
     log_odds = np.full(len(positive), prior)
 
     def grow(rows: np.ndarray, slope: np.ndarray, curvature: np.ndarray, levels_left: int) -> Split | float:
@@ -64,11 +69,16 @@ def fit_boosted_trees(
         sides = [grow(side, slope, curvature, levels_left - 1) for side in (rows[is_low], rows[~is_low])]
         return Split(names[feature], float(thresholds[feature][last_bin]), *sides)
 
-    trees = []
+    def held_out_loss() -> float:
+        return np.logaddexp(0, np.where(positive, -log_odds, log_odds)[held_out]).sum()
+
+    trees, losses = [], [held_out_loss()]
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-log_odds))
-        trees.append(grow(np.arange(len(positive)), positive - chance, chance * (1 - chance), depth))
-    return BoostedTrees(prior, tuple(trees))
+        slope, curvature = ~held_out * (positive - chance), ~held_out * chance * (1 - chance)
+        trees.append(grow(np.arange(len(positive)), slope, curvature, depth))
+        losses.append(held_out_loss())
+    return BoostedTrees(prior, tuple(trees[: np.argmin(losses)]))
 
 
 def _thresholds(column: np.ndarray) -> np.ndarray:

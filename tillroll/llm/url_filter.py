@@ -16,11 +16,12 @@ from tillroll.llm.training import bounded_sample, training_arrays
 from tillroll.session import checkpointed
 
 MAX_TRAINING_ROWS = 20_000
-# A suffix's block rate is drawn towards the overall rate as if by so many more URLs. Suffixes with fewer
-# labelled URLs count as unseen, since their rates would give the trees their own rows' labels.
+# A suffix's block rate is drawn towards the overall rate as if by so many more URLs.
 SUFFIX_PRIOR_URLS = 10
+# Rarer suffixes count as unseen, since their rates would give the trees their own rows' labels.
+MIN_SUFFIX_URLS = 5
 
-SUFFIXES = ("host_suffix", "path_suffix")
+SUFFIXES = ("host_suffix", "path_suffix", "section")
 FEATURES = (
     "url_length",
     "host_length",
@@ -89,7 +90,7 @@ def train_url_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> U
         .unpivot("blocked", SUFFIXES, "kind", "suffix")
         .groupBy("kind", "suffix")
         .agg(F.count("*").alias("urls"), smoothed.alias("block_rate"))
-        .where(F.col("urls") >= SUFFIX_PRIOR_URLS)
+        .where(F.col("urls") >= MIN_SUFFIX_URLS)
         .select("kind", "suffix", (F.col("urls") / max(total, 1)).alias("share"), "block_rate")
     )
     examples = _with_features(_parsed(bounded_sample(known, max_rows), "blocked"), suffixes, overall)
@@ -119,10 +120,11 @@ def _parsed(frame: DataFrame, carried: str) -> DataFrame:
 
 
 def _with_suffixes(urls: DataFrame) -> DataFrame:
-    """The host's last label, and the extension of the path's last segment."""
-    last_segment = F.lower(F.substring_index("path", "/", -1))
+    """The host's last label, the path's extension, and the label with the first folder, as in ``org/en``."""
+    label, last_segment = F.substring_index("host", ".", -1), F.lower(F.substring_index("path", "/", -1))
     extension = F.when(last_segment.contains("."), F.substring_index(last_segment, ".", -1)).otherwise("")
-    return urls.withColumns({"host_suffix": F.substring_index("host", ".", -1), "path_suffix": extension})
+    section = F.concat(label, F.regexp_extract("path", "^(/[^/]*)/", 1))
+    return urls.withColumns({"host_suffix": label, "path_suffix": extension, "section": section})
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, overall_block_rate: float) -> DataFrame:
