@@ -33,6 +33,12 @@ PIECES = [
     ".",
     "?!",
     "é",
+    "×",
+    "÷",
+    "ʼ",
+    "\u2003",
+    "\u3000",
+    "\x1c",
     "\u00a0",
     "\x85",
     "漢",
@@ -55,7 +61,7 @@ def test_the_encoder_equals_the_tokenizer_on_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 3000)
     plain, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(Path(vocabulary(name)).read_text())
 
-    @settings(max_examples=400)
+    @settings(max_examples=1000)
     @given(
         st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=14).map("".join), max_size=5)
     )

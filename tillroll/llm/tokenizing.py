@@ -1,6 +1,7 @@
 """Encoding many texts with a ``tokenizers`` vocabulary, without encoding the same word over and over."""
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from tokenizers import Tokenizer
 REMEMBERED_BYTES = 64 << 20
 _PIECES_AT_ONCE = 256
 _ID_LISTS = pa.list_(pa.uint32())
+# First bytes of the characters that may be white space.
+_WHITE_SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
 
 
 class Encoder:
@@ -37,66 +40,73 @@ class Encoder:
         # An added token such as <|endoftext|> is matched before the pattern cuts, and may span its cuts.
         special = np.zeros(len(texts), bool)
         for token in self._added_tokens:
-            special |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+            special |= pc.match_substring_regex(texts, re.escape(token)).to_numpy(zero_copy_only=False)
         if not special.any():
             return self._encode_by_piece(texts)
         parts = [self._encode_by_piece(texts.filter(~special)), self._encode_whole(texts.filter(special))]
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(special, kind="stable")))
 
     def _encode_whole(self, texts: pa.StringArray) -> pa.ListArray:
-        return pa.array([self._ids_of(text) for text in texts.to_pylist()], _ID_LISTS)
+        def ids_of(text: str) -> np.ndarray:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, np.uint32)
+
+        return pa.array(list(map(ids_of, texts.to_pylist())), _ID_LISTS)
 
     def _encode_by_piece(self, texts: pa.StringArray) -> pa.ListArray:
-        pieces, first_pieces = _cut(texts)
-        distinct = pieces.dictionary_encode()
+        data, bounds = _end_to_end(texts)
+        is_cut = _certain_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        distinct = _cut_at(data, cuts).dictionary_encode()
         ids = self._piece_ids(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(bounds)), ids.values)
 
     def _piece_ids(self, pieces: pa.StringArray) -> pa.ListArray:
-        places = pc.index_in(pieces, self._known_pieces).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
+        found_at = pc.index_in(self._known_pieces, pieces)
+        is_new = np.ones(len(pieces), bool)
+        is_new[known := found_at.drop_null().to_numpy()] = False
         new_pieces = pieces.filter(is_new)
-        places[is_new] = len(self._known_pieces) + np.arange(len(new_pieces))
-        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new_pieces)])
-        if ids.nbytes + self._known_pieces.nbytes + new_pieces.nbytes <= REMEMBERED_BYTES:
-            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new_pieces]), ids
-        return ids.take(places)
+        new_ids = self._encode_pieces(new_pieces)
+        ids = pa.concat_arrays([self._known_ids.filter(found_at.is_valid()), new_ids])
+        if self._known_pieces.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+            self._known_pieces = pa.concat_arrays([self._known_pieces, new_pieces])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(pc.inverse_permutation(np.append(known, np.flatnonzero(is_new))))
 
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        """Pieces are encoded in runs, and told apart again by the bytes that their tokens stand for."""
-        listed = pieces.to_numpy(zero_copy_only=False).tolist()
-        runs = (listed[start : start + _PIECES_AT_ONCE] for start in range(0, len(listed), _PIECES_AT_ONCE))
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids_of, runs)])
-        piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy())
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
-        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
-
-    def _ids_of(self, text: str | list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return np.array(encoding.ids, np.uint32)
-
-
-def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The pieces of all texts, and the number of pieces before each text and after the last.
-
-    The byte-level pattern always cuts between a letter and any other ASCII character, and between a visible
-    ASCII character and a space.
+        """Pieces are joined where the pattern will part them again, and found by their tokens' bytes."""
+        data, bounds = _end_to_end(pieces)
+        ends_run = ~_certain_cuts(data)[bounds]
+        ends_run[::_PIECES_AT_ONCE] = True
+        ids = self._encode_whole(_cut_at(data, bounds[ends_run])).flatten()
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(token_ends.searchsorted(bounds, "right").astype(np.int32), ids)
+
+
+def _end_to_end(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text starts and the last one ends."""
+    bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy())).astype(np.int32)
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1]), bounds
+
+
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text where the byte-level pattern is sure to cut.
+
+    It cuts between a letter and any other ASCII character, and before a space that no white space follows.
     """
-    texts = pa.concat_arrays([texts.cast(pa.string())])
-    bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-    content = texts.buffers()[2]
-    data = np.frombuffer(content, np.uint8, bounds[-1])
-    is_letter = (data | 0x20) - ord("a") < 26
-    is_visible = data - ord("!") <= ord("~") - ord("!")
+    ends_letter = (data | 0x20) - ord("a") < 26
+    # U+00C0 to U+02BF, which start with the bytes C3 to CA, are all letters but for × and ÷.
+    ends_letter[1:] |= (data[:-1] - 0xC3 < 8) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    is_cut[1:-1] |= is_visible[:-1] & (data[1:] == ord(" "))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return pieces, np.searchsorted(cuts, bounds.astype(np.int32))
+    is_cut[1:-1] = ends_letter[:-1] & ~ends_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces[~_WHITE_SPACE_LEADS[data[spaces + 1]]]] = True
+    return is_cut
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
 
 def _is_plain_byte_bpe(settings: dict) -> bool:

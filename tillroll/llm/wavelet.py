@@ -45,11 +45,15 @@ def encode_shard(doc_ids: list[int | None], doc_lengths: np.ndarray, tokens: np.
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     blocks, ones = [], []
     for shift in reversed(range(_plane_count(len(tokens_by_symbol)))):
-        bits = symbols & (1 << shift) != 0
-        for start in range(0, len(bits), BLOCK_BITS):
-            blocks.append(compressor.compress(np.packbits(bits[start : start + BLOCK_BITS])))
-            ones.append(np.count_nonzero(bits[start : start + BLOCK_BITS]))
-        symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+        low, high = [], []
+        for start in range(0, len(symbols), BLOCK_BITS):
+            block = symbols[start : start + BLOCK_BITS]
+            bits = block & (1 << shift) != 0
+            low.append(block.compress(~bits))
+            high.append(block.compress(bits))
+            blocks.append(compressor.compress(np.packbits(bits)))
+        ones += map(len, high)
+        symbols = np.concatenate(low + high)
 
     fields = [doc_ids, doc_lengths, tokens_by_symbol, BLOCK_BITS, list(map(len, blocks)), ones]
     sink = pa.BufferOutputStream()
@@ -62,7 +66,9 @@ def encode_shard(doc_ids: list[int | None], doc_lengths: np.ndarray, tokens: np.
 class BitPlane:
     """A bit vector in compressed blocks of a file, with rank and select."""
 
-    def __init__(self, source: pa.NativeFile, size: int, block_bits: int, offsets: np.ndarray, ones: np.ndarray):
+    def __init__(
+        self, source: pa.NativeFile, size: int, block_bits: int, offsets: np.ndarray, ones: np.ndarray
+    ):
         self._source, self._size, self._block_bits, self._offsets = source, size, block_bits, offsets
         self._decompressor = zstandard.ZstdDecompressor()
         ones_before = np.cumsum(ones) - ones
@@ -159,12 +165,13 @@ class TokenShard:
         symbols = np.zeros(len(self), np.min_scalar_type(len(self._tokens_by_symbol)))
         for shift, plane in enumerate(reversed(self._planes)):
             symbols[plane.zeros :] |= 1 << shift
-            waiting, pieces = [symbols[: plane.zeros], symbols[plane.zeros :]], []
+            low, high, blocks = symbols[: plane.zeros], symbols[plane.zeros :], []
             for bits in plane.blocks():
-                pieces.append(np.empty(len(bits), symbols.dtype))
-                for bit, places in enumerate((np.flatnonzero(~bits), np.flatnonzero(bits))):
-                    pieces[-1][places], waiting[bit] = waiting[bit][: len(places)], waiting[bit][len(places) :]
-            symbols = np.concatenate(pieces)
+                block, ones = np.empty(len(bits), symbols.dtype), np.count_nonzero(bits)
+                block[np.flatnonzero(~bits)], low = np.split(low, [len(bits) - ones])
+                block[np.flatnonzero(bits)], high = np.split(high, [ones])
+                blocks.append(block)
+            symbols = np.concatenate(blocks)
         return self._tokens_by_symbol.take(symbols)
 
     def _trace(self, token: int) -> tuple[list[tuple[BitPlane, int]], range]:
