@@ -28,18 +28,24 @@ class TieBreak(NamedTuple):
 
 
 def ordinal_rank(
-    frame: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", count_name: str | None = None
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str = "rank",
+    count_name: str | None = None,
+    is_ballast: Column | None = None,
 ) -> DataFrame:
     """Number all rows from 1 in ``order``, which must tell any two rows apart.
 
     Rows are range-sorted across the cluster and numbered within their partition; the sizes of the earlier
-    partitions are then added. ``count_name`` also attaches the number of rows.
+    partitions are then added. ``count_name`` also attaches the number of rows. Ballast rows only weigh on
+    where the ranges are cut, and are dropped before the numbering.
     """
     # Range boundaries come from a sample, so the checkpoint makes every reader see the same ones.
     placed = checkpointed(
-        frame.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        frame.orderBy(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .where(F.lit(True) if is_ballast is None else ~is_ballast)
+        .withColumn("_serial", F.monotonically_increasing_id())
     )
     one_row_per_partition = placed.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
     shifts, counted = [], 0
