@@ -1,5 +1,7 @@
 import gzip
 import hashlib
+import io
+from base64 import b32encode
 from email.parser import BytesHeaderParser
 from pathlib import Path
 
@@ -12,8 +14,8 @@ from tests.settings import spark_settings
 from tillroll.llm import jobs
 from tillroll.llm.capture_index import url_key
 from tillroll.llm.definitions import WEB_ARCHIVE_SQL
-from tillroll.llm.warc import WebArchive, write_archive
-from tillroll.llm.warc_records import RESPONSE, Record, decode_record, encode_record
+from tillroll.llm.warc import WebArchive, index_archive, write_archive
+from tillroll.llm.warc_records import RESPONSE, Record, decode_record, encode_record, gzip_members
 
 PAGES = "page_id long, url string, html string"
 HOSTS = ("example.org", "blog.example.org", "example-shop.org", "example.com", "a.b.example.com")
@@ -22,7 +24,7 @@ PLAIN = [(i, f"https://{HOSTS[i % 5]}/{i % 50}/p{i}", f"<p>{made_up_text(i, 30)}
 OFTEN_CAPTURED = [(1000 + i, "http://example.net/", "é" * 500 if i % 2 else "x" * 999) for i in range(110)]
 ODD = [
     (2000, None, None),
-    (2001, "no scheme", ""),
+    (2001, "no-scheme", ""),
     (2002, "http://example.edu/é?q=😀", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"),
     (-5, "http://example.edu/long", made_up_text(1, 300_000)),
     (2003, None, made_up_text(1, 300_000)),
@@ -112,6 +114,38 @@ def test_null_ids_repeated_rows_and_line_breaks_in_urls(spark, tmp_path):
     assert archive.pages(archive.captures_of(pages.where("page_id = 1"))).collect() == [rows[1]] * 2
 
 
+def test_a_crawlers_own_files_are_indexed_and_read(spark, tmp_path):
+    # These records are made up for the test, in the manner of common crawlers.
+    def member(kind: str, url: str, block: bytes, *fields: str) -> bytes:
+        head = [
+            "WARC/1.0",
+            f"warc-type:{kind}",
+            "WARC-Record-ID: <urn:uuid:1-2>",
+            f"WARC-Target-URI: {url}",
+            *fields,
+        ]
+        return gzip.compress(
+            "\r\n".join([*head, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+        )
+
+    html, http = made_up_text(1, 60_000), b"HTTP/1.1 200 OK\r\nServer: test\r\n\r\n"
+    digest = f"WARC-Payload-Digest: sha1:{b32encode(hashlib.sha1(html.encode()).digest()).decode()}"
+    members = [
+        member("warcinfo", "", b"software: none"),
+        member("request", "http://a.example/", b"GET / HTTP/1.1\r\n\r\n"),
+        member("response", "http://a.example/", http + html.encode(), digest),
+        member("revisit", "http://b.example/", http, digest, "WARC-Refers-To-Target-URI: http://a.example/"),
+        member("revisit", "http://c.example/", b""),
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "crawl-0.warc.gz").write_bytes(b"".join(members))
+    archive = index_archive(spark, str(tmp_path))
+    found = archive.pages(archive.captures_on(frame(spark, [("example",)], "host string"))).collect()
+    assert {row.url[7]: row.html for row in found} == {"a": html, "b": html, "c": None} and len(found) == 3
+    with pytest.raises(ValueError, match="ends inside"):
+        list(gzip_members(io.BytesIO(b"".join(members)[:-3])))
+
+
 def test_a_payload_that_does_not_fit_its_digest_is_refused():
     record = Record(1, "http://example.org/", RESPONSE, 2, hashlib.sha1(b"ab").hexdigest(), None, None, b"ab")
     assert decode_record(encode_record(record, "a:b", "2024-01-01T00:00:00Z")) == record

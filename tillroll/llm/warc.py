@@ -10,13 +10,16 @@ from tillroll.llm import files
 from tillroll.llm.capture_index import BLOCK_LINES, KEY_END, host_key, search_index, url_key, write_index
 from tillroll.llm.scratch import scratch_tables
 from tillroll.llm.tasks import map_rows
-from tillroll.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
-from tillroll.session import checkpointed
+from tillroll.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record, gzip_members
+from tillroll.operators.frames import join_groups
+from tillroll.session import checkpointed, literal_frame
+from tillroll.sources.files import Folder
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
+_SUFFIX = ".warc.gz"
 _CAPTURES = "file string, url string, page_id long, offset long, length long"
 _RECORDS = """page_id long, url string, record_type string, payload_bytes long, payload_digest string,
     refers_to long, refers_to_url string, payload binary"""
@@ -60,7 +63,7 @@ def write_archive(
                 captures.append((record.url, record.page_id, archive.append(member), len(member)))
                 if archive.size >= file_bytes:
                     break
-            name = archive.publish(".warc.gz")
+            name = archive.publish(_SUFFIX)
             yield from ((name, *capture) for capture in captures)
 
     with scratch_tables(spark) as scratch:
@@ -86,6 +89,27 @@ def write_archive(
     return WebArchive(spark, folder)
 
 
+def index_archive(spark: SparkSession, folder: str, block_lines: int = BLOCK_LINES) -> "WebArchive":
+    """Index the responses and revisits of a crawler's own ``*.warc.gz`` files in ``folder/records``.
+
+    Each record must be a gzip member of its own, as the standard recommends. A file that is cut short fails.
+    """
+    folder = files.qualified(spark, folder)
+    names = [name for name in Folder(spark, folder).names("records") if name.endswith(_SUFFIX)]
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (name,) in rows:
+            with files.open_file(f"{folder}/records/{name}") as source:
+                for offset, member in gzip_members(source):
+                    if record := decode_record(member):
+                        yield name, record.url, record.page_id, offset, len(member)
+
+    listed = literal_frame(spark, zip(names), "file string").repartition(len(names) or 1)
+    with scratch_tables(spark) as scratch:
+        write_index(scratch.store(map_rows(listed, scan, _CAPTURES)), f"{folder}/index", block_lines)
+    return WebArchive(spark, folder)
+
+
 class WebArchive:
     """Lookups give captures, ``(key, page_id, file, offset, length)``, for ``records`` and ``pages``."""
 
@@ -117,12 +141,16 @@ class WebArchive:
         return map_rows(in_order, read, _RECORDS)
 
     def pages(self, captures: DataFrame) -> DataFrame:
-        """``(page_id, url, html)`` of each capture. A revisit gets the page of the response it refers to."""
+        """``(page_id, url, html)`` of each capture.
+
+        A revisit gets the page of the response that it refers to, or null if this archive lacks it.
+        """
         records = checkpointed(self.records(captures))
         revisits = records.where(F.col("record_type") == REVISIT).drop("payload")
-        referred = self.captures_of(revisits.select(F.col("refers_to_url").alias("url")))
-        referred = referred.join(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id")
+        same_url = self.captures_of(revisits.select(F.col("refers_to_url").alias("url")))
+        originals = revisits.select(F.col("refers_to").alias("page_id")).distinct()
+        referred = join_groups(same_url, originals, ["page_id"], "semi")
         payloads = self.records(referred).select("payload_digest", "payload").dropna().distinct()
-        resolved = revisits.join(checkpointed(payloads), "payload_digest")
+        resolved = revisits.join(checkpointed(payloads), "payload_digest", "left")
         whole = records.where(F.col("record_type") == RESPONSE).unionByName(resolved)
-        return whole.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+        return whole.selectExpr("page_id", "url", "make_valid_utf8(string(payload)) AS html")

@@ -3,7 +3,10 @@
 import gzip
 import hashlib
 import re
-from typing import NamedTuple
+import zlib
+from base64 import b32decode
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -13,6 +16,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_LEVEL = 4
+_GZIP_WINDOW = zlib.MAX_WBITS | 16
+_READ_BYTES = 64 << 10
 
 
 class Record(NamedTuple):
@@ -21,8 +26,8 @@ class Record(NamedTuple):
     page_id: int | None
     url: str | None
     record_type: str
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     refers_to: int | None
     refers_to_url: str | None
     payload: bytes | None
@@ -48,23 +53,48 @@ def encode_record(record: Record, crawl: str, date: str) -> bytes:
     return _member(fields, _head("HTTP/1.1 200 OK", http) + (record.payload or b""))
 
 
-def decode_record(member: bytes) -> Record:
-    """The inverse of ``encode_record``. A response's size and digest are measured anew, and must fit."""
+def decode_record(member: bytes) -> Record | None:
+    """The response or revisit in a gzip member, whoever wrote it. Other types of record give None.
+
+    A response's size and digest are measured anew, and must fit a stated SHA-1. Its payload is as it was
+    sent, with no HTTP encoding undone. Only records of ``encode_record`` have page ids.
+    """
     head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
     fields = _fields(head)
-    length = int(fields["Content-Length"])
+    length = int(fields.get("content-length", 0))
     if not head.startswith(b"WARC/") or rest[length:] != _BLANK_LINE:
-        raise ValueError("not a whole WARC record")
-    http, _, payload = rest[:length].partition(_BLANK_LINE)
-    page = (_page_id(fields["WARC-Record-ID"]), _url(fields["WARC-Target-URI"]))
-    stated = (int(_fields(http)["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"))
-    if fields["WARC-Type"] == REVISIT:
-        original = (_page_id(fields["WARC-Refers-To"]), _url(fields["WARC-Refers-To-Target-URI"]))
-        return Record(*page, REVISIT, *stated, *original, None)
-    measured = (len(payload), hashlib.sha1(payload, usedforsecurity=False).hexdigest())
-    if measured != stated:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not fit its digest")
-    return Record(*page, RESPONSE, *measured, None, None, payload)
+        raise ValueError("not one whole WARC record")
+    if fields["warc-type"] not in (RESPONSE, REVISIT):
+        return None
+
+    http, payload = b"", rest[:length]
+    if payload.startswith(b"HTTP/"):
+        http, _, payload = payload.partition(_BLANK_LINE)
+    page = (_page_id(fields.get("warc-record-id")), _url(fields.get("warc-target-uri")))
+    stated = _sha1(fields.get("warc-payload-digest", ""))
+    if fields["warc-type"] == REVISIT:
+        size = _fields(http).get("content-length", "")
+        original = (_page_id(fields.get("warc-refers-to")), _url(fields.get("warc-refers-to-target-uri")))
+        return Record(*page, REVISIT, int(size) if size.isdecimal() else None, stated, *original, None)
+    digest = hashlib.sha1(payload, usedforsecurity=False).hexdigest()
+    if stated not in (None, digest):
+        raise ValueError(f"the payload of {fields['warc-record-id']} does not fit its digest")
+    return Record(*page, RESPONSE, len(payload), digest, None, None, payload)
+
+
+def gzip_members(source: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """Each member of a file with its offset, found by reading the file once from its start."""
+    offset, unread = 0, b""
+    while unread := unread or source.read(_READ_BYTES):
+        inflater, member = zlib.decompressobj(_GZIP_WINDOW), bytearray()
+        while not inflater.eof:
+            if not (chunk := unread or source.read(_READ_BYTES)):
+                raise ValueError(f"the file ends inside the record at byte {offset}")
+            inflater.decompress(chunk)
+            unread = inflater.unused_data
+            member += chunk[: len(chunk) - len(unread)]
+        yield offset, bytes(member)
+        offset += len(member)
 
 
 def _member(fields: dict, block: bytes) -> bytes:
@@ -78,16 +108,25 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}
+
+
+def _sha1(labelled_digest: str) -> str | None:
+    """In hexadecimal. Crawlers mostly write base 32."""
+    algorithm, _, digest = labelled_digest.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return b32decode(digest, casefold=True).hex() if len(digest) == 32 else digest
 
 
 def _record_id(crawl: str, page_id: int | None) -> str:
     return f"<urn:page:{quote(crawl)}:{'' if page_id is None else page_id}>"
 
 
-def _page_id(record_id: str) -> int | None:
-    number = record_id.removesuffix(">").rpartition(":")[2]
-    return int(number) if number else None
+def _page_id(record_id: str | None) -> int | None:
+    found = re.fullmatch(r"<urn:page:.*:(-?[0-9]+)>", record_id or "")
+    return int(found[1]) if found else None
 
 
 def _header_url(url: str | None) -> str:
@@ -95,5 +134,5 @@ def _header_url(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7F]", lambda found: quote(found[0]), url) if url else _NO_URL
 
 
-def _url(header_url: str) -> str | None:
+def _url(header_url: str | None) -> str | None:
     return None if header_url == _NO_URL else header_url
