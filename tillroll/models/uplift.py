@@ -60,7 +60,7 @@ def email_uplift(
     revenue = ratio("first", count)
     baseline = F.when(count > 0, F.greatest(ratio(carry * F.col("second"), count), F.lit(0.0)))
     per_send = {"revenue_per_send": revenue, "baseline_per_send": baseline}
-    estimates = checkpointed(_expectations(matched).withColumns(per_send))
+    estimates = checkpointed(_expectations(matched, quiet).withColumns(per_send))
 
     uplift = F.col("revenue_per_send") - F.col("baseline_per_send")
     residual = F.col("first") - carry * F.col("second") - uplift * F.col("sends")
@@ -91,13 +91,16 @@ def email_uplift(
     )
 
 
-def _expectations(matched: DataFrame) -> DataFrame:
+def _expectations(matched: DataFrame, quiet: DataFrame) -> DataFrame:
     """Per type: the revenue in both windows, and what comparison days say about them.
 
     ``carry`` is the first window's revenue per euro in the second, without an email. The noises are the
     variances that the sends themselves, and the limited number of comparison days, add to the total uplift.
     """
-    sends = F.col("sends")
+    sends, quiet_days = F.col("sends"), F.col("quiet_days")
+    # A few comparison days without an order do not prove calm, so each situation gets one typical day more.
+    squares = F.sum(quiet_days * (F.col("quiet_first_squared") + F.col("quiet_second_squared")))
+    typical_noise = quiet.agg(or_zero(ratio(squares, F.sum(quiet_days)))).first()[0]
     quiet_figures = ["quiet_days", *(f"quiet_{name}" for name in _MOMENTS)]
     situations = matched.groupBy("email_type", *SITUATION, *quiet_figures).agg(
         F.count("*").alias("sends"), F.sum("first").alias("first"), F.sum("second").alias("second")
@@ -110,8 +113,8 @@ def _expectations(matched: DataFrame) -> DataFrame:
     level = F.coalesce(ratio(F.sum("second"), expected("second")), F.lit(1.0))
 
     def noise(weight: Column) -> Column:
-        squares = expected("first_squared", weight) + carry**2 * expected("second_squared", weight)
-        return squares - 2 * carry * expected("product", weight)
+        spread = expected("first_squared", weight) + carry**2 * expected("second_squared", weight)
+        return spread - 2 * carry * expected("product", weight) + typical_noise * F.sum(weight / quiet_days)
 
     return situations.groupBy("email_type").agg(
         F.sum(sends).alias("matched_sends"),
@@ -119,7 +122,7 @@ def _expectations(matched: DataFrame) -> DataFrame:
         F.sum("second").alias("second"),
         carry.alias("carry"),
         noise(sends).alias("expected_noise"),
-        (level**2 * noise(sends**2 / F.col("quiet_days"))).alias("comparison_noise"),
+        (level**2 * noise(sends**2 / quiet_days)).alias("comparison_noise"),
     )
 
 
