@@ -36,7 +36,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not (inputs.warehouse_dir or layers.raw_layer_of(spark, location)):
         Warehouse(spark, data_dir, location).build()
     stored = Warehouse.open(spark, inputs.warehouse_dir or location)
-    run_together(spark, stored.read, _MODELS_READ)
+    stored.read_all(_MODELS_READ)
     pages = {
         "finance": _finance_page(stored),
         "advertising": _advertising_page(stored, inputs.table("channel_map")),

@@ -1,5 +1,6 @@
 """What all jobs share: the shop's tables and the models built on them, and the shape of a result."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from tillroll.operators import advertising, attribution, customers, finance, staging
 from tillroll.operators.lookups import near_ids
 from tillroll.plans import layers
-from tillroll.session import fresh_folder
+from tillroll.session import fresh_folder, run_together
 from tillroll.sources.inputs import SchemaError, scan_table
 from tillroll.sources.published import PublishedTable
 from tillroll.sources.tables import MissingTable
@@ -49,10 +50,16 @@ class Shop:
             self._opened[name] = self._published(name) if self.warehouse_dir else self.compute(name)
         return self._opened[name]
 
+    def read_all(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several models, opened at once, since listing a large table's files takes time."""
+        return run_together(self.spark, self.read, names)
+
     def compute(self, name: str) -> DataFrame:
         """A model worked out from its inputs, even if it is stored."""
         model = layers.MODELS[name]
-        return model.build(*map(self.table if model.layer == layers.STAGING else self.read, model.inputs))
+        if model.layer == layers.STAGING:
+            return model.build(*map(self.table, model.inputs))
+        return model.build(*self.read_all(model.inputs))
 
     def store(self, name: str, output_dir: str | None = None) -> DataFrame:
         """Rebuild a model's table in ``output_dir``, or else in the warehouse, and return it as stored."""
@@ -76,14 +83,15 @@ class Shop:
 
     @cached_property
     def delivered(self) -> DataFrame:
-        return customers.delivered_order_values(self.orders, self.lines, self.customers)
+        return customers.delivered_order_values(*self.read_all(["stg_orders", layers.LINES, "stg_customers"]))
 
     @cached_property
     def channel_revenue(self) -> DataFrame:
         if self.warehouse_dir:
             by_source = attribution.daily_credits(self.read(layers.ATTRIBUTION_MART))
         else:
-            by_source = attribution.daily_source_revenue(self.orders, self.sessions, self.order_totals)
+            inputs = self.read_all(layers.MODELS[layers.ATTRIBUTION_MART].inputs)
+            by_source = attribution.daily_source_revenue(*inputs)
         return advertising.daily_channel_revenue(by_source, self.table("channel_map"))
 
     def _published(self, name: str) -> DataFrame:

@@ -135,27 +135,30 @@ def run_statistical_analyses(spark: SparkSession, data_dir: str, output_dir: str
     warehouse = Warehouse(spark, data_dir, output_folder(spark, stored_in))
     if stored_in is None:
         warehouse.build([LINES])
-    orders, lines, accounts, marketing = run_together(
-        spark, warehouse.read, ("stg_orders", LINES, "stg_customers", "stg_marketing_performance")
-    )
-    delivered = customers.delivered_order_values(orders, lines, accounts)
-    delivered = checkpointed(delivered.select(*customers.PURCHASE_COLUMNS, "signup_date"))
+    warehouse.read_all(["stg_orders", LINES, "stg_customers", "stg_marketing_performance"])
+    delivered = checkpointed(warehouse.delivered.select(*customers.PURCHASE_COLUMNS, "signup_date"))
 
-    segments = rfm.segment_buyers(delivered)
-    export_segments(segments, warehouse.warehouse_dir)
-    series = correlation.spend_revenue_series(
-        correlation.daily_revenue(delivered), correlation.daily_ad_spend(marketing)
-    )
-    figures = (
-        cohorts.cohort_retention(cohorts.cohort_activity(delivered)).select(
-            F.lit("retention"), F.date_format("cohort_month", "yyyy-MM"), "month_index", "retention_rate"
-        ),
-        correlation.lagged_correlation(series).select(
-            F.lit("correlation"), F.lit("ad_spend"), "lag", "pearson_r"
-        ),
-        rfm.segment_shares(segments).select(F.lit("segments"), rfm.SEGMENT, F.lit(0), "share"),
-    )
-    return stacked(part.toDF("analysis", "label", "period", "value") for part in figures)
+    def retention() -> DataFrame:
+        rates = cohorts.cohort_retention(cohorts.cohort_activity(delivered))
+        return rates.select(F.date_format("cohort_month", "yyyy-MM"), "month_index", "retention_rate")
+
+    def spend_correlation() -> DataFrame:
+        revenue, spend = correlation.daily_revenue(delivered), correlation.daily_ad_spend(warehouse.marketing)
+        by_lag = correlation.lagged_correlation(correlation.spend_revenue_series(revenue, spend))
+        return by_lag.select(F.lit("ad_spend"), "lag", "pearson_r")
+
+    def segments() -> DataFrame:
+        buyers = rfm.segment_buyers(delivered)
+        export_segments(buyers, warehouse.warehouse_dir)
+        return rfm.segment_shares(buyers).select(rfm.SEGMENT, F.lit(0), "share")
+
+    analyses = {"retention": retention, "correlation": spend_correlation, "segments": segments}
+
+    def figures(name: str) -> DataFrame:
+        return checkpointed(analyses[name]()).select(F.lit(name), "*")
+
+    parts = run_together(spark, figures, analyses)
+    return stacked(part.toDF("analysis", "label", "period", "value") for part in parts)
 
 
 def _measured(name: str, rows: DataFrame) -> DataFrame:
