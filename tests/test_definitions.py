@@ -1,19 +1,45 @@
 """Every job that SQL can state returns exactly what its SQL definition does."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_definition
 from tests.watching import recorded_plans, unscalable_nodes
 from tillroll.operators import finance
-from tillroll.plans.catalog import JOBS
+from tillroll.plans.catalog import JOBS, job_options
 from tillroll.plans.definitions import has_sql_definition
+from tillroll.session import checkpointed
 
 DEFINED_JOBS = [name for name in JOBS if has_sql_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_the_sample_shop(spark, sample_shop, name):
-    assert_matches_definition(JOBS[name](spark, sample_shop), sample_shop, name)
+@pytest.fixture(scope="module", params=DEFINED_JOBS)
+def check(spark, request, sample_shop, blank_shop, empty_shop) -> Iterator[Callable[[str], None]]:
+    """Starts a job on three shops at once, to use the idle cores, unless the runs share catalog names."""
+    job, shops = JOBS[request.param], (sample_shop, blank_shop, empty_shop)
+
+    def run(shop: str) -> DataFrame:
+        return checkpointed(job(spark, shop))
+
+    with ThreadPoolExecutor(1 if "namespace" in job_options(job) else len(shops)) as pool:
+        results = {shop: pool.submit(inheritable_thread_target(spark)(run), shop) for shop in shops}
+        yield lambda shop: assert_matches_definition(results[shop].result(), shop, request.param)
+
+
+def test_on_the_sample_shop(check, sample_shop):
+    check(sample_shop)
+
+
+def test_on_rows_of_nulls(check, blank_shop):
+    check(blank_shop)
+
+
+def test_on_empty_tables(check, empty_shop):
+    check(empty_shop)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
@@ -30,13 +56,3 @@ def test_the_plan_check_sees_a_cross_join_behind_a_stored_table(spark, worked_sh
     with recorded_plans() as plans:
         JOBS["finance_mart"](spark, worked_shop)
     assert unscalable_nodes(plans) == ["CartesianProduct"]
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_rows_of_nulls(spark, blank_shop, name):
-    assert_matches_definition(JOBS[name](spark, blank_shop), blank_shop, name)
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_matches_definition(JOBS[name](spark, empty_shop), empty_shop, name)

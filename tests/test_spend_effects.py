@@ -139,9 +139,8 @@ def test_a_straight_line_is_flagged_and_unnamed_spend_stays_out_of_the_proposal(
     earned = 1_000 + 3 * spend["Linear"] + 9 * spend[None] + np.random.default_rng(9).normal(0, 20, 400)
     mix = marketing_mix.marketing_mix(daily(spark, "revenue_ht", earned), ad_reports(spark, spend))
     found = {row.channel: row for row in mix.collect()}
-    assert found["Linear"].marginal_roas == pytest.approx(
-        3, rel=0.05
-    ) and not found["Linear"].curve_is_identified
+    assert found["Linear"].marginal_roas == pytest.approx(3, rel=0.05)
+    assert not found["Linear"].curve_is_identified
     assert found[None].roas > 8 and found[None].proposed_spend_eur == spend[None].sum()
 
 

@@ -148,9 +148,7 @@ def test_discounts_are_measured_against_list_prices(run):
 
 
 def test_only_the_country_that_fails_more_is_an_anomaly(run):
-    outcomes = [(3, "Returned")] * 10 + [(3, "Shipped")] * 10 + [
-        (1, "Cancelled")
-    ] * 10 + [(1, "Delivered")] * 70
+    outcomes = [(3, "Returned"), (3, "Shipped"), (1, "Cancelled")] * 10 + [(1, "Delivered")] * 70
     orders = [(n, who, None, MAY, status, "card", 0, None) for n, (who, status) in enumerate(outcomes)]
     assert_same_rows(
         run(

@@ -92,12 +92,15 @@ def refresh_warehouse(
         raw.start_from(source)
         Warehouse(spark, raw.location, location).build()
         phases.record("built", raw.version())
+    layers.note_raw_layer(spark, location, raw.location)
     raw.deliver(source.table("landing_csv"), source.table("order_changes"))
     if phases.raw_version("loaded") != raw.version():
         phases.record("loaded", raw.version())
     if phases.raw_version("refreshed") != raw.version():
         Warehouse.open(spark, location).build(layers.STORED_MODELS)
         phases.record("refreshed", raw.version())
+    else:
+        Warehouse.open(spark, location).attach(namespace or NAMESPACE)
     return phases.table.read().drop("raw_version")
 
 
