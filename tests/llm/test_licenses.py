@@ -106,6 +106,12 @@ def test_edited_notices_are_followed_across_diagonals_and_look_alikes_are_not(sp
     )
 
 
+def test_adjacent_copies_of_a_template_with_a_refrain_are_told_apart(spark):
+    notice = " ".join(f"{made_up_text(n, 3)} of this work" for n in range(6))
+    spans = license_spans(frame(spark, [(1, " ".join([notice] * 3))]), [Template("refrain", notice)])
+    assert sorted(span[3:] for span in spans.collect()) == [(0, 35, 1), (36, 71, 1), (72, 107, 1)]
+
+
 def test_templates_too_large_for_one_broadcast_are_all_still_found(spark, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_WORDS", 30)
     templates = [Template(f"own-{n}", made_up_text(n, 25)) for n in range(4)] + [Template("word", "Copyleft")]

@@ -27,12 +27,8 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, bool]]:
             f"https://{site}.invalid/{words[0]}",
         ]
         ordinary = f"https://{site}.{chance.choice(['example', 'test'])}/{'/'.join(words[: number % 3])}"
-        urls.append(
-            (chance.choice(spam), True) if chance.random() < 0.3 else (
-                ordinary + "?p=2" * (number % 2),
-                False,
-            )
-        )
+        is_spam = chance.random() < 0.3
+        urls.append((chance.choice(spam) if is_spam else ordinary + "?p=2" * (number % 2), is_spam))
     return urls
 
 

@@ -73,7 +73,7 @@ def license_spans(
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, candidates in groupby(rows, itemgetter(0)):
-            spans = [_aligned(hits, patterns[at].words, templates[at]) for _, at, hits in candidates]
+            spans = (span for _, at, hits in candidates for span in _spans(hits, patterns[at], templates[at]))
             for span in _without_overlaps([span for span in spans if span.score >= min_score]):
                 label, _, is_base = span.template
                 yield doc_id, label, is_base, span.first_word, span.last_word, span.score
@@ -184,6 +184,20 @@ def _bands(votes: DataFrame) -> DataFrame:
     )
 
 
+def _spans(hits: list[dict], pattern: _Pattern, template: Template) -> Iterator[_Span]:
+    """A band's best span, and those among the hits on either side of it.
+
+    Wording that recurs within a template votes for diagonals in between, and so can chain adjacent copies.
+    """
+    waiting = [hits]
+    while waiting:
+        hits = waiting.pop()
+        yield (span := _aligned(hits, pattern.words, template))
+        before = [hit for hit in hits if hit["at"] < span.first_word]
+        after = [hit for hit in hits if hit["at"] > span.last_word]
+        waiting += [side for side in (before, after) if pattern.min_votes <= len(side) < len(hits)]
+
+
 def _aligned(hits: list[dict], template_words: list[str], template: Template) -> _Span:
     """Align the template with the words around a band's hits. Words far from every hit count as changed."""
     seen = {hit["start"] + k: word for hit in hits for k, word in enumerate(hit["words"])}
