@@ -10,8 +10,9 @@ from tillroll.session import run_together
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.files import Folder
 from tillroll.sources.inputs import input_location
+from tillroll.sources.published import PublishedTable
 from tillroll.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
-from tillroll.sources.tables import Table, route_rows
+from tillroll.sources.tables import route_rows
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +25,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     exports, folder = Folder(spark, data_dir), output_folder(spark, output_dir)
 
     def load(name: str) -> DataFrame:
-        table = Table(spark, input_location(folder, name))
+        table = PublishedTable(spark, input_location(folder, name))
         table.replace(read_csv(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name]))
         return quality.column_profile(table.read(), name)
 
