@@ -3,8 +3,9 @@
 Every node of a tree chooses a few places of the MinHash sketch, and sends each of its sets to one child per
 place, named by the set's token there. Two sets enter a child together as often as they are similar, so
 similar ones travel on while the others soon part. Branching ends in two ways. A *small* node is compared
-exhaustively. A *dense* node, which kept over half of its parent, holds a crowd of similar sets that more
-branching would only copy. All other nodes halve, so the depth is logarithmic in the number of sets.
+exhaustively. A *dense* node, whose sets are so similar on average that its children together would be no
+smaller, holds a crowd that more branching would only copy. Sets in all other nodes can expect their company
+to halve at least, so the depth is logarithmic in the number of sets.
 """
 
 from collections.abc import Iterator
@@ -14,16 +15,20 @@ from math import ceil, comb, log
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import local_components
+from tillroll.llm.expressions import let
 from tillroll.llm.scratch import Scratch
 from tillroll.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from tillroll.llm.tasks import map_rows
 from tillroll.operators.frames import stacked
 
-SMALL_NODE = 128
+# A task compares the sketches of so many sets exhaustively. A dense node would pass most of its pairs on to
+# the exact comparison, so it is treated as a crowd from a much smaller size.
+SMALL_NODE = 1024
+SMALL_DENSE_NODE = 128
 # The children that a pair at the threshold shares in a node, on average. Above 1, depth cannot wear it down.
 _SHARED_CHILDREN = 1.5
 
@@ -57,40 +62,73 @@ class Forest:
 
 
 def meeting_groups(sketches: DataFrame, forest: Forest, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The small groups and the crowds among ``sketches(doc_id, tokens)``, each as ``(anchor, doc_id)``.
+    """The small groups and the crowds among ``sketches(doc_id, tokens, signs)``, as ``(anchor, doc_id)``.
 
     A group is named by one of its members, its anchor. Trees mostly find the same groups again, and those
     with the same anchor are merged, so that a text is fetched and compared few times.
     """
-    is_small = F.col("size") <= SMALL_NODE
-    is_dense = F.coalesce(2 * F.col("size") > F.col("parent_size"), F.lit(False))
-    root_places = F.lit([tree * forest.branches for tree in range(forest.trees)])
-    frontier = sketches.withColumns({"node": F.lit(0), "size": F.lit(None).cast("long")})
-    frontier = frontier.withColumn("place", F.explode(root_places))
+    is_crowd = (F.col("similarity") * forest.branches >= 1) & (F.col("size") > SMALL_DENSE_NODE)
+    is_small = ~is_crowd & (F.col("size") <= SMALL_NODE)
+    branches_on = ~is_crowd & ~is_small
+    root = {name: F.lit(0).cast("long") for name in ("node", "used_places")}
+    first_places = F.lit(list(range(min(forest.trees * forest.branches, SKETCH_TOKENS))))
+    # Most sets are alone from the first step on, so their sketches are left behind before anything moves.
+    placed = _children(sketches.withColumns(root), first_places).drop("tokens", "signs")
+    shared = scratch.store(placed.groupBy("node").count().where("count > 1").select("node"))
+    members = scratch.store(placed.join(shared, "node").join(sketches, "doc_id"))
 
     levels = []
-    while not levels or frontier.count():
-        children = _children(frontier, forest.branches)
-        shared = scratch.store(children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-        levels.append(scratch.store(children.join(shared, "node").join(sketches, "doc_id")))
-        frontier = levels[-1].where(~is_small & ~is_dense)
-        sketches = frontier.select("doc_id", "tokens").distinct()
-
-    nodes = stacked(levels)
-    small_groups = scratch.store(_small_groups(nodes.where(is_small), forest.min_agreement))
-    return small_groups, scratch.store(_crowds(nodes.where(~is_small & is_dense), scratch))
-
-
-def _children(frontier: DataFrame, branches: int) -> DataFrame:
-    """The node's hash picks the places, passing over the one that all its sets already agree on."""
-    step = 1 + F.pmod("node", F.lit(max(SKETCH_TOKENS - branches, 1)))
-    place = ((F.col("place") + step + F.col("branch")) % SKETCH_TOKENS).cast("int")
-    token = F.substring("tokens", place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
-    return frontier.withColumn("branch", F.explode(F.lit(list(range(branches))))).select(
+    while True:
+        nodes = scratch.store(_summaries(members).where("size > 1"))
+        levels.append(scratch.store(members.join(nodes, "node")))
+        if not nodes.where(branches_on).count():
+            break
+        members = _children(levels[-1].where(branches_on), _chosen_places(forest.branches))
+
+    everyone = stacked(levels)
+    small_groups = scratch.store(_small_groups(everyone.where(is_small), forest.min_agreement))
+    return small_groups, scratch.store(_crowds(everyone.where(is_crowd), scratch))
+
+
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each node's ``size``, the mean ``similarity`` of its pairs and the ``consensus`` of its signs.
+
+    At any place, the square of the mean sign estimates how often two sets agree there (Alon, Matias and
+    Szegedy, 1996). So sums suffice, which Spark combines before the shuffle however large a node is.
+    """
+    ones = F.expr(f"array({', '.join(f'sum(getbit(signs, {place}))' for place in range(SKETCH_TOKENS))})")
+    means = F.transform("ones", lambda count: 2 * count / F.col("size") - 1)
+    squares = F.aggregate(means, F.lit(0.0), lambda total, mean: total + mean * mean)
+    return (
+        members.groupBy("node")
+        .agg(F.count("*").alias("size"), ones.alias("ones"))
+        .select(
+            "node",
+            "size",
+            (squares / SKETCH_TOKENS).alias("similarity"),
+            F.expr("aggregate(reverse(ones), 0L, (bits, n) -> bits << 1 | int(2 * n > size)) AS consensus"),
+        )
+    )
+
+
+def _chosen_places(branches: int) -> Column:
+    """The node's hash picks them among the places on which its sets do not agree already."""
+    unused = F.filter(F.lit(list(range(SKETCH_TOKENS))), lambda place: F.bit_get("used_places", place) == 0)
+
+    def pick(places: Column) -> Column:
+        return F.slice(F.concat(places, places), F.pmod("node", F.size(places)).cast("int") + 1, branches)
+
+    return let(unused, pick)
+
+
+def _children(frontier: DataFrame, places: Column) -> DataFrame:
+    token = F.substring("tokens", F.col("place") * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
+    return frontier.withColumn("place", F.explode(places)).select(
         "doc_id",
-        F.xxhash64("node", place, token).alias("node"),
-        place.alias("place"),
-        F.col("size").alias("parent_size"),
+        F.xxhash64("node", "place", token).alias("node"),
+        F.expr("used_places | shiftleft(1L, place)").alias("used_places"),
+        "tokens",
+        "signs",
     )
 
 
@@ -101,7 +139,8 @@ def _small_groups(members: DataFrame, min_agreement: int) -> DataFrame:
         for _, node in groupby(rows, itemgetter(0)):
             _, ids, sketches = zip(*node, strict=True)
             tokens = np.frombuffer(b"".join(sketches), TOKEN_TYPE).reshape(len(ids), SKETCH_TOKENS)
-            labels = local_components((tokens[:, None] == tokens).sum(axis=2) >= min_agreement)
+            agreement = (tokens[:, None] == tokens).sum(axis=2, dtype=np.uint8)
+            labels = local_components(agreement >= min_agreement)
             for member in np.flatnonzero(np.bincount(labels)[labels] > 1):
                 yield ids[labels[member]], ids[member]
 
@@ -111,15 +150,8 @@ def _small_groups(members: DataFrame, min_agreement: int) -> DataFrame:
 
 
 def _crowds(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Gather dense nodes around their most typical members: those that lie in the most dense nodes.
-
-    Each node follows its most typical member, and that one the most typical member of any node it is in.
-    A set on the fringe of two crowds therefore does not merge them.
-    """
-    standing = F.struct(F.count("*").over(Window.partitionBy("doc_id")).alias("dense_nodes"), "doc_id")
-    ranked = members.withColumn("standing", standing)
-    leaders = scratch.store(ranked.groupBy("node").agg(F.max("standing").alias("leader")))
-    led = scratch.store(members.join(leaders, "node").select("leader", "doc_id").distinct())
-    best_known = led.groupBy(F.col("doc_id").alias("leader_id")).agg(F.max("leader")["doc_id"].alias("anchor"))
-    following = led.join(scratch.store(best_known), F.col("leader.doc_id") == F.col("leader_id"))
-    return following.select("anchor", "doc_id").distinct()
+    """Dense nodes with the same consensus are one crowd, and its anchor is the member nearest to that."""
+    distance = F.bit_count(F.col("signs").bitwiseXOR(F.col("consensus")))
+    most_typical = F.min_by("doc_id", F.struct(distance, "doc_id")).alias("anchor")
+    anchors = scratch.store(members.groupBy("consensus").agg(most_typical))
+    return members.join(anchors, "consensus").select("anchor", "doc_id").distinct()

@@ -42,7 +42,10 @@ def confirmed_links(
 
 
 def _measured(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance, scratch: Scratch) -> DataFrame:
-    """Whether each member is linked to the anchor, and how many of its shingles any other member has."""
+    """Whether each member is linked to the anchor, and how many of its shingles another member may have.
+
+    The anchor's shingles are shared anyway, so only the few by which a member differs from it are counted.
+    """
 
     def shingle(batches: Batches) -> Iterator[list]:
         for part in text_slices(batches, SLICE_BYTES):
@@ -52,34 +55,24 @@ def _measured(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance, scr
     schema = "doc_id long, n_shingles long, shingles array<long>"
     sets = scratch.store(map_batches(texts.join(crowds, "doc_id", "semi"), shingle, schema))
     as_anchors = sets.select(F.col("doc_id").alias("anchor"), F.col("shingles").alias("model"))
-    in_common = F.size(F.array_intersect("shingles", "model")).cast("long")
-    return (
+    size, member = F.col("n_shingles"), ["anchor", "doc_id"]
+    compared = scratch.store(
         crowds.join(sets, "doc_id")
-        .join(_private_shingles(sets), "doc_id", "left")
         .join(scratch.store(as_anchors.join(crowds.select("anchor").distinct(), "anchor")), "anchor")
-        .withColumn("settled", resemblance.is_linked(in_common, F.col("n_shingles"), F.size("model")))
-        .withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_private"))
-        .select("anchor", "doc_id", "n_shingles", "settled", "n_shared")
+        .withColumn("own", F.array_except("shingles", "model"))
+        .withColumn("settled", resemblance.is_linked(size - F.size("own"), size, F.size("model")))
+        .drop("shingles", "model")
     )
-
-
-def _private_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles each set has to itself. Most are common, so each batch first names them only once."""
-
-    def tally(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            held = batch["shingles"]
-            shingles, first, holders = np.unique(held.flatten(), return_index=True, return_counts=True)
-            yield [shingles, holders, batch["doc_id"].take(held.value_parent_indices().take(first))]
-
-    return (
-        map_batches(sets, tally, "shingle long, holders long, doc_id long")
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+    private = (
+        compared.select(*member, F.explode("own").alias("shingle"))
+        .groupBy("anchor", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
-        .groupBy("doc_id")
+        .groupBy(*member)
         .agg(F.count("*").alias("n_private"))
     )
+    n_shared = (size - F.zeroifnull("n_private")).alias("n_shared")
+    return compared.join(private, member, "left").select(*member, size, "settled", n_shared)
 
 
 def _contenders(members: DataFrame, resemblance: Resemblance, scratch: Scratch) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.exact_links import confirmed_links
 from tillroll.llm.expressions import whole_text
 from tillroll.llm.scratch import scratch_tables
-from tillroll.llm.shingles import Resemblance, minwise_tokens
+from tillroll.llm.shingles import Resemblance, minwise_tokens, token_signs
 from tillroll.llm.tasks import Batches, map_batches, text_slices
 from tillroll.llm.words import SLICE_BYTES
 from tillroll.session import checkpointed
@@ -41,13 +41,13 @@ def duplicate_classes(
         # However many documents have the same set, only the first of them enters the join.
         originals = scratch.store(
             sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            .groupBy("fingerprint", "n_shingles", "tokens")
+            .groupBy("fingerprint", "n_shingles", "tokens", "signs")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         copied = originals.where("copies > 1").select("fingerprint", F.col("doc_id").alias("other_id"))
         copy_links = sketches.join(copied, "fingerprint").select("doc_id", "other_id").dropna()
 
-        small_groups, crowds = meeting_groups(originals.select("doc_id", "tokens"), forest, scratch)
+        small_groups, crowds = meeting_groups(originals.select("doc_id", "tokens", "signs"), forest, scratch)
         members = originals.join(small_groups.union(crowds), "doc_id", "semi").select("doc_id", "n_shingles")
         per_id = members.join(texts, "doc_id").groupBy("doc_id").agg(F.max("n_shingles"), F.max("text"))
         member_texts = scratch.store(per_id.toDF("doc_id", "n_shingles", "text"))
@@ -74,7 +74,9 @@ def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     def sketch(batches: Batches) -> Iterator[list]:
         for part in text_slices(batches, SLICE_BYTES):
             sets = resemblance.shingle_sets(part["text"].to_pylist())
-            summaries = (len, xxhash.xxh3_128_digest, minwise_tokens)
-            yield [part["doc_id"], *([summary(shingles) for shingles in sets] for summary in summaries)]
+            sizes, fingerprints = list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))
+            tokens = list(map(minwise_tokens, sets))
+            yield [part["doc_id"], sizes, fingerprints, tokens, list(map(token_signs, tokens))]
 
-    return map_batches(texts, sketch, "doc_id long, n_shingles long, fingerprint binary, tokens binary")
+    schema = "doc_id long, n_shingles long, fingerprint binary, tokens binary, signs long"
+    return map_batches(texts, sketch, schema)

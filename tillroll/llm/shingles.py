@@ -56,6 +56,11 @@ def minwise_tokens(shingles: np.ndarray) -> bytes:
     return least.astype(TOKEN_TYPE).tobytes()
 
 
+def token_signs(tokens: bytes) -> int:
+    """One bit of each of the 64 tokens, as a signed 64-bit number."""
+    return int.from_bytes(np.packbits(np.frombuffer(tokens, TOKEN_TYPE) & 1).tobytes(), "big", signed=True)
+
+
 def intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     """The matrix of shared shingles, as products of 0/1 matrices over the shingles that occur twice."""
     sizes = [len(shingles) for shingles in sets]
