@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import computed_once, whole_text
+from tillroll.llm.joins import broadcast_if_small
 from tillroll.llm.tasks import Batches, map_batches, text_slices
 from tillroll.llm.words import SLICE_BYTES, Words, folded_alphabet, split_words, window_hashes
 from tillroll.operators.frames import join_groups
@@ -82,6 +83,7 @@ def leaked_spans(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Spa
 
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
     items = item_seeds.select("seed", "id", "words", needed).toDF("seed", "item_id", "item_words", "needed")
+    items = broadcast_if_small(items, row_bytes=64 + 4 * (seeds.span + 2 * seeds.margin))
     hits = doc_seeds.withColumnRenamed("id", "doc_id").join(items, "seed")
     return _merged(_verified(hits, seeds))
 
@@ -104,6 +106,7 @@ def contamination_report(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows of ``docs`` whose id has no ``leaked_spans``, with all their columns."""
     leaked = checkpointed(leaked_spans(docs, benchmark, seeds).select("doc_id").distinct())
+    leaked = broadcast_if_small(leaked, row_bytes=32)
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
 
 
