@@ -172,7 +172,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     names = ('say "hi", twice', "back\\slash\\", "line\nbreak", " ", "", "null", '"', "#tag", "cr\rinside")
     channels = {"search": "Search Ads", "été": "Search Ads", "social": "Social Ads", "tv": "TV"}
     busiest_order = (1, 1, "s3", date(2024, 1, 31), "Delivered", "card", 0, None)
-    return {
+    tables = {
         "raw_customers": [
             (i, day(), channel(), pick(*countries), pick(-1, 30, 999), pick("F", "M", ""))
             for i in range(1, 61)
@@ -194,7 +194,11 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "order_changes": with_copies([(i, *change()) for i in range(240)], 30),
         "landing_csv": _messy_lines(chance),
         "channel_map": list(channels.items()),
+        "email_holdout": with_copies(
+            [(i, kind, day(), pick(True, False)) for i in range(2, 65) for kind in ("cart", "Cart", "")]
+        ),
     }
+    return tables | {"trial_orders": tables["raw_orders"], "trial_order_items": tables["raw_order_items"]}
 
 
 def _messy_lines(chance: random.Random) -> list[tuple]:

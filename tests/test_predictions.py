@@ -204,3 +204,11 @@ def test_uplift_accounts_for_every_send(spark, request, fixture):
     for row in (row for row in rows if row.matched_sends):
         assert row.ci_low <= row.uplift_per_send <= row.ci_high
         assert row.baseline_per_send >= 0 and row.uplift_per_send <= row.revenue_per_send
+
+
+@pytest.mark.parametrize("fixture", ["sample_shop", "messy_shop", "empty_shop"])
+def test_the_holdout_compares_the_means_of_its_two_arms(spark, request, fixture):
+    shop = request.getfixturevalue(fixture)
+    rows = predictions.email_holdout_uplift(spark, shop).collect()
+    assert_same_rows([row[:5] for row in rows], defined_rows(shop, "trial_arms"))
+    assert all(row.ci_low <= row.uplift_per_send <= row.ci_high for row in rows)
