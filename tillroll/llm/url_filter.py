@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from tillroll.llm.expressions import characters_in, computed_once, lower_ascii, ratio, whole_text
+from tillroll.llm.joins import broadcast_if_small
 from tillroll.llm.training import bounded_sample, training_arrays
 from tillroll.session import checkpointed
 
@@ -93,6 +94,7 @@ def train_url_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> U
         .where(F.col("urls") >= MIN_SUFFIX_URLS)
         .select("kind", "suffix", (F.col("urls") / max(total, 1)).alias("share"), "block_rate")
     )
+    suffixes = broadcast_if_small(suffixes, row_bytes=64)
     examples = _with_features(_parsed(bounded_sample(known, max_rows), "blocked"), suffixes, overall)
     trees = fit_boosted_trees(FEATURES, *training_arrays(examples, FEATURES, "blocked"))
     return UrlModel(trees, suffixes, overall)
@@ -120,11 +122,11 @@ def _parsed(frame: DataFrame, carried: str) -> DataFrame:
 
 
 def _with_suffixes(urls: DataFrame) -> DataFrame:
-    """The host's last label, the path's extension, and the label with the first folder, as in ``org/en``."""
+    """Hashes of the host's last label, the path's extension, and label and first folder, like ``org/en``."""
     label, last_segment = F.substring_index("host", ".", -1), F.lower(F.substring_index("path", "/", -1))
     extension = F.when(last_segment.contains("."), F.substring_index(last_segment, ".", -1)).otherwise("")
     section = F.concat(label, F.regexp_extract("path", "^(/[^/]*)/", 1))
-    return urls.withColumns({"host_suffix": label, "path_suffix": extension, "section": section})
+    return urls.withColumns(dict(zip(SUFFIXES, map(F.xxhash64, (label, extension, section)), strict=True)))
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, overall_block_rate: float) -> DataFrame:
