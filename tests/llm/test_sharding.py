@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, frame, made_up_text, with_clashing_columns
@@ -37,10 +38,8 @@ def test_rows_follow_the_curve_through_their_quantile_cells(spark, as_if_large):
         (i, chance.choice(ODD_TEXTS), chance.choice(langs), chance.choice(sources), i * i % 97)
         for i in range(400)
     ]
-    rows += [(7, "copy", "en", "hot", 5)] * 200 + [
-        (None,) * 5,
-        (900, made_up_text(0, 90_000), "fr", "a", None),
-    ]
+    rows += [(7, "copy", "en", "hot", 5)] * 200
+    rows += [(None,) * 5, (900, made_up_text(0, 90_000), "fr", "a", None)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), "rank", "row", "slot", "value")
     found = assign_shards(docs, jobs.SHARD_DIMENSIONS, shards=7, bits=4).collect()
 
@@ -74,6 +73,13 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     assert corpus.read({"score": (-2, -1)}).count() == 0
 
 
+def test_long_texts_that_the_curve_gathers_are_spread_over_the_sort(spark, as_if_large):
+    sizes = spark.range(2000, numPartitions=4).selectExpr("id AS doc_id", "if(id % 20 = 0, 400000, 50) AS n")
+    shards = assign_shards(sizes.withColumn("text", F.expr("repeat('x', int(n))")), ["n"], shards=2)
+    per_task = dict(shards.groupBy(F.spark_partition_id()).sum("n").collect())
+    assert max(per_task.values()) < 0.25 * sum(per_task.values())
+
+
 def test_the_job_measures_each_text_and_copes_with_fewer_rows_than_shards(spark, tmp_path):
     rows = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)]
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))

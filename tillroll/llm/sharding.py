@@ -16,6 +16,8 @@ from tillroll.llm.scratch import Scratch, scratch_tables
 from tillroll.operators.ranking import ordinal_rank
 from tillroll.session import run_together, ship_library
 
+_BYTES_PER_BALLAST_ROW = 4096
+
 
 def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
     """All rows and columns of ``docs``, with their ``shard``, their ``slot`` in it and their ``curve_index``.
@@ -39,10 +41,7 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     with scratch_tables(spark) as scratch:
         cells = run_together(spark, lambda name: _cell(docs, name, bits, scratch), dimensions)
-        placed = docs.select(F.struct("*").alias("row"), curve_index(*cells).alias("curve_index"))
-        # Where a row came from tells copies apart, so that the range sort can split even a run of them.
-        placed = placed.withColumns({"content": F.xxhash64("row.text"), "origin": F.spark_partition_id()})
-        ranked = ordinal_rank(placed, ["curve_index", "row.doc_id", "content", "origin"], count_name="rows")
+        ranked = _ranked(docs, curve_index(*cells))
 
     shard = F.expr(f"((rank - 1) * {shards}) div rows")
     first_of_shard = F.call_function("div", shard * F.col("rows") + shards - 1, F.lit(shards))
@@ -95,6 +94,27 @@ class ShardedCorpus:
         return rows.to(no_rows.schema)
 
 
+def _ranked(docs: DataFrame, curve_index: Column) -> DataFrame:
+    """Each ``row`` with its ``curve_index``, its ``rank`` along the curve and the number of ``rows``.
+
+    The curve gathers long texts, and Spark cuts a sort into ranges of equally many rows. So a long text is
+    followed through the sort by empty rows, which makes the ranges hold equally many bytes instead.
+    """
+    order = {
+        "curve_index": curve_index,
+        "doc_id": docs["doc_id"],
+        "content": F.xxhash64(docs["text"]),
+        # Where a row came from tells copies apart, so that even a long run of them is split.
+        "origin": F.spark_partition_id(),
+    }
+    keyed = docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in order.items()])
+    ballast = F.zeroifnull(F.floor(F.octet_length("row.text") / _BYTES_PER_BALLAST_ROW))
+    is_ballast = F.col("copy") > 0
+    weighted = keyed.withColumn("copy", F.explode(F.sequence(F.lit(0), ballast)))
+    weighted = weighted.withColumn("row", F.when(~is_ballast, F.col("row")))
+    return ordinal_rank(weighted, list(order), count_name="rows", is_ballast=is_ballast)
+
+
 def _cell(docs: DataFrame, dimension: str, bits: int, scratch: Scratch) -> Column:
     """A row's cell on one axis: the share of all rows that have a lower value, in so many bits."""
     counts = scratch.store(docs.groupBy(docs[dimension].alias("value")).count())
