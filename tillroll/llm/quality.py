@@ -75,23 +75,24 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     parts = docs.select(
         F.struct(*carried).alias("carried"),
         computed_once(
-            text=text,
+            # What is left without the commonest characters is all that the character counts have to search.
+            marks=F.regexp_replace(text, "[a-z ]+", ""),
             words=words_of(text),
             lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
         ),
     )
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    marks, words, lines = F.col("marks"), F.col("words"), F.col("lines")
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": characters_in(text, SYMBOLS),
+        "n_symbols": characters_in(marks, SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_sentence_marks": characters_in(text, "[.!?]"),
-        "n_digits": characters_in(text, "[0-9]"),
-        "n_capitals": characters_in(text, r"\p{Lu}"),
+        "n_sentence_marks": characters_in(marks, "[.!?]"),
+        "n_digits": characters_in(marks, "[0-9]"),
+        "n_capitals": characters_in(marks, r"\p{Lu}"),
     }
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
@@ -108,10 +109,9 @@ def _with_verdict(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _window_hashes(words: Column) -> Column:
-    def hashed(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, *[words[at + k] for k in range(1, REPEAT_WINDOW)])
-
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))), hashed)
+    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    windows = F.arrays_zip(*[F.slice(words, place + 1, count) for place in range(REPEAT_WINDOW)])
+    return F.transform(windows, lambda window: F.xxhash64(window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
