@@ -77,12 +77,14 @@ def leaked_spans(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Spa
     match nothing, and long ones are searched whole. Rows that share an id, null included, are reported
     together. Other columns are ignored, and if either table is empty there are no spans.
     """
-    item_seeds = checkpointed(_seeds(benchmark.select("item_id", whole_text().alias("text")), seeds))
-    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    doc_seeds = _seeds(docs.select("doc_id", whole_text().alias("text")), seeds, sieve)
+    item_seeds = _seeds(benchmark.select("item_id", whole_text().alias("text")), seeds)
+    # Null instead of 0 beyond an item's ends keeps those places from matching a document's.
+    words = F.transform("words", lambda word: F.when(word != 0, word)).alias("item_words")
+    needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
+    items = checkpointed(item_seeds.select("seed", F.col("id").alias("item_id"), words, needed).distinct())
 
-    needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
-    items = item_seeds.select("seed", "id", "words", needed).toDF("seed", "item_id", "item_words", "needed")
+    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    doc_seeds = _seeds(docs.select("doc_id", whole_text().alias("text")), seeds, sieve)
     items = broadcast_if_small(items, row_bytes=64 + 4 * (seeds.span + 2 * seeds.margin))
     hits = doc_seeds.withColumnRenamed("id", "doc_id").join(items, "seed")
     return _merged(_verified(hits, seeds))
@@ -159,11 +161,9 @@ def _passing(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The hits that lie in a window with enough equal words, from the first such word to the last."""
-    words, item_words, equal = F.col("words"), F.col("item_words"), F.col("equal")
-    equal_bits = sum(
-        F.when((words[at] == item_words[at]) & (words[at] != 0), 1 << at).otherwise(0).cast("long")
-        for at in range(seeds.span + 2 * seeds.margin)
-    )
+    places = range(seeds.span + 2 * seeds.margin)
+    bits = [f"shiftleft(bigint(get(words, {at}) <=> get(item_words, {at})), {at})" for at in places]
+    equal_bits, equal = F.expr(" | ".join(bits)), F.col("equal")
     windows = [equal.bitwiseAND(((1 << seeds.window) - 1) << at) for at in range(seeds.margin + 1)]
     passed = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
     matched = F.col("matched")
