@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import by_id, frame, made_up_words, with_clashing_columns
 from tillroll.llm import jobs
-from tillroll.llm.language import identify_languages, train_language_model
+from tillroll.llm.language import WHOLE_WORD, LanguageModel, identify_languages, train_language_model
 
 LABELLED = "lang string, text string"
 SYLLABLES = {
@@ -18,7 +18,6 @@ SYLLABLES = {
     "bb": ["ka", "é", "lo", "ri", "ne"],
     "cc": ["да", "ри", "мо", "ka"],
 }
-MAX_ENTRIES = 3000
 
 
 def text_in(language: str, seed: int, count: int) -> str:
@@ -45,7 +44,7 @@ def plain_chances(text: str) -> np.ndarray:
         for word in re.findall(r"\w+", known.lower()):
             for level, features in enumerate(features_of(word)):
                 counts[language, level].update(features)
-    lowest, words = 15 / MAX_ENTRIES, re.findall(r"[^\W\d]+", text.lower())
+    words = re.findall(r"[^\W\d]+", text.lower())
 
     scores = np.zeros(3)
     for word in words:
@@ -54,8 +53,9 @@ def plain_chances(text: str) -> np.ndarray:
             shares = np.array(
                 [[table[feature] / table.total() for table in tables] for feature in features]
             ).reshape(-1, 3)
-            if len(known := shares[(shares >= lowest).any(axis=1)]):
-                scores += np.log(np.where(known >= lowest, known, lowest / 10)).mean(axis=0)
+            if len(known := shares[shares.any(axis=1)]):
+                unseen = 0.1 / max(table.total() for table in tables)
+                scores += np.log(np.where(known > 0, known, unseen)).mean(axis=0)
                 break
     odds = np.exp((scores - scores.max()) / math.sqrt(len(words)))
     return odds / odds.sum()
@@ -64,10 +64,10 @@ def plain_chances(text: str) -> np.ndarray:
 @pytest.fixture(scope="module")
 def model(spark):
     ignored = [(None, text_in("bb", 99, 500)), ("dd", None), ("dd", "123")]
-    return train_language_model(frame(spark, TRAINING + ignored, LABELLED), MAX_ENTRIES)
+    return train_language_model(frame(spark, TRAINING + ignored, LABELLED))
 
 
-def test_scores_equal_a_plain_backoff_over_strings(model):
+def test_scores_equal_a_plain_backoff_however_many_words_are_broadcast(spark, model, as_if_large):
     texts = [
         "ka",
         "KA ti",
@@ -78,8 +78,23 @@ def test_scores_equal_a_plain_backoff_over_strings(model):
         "zzz",
         text_in("cc", 500, 6),
     ]
-    assert model.languages == list(SYLLABLES) and len(model.features) <= MAX_ENTRIES
-    assert model.chances(texts) == pytest.approx(np.array([plain_chances(text) for text in texts]), abs=1e-5)
+    docs, expected = frame(spark, enumerate(texts)), np.array([plain_chances(text) for text in texts])
+    joined, mixed, broadcast = (sorted(identify_languages(docs, model, n).collect()) for n in (0, 300, 10**6))
+    assert joined == mixed == broadcast
+    assert model.languages == list(SYLLABLES)
+    assert [row.lang_pred for row in joined] == [model.languages[at] for at in expected.argmax(axis=1)]
+    assert [row.score for row in joined] == pytest.approx(expected.max(axis=1), abs=1e-5)
+
+
+def test_a_stored_model_knows_a_word_that_was_seen_once(spark, tmp_path):
+    loan_word = "katimorasukati"
+    train_language_model(frame(spark, [*TRAINING, ("bb", loan_word)], LABELLED), str(tmp_path / "model"))
+    reopened = LanguageModel(spark, str(tmp_path / "model"))
+
+    vocabulary = {word for _, text in TRAINING for word in re.findall(r"\w+", text.lower())}
+    assert reopened.features(WHOLE_WORD).count() == len(vocabulary) + 1
+    found = by_id(identify_languages(frame(spark, [(1, loan_word), (2, f"{loan_word}mo")]), reopened, 10))
+    assert (found[1].lang_pred, found[2].lang_pred) == ("bb", "aa")
 
 
 def test_odd_texts_and_rows(spark, model):

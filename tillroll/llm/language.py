@@ -3,101 +3,103 @@
 A word that any language knows is scored by each language's log frequency of it. An unknown word gets the
 mean log frequency of its known n-grams of the greatest length at which it has any. The words' scores add up
 to the text's. Words and n-grams are held as 64-bit hashes, called features.
+
+The model is a table with every feature of the training texts, so it grows with them. Its common words,
+which make up most of any text, are broadcast and scored where the text lies. The others are joined.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import whole_text
-from tillroll.llm.scratch import scratch_tables
+from tillroll.llm.expressions import computed_once, let, whole_text
+from tillroll.llm.scratch import Scratch, scratch_tables
 from tillroll.llm.tasks import Batches, map_batches, text_slices
 from tillroll.llm.words import Words, folded_alphabet, ranges, scrambled, split_words, window_hashes
+from tillroll.operators.frames import stacked
+from tillroll.session import checkpointed, fresh_folder
+from tillroll.sources.files import Folder
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (4, 3, 2, 1)
-MAX_MODEL_ENTRIES = 4_000_000
+WHOLE_WORD = 0
+BROADCAST_ENTRIES = 4_000_000
 
-_WHOLE_WORD = 0
 _SLICE_BYTES = 2 << 20
-# A language that lacks a feature is scored as if it had this share of the lowest frequency in the model.
-_UNSEEN_SHARE = 0.1
+# A language that lacks a feature is scored as if the largest language had it so many times.
+_UNSEEN_COUNT = 0.1
+# Log frequencies are whole millionths, so that their sums do not depend on the order of the rows.
+_UNITS = 1_000_000
+_LANGUAGES_FILE = "languages.json"
+_FEATURES = "feature long, gains map<int, int>, frequency double, level int"
+_PARTLY_SCORED = "doc_id long, has_letter boolean, n_words long, scores array<long>, rare array<string>"
 
 
-@dataclass(frozen=True)
 class LanguageModel:
-    """Entries sorted by feature. ``gains`` is a log frequency, less that of a feature the language lacks."""
+    """The model that ``train_language_model`` wrote to ``folder``.
+
+    ``languages`` has the one with the most training words first, which therefore wins ties.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.languages: list[str] = json.loads(Folder(spark, folder).read_text(_LANGUAGES_FILE))
+        self._features = spark.read.schema(_FEATURES).parquet(f"{folder}/features")
+
+    def features(self, level: int) -> DataFrame:
+        """``(feature, gains, frequency)`` of all words, or of all n-grams of the length ``level``.
+
+        ``gains`` maps the number of each language that has the feature to its log frequency there, less
+        that of an unseen feature. ``frequency`` is the mean over those languages.
+        """
+        return self._features.where(F.col("level") == level).drop("level")
 
-    languages: list[str]
-    """The most common first, which therefore wins ties."""
-    features: np.ndarray
-    language_numbers: np.ndarray
-    gains: np.ndarray
 
-    def chances(self, texts: list[str]) -> np.ndarray:
-        """Each text's chance of each language. Words are not independent, so evidence grows as a root."""
-        words = _words(texts)
-        codes, examples = _distinct(words)
-        word_scores, is_known = self._look_up(words.hashes[examples], np.arange(len(examples)), len(examples))
-        unknown = np.flatnonzero(~is_known)
-        for length in GRAM_LENGTHS:
-            grams, owners = _grams(words, examples[unknown], length)
-            word_scores[unknown], is_known = self._look_up(grams, owners, len(unknown))
-            unknown = unknown[~is_known]
-
-        sizes = np.diff(words.bounds)
-        rows = np.repeat(np.arange(len(texts)), sizes)
-        scores = np.column_stack([np.bincount(rows, column[codes], len(texts)) for column in word_scores.T])
-        odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(sizes, 1))[:, None])
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    def _look_up(self, features: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each of ``count`` owners, the mean gains of its known features, and whether it has any."""
-        codes, distinct = pd.factorize(features)
-        first, stop = (self.features.searchsorted(distinct, side)[codes] for side in ("left", "right"))
-        entries, width = ranges(first, stop - first), len(self.languages)
-        cells = np.repeat(owners, stop - first) * width + self.language_numbers[entries]
-        sums = np.bincount(cells, self.gains[entries], count * width).reshape(count, width)
-        known = np.bincount(owners[stop > first], minlength=count)
-        return sums / np.maximum(known, 1)[:, None], known > 0
-
-
-def train_language_model(docs: DataFrame, max_entries: int = MAX_MODEL_ENTRIES) -> LanguageModel:
+def train_language_model(docs: DataFrame, folder: str | None = None) -> LanguageModel:
     """Count every word and n-gram of ``docs(text, lang)``, ignoring rows with a null in either.
 
-    A language keeps the features above a relative frequency that is set so that the model cannot exceed
-    ``max_entries``, of 16 bytes each, however large the corpus. Rarer words are left to their n-grams.
+    The model is written to the new ``folder``, or else to a new one in the shared folder. Repeated rows
+    count again, and a language without any word is not learned.
     """
+    spark = docs.sparkSession
+    folder = folder or fresh_folder(spark)
     labelled = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
-    with scratch_tables(docs.sparkSession) as scratch:
+    with scratch_tables(spark) as scratch:
         partial = map_batches(labelled, _count_features, "lang string, level byte, feature long, n long")
         counts = scratch.store(partial.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n")))
-        totals = scratch.store(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")))
-        by_size = totals.where(F.col("level") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
-        languages = [row.lang for row in by_size.collect()]
+        totals = scratch.store(
+            counts.groupBy("lang", "level")
+            .agg(F.sum("n").alias("total"))
+            .withColumn("unseen", _UNSEEN_COUNT / F.max("total").over(Window.partitionBy("level")))
+        )
+        by_size = totals.where(F.col("level") == WHOLE_WORD).select(-F.col("total"), "lang").collect()
+        languages = [language for _, language in sorted(by_size)]
 
-        lowest = max(len(languages), 1) * (len(GRAM_LENGTHS) + 1) / max_entries
+        number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
         frequency = F.col("n") / F.col("total")
-        gain = (F.log(frequency) - log(lowest * _UNSEEN_SHARE)).cast("float").alias("gain")
-        common = counts.join(totals, ["lang", "level"]).where(frequency >= lowest)
-        entries = common.select("feature", "lang", gain).toArrow()
-
-    features = entries["feature"].to_numpy().view(np.uint64)
-    numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    order = np.lexsort((numbers, features))
-    return LanguageModel(languages, features[order], numbers[order], entries["gain"].to_numpy()[order])
+        gain = F.rint(F.log(frequency / F.col("unseen")) * _UNITS).cast("int")
+        gains = F.map_from_entries(F.collect_list(F.struct(number, gain)))
+        per_feature = counts.join(totals, ["lang", "level"]).groupBy("level", "feature")
+        features = per_feature.agg(gains.alias("gains"), F.avg(frequency).alias("frequency"))
+        features.write.partitionBy("level").parquet(f"{folder}/features")
+    Folder(spark, folder).create_text(_LANGUAGES_FILE, json.dumps(languages))
+    return LanguageModel(spark, folder)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, broadcast_entries: int = BROADCAST_ENTRIES
+) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for each row, from its whole ``text`` alone. ``score`` is from 0 to 1.
 
+    At most ``broadcast_entries`` pairs of word and language are broadcast, of 16 bytes each. That number
+    decides how much is shuffled, and never changes a result.
+
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model learned no
     language. A text in which nothing is known gets the most common language, with the score of a guess.
     Rows are judged on their own, so repeated rows and null ids are nothing special. Other columns are
@@ -105,18 +107,115 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    with scratch_tables(docs.sparkSession) as scratch:
+        partly_scored = _score_common_words(docs, _CommonWords.of(model, broadcast_entries))
+        texts = scratch.store(partly_scored.withColumn("row", F.monotonically_increasing_id()))
+        rare, word = texts.select("row", F.explode("rare").alias("text")), F.xxhash64("text").alias("word")
+        rare_scores = (
+            rare.select("row", word)
+            .join(_word_gains(rare.select("text").distinct().select(word, "text"), model, scratch), "word")
+            .groupBy("row", "language")
+            .agg(F.sum("gain").alias("gain"))
+            .groupBy("row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("rare_scores"))
+        )
+        return checkpointed(_predictions(texts.join(rare_scores, "row", "left"), model.languages))
+
+
+@dataclass(frozen=True)
+class _CommonWords:
+    """An entry for each common word and each language that has it, sorted by feature."""
+
+    features: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    n_languages: int
+
+    @classmethod
+    def of(cls, model: LanguageModel, max_entries: int) -> "_CommonWords":
+        """Each language's frequencies add up to 1, so only ``max_entries`` can be this high on average."""
+        common = model.features(WHOLE_WORD).where(F.col("frequency") * max_entries >= len(model.languages))
+        entries = common.select("feature", F.explode("gains")).toArrow()
+        features, languages, gains = (column.to_numpy() for column in entries.columns)
+        order = np.argsort(features.view(np.uint64))
+        return cls(features.view(np.uint64)[order], languages[order], gains[order], len(model.languages))
+
+    def scores(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's score in each language from its common words, and the places of all other words."""
+        codes, distinct = pd.factorize(words.hashes)
+        first, stop = (self.features.searchsorted(distinct, side) for side in ("left", "right"))
+        entries, owners = ranges(first, stop - first), np.repeat(np.arange(len(distinct)), stop - first)
+        gains = np.zeros((self.n_languages, len(distinct)), np.int32)
+        gains[self.languages[entries], owners] = self.gains[entries]
+        running = (np.append(0, of_language[codes].cumsum(dtype=np.int64)) for of_language in gains)
+        scores = np.column_stack([np.diff(totals[words.bounds]) for totals in running])
+        return scores, np.flatnonzero((first == stop)[codes])
+
 
-    def predict(batches: Batches) -> Iterator[list]:
+def _score_common_words(docs: DataFrame, common: _CommonWords) -> DataFrame:
+    """Each text's ``scores`` so far, and the ``rare`` words that are still to be scored."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def score(batches: Batches) -> Iterator[list]:
         for part in text_slices(batches, _SLICE_BYTES):
-            chances = shared_model.value.chances(part["text"].to_pylist())
-            best = pa.array(shared_model.value.languages).take(chances.argmax(axis=1))
+            words = _words(part["text"].to_pylist())
+            scores, rare = shared.value.scores(words)
+            rare_words = pa.ListArray.from_arrays(rare.searchsorted(words.bounds), _spelled(words, rare))
             has_letter = pc.match_substring_regex(part["text"], r"\pL")
-            answers = [(best, UNDETERMINED), (chances.max(axis=1), 0.0)]
-            yield [part["doc_id"], *(pc.if_else(has_letter, *answer) for answer in answers)]
+            yield [part["doc_id"], has_letter, np.diff(words.bounds), list(scores), rare_words]
+
+    return map_batches(docs.select("doc_id", whole_text().alias("text")), score, _PARTLY_SCORED)
+
+
+def _word_gains(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """``(word, language, gain)`` for distinct ``words(word, text)``, from the first level that knows each."""
+    # Exactly one language comes first in a feature's map, so those rows count a word's known features.
+    n_known = F.sum("n_first").over(Window.partitionBy("word"))
+    found = []
+    for level in (WHOLE_WORD, *GRAM_LENGTHS):
+        words = scratch.store(words)
+        if found and not words.count():
+            break
+        gains = (
+            _features_of(words, level)
+            .join(model.features(level), "feature")
+            .select("word", F.posexplode("gains").alias("place", "language", "gain"))
+        )
+        if level != WHOLE_WORD:
+            gains = (
+                gains.groupBy("word", "language")
+                .agg(F.sum("gain").alias("total"), F.count_if(F.col("place") == 0).alias("n_first"))
+                .withColumn("gain", F.rint(F.col("total") / n_known).cast("int"))
+            )
+        found.append(scratch.store(gains.select("word", "language", "gain")))
+        words = words.join(found[-1], "word", "anti")
+    return stacked(found)
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return map_batches(texts, predict, "doc_id long, lang_pred string, score double")
+
+def _features_of(words: DataFrame, level: int) -> DataFrame:
+    """``(word, feature)`` for each feature that ``words(word, text)`` have at this level."""
+
+    def extract(batches: Batches) -> Iterator[list]:
+        for part in text_slices(batches, _SLICE_BYTES):
+            split, places = _words(part["text"].to_pylist()), np.arange(len(part))
+            features, owners = (split.hashes, places) if level == WHOLE_WORD else _grams(split, places, level)
+            yield [part["word"].take(owners), features.view(np.int64)]
+
+    return map_batches(words, extract, "word long, feature long")
+
+
+def _predictions(texts: DataFrame, languages: list[str]) -> DataFrame:
+    """The best language and its chance. Words are not independent, so evidence grows as a root."""
+    totals, scale = F.col("totals"), _UNITS * F.sqrt(F.greatest("n_words", F.lit(1)))
+    summed = F.transform("scores", lambda score, at: score + F.zeroifnull(F.col("rare_scores")[at]))
+    odds = let(F.array_max(totals), lambda best: F.transform(totals, lambda own: F.exp((own - best) / scale)))
+    chance = 1 / F.aggregate(odds, F.lit(0.0), lambda total, one: total + one)
+    language = F.lit(languages)[F.array_position(totals, F.array_max(totals)).cast("int") - 1]
+    return texts.select("doc_id", "has_letter", "n_words", computed_once(totals=summed)).select(
+        "doc_id",
+        F.when(F.col("has_letter"), language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), chance).otherwise(0.0).alias("score"),
+    )
 
 
 def _count_features(batches: Batches) -> Iterator[list]:
@@ -125,7 +224,7 @@ def _count_features(batches: Batches) -> Iterator[list]:
             words = _words(part["text"].filter(pc.equal(part["lang"], language)).to_pylist())
             codes, examples = _distinct(words)
             word_counts = np.bincount(codes)
-            levels = {_WHOLE_WORD: (words.hashes[examples], word_counts)}
+            levels = {WHOLE_WORD: (words.hashes[examples], word_counts)}
             for length in GRAM_LENGTHS:
                 grams, owners = _grams(words, examples, length)
                 gram_codes, distinct = pd.factorize(grams)
@@ -139,6 +238,12 @@ def _words(texts: list[str]) -> Words:
     return split_words(texts, folded_alphabet("LM"))
 
 
+def _spelled(words: Words, chosen: np.ndarray) -> pa.Array:
+    """Some of the words as strings, in lower case."""
+    letters = words.letters[ranges(words.starts[chosen], words.ends[chosen] - words.starts[chosen] + 1)]
+    return pa.array(letters.astype("<u4").tobytes().decode("utf-32-le").split("\0")[:-1], pa.string())
+
+
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number among the distinct words, and one occurrence of each of those."""
     codes, distinct = pd.factorize(words.hashes)
