@@ -31,7 +31,9 @@ def first_attempts_die(spark, monkeypatch) -> Iterator[list[bool]]:
         yield armed
 
 
-@pytest.mark.parametrize("job", [jobs.web_archive, jobs.token_files, jobs.near_duplicate_classes])
+@pytest.mark.parametrize(
+    "job", [jobs.web_archive, jobs.token_files, jobs.near_duplicate_classes, jobs.language_predictions]
+)
 def test_retried_tasks_give_the_same_result(spark, sample_shop, first_attempts_die, job):
     undisturbed = job(spark, sample_shop).collect()
     first_attempts_die.append(True)

@@ -122,9 +122,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, model)
 
 
-def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that never saw the third of them that is ``held_out``."""
+def language_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each document's language, by a model that never saw the third of them that is ``held_out``.
+
+    The model stays in ``output_dir``, from where ``language.LanguageModel`` opens it for other texts.
+    """
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    predictions = language.identify_languages(docs, language.train_language_model(docs.where(~held_out)))
+    model = language.train_language_model(docs.where(~held_out), output_dir)
+    predictions = language.identify_languages(docs, model)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
