@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, mixing, near_duplicates, quality, sharding
 from tillroll.llm.jobs import SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS, read_table
-from tillroll.llm.scratch import stored
 from tillroll.session import fresh_folder
+from tillroll.sources.published import PublishedTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +52,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is a Parquet table in ``output_dir``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is a Parquet table in ``output_dir``.
+
+    A table appears only once its stage has finished. After a stop, ``resume`` keeps the finished tables and
+    runs the other stages, so the input must not have changed. Without it, an earlier run's folder is refused.
+    """
     folder = output_dir or fresh_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        table = PublishedTable(spark, f"{folder}/{name}")
+        if not table.exists():
+            table.replace(stage(spark, docs, sf_dir))
+        elif resume:
+            table.finish_swap()
+        else:
+            raise FileExistsError(f"{table.location} is from an earlier run; resume it, or take a new folder")
+        docs = table.read()
     return docs

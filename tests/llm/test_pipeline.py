@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows
+from tests.interrupting import stop_at_commit
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, frame, made_up_text, spaced_words, with_clashing_columns
 from tillroll import cli
 from tillroll.llm import jobs
@@ -45,6 +46,29 @@ def test_blank_tables_pass_through_the_pipeline(spark, blank_tables):
     assert corpus_pipeline.run(spark, blank_tables[0]).collect() == []
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    frame(spark, enumerate("abcd")).write.parquet(str(tmp_path / "documents.parquet"))
+    data_dir, output_dir = str(tmp_path), str(tmp_path / "out")
+
+    with stop_at_commit(1):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert [table.name for table in tmp_path.glob("out/without_*")] == ["without_0"]
+    with pytest.raises(FileExistsError, match="earlier run"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert corpus_pipeline.run(spark, data_dir, output_dir, resume=True).collect() == [(3, "d")]
+    assert started == [0, 1, 1, 2]
+
+
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path: Path):
     item = made_up_text(-1, 25)
     clean = {

@@ -23,7 +23,9 @@ class Scratch:
         self._steps = count()
 
     def store(self, frame: DataFrame) -> DataFrame:
-        return stored(frame, f"{self.folder}/{next(self._steps)}")
+        location = f"{self.folder}/{next(self._steps)}"
+        frame.write.parquet(location)
+        return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 @contextmanager
@@ -41,9 +43,3 @@ def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
         spark.conf.set(_DROP_FINISHED_SHUFFLES, earlier)
         own_folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(scratch.folder)
         own_folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(own_folder, True)
-
-
-def stored(frame: DataFrame, location: str) -> DataFrame:
-    """Write ``frame`` to a new Parquet table and read it back."""
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
