@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start
 from tillroll.functions.money import or_zero, ratio, total
 from tillroll.functions.tags import TAGS, tag_or_default, traffic_source
-from tillroll.operators.skew import skew_join
+from tillroll.operators.lookups import IdFilter
+from tillroll.operators.skew import is_small, skew_join
 
 LOOKBACK_DAYS = 30
 CREDIT_KEY = ("order_date", "utm_source")
@@ -22,16 +23,17 @@ def last_click_attribution(orders: DataFrame, sessions: DataFrame, order_totals:
     An untracked order counts as direct traffic. A session that was recorded twice credits its order twice;
     pass ``kept_sessions`` to avoid that.
     """
-    valued = skew_join(orders, order_totals, "order_id")
+    credited = ("order_revenue_ht_eur", "order_net_margin_eur", "discount_code")
+    # Salting a join that multiplies rows reads every column, so Spark cannot prune them by itself.
+    valued = skew_join(orders, order_totals, "order_id").select(
+        "order_id", "order_date", "session_id", *credited
+    )
     tags = sessions.select("session_id", *TAGS, "device")
+    if not (orders.isStreaming or is_small(tags)):
+        # Most visits end without an order, and need not be shuffled.
+        tags = IdFilter(orders.select("session_id").dropna()).passing(tags, "session_id")
     return skew_join(valued, tags, "session_id", "left", sample=orders, right_repeats=True).select(
-        "order_id",
-        "order_date",
-        *[tag_or_default(tag) for tag in TAGS],
-        "device",
-        "order_revenue_ht_eur",
-        "order_net_margin_eur",
-        "discount_code",
+        "order_id", "order_date", *[tag_or_default(tag) for tag in TAGS], "device", *credited
     )
 
 

@@ -76,8 +76,11 @@ def narrow_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_of_known_customers(orders: DataFrame, per_order: DataFrame, customers: DataFrame) -> DataFrame:
-    """The order rows that have both a row in ``per_order`` and a customer, with the columns of all three."""
-    return skew_join(skew_join(orders, per_order, "order_id"), customers, "customer_id", sample=orders)
+    """The order rows that have both a row in ``per_order`` and a customer, with the columns of all three.
+
+    Customers are joined first, so that the amounts of ``per_order`` are shuffled only once.
+    """
+    return skew_join(skew_join(orders, customers, "customer_id"), per_order, "order_id", sample=orders)
 
 
 def finance_mart(orders: DataFrame, order_totals: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,16 +1,24 @@
-"""Fetching the rows of a few ids from a large table without scanning it."""
+"""Fetching the rows of a few ids from a large table without scanning or shuffling all of it."""
 
 from functools import reduce
 from math import ceil
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 MAX_ID_RANGES = 32
 # Ids of one length that agree in so many digits form a range, which bounds how many there can be.
 _LEADING_DIGITS = r"^[0-9]{0,3}"
 
+# A block of four 64-bit words with 32 ids in it lets about 3% of other ids pass, and with 128 over half.
+IDS_PER_BLOCK, MAX_IDS_PER_BLOCK = 32, 128
+# Bounds the broadcast of a filter, at 32 MB of bits.
+MAX_BLOCKS = 1 << 20
+_BLOCK, _WORDS = "_block", ("_word_0", "_word_1", "_word_2", "_word_3")
+
 
 def near_ids(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is among ``ids``, one column of text, and some rows with nearby ids.
@@ -26,3 +34,45 @@ def near_ids(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     runs = [spans[at : at + step] for at in range(0, len(spans), step)]
     merged = [(run[0][0], max(high for _, high in run)) for run in runs]
     return table.where(reduce(or_, [F.col(column).between(*span) for span in merged], F.lit(False)))
+
+
+class IdFilter:
+    """Divides tables, without a shuffle, into the rows whose id may be among ``ids`` and all the others.
+
+    It is a Bloom filter over one column of ids, compared as text. Each of them passes, null included, and so
+    do a few other ids, the same ones in every table. If the ids are too many to tell apart, all rows pass.
+    """
+
+    def __init__(self, ids: DataFrame):
+        (name,), count = ids.columns, ids.count()
+        self._block_count = min(MAX_BLOCKS, count // IDS_PER_BLOCK + 1)
+        self._blocks = None
+        if count <= MAX_BLOCKS * MAX_IDS_PER_BLOCK:
+            block, bits = self._place(name)
+            words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+            self._blocks = checkpointed(ids.groupBy(block.alias(_BLOCK)).agg(*words))
+
+    def passing(self, table: DataFrame, column: str) -> DataFrame:
+        return self._part(table, column, passes=True)
+
+    def others(self, table: DataFrame, column: str) -> DataFrame:
+        return self._part(table, column, passes=False)
+
+    def _part(self, table: DataFrame, column: str, passes: bool) -> DataFrame:
+        if self._blocks is None:
+            return table.where(F.lit(passes))
+        block, bits = self._place(column)
+        all_set = reduce(and_, [F.col(word).bitwiseAND(bit).eqNullSafe(bit) for word, bit in bits.items()])
+        with_words = table.join(F.broadcast(self._blocks), block == F.col(_BLOCK), "left")
+        return with_words.where(all_set == passes).select(*table.columns)
+
+    def _place(self, column: str) -> tuple[Column, dict[str, Column]]:
+        """An id's block, and its one bit in each word of that block."""
+        digest = F.xxhash64(F.col(column).cast("string"))
+
+        def bit(place: int) -> Column:
+            offset = F.shiftright(digest, 6 * place).bitwiseAND(63).cast("int")
+            return F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+
+        block = F.pmod(F.shiftright(digest, 6 * len(_WORDS)), self._block_count)
+        return block, {word: bit(place) for place, word in enumerate(_WORDS)}

@@ -53,6 +53,8 @@ STEPS = (
 )
 MODELS = {name: model for step in STEPS for name, model in step.items()}
 STORED_MODELS = [name for name, model in MODELS.items() if model.layer != STAGING]
+# In these models an order's rows depend on no other order.
+PER_ORDER_MODELS = (ORDER_TOTALS, FINANCE_MART, ATTRIBUTION_MART)
 
 
 def by_order_month() -> Partitioning:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.casts import exact_cast_sql
 from tillroll.operators import changes, imports
 from tillroll.operators.frames import differing_rows, stacked
-from tillroll.operators.lookups import near_ids
+from tillroll.operators.lookups import IdFilter, near_ids
 from tillroll.operators.skew import skew_join
 from tillroll.plans.layers import by_order_month
 from tillroll.plans.shop import Shop
@@ -41,6 +41,11 @@ class RawLayer:
         """A number that rises whenever orders or lines change."""
         return self.table(_ORDERS).version() + self.table(_ITEMS).version()
 
+    def finish_swaps(self) -> None:
+        """Let ``version`` count the writes that a stopped run had only noted."""
+        for name in (_ORDERS, _ITEMS):
+            self.table(name).finish_swap()
+
     def start_from(self, source: Shop) -> None:
         """Copy the seven raw tables, and the channel map if there is one."""
 
@@ -53,10 +58,11 @@ class RawLayer:
         has_map = Folder(self.spark, source.data_dir).exists("channel_map.parquet")
         run_together(self.spark, copy, [*RAW_SCHEMAS, *["channel_map"] * has_map])
 
-    def deliver(self, landing: DataFrame, order_changes: DataFrame) -> None:
+    def deliver(self, landing: DataFrame, order_changes: DataFrame) -> DataFrame:
         """Add the landed lines that are new, quarantine the bad ones, and apply each order's winning change.
 
         A change stands for the whole order, so it also displaces rows of that order which are exported later.
+        Returns the ``order_id`` of every order whose rows or lines may have changed.
         """
         orders, items = run_together(
             self.spark, lambda feed: checkpointed(imports.validate_lines(landing, feed)), imports.FEEDS
@@ -82,6 +88,7 @@ class RawLayer:
             return stacked([unchanged, changes.live_orders(winners)]).select(*stored.columns)
 
         replace_orders(self.table(_ORDERS), touched.toDF("id"), revised)
+        return touched.union(_accepted(items, _ITEMS).select("order_id"))
 
     def _add_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         table = self.table(name)
@@ -97,7 +104,8 @@ def replace_orders(table: PublishedTable, ids: DataFrame, revised: Callable[[Dat
     """Put ``revised(their stored rows)`` in the place of some orders' rows, in a table stored by month.
 
     ``ids`` has one column, named as in the table. The orders' months are found from ids and dates alone.
-    Only those months are read in full, and only the ones that really change are written.
+    Only those months are read in full, and only the ones that really change are written. The rows of other
+    orders are copied without a shuffle.
     """
     table.finish_swap()
     (key,), month = ids.columns, table.partitioning.label
@@ -105,13 +113,19 @@ def replace_orders(table: PublishedTable, ids: DataFrame, revised: Callable[[Dat
     def months_of(rows: DataFrame) -> set[str]:
         return {label for (label,) in rows.select(month).distinct().collect()}
 
+    likely = IdFilter(ids)
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return skew_join(likely.passing(rows, key), ids, key, how, sample=rows)
+
     dates = near_ids(table.read().select(key, "order_date"), key, ids)
-    present = months_of(skew_join(dates, ids, key, "semi"))
-    leaving = checkpointed(skew_join(table.read(present), ids, key, "semi"))
+    present = months_of(matched(dates, "semi"))
+    leaving = checkpointed(matched(table.read(present), "semi"))
     entering = checkpointed(revised(leaving))
     if months := months_of(differing_rows(entering, leaving)):
-        staying = skew_join(table.read(months), ids, key, "anti")
-        table.replace(staying.unionByName(entering.where(month.isin(*months))), only=months)
+        stored = table.read(months)
+        moved = matched(stored, "anti").unionByName(entering.where(month.isin(*months)))
+        table.replace(likely.others(stored, key).unionByName(table.partitioning.gathered(moved)), only=months)
 
 
 def _delivery(label: str) -> Partitioning:

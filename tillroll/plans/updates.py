@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, finance
+from tillroll.operators.frames import stacked
 from tillroll.plans import layers
 from tillroll.plans.raw_layer import RawLayer, replace_orders
 from tillroll.plans.shop import Shop, output_folder, report
@@ -17,7 +18,7 @@ ORDER_STATES, ORDER_HISTORY = "order_states", "order_history"
 REFRESH_REPORT = "refresh_report"
 
 _REPORT_SCHEMA = """phase string, namespace string, model string, row_count long, revenue_ht double,
-    margin double, raw_version long"""
+    margin double, raw_version long, tables_version long"""
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,8 +81,10 @@ def refresh_warehouse(
     """Carry new CSV exports and order changes through the warehouse's own raw layer into all its models.
 
     The first run copies the raw tables into ``output_dir`` and builds on them. Every run then delivers
-    ``landing_csv`` and ``order_changes``, which the staging views show at once, and rebuilds the five tables
-    if that changed anything. Repeating a delivery, or a run that was stopped, changes no row.
+    ``landing_csv`` and ``order_changes``, which the staging views show at once, and refreshes the five tables
+    if that changed anything. Order totals and the two order marts are worked out again only for the delivered
+    orders, unless a run was stopped or another job has written a table since. Repeating a delivery, or a run
+    that was stopped, changes no row.
 
     Returns each model's rows, revenue and margin as a new session finds them by name: when first ``built``,
     once the latest delivery was ``loaded``, and when the tables had been ``refreshed``.
@@ -93,15 +96,20 @@ def refresh_warehouse(
         Warehouse(spark, raw.location, location).build()
         phases.record("built", raw.version())
     layers.note_raw_layer(spark, location, raw.location)
-    raw.deliver(source.table("landing_csv"), source.table("order_changes"))
+    raw.finish_swaps()
+    was_current = phases.tables_reflect(raw.version())
+    touched = raw.deliver(source.table("landing_csv"), source.table("order_changes"))
     if phases.raw_version("loaded") != raw.version():
         phases.record("loaded", raw.version())
     if phases.raw_version("refreshed") != raw.version():
-        Warehouse.open(spark, location).build(layers.STORED_MODELS)
+        if was_current:
+            Warehouse.open(spark, location).refresh(touched)
+        else:
+            Warehouse.open(spark, location).build(layers.STORED_MODELS)
         phases.record("refreshed", raw.version())
     else:
         Warehouse.open(spark, location).attach(namespace or NAMESPACE)
-    return phases.table.read().drop("raw_version")
+    return phases.table.read().drop("raw_version", "tables_version")
 
 
 class _Phases:
@@ -111,16 +119,31 @@ class _Phases:
         self._location, self._namespace = location, namespace
         self.table = PublishedTable(spark, f"{location}/{REFRESH_REPORT}")
         self.table.finish_swap()
-        self._rows = self.table.read().collect() if self.table.exists() else []
+        # A report that was stored without a column gets nulls in it.
+        blank = literal_frame(spark, [], _REPORT_SCHEMA)
+        self._rows = stacked([blank, self.table.read()]).collect() if self.table.exists() else []
 
     def raw_version(self, phase: str) -> int | None:
-        return next((row[-1] for row in self._rows if row[0] == phase), None)
+        return next((row[-2] for row in self._rows if row[0] == phase), None)
+
+    def tables_reflect(self, raw_version: int) -> bool:
+        """Whether the five tables were made from this version of the raw layer, and not written since."""
+        versions = (raw_version, self._tables_version())
+        return None not in versions and any(row[0] != "loaded" and row[-2:] == versions for row in self._rows)
 
     def record(self, phase: str, raw_version: int) -> None:
         reopened = Warehouse.open(self.table.spark.newSession(), self._location)
         reopened.attach(self._namespace)
+        versions = (raw_version, self._tables_version())
         self._rows = [row for row in self._rows if row[0] != phase] + [
-            (phase, f"{self._namespace}_{layer}", model, *figures, raw_version)
+            (phase, f"{self._namespace}_{layer}", model, *figures, *versions)
             for model, layer, *figures in reopened.summary(self._namespace).collect()
         ]
         self.table.replace(literal_frame(self.table.spark, self._rows, _REPORT_SCHEMA).coalesce(1))
+
+    def _tables_version(self) -> int | None:
+        """A number that rises with every write to one of the five tables. None if one is missing."""
+        tables = [layers.model_table(self.table.spark, self._location, name) for name in layers.STORED_MODELS]
+        for table in tables:
+            table.finish_swap()
+        return sum(table.version() for table in tables) if all(table.exists() for table in tables) else None

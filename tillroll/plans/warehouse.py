@@ -1,13 +1,24 @@
 """The warehouse: staging views, intermediate tables and marts, and the analyses that read them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cohorts, correlation, customers, rfm, staging
 from tillroll.operators.frames import stacked
-from tillroll.plans.layers import LINES, MODELS, STAGING, STEPS, note_raw_layer, raw_layer_of
+from tillroll.operators.lookups import IdFilter
+from tillroll.plans.layers import (
+    LINES,
+    MODELS,
+    PER_ORDER_MODELS,
+    STAGING,
+    STEPS,
+    STORED_MODELS,
+    model_table,
+    note_raw_layer,
+    raw_layer_of,
+)
 from tillroll.plans.segments import export_segments
 from tillroll.plans.shop import ModelUnavailable, Shop, output_folder, publish_view
 from tillroll.session import checkpointed, run_together
@@ -46,13 +57,28 @@ class Warehouse(Shop):
 
     def build(self, names: Collection[str] = tuple(MODELS)) -> None:
         """Rebuild the named models. Whatever can be built is, despite failures."""
+        self._in_steps(names, self._publish)
+
+    def refresh(self, order_ids: DataFrame) -> None:
+        """Update the five tables, which must be current but for the rows and lines of ``order_ids``."""
+        touched = IdFilter(order_ids)
+
+        def update(name: str) -> None:
+            if name in PER_ORDER_MODELS:
+                self._recompute_orders(name, touched)
+            else:
+                self.store(name)
+
+        self._in_steps(STORED_MODELS, update)
+
+    def _in_steps(self, names: Collection[str], publish: Callable[[str], None]) -> None:
         note_raw_layer(self.spark, self.warehouse_dir, self.data_dir)
         errors: dict[str, Exception] = {}
         skipped: list[str] = []
 
         def attempt(name: str) -> None:
             try:
-                self._publish(name)
+                publish(name)
             except Exception as error:
                 errors[name] = error
 
@@ -105,6 +131,19 @@ class Warehouse(Shop):
             rows.write.format("noop").mode("append").save()
         self._opened[name] = publish_view(rows, name)
 
+    def _recompute_orders(self, name: str, touched: IdFilter) -> None:
+        """Work out the orders that pass the filter again, and copy the stored rows of all others."""
+        model, table = MODELS[name], model_table(self.spark, self.warehouse_dir, name)
+        inputs = [
+            touched.passing(rows, "order_id") if "order_id" in rows.columns else rows
+            for rows in self.read_all(model.inputs)
+        ]
+        fresh = model.build(*inputs)
+        if table.partitioning:
+            fresh = table.partitioning.gathered(fresh)
+        table.replace(touched.others(table.read(), "order_id").unionByName(fresh))
+        self._opened[name] = table.read()
+
     def _has_declared_types(self, raw_name: str) -> bool:
         found = self.table(raw_name).schema
         return all(found[field.name].dataType == field.dataType for field in RAW_SCHEMAS[raw_name])

@@ -30,6 +30,10 @@ class Partitioning(NamedTuple):
     name: str
     label: Column
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled by partition, so that a small batch makes few files."""
+        return rows.withColumn(self.name, self.label).hint("rebalance", self.name).drop(self.name)
+
 
 class PublishedTable:
     """A plain Parquet folder at ``location``."""
@@ -63,7 +67,10 @@ class PublishedTable:
         return self._load(schema, paths) if paths else literal_frame(self.spark, [], schema)
 
     def replace(self, rows: DataFrame, only: Collection[str] | None = None) -> None:
-        """Put ``rows`` in the place of the whole table, or of the partitions listed in ``only``."""
+        """Put ``rows`` in the place of the whole table, or of the partitions listed in ``only``.
+
+        Rows are not shuffled: each task writes a file to every partition that it holds rows of.
+        """
         self.finish_swap()
         if not self.exists() and self._parent.exists(self._name):
             raise FileExistsError(f"{self.location} was not written by this library, so it is left alone")
@@ -105,7 +112,7 @@ class PublishedTable:
             self._save(rows.write, path)
             return set()
         name, label = self.partitioning
-        self._save(rows.withColumn(name, label).hint("rebalance", name).write.partitionBy(name), path)
+        self._save(rows.withColumn(name, label).write.partitionBy(name), path)
         written = self._partitions_in(draft)
         if replaced is not None and (strays := sorted(written - replaced)):
             raise ValueError(f"rows fall in partitions that are not being replaced: {', '.join(strays)}")
@@ -121,7 +128,8 @@ class PublishedTable:
         return {name for name in self._parent.names(folder) if "=" in name}
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.parquet(path)
+        # Ids are stored as text, which Snappy hardly compresses.
+        writer.parquet(path, compression="zstd")
 
     def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
