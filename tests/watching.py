@@ -1,5 +1,6 @@
 """Seeing what a job makes Spark do, and not only what it returns."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -31,3 +32,9 @@ def recorded_plans() -> Iterator[list[str]]:
 
 def unscalable_nodes(plans: list[str]) -> list[str]:
     return [node for node in UNSCALABLE_NODES if any(node in plan for plan in plans)]
+
+
+def fixed_tasks(plans: list[str], key: str) -> int:
+    """The most partitions, by ``key`` first, of any shuffle that adaptive execution may not merge."""
+    shuffle = rf"Exchange hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM"
+    return max((int(count) for plan in plans for count in re.findall(shuffle, plan)), default=0)

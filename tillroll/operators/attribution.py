@@ -7,7 +7,7 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.money import or_zero, ratio, total
 from tillroll.functions.tags import TAGS, tag_or_default, traffic_source
 from tillroll.operators.lookups import IdFilter
-from tillroll.operators.skew import is_small, skew_join
+from tillroll.operators.skew import in_bounded_tasks, is_small, skew_join
 
 LOOKBACK_DAYS = 30
 CREDIT_KEY = ("order_date", "utm_source")
@@ -107,7 +107,7 @@ def multi_touch_attribution(
     """
     order_days = orders.select("customer_id", "order_date").dropna().distinct()
     weights = (
-        _with_touches(order_days, sessions, lookback_days, "inner")
+        _with_touches(order_days, orders.count(), sessions, lookback_days, "inner")
         .groupBy(*_ORDER_DAY, "utm_source")
         .agg(F.sum("touches").alias("touches"))
         .select("customer_id", "order_date", "utm_source", _share_of_day(F.col("touches")).alias("weight"))
@@ -138,7 +138,7 @@ def attribution_model_comparison(
         .groupBy("customer_id", "order_date")
         .agg(F.sum("revenue_ht").cast("double").alias("revenue_ht"))
     )
-    touched = _with_touches(order_days, sessions, lookback_days, "left").withColumns(
+    touched = _with_touches(order_days, orders.count(), sessions, lookback_days, "left").withColumns(
         {"touches": F.coalesce("touches", F.lit(1)), "age": or_zero(F.datediff("order_date", "session_date"))}
     )
     touches, age, day = F.col("touches"), F.col("age"), Window.partitionBy(*_ORDER_DAY)
@@ -161,11 +161,14 @@ def _distinct_valued_orders(orders: DataFrame, order_totals: DataFrame) -> DataF
     return orders.dropDuplicates(["order_id"]).join(revenue, "order_id")
 
 
-def _with_touches(order_days: DataFrame, sessions: DataFrame, lookback_days: int, how: str) -> DataFrame:
+def _with_touches(
+    order_days: DataFrame, order_rows: int, sessions: DataFrame, lookback_days: int, how: str
+) -> DataFrame:
     """Attach to each customer's order day their number of visits per earlier day and source.
 
     Both sides are reduced to days first, and time is cut into periods. A visit serves its own period, and the
-    next one too if it lies near the end. So even the guest account joins in pieces of bounded size.
+    next one too if it lies near the end. So even the guest account joins in pieces of bounded size. The join
+    gets tasks in proportion to its rows, since the sums and windows after it run in those same tasks.
     """
 
     def period(day: Column) -> Column:
@@ -184,7 +187,11 @@ def _with_touches(order_days: DataFrame, sessions: DataFrame, lookback_days: int
         F.col("period") == F.col("period_served"),
         F.datediff("order_date", visit_day).between(0, lookback_days),
     ]
-    return order_days.withColumn("period", period(F.col("order_date"))).join(visit_days, matches, how)
+    rows = order_rows + sessions.count()
+    by_period = order_days.withColumn("period", period(F.col("order_date")))
+    return in_bounded_tasks(by_period, ["customer_id", "period"], rows).join(
+        in_bounded_tasks(visit_days, ["visitor_id", "period_served"], rows), matches, how
+    )
 
 
 def _share_of_day(claim: Column) -> Column:

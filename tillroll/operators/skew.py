@@ -27,6 +27,8 @@ SAMPLED_ROWS_OF_A_HOT_KEY = 20
 MAX_SALTED_KEYS = 1_000
 # Salts outnumber the partitions that a key would fill, because they are hashed to partitions unevenly.
 SALTS_PER_PARTITION_FILLED = 4
+# So many narrow rows take a few hundred MB in a task that holds them in several sorts or hash tables.
+ROWS_PER_TASK = 500_000
 
 # The number of salts for each hot key, by the key's hash.
 HotKeys = dict[int, int]
@@ -109,6 +111,22 @@ def mark_repeats(
     return frame.where(~is_hot).withColumn(name, follows_another()).unionByName(hot_rows.drop(_SALT))
 
 
+def in_bounded_tasks(
+    frame: DataFrame, keys: Sequence[str], rows: int, sample: DataFrame | None = None
+) -> DataFrame:
+    """Partition by ``keys`` for a step that holds up to ``rows`` rows, about ``ROWS_PER_TASK`` in a task.
+
+    Adaptive execution sizes tasks by compressed bytes, and narrow rows take twenty times that in memory.
+    Keys that are hot in ``sample`` are spread over several tasks. Leave it out where no key can be hot.
+    """
+    if rows <= ROWS_PER_TASK:
+        return frame
+    tasks = max(ceil(rows / ROWS_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
+    if sample is not None and (hot := hot_keys(sample, keys)):
+        return _spread(frame, keys, hot, _SALT).repartition(tasks, *keys, _SALT).drop(_SALT)
+    return frame.repartition(tasks, *keys)
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys, null included, that have over ``HOT_ROWS`` rows and would fill half a shuffle partition.
 
