@@ -13,7 +13,7 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.money import ratio, total
 from tillroll.operators.frames import join_groups
 from tillroll.operators.ranking import exact_median
-from tillroll.operators.skew import is_small, skew_join
+from tillroll.operators.skew import in_bounded_tasks, is_small, skew_join
 from tillroll.rules import CANCELLED, DELIVERED
 from tillroll.session import checkpointed
 
@@ -114,16 +114,22 @@ def finance_summary(mart: DataFrame, by: Sequence[str] = ("order_month", "countr
     )
 
 
-def finance_cube(mart: DataFrame, dimensions: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
+def finance_cube(
+    mart: DataFrame, dimensions: Sequence[str] = DASHBOARD_FILTERS, orders: DataFrame | None = None
+) -> DataFrame:
     """Subtotals and exact medians of the finance mart for every subset of ``dimensions``.
 
     ``rolled_up`` has one bit per dimension left out, the first being the highest, which tells a subtotal
     from a group whose value is null. The mart is reduced to one row per cell and amount before anything is
     multiplied by the number of subsets. Copies of an order fall into one such row, so distinct orders add up.
+
+    If the mart is not stored, pass the ``orders`` that it derives from, to size the tasks without running it.
     """
-    amount = "order_revenue_ht_eur"
+    amount, subset_count = "order_revenue_ht_eur", 2 ** len(dimensions)
+    orders = mart if orders is None else orders
     cells = checkpointed(
-        mart.withColumn("order_month", month_start("order_date"))
+        in_bounded_tasks(mart, ["order_id"], orders.count(), sample=orders)
+        .withColumn("order_month", month_start("order_date"))
         .groupBy(*dimensions, amount)
         .agg(
             F.count("*").alias("order_rows"),
@@ -138,13 +144,15 @@ def finance_cube(mart: DataFrame, dimensions: Sequence[str] = DASHBOARD_FILTERS)
         F.sum(F.col(amount) * F.col("order_rows")).alias("revenue_ht"),
         F.sum("margin").alias("margin"),
     )
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(subset_count - 1)))
     masked = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
     key = ["rolled_up", *dimensions]
-    in_every_subset = cells.withColumn("rolled_up", subsets).withColumns(masked)
+    # With equal amounts in one task, the copies of the cells are summed where they are made.
+    by_amount = in_bounded_tasks(cells, [amount], cells.count() * subset_count)
+    in_every_subset = by_amount.withColumn("rolled_up", subsets).withColumns(masked)
     medians = exact_median(in_every_subset, key, amount, "median_order_ht", weight="order_rows")
     return join_groups(subtotals, medians, key, "left").select(
         *key, "order_rows", "distinct_orders", "revenue_ht", "margin", "median_order_ht"

@@ -47,7 +47,8 @@ def finance_dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str |
     Medians and distinct orders cannot be summed from finer rows in a BI tool, so every subset of month,
     country, status and payment method is computed ahead.
     """
-    subtotals = finance.finance_cube(Shop(spark, data_dir).finance_mart)
+    shop = Shop(spark, data_dir)
+    subtotals = finance.finance_cube(shop.finance_mart, orders=None if shop.warehouse_dir else shop.orders)
     return report(materialize(subtotals, output_dir, "finance_dashboard_cube"))
 
 
