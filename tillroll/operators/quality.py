@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
 from tillroll.operators.frames import stacked
-from tillroll.operators.skew import mark_repeats, skew_join
+from tillroll.operators.skew import in_bounded_tasks, mark_repeats, skew_join
 from tillroll.session import literal_frame, run_together
 
 Tables = Mapping[str, DataFrame]
 
+# Any task can hold so many distinct values of each column.
+FEW_VALUES = 50_000
+
 
 class Check(NamedTuple):
     """``failing`` takes the checked table and all raw tables, and returns the rows that fail."""
@@ -106,16 +109,33 @@ def check_report(tables: Tables, failures: DataFrame, checks: Sequence[Check] =
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and exact distinct values of each column, in one pass."""
-    count = F.count("*")
+    """Rows, nulls and exact distinct values of each column.
+
+    A first pass estimates the number of values, which only decides how they are counted. Columns with few
+    share one more pass. Each other column is partitioned by value, so that no task holds many of them.
+    """
+    count, filled, estimates = rows.agg(
+        F.count("*"),
+        F.array(*[F.count(name) for name in rows.columns]),
+        F.array(*[F.approx_count_distinct(name, 0.2) for name in rows.columns]),
+    ).first()
+
+    def count_many(name: str) -> DataFrame:
+        values = rows.select(name).where(F.isnotnull(name))
+        return in_bounded_tasks(values, [name], count, sample=values).agg(F.count_distinct(name).alias(name))
+
+    few = [name for name, estimate in zip(rows.columns, estimates, strict=True) if estimate <= FEW_VALUES]
+    distinct_counts = [count_many(name) for name in rows.columns if name not in few]
+    if few:
+        distinct_counts.append(rows.agg(*[F.count_distinct(name).alias(name) for name in few]))
     columns = [
         F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            count.alias("row_count"),
-            (count - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            F.lit(count).cast("long").alias("row_count"),
+            F.lit(count - present).cast("long").alias("null_count"),
+            or_zero(F.max(name)).alias("distinct_count"),
         )
-        for name in rows.columns
+        for name, present in zip(rows.columns, filled, strict=True)
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return stacked(distinct_counts).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
