@@ -1,16 +1,20 @@
 """Building and refreshing the warehouse moves only the rows that have to move."""
 
-from datetime import datetime
+import re
+from collections import Counter
+from datetime import date, datetime
 
 import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.settings import spark_settings
 from tests.shops import messy_tables, write_shop
 from tests.watching import recorded_plans
 from tillroll.operators import attribution, lookups
 from tillroll.plans import layers, updates
-from tillroll.plans.raw_layer import RawLayer
+from tillroll.plans.raw_layer import RawLayer, replace_orders
 from tillroll.plans.shop import Shop
+from tillroll.sources.published import PublishedTable
 
 
 @pytest.fixture
@@ -71,3 +75,34 @@ def test_a_refresh_recomputes_only_the_delivered_orders_of_tables_that_were_curr
     updates.refresh_warehouse(spark, messy_shop, out)
     in_full = Shop(spark, f"{out}/raw").finance_mart
     assert_same_rows(Shop(spark, out).finance_mart.collect(), in_full.collect())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_refresh_repeats_no_scan_whose_answer_it_has(spark, messy_shop):
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans() as plans:
+        phases = updates.refresh_warehouse(spark, messy_shop)
+    assert_matches_definition(phases, messy_shop, "refresh_warehouse")
+
+    built, loaded, refreshed = (at for at, plan in enumerate(plans) if re.match("Union\n.*row_count#", plan))
+    assert [plans[at].count("FileScan") for at in (built, loaded, refreshed)] == [12, 2, 5]
+
+    def scans(some: list[str]) -> Counter:
+        return Counter(re.findall(r"/raw/(\w+)\.parquet\]", "".join(some)))
+
+    assert scans(plans[:built])["raw_email_engagement"] == 0
+    assert scans(plans[:built])["raw_order_items"] == 1
+    # The customer mart samples and joins all orders, and the two order marts share one scan.
+    assert scans(plans[loaded + 1 : refreshed])["raw_orders"] == 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_replacing_orders_samples_their_months_once_and_keeps_odd_rows(spark, tmp_path):
+    schema, january, march = "id string, order_date date", date(2024, 1, 5), date(2024, 3, 5)
+    staying = [(None, january), (None, march), ("2", None), *[("3", january), ("4", march)] * 50]
+    table = PublishedTable(spark, f"{tmp_path}/orders", layers.by_order_month())
+    table.replace(spark.createDataFrame([*staying, *[("1", january)] * 50], schema))
+    ids = spark.createDataFrame([("1",), ("1",), (None,)], "id string")
+    with recorded_plans() as plans:
+        replace_orders(table, ids, lambda _: spark.createDataFrame([("1", march)], schema))
+    assert_same_rows(table.read().collect(), [*staying, ("1", march)])
+    assert sum("Sample " in plan for plan in plans) == 2

@@ -115,17 +115,19 @@ def replace_orders(table: PublishedTable, ids: DataFrame, revised: Callable[[Dat
 
     likely = IdFilter(ids)
 
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        return skew_join(likely.passing(rows, key), ids, key, how, sample=rows)
+    def matched(rows: DataFrame, how: str, sample: DataFrame) -> DataFrame:
+        return skew_join(likely.passing(rows, key), ids, key, how, sample=sample)
 
     dates = near_ids(table.read().select(key, "order_date"), key, ids)
-    present = months_of(matched(dates, "semi"))
-    leaving = checkpointed(matched(table.read(present), "semi"))
+    present = months_of(matched(dates, "semi", dates))
+    in_present = table.read(present)
+    leaving = checkpointed(matched(in_present, "semi", in_present))
     entering = checkpointed(revised(leaving))
     if months := months_of(differing_rows(entering, leaving)):
-        stored = table.read(months)
-        moved = matched(stored, "anti").unionByName(entering.where(month.isin(*months)))
-        table.replace(likely.others(stored, key).unionByName(table.partitioning.gathered(moved)), only=months)
+        stored = table.read(months & present)
+        moved = matched(stored, "anti", in_present).unionByName(entering.where(month.isin(*months)))
+        copied = likely.others(stored, key).unionByName(table.read(months - present))
+        table.replace(copied.unionByName(table.partitioning.gathered(moved)), only=months)
 
 
 def _delivery(label: str) -> Partitioning:

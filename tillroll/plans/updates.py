@@ -1,6 +1,6 @@
 """Jobs that bring stored tables up to date with new exports and order changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, finance
@@ -101,14 +101,17 @@ def refresh_warehouse(
     touched = raw.deliver(source.table("landing_csv"), source.table("order_changes"))
     if phases.raw_version("loaded") != raw.version():
         phases.record("loaded", raw.version())
+    warehouse = Warehouse.open(spark, location)
     if phases.raw_version("refreshed") != raw.version():
         if was_current:
-            Warehouse.open(spark, location).refresh(touched)
+            warehouse.refresh(touched)
         else:
-            Warehouse.open(spark, location).build(layers.STORED_MODELS)
+            warehouse.build(layers.STORED_MODELS)
+            # Another job may have left a table with other columns, which its view would still name.
+            warehouse.attach(namespace or NAMESPACE)
         phases.record("refreshed", raw.version())
     else:
-        Warehouse.open(spark, location).attach(namespace or NAMESPACE)
+        warehouse.attach(namespace or NAMESPACE)
     return phases.table.read().drop("raw_version", "tables_version")
 
 
@@ -122,6 +125,8 @@ class _Phases:
         # A report that was stored without a column gets nulls in it.
         blank = literal_frame(spark, [], _REPORT_SCHEMA)
         self._rows = stacked([blank, self.table.read()]).collect() if self.table.exists() else []
+        self._figures: dict[str, Row] = {}
+        self._files: dict[str, set[str]] = {}
 
     def raw_version(self, phase: str) -> int | None:
         return next((row[-2] for row in self._rows if row[0] == phase), None)
@@ -132,15 +137,29 @@ class _Phases:
         return None not in versions and any(row[0] != "loaded" and row[-2:] == versions for row in self._rows)
 
     def record(self, phase: str, raw_version: int) -> None:
-        reopened = Warehouse.open(self.table.spark.newSession(), self._location)
-        reopened.attach(self._namespace)
+        self._measure()
         versions = (raw_version, self._tables_version())
         self._rows = [row for row in self._rows if row[0] != phase] + [
             (phase, f"{self._namespace}_{layer}", model, *figures, *versions)
-            for model, layer, *figures in reopened.summary(self._namespace).collect()
+            for model, layer, *figures in self._figures.values()
         ]
         self.table.replace(literal_frame(self.table.spark, self._rows, _REPORT_SCHEMA).coalesce(1))
 
+    def _measure(self) -> None:
+        """Bring the figures up to what a new session finds under each model's name.
+
+        Every write makes files with new names. So a model that shows the same files as in this run's last
+        phase still has the same rows, and is not read again.
+        """
+        reopened = Warehouse.open(self.table.spark.newSession(), self._location)
+        if not self._figures:
+            reopened.attach(self._namespace)
+        models = reopened.models(self._namespace)
+        files = {name: set(rows.inputFiles()) for name, rows in models.items()}
+        if changed := {name: rows for name, rows in models.items() if files[name] != self._files.get(name)}:
+            self._figures |= {row.model: row for row in reopened.summary(only=changed).collect()}
+        self._files = files
+
     def _tables_version(self) -> int | None:
         """A number that rises with every write to one of the five tables. None if one is missing."""
         tables = [layers.model_table(self.table.spark, self._location, name) for name in layers.STORED_MODELS]

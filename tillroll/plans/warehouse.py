@@ -1,6 +1,6 @@
 """The warehouse: staging views, intermediate tables and marts, and the analyses that read them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +62,12 @@ class Warehouse(Shop):
     def refresh(self, order_ids: DataFrame) -> None:
         """Update the five tables, which must be current but for the rows and lines of ``order_ids``."""
         touched = IdFilter(order_ids)
+        # Both order marts sample and join these rows, so they are picked out of all orders only once.
+        orders = checkpointed(touched.passing(self.orders, "order_id"))
 
         def update(name: str) -> None:
             if name in PER_ORDER_MODELS:
-                self._recompute_orders(name, touched)
+                self._recompute_orders(name, touched, orders)
             else:
                 self.store(name)
 
@@ -112,41 +114,51 @@ class Warehouse(Shop):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database(namespace, layer)} LOCATION '{home}'")
         run_together(self.spark, create_view, MODELS)
 
-    def summary(self, namespace: str | None = None) -> DataFrame:
-        """Rows, net revenue and margin of every model as stored, or as found by name in a ``namespace``."""
+    def models(self, namespace: str | None = None) -> dict[str, DataFrame]:
+        """Every model as stored, or as found by name in a ``namespace``."""
 
-        def measure(name: str) -> DataFrame:
-            rows = self.spark.table(_catalog_name(namespace, name)) if namespace else self.read(name)
-            return _measured(name, rows)
+        def find(name: str) -> DataFrame:
+            return self.spark.table(_catalog_name(namespace, name)) if namespace else self.read(name)
 
-        return stacked(run_together(self.spark, measure, MODELS))
+        return dict(zip(MODELS, run_together(self.spark, find, MODELS), strict=True))
+
+    def summary(self, namespace: str | None = None, only: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Rows, net revenue and margin of all ``models(namespace)``, or of ``only`` some of them."""
+        models = only or self.models(namespace)
+        return stacked(_measured(name, rows) for name, rows in models.items())
 
     def _publish(self, name: str) -> None:
         if MODELS[name].layer != STAGING:
             self.store(name)
             return
         rows = self.compute(name)
-        if not self._has_declared_types(*MODELS[name].inputs):
+        if self._casts_may_fail(*MODELS[name].inputs):
             # A view moves no data, so its casts are tried here before anything is built on it.
             rows.write.format("noop").mode("append").save()
         self._opened[name] = publish_view(rows, name)
 
-    def _recompute_orders(self, name: str, touched: IdFilter) -> None:
-        """Work out the orders that pass the filter again, and copy the stored rows of all others."""
+    def _recompute_orders(self, name: str, touched: IdFilter, orders: DataFrame) -> None:
+        """Work out the ``orders`` that pass the filter again, and copy the stored rows of all others."""
         model, table = MODELS[name], model_table(self.spark, self.warehouse_dir, name)
-        inputs = [
-            touched.passing(rows, "order_id") if "order_id" in rows.columns else rows
-            for rows in self.read_all(model.inputs)
-        ]
-        fresh = model.build(*inputs)
+
+        def narrowed(source: str, rows: DataFrame) -> DataFrame:
+            if source == "stg_orders":
+                return orders
+            return touched.passing(rows, "order_id") if "order_id" in rows.columns else rows
+
+        fresh = model.build(*map(narrowed, model.inputs, self.read_all(model.inputs)))
         if table.partitioning:
             fresh = table.partitioning.gathered(fresh)
         table.replace(touched.others(table.read(), "order_id").unionByName(fresh))
         self._opened[name] = table.read()
 
-    def _has_declared_types(self, raw_name: str) -> bool:
-        found = self.table(raw_name).schema
-        return all(found[field.name].dataType == field.dataType for field in RAW_SCHEMAS[raw_name])
+    def _casts_may_fail(self, raw_name: str) -> bool:
+        """Whether a column has neither its declared type nor already the one that it is staged as."""
+        found, declared = self.table(raw_name).schema, RAW_SCHEMAS[raw_name]
+        return any(
+            found[column.source].dataType not in (declared[column.source].dataType, column.data_type)
+            for column in staging.STAGED_COLUMNS[raw_name]
+        )
 
 
 def build_warehouse(
