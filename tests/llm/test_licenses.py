@@ -72,6 +72,17 @@ def test_base_phrases_equal_a_plain_search(spark, as_if_large):
     assert all(row.score == (1 if row.labels else 0) for row in found)
 
 
+def test_words_end_at_the_same_characters_without_ranges_in_the_pattern(spark):
+    characters = map(chr, [*range(0x180), 0x2028, 0x212A, 0xFFFF, 0x1F600])
+    # These texts are made up for the test: a licence's name around each character in turn.
+    rows = [*enumerate([*ODD_TEXTS, *(f"{c}MIT{c}License{c}{c}x" for c in characters)])]
+    rows += [(None, None), *[(-1, "Apache_License")] * 2]
+    result = scan_licenses(frame(spark, rows))
+    classes = re.findall(r"\[\^([^\]]*)\]\+", plan_of(result))
+    assert classes and not any("-" in listed for listed in classes)
+    assert_same_rows([row[:6] for row in result.collect()], [base_summary(*row) for row in rows])
+
+
 def test_each_name_and_notice_gets_its_own_label_and_no_rival_one(spark):
     templates = [*NAMES, *NOTICES]
     texts = [

license_labels: list the word separators instead of giving ranges

Symptom: Labelling licences took 653 CPU seconds per GB, nearly all in the JVM.
Evidence: At 0.51 GB, merely counting words cost 159 s of JVM CPU and the whole gram search 167 s; both use one word pattern, whose four character ranges Java tests through a chain of calls for every character.
Fix: The pattern names the same 66 separators one by one, which Java looks up in a table, so the words and the labels stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 647 -> 309 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5279 -> 1540 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 253 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,8 +25,10 @@ from tillroll.llm.tasks import map_rows
 from tillroll.operators.frames import join_groups, stacked
 from tillroll.session import literal_frame
 
-# A word is a run of anything but ASCII punctuation, white space and control characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII punctuation, white space and control characters. They are listed one
+# by one: Java looks such a class up in a table, but tests ranges through a much slower chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 GRAM_WORDS = 3
 CONTEXT_WORDS = 4
 # Diagonals at most this far apart are neighbours, so a match survives an insertion of so many words.
