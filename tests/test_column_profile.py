@@ -1,9 +1,24 @@
 """Counting a column's values is exact, and leaves no task with many of them."""
 
+import re
+
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import SparkSession
 
+from tests.settings import spark_settings
 from tests.watching import fixed_tasks, recorded_plans
 from tillroll.operators import quality, skew
+from tillroll.plans import ingest
+from tillroll.session import literal_frame
+from tillroll.sources.csv_files import write_csv
+from tillroll.sources.schemas import RAW_SCHEMAS
+
+
+def plain_profile(table: str, names: list[str], rows: list[tuple]) -> list[tuple]:
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(names)}
+    return [(table, name, len(rows), of.count(None), len(set(of) - {None})) for name, of in columns.items()]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -25,3 +40,47 @@ def test_columns_with_many_values_are_counted_in_bounded_tasks(spark, monkeypatc
         ("numbers", "blank", 3_000, 3_000, 0),
     ]
     assert fixed_tasks(plans, "id") == fixed_tasks(plans, "skewed") >= 12 and fixed_tasks(plans, "few") == 0
+
+
+@pytest.mark.parametrize("few_values", [-1, 100])
+@pytest.mark.parametrize("rows", [[], [(None, None)] * 2, [(1, ""), (None, "a"), (2, "A"), (3, None)] * 2])
+def test_odd_rows_count_alike_in_columns_of_many_values_and_of_few(spark, monkeypatch, rows, few_values):
+    monkeypatch.setattr(quality, "FEW_VALUES", few_values)
+    profile = quality.column_profile(literal_frame(spark, rows, "id long, count string"), "odd")
+    assert profile.collect() == plain_profile("odd", ["id", "count"], rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_load_needs_no_pass_for_estimates_and_one_sample_of_a_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(quality, "FEW_VALUES", 100)
+    # Every order comes twice. A third belong to one guest account, and half have no session.
+    details = (None, "", "card", None, None)
+    orders = [(n, n if n % 3 else 0, f"s{n}" if n % 2 else None, *details) for n in range(900)]
+    tables = dict.fromkeys(RAW_SCHEMAS, []) | {"raw_orders": orders * 2}
+    for name, rows in tables.items():
+        write_csv(literal_frame(spark, rows, RAW_SCHEMAS[name]), f"{tmp_path}/{name}")
+
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans() as plans:
+        profile = ingest.load_raw_csv(spark, str(tmp_path)).collect()
+    expected = [plain_profile(name, RAW_SCHEMAS[name].names, rows) for name, rows in tables.items()]
+    assert profile == [row for table in expected for row in table]
+    assert sum("Sample " in plan for plan in plans) == 1
+    # The sample, the shared pass, and one for each of the three id columns.
+    assert "".join(plans).count("raw_orders.parquet]") == 5
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, _salt", plans[-1]) == ["customer_id"]
+
+
+def test_a_load_follows_the_sessions_settings_and_leaves_it_fit_for_models(spark, tmp_path):
+    for name, schema in RAW_SCHEMAS.items():
+        rows = [(n, *[None] * 4) for n in range(3)] if name == "raw_products" else []
+        write_csv(literal_frame(spark, rows, schema).coalesce(1), f"{tmp_path}/{name}")
+    # A builder can give a running session core settings too, which ``conf.set`` would refuse.
+    settings = {"spark.sql.files.maxRecordsPerFile": "1", "spark.checkpoint.dir": f"{tmp_path}/shared"}
+    spark = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), settings)
+    ingest.load_raw_csv(spark, str(tmp_path), f"{tmp_path}/out")
+    assert len(spark.read.parquet(f"{tmp_path}/out/raw_products.parquet").inputFiles()) == 3
+
+    numbers = spark.range(4).selectExpr("id", "id % 2 AS label")
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(numbers)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4

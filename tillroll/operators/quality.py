@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
@@ -16,6 +16,8 @@ Tables = Mapping[str, DataFrame]
 # Any task can hold so many distinct values of each column.
 FEW_VALUES = 50_000
 
+_ROWS, _FILLED, _TIMES = "_rows", "_filled", "_times"
+
 
 class Check(NamedTuple):
     """``failing`` takes the checked table and all raw tables, and returns the rows that fail."""
@@ -108,34 +110,55 @@ def check_report(tables: Tables, failures: DataFrame, checks: Sequence[Check] =
     )
 
 
-def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
+def size_estimates(rows: DataFrame) -> list[Column]:
+    """Aggregates for the number of ``rows`` and, roughly, of the ``values`` of each column."""
+    values = F.array(*[F.approx_count_distinct(name, 0.2) for name in rows.columns])
+    return [F.count("*").alias("rows"), values.alias("values")]
+
+
+def column_profile(rows: DataFrame, table_name: str, sizes: Mapping | None = None) -> DataFrame:
     """Rows, nulls and exact distinct values of each column.
 
-    A first pass estimates the number of values, which only decides how they are counted. Columns with few
-    share one more pass. Each other column is partitioned by value, so that no task holds many of them.
+    ``sizes`` are the table's ``size_estimates``, which only decide how values are counted. Observe them while
+    writing the table, or else they take a pass of their own. Columns with few values share the pass that
+    counts rows and nulls. Each other column is partitioned by value, so that no task holds many of them.
     """
-    count, filled, estimates = rows.agg(
-        F.count("*"),
-        F.array(*[F.count(name) for name in rows.columns]),
-        F.array(*[F.approx_count_distinct(name, 0.2) for name in rows.columns]),
-    ).first()
+    sizes = sizes or rows.agg(*size_estimates(rows)).first()
+    many = [name for name, values in zip(rows.columns, sizes["values"], strict=True) if values > FEW_VALUES]
+    sample = rows.select(*many)
 
     def count_many(name: str) -> DataFrame:
         values = rows.select(name).where(F.isnotnull(name))
-        return in_bounded_tasks(values, [name], count, sample=values).agg(F.count_distinct(name).alias(name))
+        by_value = in_bounded_tasks(values, [name], sizes["rows"], sample, has_nulls=False)
+        return by_value.agg(F.count_distinct(name).alias(name))
 
-    few = [name for name, estimate in zip(rows.columns, estimates, strict=True) if estimate <= FEW_VALUES]
-    distinct_counts = [count_many(name) for name in rows.columns if name not in few]
-    if few:
-        distinct_counts.append(rows.agg(*[F.count_distinct(name).alias(name) for name in few]))
+    counts = stacked([_count_few(rows, many), *map(count_many, many)])
     columns = [
         F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.lit(count).cast("long").alias("row_count"),
-            F.lit(count - present).cast("long").alias("null_count"),
+            or_zero(F.max(_ROWS)).alias("row_count"),
+            or_zero(F.max(F.col(_ROWS) - F.col(_FILLED)[place])).alias("null_count"),
             or_zero(F.max(name)).alias("distinct_count"),
         )
-        for name, present in zip(rows.columns, filled, strict=True)
+        for place, name in enumerate(rows.columns)
     ]
-    return stacked(distinct_counts).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return counts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def _count_few(rows: DataFrame, many: Sequence[str]) -> DataFrame:
+    """The number of rows, of those that fill each column, and of the values of each column but ``many``."""
+    few = [name for name in rows.columns if name not in many]
+    # Of a column with many values, this pass needs only whether it is filled.
+    flags = {_ROWS: F.lit(True), **{name: F.when(F.isnotnull(name), True) for name in many}}
+    sets = [list(flags), *([name] for name in few)]
+    groups = rows.withColumns(flags).groupingSets(sets, *flags, *few).agg(F.count("*").alias(_TIMES))
+
+    def rows_with(name: str) -> Column:
+        return or_zero(F.sum(F.when(F.isnotnull(name), F.col(_TIMES))))
+
+    return groups.agg(
+        rows_with(_ROWS).alias(_ROWS),
+        F.array(*map(rows_with, rows.columns)).alias(_FILLED),
+        *[F.count(name).alias(name) for name in few],
+    )

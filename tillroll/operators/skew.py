@@ -112,17 +112,21 @@ def mark_repeats(
 
 
 def in_bounded_tasks(
-    frame: DataFrame, keys: Sequence[str], rows: int, sample: DataFrame | None = None
+    frame: DataFrame, keys: Sequence[str], rows: int, sample: DataFrame | None = None, has_nulls: bool = True
 ) -> DataFrame:
     """Partition by ``keys`` for a step that holds up to ``rows`` rows, about ``ROWS_PER_TASK`` in a task.
 
     Adaptive execution sizes tasks by compressed bytes, and narrow rows take twenty times that in memory.
     Keys that are hot in ``sample`` are spread over several tasks. Leave it out where no key can be hot.
+    Unset ``has_nulls`` if the sample's null keys were dropped from ``frame``, and so need no spreading.
     """
     if rows <= ROWS_PER_TASK:
         return frame
     tasks = max(ceil(rows / ROWS_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
-    if sample is not None and (hot := hot_keys(sample, keys)):
+    hot = {} if sample is None else hot_keys(sample, keys)
+    if not has_nulls:
+        hot.pop(_NULL_KEY, None)
+    if hot:
         return _spread(frame, keys, hot, _SALT).repartition(tasks, *keys, _SALT).drop(_SALT)
     return frame.repartition(tasks, *keys)
 

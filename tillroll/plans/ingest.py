@@ -1,12 +1,12 @@
 """Jobs that bring CSV exports in and check what arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import imports, quality
 from tillroll.operators.frames import stacked
 from tillroll.plans.shop import Shop, materialize, output_folder, report
-from tillroll.session import run_together
+from tillroll.session import run_together, side_session
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.files import Folder
 from tillroll.sources.inputs import input_location
@@ -23,11 +23,14 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     the load and leaves that table as it was. ``output_dir`` can then be the ``data_dir`` of the batch jobs.
     """
     exports, folder = Folder(spark, data_dir), output_folder(spark, output_dir)
+    # A session that has had an Observation can no longer be serialised, which breaks MLlib's models in it.
+    loader = side_session(spark)
 
     def load(name: str) -> DataFrame:
         table = PublishedTable(spark, input_location(folder, name))
-        table.replace(read_csv(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name]))
-        return quality.column_profile(table.read(), name)
+        rows, sizes = read_csv(loader, f"{data_dir}/{name}", INPUT_SCHEMAS[name]), Observation()
+        table.replace(rows.observe(sizes, *quality.size_estimates(rows)))
+        return quality.column_profile(table.read(), name, sizes.get)
 
     names = [name for name in INPUT_SCHEMAS if name in RAW_SCHEMAS or exports.exists(name)]
     return stacked(run_together(spark, load, names))

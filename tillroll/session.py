@@ -46,6 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, for work that must leave no trace in the caller's."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
